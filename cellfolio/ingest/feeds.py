@@ -74,18 +74,25 @@ def load_http(lines: DataFrame, store_path: str) -> DataFrame:
         rejected = with_parsed(dated, reason=reason).dropna(subset="reason").drop("start")
         run_together(
             store.spark,
-            lambda: store.append(TYPED_HTTP, _typed_http(dated.dropna(subset="start"))),
+            lambda: store.append(TYPED_HTTP, typed_http(dated.dropna(subset="start"))),
             lambda: store.append(QUARANTINE, rejected),
         )
         store.commit()
     return store.read(TYPED_HTTP).drop("start_day")
 
 
-def _typed_http(lines: DataFrame) -> DataFrame:
-    records = parse_lines(lines, HTTP, short_lines="drop", keep=("file_name", "line_no", "start"))
-    typed = {name: numeric(name) if name in HTTP_QUANTITIES else blank_to_null(name) for name in HTTP.columns}
-    typed |= {"starttime": F.col("start"), "endtime": event_time("endtime"), "start_day": utc_day("start")}
-    return records.withColumns(typed).drop("start")
+def typed_http(lines: DataFrame) -> DataFrame:
+    """Typed records from complete lines whose ``start`` is already parsed.
+
+    Numbers are converted in a step of their own. In a single projection, all 34 conversions would
+    become one generated method that is too long for the JVM to compile.
+    """
+    place = ("file_name", "line_no")
+    records = parse_lines(lines, HTTP, short_lines="drop", keep=(*place, "start"))
+    parsed = {name: numeric(name) for name in HTTP_QUANTITIES}
+    parsed |= {"starttime": F.col("start"), "endtime": event_time("endtime")}
+    columns = (name if name in parsed else blank_to_null(name).alias(name) for name in HTTP.columns)
+    return with_parsed(records, **parsed).select(*place, *columns, utc_day("start").alias("start_day"))
 
 
 def compact_http(http: DataFrame, store_path: str) -> DataFrame:

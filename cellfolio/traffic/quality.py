@@ -37,6 +37,14 @@ HTTP_COLUMNS = (
 )
 
 
+def _count(condition: Column) -> Column:
+    """Like ``count_if``, whose conditions Spark would evaluate all in one generated method.
+
+    With this many of them that method outgrows what the JVM compiles, and runs interpreted.
+    """
+    return F.count(F.when(condition, True))
+
+
 class Family(Protocol):
     """Related measures over records that already carry their numeric application type ``app``."""
 
@@ -113,8 +121,8 @@ class Services:
                 attempted = f"app = {app_type:d} AND {milestone.attempted}"
                 reached = f"{attempted} AND {milestone.reached}"
                 waited = " + ".join(f"{wait}_ms" for wait in milestone.waits)
-                totals[f"{prefix}_{name}_attempts"] = F.expr(f"count_if({attempted})")
-                totals[f"{prefix}_{name}_successes"] = F.expr(f"count_if({reached})")
+                totals[f"{prefix}_{name}_attempts"] = _count(F.expr(attempted))
+                totals[f"{prefix}_{name}_successes"] = _count(F.expr(reached))
                 totals[f"{prefix}_{name}_ms"] = F.expr(f"sum(if({reached}, {waited}, 0))")
         return totals
 
@@ -149,8 +157,8 @@ class Downloads:
         large = duration > 0
         per_second = F.round(F.try_divide(size, duration / 1000), 2)
         return {
-            "large_downloads": F.count_if(large),
-            "slow_downloads": F.count_if(large & (per_second < self.slow_bytes_per_second)),
+            "large_downloads": _count(large),
+            "slow_downloads": _count(large & (per_second < self.slow_bytes_per_second)),
             "large_bytes": F.sum(F.when(large, size)),
             "large_ms": F.sum(F.when(large, duration)),
         }
@@ -171,7 +179,7 @@ class Usage:
         return {}
 
     def totals(self) -> dict[str, Column]:
-        return {name: F.count_if(F.expr(rule.condition)) for name, rule in self.categories.items()}
+        return {name: _count(F.expr(rule.condition)) for name, rule in self.categories.items()}
 
     def measures(self) -> dict[str, Column]:
         return {name: F.col(name) for name in self.categories}
