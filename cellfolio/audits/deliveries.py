@@ -1,13 +1,13 @@
-"""Whether the probes delivered what they should: sound files, and records in every hour."""
+"""Whether the probes delivered what they should: sound files, in every hour and on time."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellfolio.functions.columns import sum_or_zero
+from cellfolio.functions.columns import percentage, sum_or_zero
 from cellfolio.functions.text import is_filled
-from cellfolio.functions.times import HOURS_OF_DAY, compact_day
+from cellfolio.functions.times import HOURS_OF_DAY, compact_day, event_time, hour_number
 from cellfolio.operators.joins import join_lookup
 from cellfolio.operators.ranking import with_places
 from cellfolio.operators.rows import stack, with_parsed
@@ -90,3 +90,35 @@ def hourly_completeness(feeds: Mapping[str, DataFrame]) -> DataFrame:
         .withColumn("usual_records", F.median(count).over(Window.partitionBy("feed", "city", "hs")))
         .withColumn("verdict", verdict)
     )
+
+
+def lateness(http: DataFrame, signalling: DataFrame) -> DataFrame:
+    """Per feed, how many records were collected how many clock hours after their event.
+
+    ``arrived_pct`` is the share collected by then, which says how long a day must be kept open
+    for corrections. Records without a valid event time or collection hour are left out.
+    """
+    events = stack(
+        *(
+            rows.select(F.lit(feed).alias("feed"), "ds", "hs", event_time(field).alias("time"))
+            for feed, rows, field in (
+                ("http", http, "starttime"),
+                ("mme", signalling, "ue_s1release_time"),
+            )
+        )
+    )
+    collected = F.unix_date(compact_day("ds")) * 24 + F.col("hs").try_cast("int")
+    of_feed = Window.partitionBy("feed")
+    so_far, in_all = (F.sum("records").over(w) for w in (of_feed.orderBy("hours_late"), of_feed))
+    hours = (
+        events.where(F.col("hs").isin(*HOURS_OF_DAY))
+        .groupBy("feed", "ds", "hs", hour_number("time").alias("happened"))
+        .count()
+    )
+    return (
+        with_parsed(hours, hours_late=collected - F.col("happened"))
+        .dropna(subset="hours_late")
+        .groupBy("feed", "hours_late")
+        .agg(F.sum("count").alias("records"))
+        .withColumn("arrived_pct", percentage(so_far, in_all))
+    )

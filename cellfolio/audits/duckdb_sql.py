@@ -1,7 +1,16 @@
 """What the audits return, as DuckDB SQL."""
 
 from cellfolio.audits.values import NUMERIC_FIELDS
-from cellfolio.functions.duckdb_sql import IS_HOUR, compact_day, count_if, filled, num, period_time
+from cellfolio.functions.duckdb_sql import (
+    IS_HOUR,
+    compact_day,
+    count_if,
+    event_time,
+    filled,
+    num,
+    period_time,
+)
+from cellfolio.network.duckdb_sql import DATED_ECI
 from cellfolio.sources.layouts import LTE_COUNTERS
 
 FILE_AUDIT_SQL = f"""
@@ -94,3 +103,30 @@ FROM (
     UNION ALL SELECT 'billing', msisdn, NULL FROM monthly_billing)
 WHERE {filled("msisdn")} GROUP BY msisdn
 """
+
+LATENESS_SQL = f"""
+WITH delays AS (
+    SELECT feed, date_diff('hour', date_trunc('hour', {event_time("happened")}),
+                           {compact_day("ds")} + to_hours(try_cast(hs AS INTEGER))) AS hours_late
+    FROM (
+        SELECT 'http' AS feed, starttime AS happened, ds, hs FROM xdr_s1u_http
+        UNION ALL SELECT 'mme', ue_s1release_time, ds, hs FROM xdr_s1_mme)
+    WHERE {IS_HOUR})
+SELECT feed, hours_late, count(*) AS records,
+       100 * sum(count(*)) OVER (PARTITION BY feed ORDER BY hours_late)
+           / sum(count(*)) OVER (PARTITION BY feed) AS arrived_pct
+FROM delays WHERE hours_late IS NOT NULL GROUP BY feed, hours_late
+"""
+
+UNREPORTED_HOURS_SQL = f"""
+WITH traffic AS (
+    SELECT eci, date_trunc('hour', {event_time("starttime")}) AS hour_start
+    FROM xdr_s1u_http WHERE {filled("eci")} AND hour_start IS NOT NULL)
+SELECT eci, count(DISTINCT hour_start) AS traffic_hours,
+       count(DISTINCT hour_start) FILTER (reported IS NULL) AS blind_hours,
+       {count_if("reported IS NULL")} AS blind_records
+FROM traffic
+LEFT JOIN (SELECT DISTINCT eci, hour_start, true AS reported FROM {DATED_ECI})
+USING (eci, hour_start)
+GROUP BY eci HAVING blind_records > 0
+"""

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellfolio.functions.text import blank_to_null, is_filled
+from cellfolio.functions.times import hour_number
+from cellfolio.network.kpi import dated_counters, with_eci
 from cellfolio.operators.joins import join_lookup
 from cellfolio.operators.rows import stack
+from cellfolio.traffic.records import timed
 
 
 def unlisted_cells(
@@ -27,6 +30,33 @@ def unlisted_cells(
     )
 
 
+def unreported_hours(counters: DataFrame, http: DataFrame) -> DataFrame:
+    """Cells with HTTP traffic in clock hours for which they sent no counters.
+
+    The 4G indicators know nothing of those ``blind_hours`` and of the ``blind_records`` in them.
+    """
+    sources = {
+        "reports": with_eci(dated_counters(counters)).select("eci", "hour_no"),
+        "records": timed(http.where(is_filled("eci"))).select(
+            "eci", hour_number("time").alias("hour_no")
+        ),
+    }
+    is_blind = F.col("reports") == 0
+    return (
+        _tagged(sources)
+        .groupBy("eci", "hour_no")
+        .agg(*_counts_by_source(sources))
+        .where(F.col("records") > 0)
+        .groupBy("eci")
+        .agg(
+            F.count("*").alias("traffic_hours"),
+            F.count_if(is_blind).alias("blind_hours"),
+            F.sum(F.when(is_blind, F.col("records"))).alias("blind_records"),
+        )
+        .where(F.col("blind_hours") > 0)
+    )
+
+
 def reconcile_numbers(
     contracts: DataFrame, billing: DataFrame, http: DataFrame, signalling: DataFrame
 ) -> DataFrame:

@@ -22,6 +22,11 @@ def feed_hour_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feed_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show how late probe records come, to choose how long a day stays open for corrections."""
+    return deliveries.lateness(*read_tables(spark, tables_dir, layouts.HTTP, layouts.SIGNALLING))
+
+
 def numeric_field_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the values that the reports silently skip because a field holds no number."""
     audited = [layout for layout in layouts.SOURCES if layout.name in values.NUMERIC_FIELDS]
@@ -41,6 +46,12 @@ def lte_counter_validation(
     return write_table(rejected, f"{output}/quarantine").select(*LTE.unit, "period_start", "reason")
 
 
+def lte_counter_blind_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find cells that carried traffic in hours for which they sent no counters."""
+    inputs = (layouts.LTE_COUNTERS, layouts.HTTP)
+    return matching.unreported_hours(*read_tables(spark, tables_dir, *inputs))
+
+
 def unknown_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find cells that carry traffic but are missing from the site list."""
     inputs = (layouts.MEASUREMENTS, layouts.SIGNALLING, layouts.HTTP, layouts.SITES)

@@ -33,3 +33,9 @@ def earth_centred(place: Column) -> list[Column]:
         EARTH_RADIUS_M * F.cos(latitude) * F.sin(longitude),
         EARTH_RADIUS_M * F.sin(latitude),
     ]
+
+
+def mean_position(place: Column) -> Column:
+    """Aggregate: the centre of some positions, which is right across the date line too."""
+    x, y, z = map(F.avg, earth_centred(place))
+    return position(F.degrees(F.atan2(y, x)), F.degrees(F.atan2(z, F.hypot(x, y))))

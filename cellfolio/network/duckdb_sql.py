@@ -8,6 +8,7 @@ from cellfolio.functions.duckdb_sql import (
     RESPONDED,
     RSRP,
     count_if,
+    event_time,
     filled,
     num,
     period_time,
@@ -125,21 +126,37 @@ QUALIFY busy_attempts > 0
     AND row_number() OVER (cell_day ORDER BY busy_attempts DESC NULLS LAST, busy_hour) = 1
 """
 
-DEGRADATION_EPISODES_SQL = f"""
-WITH bad AS (
-    SELECT lncel_enb_id, lncel_lcr_id, hour_start, {LTE_RATE} AS wl_conn
-    FROM {DATED_LTE} GROUP BY ALL HAVING wl_conn < 95),
-marked AS (
-    SELECT *, lag(hour_start) OVER (PARTITION BY lncel_enb_id, lncel_lcr_id ORDER BY hour_start)
-                  IS DISTINCT FROM hour_start - INTERVAL 1 HOUR AS opens
-    FROM bad),
-episodes AS (
-    SELECT *, max(if(opens, hour_start, NULL))
-                  OVER (PARTITION BY lncel_enb_id, lncel_lcr_id ORDER BY hour_start) AS first_hour
-    FROM marked)
-SELECT lncel_enb_id, lncel_lcr_id, first_hour, max(hour_start) AS last_hour,
-       count(*)::INTEGER AS hour_count, min(wl_conn) AS worst_wl_conn
-FROM episodes GROUP BY ALL HAVING hour_count >= 3
+
+def _episodes(rows: str, cell: str) -> str:
+    return f"""
+        WITH bad AS (
+            SELECT {cell}, hour_start, {LTE_RATE} AS wl_conn
+            FROM {rows} GROUP BY ALL HAVING wl_conn < 95),
+        marked AS (
+            SELECT *, lag(hour_start) OVER (PARTITION BY {cell} ORDER BY hour_start)
+                          IS DISTINCT FROM hour_start - INTERVAL 1 HOUR AS opens
+            FROM bad),
+        episodes AS (
+            SELECT *, max(if(opens, hour_start, NULL))
+                          OVER (PARTITION BY {cell} ORDER BY hour_start) AS first_hour
+            FROM marked)
+        SELECT {cell}, first_hour, max(hour_start) AS last_hour,
+               count(*)::INTEGER AS hour_count, min(wl_conn) AS worst_wl_conn
+        FROM episodes GROUP BY ALL HAVING hour_count >= 3"""
+
+
+DEGRADATION_EPISODES_SQL = _episodes(DATED_LTE, "lncel_enb_id, lncel_lcr_id")
+
+DATED_ECI = f"(SELECT *, {COUNTER_ECI} AS eci FROM {DATED_LTE} WHERE eci IS NOT NULL)"
+
+EPISODE_IMPACT_SQL = f"""
+SELECT e.*, count(DISTINCT msisdn) FILTER ({filled("msisdn")}) AS subscribers,
+       count(used) AS http_records,
+       {ratio(f"100 * {count_if(RESPONDED)}", "count(used)")} AS response_pct
+FROM ({_episodes(DATED_ECI, "eci")}) e
+LEFT JOIN (SELECT *, date_trunc('hour', {event_time("starttime")}) AS used FROM xdr_s1u_http) h
+  ON h.eci = e.eci AND used BETWEEN first_hour AND last_hour
+GROUP BY ALL
 """
 
 LOSS_ANOMALIES_SQL = f"""

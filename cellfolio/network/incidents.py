@@ -4,35 +4,40 @@ Counters are summed per cell and clock hour first, so a window over a cell holds
 hour of the period, however often the cell reported.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellfolio.functions.columns import percentage
-from cellfolio.functions.text import numeric
-from cellfolio.functions.times import hour_start
-from cellfolio.network.kpi import LTE, dated_counters
-from cellfolio.operators.rows import with_parsed
+from cellfolio.functions.text import blank_to_null, numeric
+from cellfolio.functions.times import hour_number, hour_start
+from cellfolio.network.kpi import LTE, dated_counters, with_eci
+from cellfolio.operators.joins import join_lookup
+from cellfolio.operators.rows import stack, with_parsed
+from cellfolio.storage.workspace import materialise
+from cellfolio.traffic.records import responded, timed
 
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 MAD_TO_SIGMA = 1.4826
 
 
 def degradation_episodes(
-    counters: DataFrame, bad_below: float = 95.0, min_hours: int = 3
+    counters: DataFrame, bad_below: float = 95.0, min_hours: int = 3, cell: Sequence[str] = LTE.unit
 ) -> DataFrame:
     """Unbroken runs of hours with a poor connect rate; a good, unrated or absent hour ends one."""
     bad_hours = (
         dated_counters(counters)
-        .groupBy(*LTE.unit, "hour_no")
+        .groupBy(*cell, "hour_no")
         .agg(*LTE.counter_sums())
-        .select(*LTE.unit, "hour_no", LTE.indicator("wl_conn"))
+        .select(*cell, "hour_no", LTE.indicator("wl_conn"))
         .where(F.col("wl_conn") < bad_below)
     )
     # Within a run, the hour and the count of bad hours advance in step.
-    bad_so_far = F.row_number().over(Window.partitionBy(*LTE.unit).orderBy("hour_no"))
+    bad_so_far = F.row_number().over(Window.partitionBy(*cell).orderBy("hour_no"))
     return (
         bad_hours.withColumn("episode", F.col("hour_no") - bad_so_far)
-        .groupBy(*LTE.unit, "episode")
+        .groupBy(*cell, "episode")
         .agg(
             hour_start(F.min("hour_no")).alias("first_hour"),
             hour_start(F.max("hour_no")).alias("last_hour"),
@@ -44,6 +49,32 @@ def degradation_episodes(
     )
 
 
+def episode_impact(counters: DataFrame, http: DataFrame) -> DataFrame:
+    """Each degradation episode with the numbers that used the cell meanwhile, and how they fared.
+
+    Episodes are spelled out by the hour, which makes the match with the records an equality join.
+    """
+    episodes = materialise(degradation_episodes(with_eci(counters), cell=["eci"]), "episodes")
+    spanned = F.sequence(hour_number("first_hour"), hour_number("last_hour"))
+    cell_hour = F.struct("eci", "hour_no").alias("cell_hour")
+    hours = episodes.withColumn("hour_no", F.explode(spanned)).select(*episodes.columns, cell_hour)
+
+    records = (
+        timed(http)
+        .withColumn("hour_no", hour_number("time"))
+        .select(cell_hour, blank_to_null("msisdn").alias("number"), responded().alias("responded"))
+    )
+    return (
+        stack(episodes, join_lookup(records, hours, "cell_hour", "inner"))
+        .groupBy(episodes.columns)
+        .agg(
+            F.count_distinct("number").alias("subscribers"),
+            F.count("responded").alias("http_records"),
+            percentage(F.count_if("responded"), F.count("responded")).alias("response_pct"),
+        )
+    )
+
+
 def loss_anomalies(counters: DataFrame, min_score: float = 5.0, min_hours: int = 24) -> DataFrame:
     """Hours whose downlink packet loss lies far above the cell's own normal level.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellfolio.network import daily, incidents
-from cellfolio.network.kpi import TECHNOLOGIES
+from cellfolio.network.kpi import GSM, LTE, TECHNOLOGIES, WCDMA, kpi_report
 from cellfolio.network.scorecard import scorecard
 from cellfolio.network.sites import cell_master
 from cellfolio.sources.layouts import HTTP, LTE_COUNTERS, MEASUREMENTS, SIGNALLING, SITES
@@ -12,6 +12,21 @@ from cellfolio.storage.parquet_files import write_table
 from cellfolio.storage.workspace import work_folder
 
 
+def gsm_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The voice connect rate of each 2G cell."""
+    return kpi_report(read_table(spark, tables_dir, GSM.layout), GSM)
+
+
+def wcdma_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The voice connect rate of each 3G station."""
+    return kpi_report(read_table(spark, tables_dir, WCDMA.layout), WCDMA)
+
+
+def lte_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connect rate, voice fallback success and packet loss of each 4G cell."""
+    return kpi_report(read_table(spark, tables_dir, LTE.layout), LTE)
+
+
 def lte_kpi_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four 4G indicators per day for cells, stations and the network, for drill-down."""
     return daily.kpi_rollup(read_table(spark, tables_dir, LTE_COUNTERS))
@@ -39,6 +54,11 @@ def lte_degradation_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.degradation_episodes(read_table(spark, tables_dir, LTE_COUNTERS))
 
 
+def degradation_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many subscribers each spell of poor connecting hit, to rank incidents by their harm."""
+    return incidents.episode_impact(*read_tables(spark, tables_dir, LTE_COUNTERS, HTTP))
+
+
 def lte_loss_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours in which a 4G cell lost far more downlink packets than it normally does."""
     return incidents.loss_anomalies(read_table(spark, tables_dir, LTE_COUNTERS))

@@ -10,10 +10,12 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellfolio.storage.workspace import materialise_with
+
 BROADCAST_LIMIT_SETTING = "spark.cellfolio.broadcastLimitBytes"
 HOT_KEY_SETTING = "spark.cellfolio.hotKeyRows"
 DEFAULT_BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
-DEFAULT_HOT_KEY_ROWS = 1_000_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 
 _SALTS = 64
 # A key outside the busiest 1,000 holds under a thousandth of the rows, which a plain join handles.
@@ -50,6 +52,15 @@ def hot_keys(rows: DataFrame, key: str, weight: str | None = None) -> list[Any]:
     return [row[key] for row in hot.orderBy(F.desc("_rows")).take(_BUSIEST_KEYS)]
 
 
+def store_with_hot_keys(
+    rows: DataFrame, label: str, *keys: str
+) -> tuple[DataFrame, dict[str, list[Any]]]:
+    """Materialise rows, and find the :func:`hot_keys` of each key column in the stored copy."""
+    stored, count = materialise_with(rows, label, F.count("*"))
+    may_be_hot = count >= hot_key_rows(rows)
+    return stored, {key: hot_keys(stored, key) if may_be_hot else [] for key in keys}
+
+
 def join_salted(
     many: DataFrame,
     one: DataFrame,

@@ -5,7 +5,6 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
-from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from cellfolio.network.kpi import GSM, LTE, WCDMA, Technology, kpi_report
 from cellfolio.operators.rows import stack
 from cellfolio.session import run_together
 from cellfolio.sources.layouts import Layout
-from cellfolio.sources.locations import Paths
+from cellfolio.sources.locations import InputError, Paths, as_list
 from cellfolio.sources.raw import RawFormat, read_raw
 from cellfolio.storage.csv_files import csv_reader, write_csv
 from cellfolio.storage.files import Location
@@ -25,6 +24,8 @@ KPI_DATASETS = {"kpi-2g": GSM, "kpi-3g": WCDMA, "kpi-4g": LTE}
 PERSONA_DATASET = "xdr_mr"
 DATASETS = (*KPI_DATASETS, PERSONA_DATASET)
 
+_ARGUMENTS_FILE = "_arguments.json"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -43,15 +44,17 @@ class Batch:
     rules: SiteRules = SiteRules()
     persona_in_one_file: bool = False
 
-    def open_sources(self, spark: SparkSession, *layouts: Layout) -> list[DataFrame]:
-        """Open sources, failing with an ``InputError`` if one is absent or lacks a column."""
-        return run_together(
-            spark,
-            *(
-                partial(read_raw, spark, self.inputs.get(layout.name, ()), layout, self.raw_format)
-                for layout in layouts
-            ),
-        )
+    def open_source(self, spark: SparkSession, layout: Layout) -> DataFrame:
+        """Open a source, failing with an ``InputError`` if it is absent or lacks a column."""
+        return read_raw(spark, self.inputs.get(layout.name, ()), layout, self.raw_format)
+
+    def arguments_of(self, dataset: str) -> str:
+        """The part of these arguments that a dataset depends on, as JSON."""
+        arguments = asdict(self) if dataset == PERSONA_DATASET else {}
+        arguments["inputs"] = {
+            layout.name: as_list(self.inputs.get(layout.name, ())) for layout in sources_of(dataset)
+        }
+        return json.dumps(arguments, default=str, sort_keys=True)
 
 
 @dataclass(frozen=True)
@@ -79,18 +82,17 @@ class BatchResult:
         return stack(*(_describe_columns(name, rows) for name, rows in self.datasets.items()))
 
 
+def sources_of(dataset: str) -> tuple[Layout, ...]:
+    """The sources that a dataset is made from."""
+    return PERSONA_LAYOUTS if dataset == PERSONA_DATASET else (KPI_DATASETS[dataset].layout,)
+
+
 def write_kpi_report(counters: DataFrame, technology: Technology, output: str) -> DataFrame:
     """Write a technology's indicators as one CSV file, ordered by unit; return them as written."""
     report = kpi_report(counters, technology)
     return write_csv(report, output, order_by=report.columns[:2], single_file=True)
 
 
-def write_persona(sources: PersonaSources, batch: Batch, output: str) -> DataFrame:
-    """Write the subscriber table as CSV, and return it as written."""
-    persona = build_persona(sources, batch.as_of, batch.rules)
-    return write_csv(persona, output, single_file=batch.persona_in_one_file)
-
-
 def run_batch(
     spark: SparkSession,
     batch: Batch,
@@ -113,40 +115,38 @@ def run_batch(
     if present and not resume:
         raise FileExistsError(f"{output_root} already holds {', '.join(present)}")
     kept = frozenset(name for name in present if (root / f"{name}/_SUCCESS").exists())
-    writers = _writers(spark, batch, [name for name in datasets if name not in kept])
-    _record_arguments(root, batch, must_match=bool(kept))
-
-    for name in set(present) - kept:
-        (root / name).move_to(root / f"_unfinished/{name}-{uuid4().hex}")
-    actions = (partial(writers.get(name, csv_reader(spark).csv), (root / name).path) for name in datasets)
-    return BatchResult(dict(zip(datasets, run_together(spark, *actions))), kept)
-
-
-def _writers(
-    spark: SparkSession, batch: Batch, datasets: list[str]
-) -> dict[str, Callable[[str], DataFrame]]:
-    """Open the sources of the datasets, and give for each the function that writes it."""
-    writers = {}
-    for name in datasets:
-        if name == PERSONA_DATASET:
-            sources = PersonaSources(*batch.open_sources(spark, *PERSONA_LAYOUTS))
-            writers[name] = partial(write_persona, sources, batch)
-        else:
-            technology = KPI_DATASETS[name]
-            [counters] = batch.open_sources(spark, technology.layout)
-            writers[name] = partial(write_kpi_report, counters, technology)
-    return writers
-
-
-def _record_arguments(root: Location, batch: Batch, must_match: bool) -> None:
-    """Note what the output is made from, so that a restart cannot mix in results of other inputs."""
-    arguments = json.dumps(asdict(batch), default=str, sort_keys=True)
-    record = root / f"_runs/{sha256(arguments.encode()).hexdigest()}.json"
-    if record.exists():
-        return
-    if must_match and (root / "_runs").exists():
-        raise ValueError(f"{root.path} was begun with other arguments; see its _runs folder")
-    record.publish_text(arguments)
+    for name in kept:
+        recorded = root / f"{name}/{_ARGUMENTS_FILE}"
+        if recorded.exists() and recorded.read_text() != batch.arguments_of(name):
+            raise InputError(f"{name} was written with other arguments; see {recorded.path}")
+
+    needed = [layout for name in datasets if name not in kept for layout in sources_of(name)]
+    opened = run_together(spark, *(partial(batch.open_source, spark, layout) for layout in needed))
+    sources = {layout.name: rows for layout, rows in zip(needed, opened)}
+
+    def produce(name: str) -> DataFrame:
+        target = root / name
+        if name in kept:
+            return csv_reader(spark).csv(target.path)
+        if name in present:
+            target.move_to(root / f"_unfinished/{name}-{uuid4().hex}")
+        return _write_dataset(name, sources, batch, target)
+
+    written = run_together(spark, *(partial(produce, name) for name in datasets))
+    return BatchResult(dict(zip(datasets, written)), kept)
+
+
+def _write_dataset(
+    name: str, sources: Mapping[str, DataFrame], batch: Batch, target: Location
+) -> DataFrame:
+    inputs = [sources[layout.name] for layout in sources_of(name)]
+    if name == PERSONA_DATASET:
+        persona = build_persona(PersonaSources(*inputs), batch.as_of, batch.rules)
+        written = write_csv(persona, target.path, single_file=batch.persona_in_one_file)
+    else:
+        written = write_kpi_report(*inputs, KPI_DATASETS[name], target.path)
+    (target / _ARGUMENTS_FILE).publish_text(batch.arguments_of(name))
+    return written
 
 
 def _describe_columns(dataset: str, rows: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellfolio.plans import customer_exports, daily_coverage, persona_upkeep
-from cellfolio.sources.layouts import CONTRACTS, MEASUREMENTS, PROBE_LINES, SOURCES
+from cellfolio.plans import customer_exports, daily_coverage, http_increments, persona_upkeep
+from cellfolio.sources.layouts import CONTRACTS, HTTP, MEASUREMENTS, PROBE_LINES, SOURCES
 from cellfolio.sources.tables import read_table
 from cellfolio.sources.views import register_sources
 from cellfolio.storage.store import Store
@@ -55,6 +55,15 @@ def analyst_sql(
     return spark.sql(statement)
 
 
+def http_quality_upkeep(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge the days that are new into the stored HTTP measures per number."""
+    output = output or work_folder(spark, "http-measures")
+    http_increments.merge_deliveries(read_table(spark, tables_dir, HTTP), output)
+    return http_increments.current_measures(spark, output)
+
+
 def persona_refresh(
     spark: SparkSession, tables_dir: str, output: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -128,6 +128,23 @@ SELECT eci, count(*) AS samples, avg(metres) AS mean_m,
 FROM distances GROUP BY eci
 """
 
+POSITION_CHECK_SQL = f"""
+WITH masts AS (SELECT DISTINCT ON (eci) * FROM {_PLACES} ORDER BY eci, lon, lat),
+centres AS (
+    SELECT s_cell_id AS eci, count(*) AS samples,
+           sum(cos(radians({LAT})) * cos(radians({LON}))) AS x,
+           sum(cos(radians({LAT})) * sin(radians({LON}))) AS y, sum(sin(radians({LAT}))) AS z
+    FROM mro_locate WHERE {filled("s_cell_id")} AND {HAS_POSITION}
+    GROUP BY eci HAVING samples >= 10)
+SELECT eci, samples, degrees(atan2(y, x)) AS longitude,
+       degrees(atan2(z, sqrt(x * x + y * y))) AS latitude,
+       if(lon IS NULL, NULL, {_metres("longitude", "latitude", "lon", "lat")}) AS offset_m,
+       CASE WHEN offset_m <= 500 THEN 'ok' WHEN offset_m > 500 THEN 'misplaced'
+            WHEN eci IN (SELECT eci FROM cfg_siteinfo) THEN 'unplaced' ELSE 'unlisted'
+       END AS verdict
+FROM centres LEFT JOIN masts USING (eci)
+"""
+
 
 def _usual_cell(place: str, when: str) -> str:
     return f"""(

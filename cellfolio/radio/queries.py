@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellfolio.radio import coverage, grid
 from cellfolio.radio.habits import usual_cells
-from cellfolio.radio.reach import cell_reach
+from cellfolio.radio.reach import cell_reach, position_check
 from cellfolio.sources.layouts import MEASUREMENTS, SITES
 from cellfolio.sources.tables import read_table, read_tables
 
@@ -46,6 +46,11 @@ def overshooting_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cell_reach(*read_tables(spark, tables_dir, MEASUREMENTS, SITES))
 
 
+def site_position_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each cell's samples centre, to fill in and correct the positions of the site list."""
+    return position_check(*read_tables(spark, tables_dir, MEASUREMENTS, SITES))
+
+
 def home_work_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each SIM's usual cell at night and in working hours, and its signal there."""
     return usual_cells(read_table(spark, tables_dir, MEASUREMENTS))

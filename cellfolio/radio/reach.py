@@ -1,4 +1,4 @@
-"""How far from its mast each cell actually serves."""
+"""Where each cell actually serves, compared with where the site list puts its mast."""
 
 from fractions import Fraction
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellfolio.functions.columns import sum_or_zero
-from cellfolio.functions.geo import distance_m, position
-from cellfolio.network.sites import listed_positions
+from cellfolio.functions.geo import distance_m, mean_position, position
+from cellfolio.functions.text import is_filled
+from cellfolio.network.sites import cell_master, listed_positions
 from cellfolio.operators.joins import join_lookup
 from cellfolio.operators.ranking import value_at_share
 from cellfolio.radio.signal import located
@@ -41,3 +42,32 @@ def cell_reach(samples: DataFrame, sites: DataFrame, far_m: float = 1000.0) -> D
         "far_samples",
         (F.col("far_samples") * 10 > F.col("samples")).alias("overshoots"),
     )
+
+
+def position_check(
+    samples: DataFrame, sites: DataFrame, min_samples: int = 10, tolerance_m: float = 500.0
+) -> DataFrame:
+    """Per cell with enough located samples: their centre, and a verdict on the cell's listing.
+
+    The verdict is ``unlisted``, ``unplaced`` (listed without a valid position), ``misplaced`` (the
+    mast is over ``tolerance_m`` from the centre) or ``ok``.
+    """
+    centres = (
+        located(samples.where(is_filled("s_cell_id")))
+        .groupBy(F.col("s_cell_id").alias("eci"))
+        .agg(
+            F.count("*").alias("samples"),
+            mean_position(position(F.col("lon"), F.col("lat"))).alias("centre"),
+        )
+        .where(F.col("samples") >= min_samples)
+    )
+    offset = distance_m(F.col("centre"), position(F.col("longitude"), F.col("latitude")))
+    verdict = (
+        F.when(F.isnull("listings"), "unlisted")
+        .when(F.isnull("longitude"), "unplaced")
+        .when(offset > tolerance_m, "misplaced")
+        .otherwise("ok")
+    )
+    return centres.join(cell_master(sites), "eci", "left").select(
+        "eci", "samples", "centre.*", offset.alias("offset_m"), verdict.alias("verdict")
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellfolio.functions.text import is_filled
 from cellfolio.operators.graphs import connected_components
-from cellfolio.operators.joins import hot_keys, join_salted
+from cellfolio.operators.joins import join_salted, store_with_hot_keys
 from cellfolio.storage.workspace import materialise
 
 _COUNTED_AS = {"msisdn": "numbers", "imsi": "sims", "imei": "handsets"}
@@ -27,20 +27,27 @@ def linked_identities(signalling: DataFrame) -> DataFrame:
         "identifiers",
     )
 
-    links = seen_together.select(F.get("vertices", 0).alias("source"), F.explode("vertices").alias("target"))
-    members = materialise(
+    links = seen_together.select(
+        F.get("vertices", 0).alias("source"), F.explode("vertices").alias("target")
+    )
+    members, hot = store_with_hot_keys(
         links.select(F.col("target").alias("vertex"))
         .distinct()
         .join(connected_components(links), "vertex", "left")
-        .select("vertex", F.coalesce("component", "vertex").alias("component")),
+        .select(
+            "vertex",
+            F.substring_index("vertex", ":", 1).alias("kind"),
+            F.coalesce("component", "vertex").alias("component"),
+        ),
         "members",
-    ).withColumn("kind", F.substring_index("vertex", ":", 1))
+        "component",
+    )
 
     groups = members.groupBy("component").agg(
         F.min("vertex").alias("group_id"),
         *(F.count_if(F.col("kind") == kind).alias(name) for kind, name in _COUNTED_AS.items()),
     )
-    return join_salted(members, groups, "component", hot_keys(members, "component"), "inner").select(
+    return join_salted(members, groups, "component", hot["component"], "inner").select(
         "kind",
         F.substr("vertex", F.length("kind") + 2).alias("identifier"),
         "group_id",

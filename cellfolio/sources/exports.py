@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from cellfolio.operators.rows import stack
 from cellfolio.sources.layouts import Layout
 from cellfolio.sources.locations import InputError, Paths, existing_paths
-from cellfolio.storage.csv_files import csv_reader
+from cellfolio.storage.csv_files import csv_reader, worth_splitting
 
 
 def read_export(
-    spark: SparkSession,
-    paths: Paths,
-    layout: Layout,
-    *,
-    optional: Collection[str] = (),
-    multi_line: bool = True,
+    spark: SparkSession, paths: Paths, layout: Layout, optional: Collection[str] = ()
 ) -> DataFrame:
     """Read an export as text columns under the layout's short names.
 
@@ -27,14 +22,13 @@ def read_export(
 
     Args:
         optional: columns that read as null if absent. Any other absent column is an error.
-        multi_line: allow line breaks in quoted values. Spark then cannot split a file between
-            tasks, so switch it off for very large files that are known to have none.
     """
     parts = []
     for path in existing_paths(spark, paths, layout.name):
-        raw = csv_reader(spark, multi_line).csv(path)
+        reader = csv_reader(spark, multi_line=not worth_splitting(spark, path))
+        raw = reader.csv(path)
         if len(raw.inputFiles()) > 1:
-            raw = csv_reader(spark, multi_line).csv(path, schema=raw.schema, enforceSchema=False)
+            raw = reader.csv(path, schema=raw.schema, enforceSchema=False)
         parts.append(_with_short_names(raw, layout, optional, path))
     return stack(*parts)
 

@@ -10,12 +10,17 @@ Paths = str | Sequence[str]
 
 
 class InputError(ValueError):
-    """An input is absent or lacks a column that the job needs."""
+    """An input is absent, lacks a column that the job needs, or does not fit an earlier run."""
+
+
+def as_list(paths: Paths) -> list[str]:
+    """One path or several, as a list."""
+    return [paths] if isinstance(paths, str) else list(paths)
 
 
 def existing_paths(spark: SparkSession, paths: Paths, source: str) -> list[str]:
     """The given files, folders or globs as a list; fails if one of them matches nothing."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
+    paths = as_list(paths)
     if not paths:
         raise InputError(f"{source}: no input location was given")
     for path in paths:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellfolio.functions.text import null_if_any
+from cellfolio.operators.ranking import with_places
 from cellfolio.operators.rows import with_parsed
 from cellfolio.sources.layouts import FEEDS, Layout
 from cellfolio.sources.locations import Paths, existing_paths
@@ -25,6 +26,27 @@ def read_lines(
     return spark.read.text(paths, lineSep=line_end).withColumnRenamed("value", "raw_line")
 
 
+def read_landed_lines(spark: SparkSession, paths: Paths, feed: str) -> DataFrame:
+    """A feed's files as rows of ``probe_lines``: every line with its file and its number there.
+
+    A large file is still read and numbered by many tasks, one for each of its splits.
+    """
+    lines = spark.read.text(existing_paths(spark, paths, FEEDS[feed].name)).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("order_in_split"),
+        F.col("value").alias("raw_line"),
+    )
+    return with_places(lines, ["file_name"], ["order_in_split"], F.col("split")).select(
+        "file_name",
+        F.col("first_place").alias("line_no"),
+        F.lit(feed).alias("feed"),
+        "landed_at",
+        "raw_line",
+    )
+
+
 def field_count() -> Column:
     """The number of fields on ``raw_line``, empty ones included."""
     return F.size(F.split("raw_line", "\t", -1))

@@ -12,9 +12,8 @@ from cellfolio.sources.probes import ShortLines, read_feed
 
 @dataclass(frozen=True)
 class RawFormat:
-    """How to read raw files; see ``read_export`` and ``parse_lines`` for the options."""
+    """How to read probe files; see ``parse_lines`` for the options."""
 
-    multi_line: bool = True
     short_lines: ShortLines = "null"
     null_values: tuple[str, ...] = ()
 
@@ -24,9 +23,7 @@ def read_raw(
 ) -> DataFrame:
     """A source's records as text columns. Exports may lack the layout's optional columns."""
     if layout in EXPORTS:
-        return read_export(
-            spark, paths, layout, optional=layout.optional, multi_line=raw_format.multi_line
-        )
+        return read_export(spark, paths, layout, layout.optional)
     return read_feed(
         spark, paths, layout, short_lines=raw_format.short_lines, null_values=raw_format.null_values
     )

@@ -5,9 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cellfolio.sources.layouts import Layout
 
 
+def table_path(tables_dir: str, layout: Layout) -> str:
+    """Where a table lies in a folder of tables, as a file or as a folder of its own."""
+    return f"{tables_dir}/{layout.name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, layout: Layout) -> DataFrame:
-    """Read ``<tables_dir>/<table name>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(layout.schema).parquet(f"{tables_dir}/{layout.name}.parquet")
+    """Read a table with its columns in the layout's order, however it is partitioned."""
+    rows = spark.read.schema(layout.schema).parquet(table_path(tables_dir, layout))
+    return rows if tuple(rows.columns) == layout.columns else rows.select(*layout.columns)
 
 
 def read_tables(spark: SparkSession, tables_dir: str, *layouts: Layout) -> list[DataFrame]:

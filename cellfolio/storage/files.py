@@ -30,6 +30,11 @@ class Location:
         matches = self._files.globStatus((self / pattern)._handle) or []
         return sorted(match.getPath().getName() for match in matches)
 
+    def size(self) -> int:
+        """The bytes in all files and folders that the path, read as a glob, names."""
+        matches = self._files.globStatus(self._handle) or []
+        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that does not exist yet."""
         if target.exists():

@@ -7,10 +7,12 @@ from cellfolio.operators.joins import join_lookup
 from cellfolio.storage.store import Store, Table
 
 LEDGER = Table("deliveries")
+# Up to this many new deliveries are picked by a filter, which reaches the scan. More are joined.
+_MOST_LISTED = 500
 
 
 def take_new_deliveries(store: Store, rows: DataFrame, delivery: str) -> DataFrame | None:
-    """The rows of deliveries that the store has not seen, or None if there are none.
+    """The rows of deliveries that the store has not seen, or None if it is up to date.
 
     Each value of the ``delivery`` column, null too, is one delivery and must be offered whole. New
     ones are entered in the ledger, and so count as seen if and when the store is committed.
@@ -18,6 +20,12 @@ def take_new_deliveries(store: Store, rows: DataFrame, delivery: str) -> DataFra
     tagged = rows.withColumn("delivery", F.struct(delivery))
     offered = tagged.select("delivery").distinct()
     unseen = offered.join(store.read(LEDGER, like=offered), "delivery", "left_anti")
-    if store.version and unseen.isEmpty():
+    entered = store.append(LEDGER, unseen)
+
+    names = [row.delivery[0] for row in entered.take(_MOST_LISTED + 1)]
+    if store.version and not names:
         return None
-    return join_lookup(tagged, store.append(LEDGER, unseen), "delivery", "left_semi").drop("delivery")
+    if len(names) > _MOST_LISTED:
+        return join_lookup(tagged, entered, "delivery", "left_semi").drop("delivery")
+    is_listed = F.col(delivery).isin([name for name in names if name is not None])
+    return rows.where(is_listed | (F.isnull(delivery) & F.lit(None in names)))

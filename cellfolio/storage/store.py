@@ -11,6 +11,7 @@ A store has one writing job at a time and any number of readers.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Any
@@ -112,6 +113,31 @@ class Store:
             merged = combine(self.read(table, touched, like=rows), rows)
             self.replace(table, merged.hint("rebalance", table.partition_by), touched)
 
+    def compact(self) -> None:
+        """Gather each partition that several runs have appended to into few, large files."""
+        for name, entry in list(self._tables.items()):
+            table = Table(name, entry["partition_by"])
+            if table.partition_by:
+                writes = Counter(map(_partition_value, entry["folders"]))
+                if scattered := [value for value, count in writes.items() if count > 1]:
+                    rows = self.read(table, scattered).hint("rebalance", table.partition_by)
+                    self.replace(table, rows, scattered)
+            elif len(entry["folders"]) > 1:
+                self.replace(table, self.read(table).hint("rebalance"))
+
+    def superseded_folders(self) -> list[str]:
+        """The writes up to this version that it does not use, for a retention policy to expire.
+
+        The store itself deletes nothing, because a reader may still be on an earlier version.
+        """
+        superseded = []
+        for name, entry in self._tables.items():
+            used = {folder.partition("/")[0] for folder in entry["folders"]}
+            for write in (self._root / name).children("write=v*"):
+                if write not in used and _version_of(write) <= self.version:
+                    superseded.append((self._root / f"{name}/{write}").path)
+        return superseded
+
     def commit(self, **notes: Any) -> None:
         """Publish all changes at once. Fails if another writer committed in the meantime."""
         self.notes.update(notes)
@@ -131,7 +157,11 @@ class Store:
         self, table: Table, partitions: Iterable[Any] | None, folders: list[str], schema: StructType
     ) -> None:
         kept = set(self._folders(table)) - set(self._folders(table, partitions))
-        self._tables[table.name] = {"schema": schema.jsonValue(), "folders": sorted(kept) + folders}
+        self._tables[table.name] = {
+            "schema": schema.jsonValue(),
+            "partition_by": table.partition_by,
+            "folders": sorted(kept) + folders,
+        }
 
     def _folders(self, table: Table, partitions: Iterable[Any] | None = None) -> list[str]:
         folders = self._tables.get(table.name, {}).get("folders", [])
@@ -156,3 +186,7 @@ class Store:
 
 def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
+
+
+def _version_of(write: str) -> int:
+    return int(write.removeprefix("write=v").partition("-")[0])

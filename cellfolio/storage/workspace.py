@@ -3,9 +3,10 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -30,6 +31,13 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialise_with(rows: DataFrame, label: str, total: Column) -> tuple[DataFrame, Any]:
+    """:func:`materialise`, and the value of an aggregate that is taken while writing."""
+    observation = Observation()
+    stored = materialise(rows.observe(observation, total.alias("total")), label)
+    return stored, observation.get["total"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block; lost parts are computed again."""

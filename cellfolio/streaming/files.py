@@ -4,7 +4,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellfolio.sources.layouts import EXPORTS, Layout
+from cellfolio.sources.layouts import EXPORTS, SOURCES, Layout
 from cellfolio.sources.probes import parse_lines
 from cellfolio.storage.csv_files import READ_OPTIONS
 
@@ -31,6 +31,8 @@ def stream_files(
 
     if file_format == "parquet":
         return reader.schema(layout.schema).parquet(path)
+    if layout not in SOURCES:
+        raise ValueError(f"{layout.name} exists only as Parquet")
     if layout in EXPORTS:
         headers = ", ".join(f"`{layout.headers.get(name, name)}` string" for name in layout.columns)
         rows = reader.options(**READ_OPTIONS).csv(path, schema=headers, enforceSchema=False)

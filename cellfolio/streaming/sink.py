@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cellfolio.storage.files import Location
 from cellfolio.storage.store import Store
 from cellfolio.storage.workspace import cached
 
@@ -25,9 +26,13 @@ def start_into_store(
         every: a trigger interval such as ``"5 minutes"``. Without one, the query works off what
             has landed and stops.
     """
+    spark = stream.sparkSession
+    checkpoint = Location(spark, store_path) / "_checkpoint"
+    if "batch_id" in Store(spark, store_path).notes and not checkpoint.exists():
+        raise FileNotFoundError(f"{checkpoint.path} is gone, so new batches would look like old")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        store = Store(stream.sparkSession, store_path)
+        store = Store(spark, store_path)
         if batch_id <= store.notes.get("batch_id", -1):
             # A streaming aggregate rebuilds its state only if the replayed batch is run.
             batch.write.format("noop").mode("append").save()
@@ -40,7 +45,7 @@ def start_into_store(
     return (
         stream.writeStream.foreachBatch(apply_once)
         .outputMode("update")
-        .option("checkpointLocation", f"{store_path}/_checkpoint")
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .start()
     )

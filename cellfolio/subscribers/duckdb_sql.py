@@ -1,6 +1,15 @@
 """What the subscriber jobs return, as DuckDB SQL."""
 
-from cellfolio.functions.duckdb_sql import IS_DROP, RSRP, compact_day, count_if, filled, num, ratio
+from cellfolio.functions.duckdb_sql import (
+    IS_DROP,
+    RESPONDED,
+    RSRP,
+    compact_day,
+    count_if,
+    filled,
+    num,
+    ratio,
+)
 from cellfolio.network.duckdb_sql import KPI_BY_ECI_SQL
 from cellfolio.radio.duckdb_sql import SIM_COVERAGE_SQL, UNIQUE_SITE_COVERAGE_SQL
 from cellfolio.signalling.duckdb_sql import DROP_COUNTS_SQL, HOSPITAL_ONLY_DROP_COUNTS_SQL
@@ -147,3 +156,13 @@ FROM (
     FROM {_NUMBERS} JOIN {LATEST_SCORES} USING (msisdn))
 GROUP BY dimension, segment
 """
+
+REVENUE_BY_CELL_SQL = f"""
+SELECT eci, count(DISTINCT msisdn) AS subscribers, sum(worth) AS revenue,
+       sum(if({RESPONDED}, 0, worth)) AS failed_revenue
+FROM (
+    SELECT *, arpu_t / count(*) OVER (PARTITION BY msisdn) AS worth
+    FROM xdr_s1u_http JOIN ({SPEND_SUMMARY_SQL}) USING (msisdn)
+    WHERE {filled("msisdn")} AND {filled("eci")} AND arpu_t IS NOT NULL)
+GROUP BY eci
+"""

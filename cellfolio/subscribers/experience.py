@@ -1,4 +1,4 @@
-"""Network quality attributed to phone numbers, with exactly one row per number."""
+"""Network quality attributed to phone numbers, and their revenue attributed to cells."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from cellfolio.functions.columns import percentage, sum_or_zero
 from cellfolio.functions.text import is_filled
 from cellfolio.network.kpi import kpi_by_eci
-from cellfolio.operators.joins import join_lookup
+from cellfolio.operators.joins import join_lookup, join_salted, store_with_hot_keys
 from cellfolio.operators.ranking import most_frequent
 from cellfolio.operators.rows import stack
 from cellfolio.radio.signal import measured, signal_totals
 from cellfolio.signalling.drops import is_drop
 from cellfolio.storage.workspace import materialise
+from cellfolio.subscribers.billing import spend_summary
+from cellfolio.traffic.records import responded
 
 
 def pooled_experience(signalling: DataFrame, samples: DataFrame) -> DataFrame:
@@ -44,3 +46,32 @@ def main_cell_quality(http: DataFrame, counters: DataFrame) -> DataFrame:
     return join_lookup(main_cells, indicators, "eci").select(
         *main_cells.columns, *indicators.drop("eci").columns
     )
+
+
+def revenue_by_cell(http: DataFrame, billing: DataFrame) -> DataFrame:
+    """Each number's revenue, shared evenly among its HTTP records and added up per cell.
+
+    ``failed_revenue`` is the part that falls on records without a successful response.
+    """
+    visits, hot = store_with_hot_keys(
+        http.where(is_filled("msisdn") & is_filled("eci"))
+        .groupBy("msisdn", "eci")
+        .agg(F.count("*").alias("records"), F.count_if(~responded()).alias("failures")),
+        "number-cells",
+        "msisdn",
+    )
+    worth = (
+        visits.groupBy("msisdn")
+        .agg(F.sum("records").alias("records"))
+        .join(spend_summary(billing).where(F.isnotnull("arpu_t")), "msisdn")
+        .select("msisdn", (F.col("arpu_t") / F.col("records")).alias("per_record"))
+    )
+    return (
+        join_salted(visits, worth, "msisdn", hot["msisdn"], "inner")
+        .groupBy("eci")
+        .agg(
+            F.count("*").alias("subscribers"),
+            F.sum(F.col("records") * F.col("per_record")).alias("revenue"),
+            F.sum(F.col("failures") * F.col("per_record")).alias("failed_revenue"),
+        )
+    )

@@ -6,12 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cellfolio.functions.columns import named
-from cellfolio.operators.joins import hot_keys, join_salted
+from cellfolio.operators.joins import join_salted, store_with_hot_keys
 from cellfolio.radio.coverage import sim_coverage
 from cellfolio.signalling.drops import drop_counts
 from cellfolio.sources.layouts import BILLING, CONTRACTS, HTTP, MEASUREMENTS, SIGNALLING, SITES
 from cellfolio.sources.tables import read_tables
-from cellfolio.storage.workspace import materialise
 from cellfolio.subscribers.billing import spend_summary
 from cellfolio.subscribers.profile import profiles
 from cellfolio.traffic.quality import summarise_http
@@ -75,17 +74,17 @@ def assemble(numbers: DataFrame, http: DataFrame, drops: DataFrame, coverage: Da
     the pairs of SIM and number can be lopsided, as with a gateway's number or the blank SIM, so
     they are stored and checked for hot keys.
     """
-    pairs = materialise(drops, "sim-numbers")
+    pairs, hot = store_with_hot_keys(drops, "sim-numbers", "imsi", "msisdn")
     number_rows = numbers.join(http, "msisdn", "left")
-    sim_rows = with_coverage(pairs, coverage)
-    table = join_salted(sim_rows, number_rows, "msisdn", hot_keys(pairs, "msisdn"), "right")
+    sim_rows = _with_coverage(pairs, coverage, hot["imsi"])
+    table = join_salted(sim_rows, number_rows, "msisdn", hot["msisdn"], "right")
     return table.select(*number_rows.columns, *sim_rows.drop("msisdn").columns)
 
 
-def with_coverage(pairs: DataFrame, coverage: DataFrame) -> DataFrame:
-    """Stored pairs of SIM and number, each with its SIM's coverage columns or nulls."""
-    per_sim = coverage.withColumnRenamed("xdr_imsi", "imsi")
-    return join_salted(pairs, per_sim, "imsi", hot_keys(pairs, "imsi"))
+def drops_with_coverage(drops: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Each pair of SIM and number with its drops, and its SIM's coverage columns or nulls."""
+    pairs, hot = store_with_hot_keys(drops, "sim-numbers", "imsi")
+    return _with_coverage(pairs, coverage, hot["imsi"])
 
 
 def per_number(persona: DataFrame, *columns: str, **over_sims: Column) -> DataFrame:
@@ -96,3 +95,7 @@ def per_number(persona: DataFrame, *columns: str, **over_sims: Column) -> DataFr
         over_sims: aggregates over a number's SIM rows.
     """
     return persona.dropna(subset="msisdn").groupBy("msisdn", *columns).agg(*named(over_sims))
+
+
+def _with_coverage(pairs: DataFrame, coverage: DataFrame, hot_sims: list[str]) -> DataFrame:
+    return join_salted(pairs, coverage.withColumnRenamed("xdr_imsi", "imsi"), "imsi", hot_sims)

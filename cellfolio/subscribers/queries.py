@@ -9,9 +9,14 @@ from cellfolio.signalling.drops import drop_counts
 from cellfolio.sources import layouts
 from cellfolio.sources.tables import read_table, read_tables
 from cellfolio.storage.csv_files import write_csv
-from cellfolio.storage.workspace import materialise, work_folder
+from cellfolio.storage.workspace import work_folder
 from cellfolio.subscribers import billing, experience, satisfaction, segments
-from cellfolio.subscribers.persona import PersonaSources, SiteRules, build_persona, with_coverage
+from cellfolio.subscribers.persona import (
+    PersonaSources,
+    SiteRules,
+    build_persona,
+    drops_with_coverage,
+)
 from cellfolio.subscribers.profile import profiles
 
 # Ages are taken on a fixed day unless the caller names another, so that reruns agree.
@@ -38,8 +43,7 @@ def signalling_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     signalling, samples, sites = read_tables(
         spark, tables_dir, layouts.SIGNALLING, layouts.MEASUREMENTS, layouts.SITES
     )
-    pairs = materialise(drop_counts(signalling, sites), "sim-numbers")
-    return with_coverage(pairs, sim_coverage(samples, sites))
+    return drops_with_coverage(drop_counts(signalling, sites), sim_coverage(samples, sites))
 
 
 def persona_table(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -67,6 +71,13 @@ def subscriber_main_cell_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cell_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revenue that rides on each cell and on its failed requests, to order investment."""
+    return experience.revenue_by_cell(
+        *read_tables(spark, tables_dir, layouts.HTTP, layouts.BILLING)
+    )
+
+
 def persona_segments(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Revenue and network experience by age band, gender and spend class."""
     return segments.segment_summary(persona_table(spark, tables_dir, as_of))

@@ -58,10 +58,18 @@ PAYMENT_QUALITY_SQL = _per_number(_service("p", 9))
 MESSAGING_QUALITY_SQL = _per_number(_service("c", 1))
 DOWNLOAD_RATE_SQL = _per_number(_DOWNLOADS)
 CATEGORY_COUNTS_SQL = _per_number(_USAGE)
-HTTP_QUALITY_SQL = f"""
-SELECT msisdn, {", ".join(f'"{name}"' for name in HTTP_COLUMNS)}
-FROM ({_per_number(_DOWNLOADS, _service("p", 9), _service("c", 1), _USAGE)})
-"""
+
+
+def _all_measures(key: str) -> str:
+    return f"""
+        SELECT {key}, {", ".join(f'"{name}"' for name in HTTP_COLUMNS)}
+        FROM (
+            SELECT {key}, {_DOWNLOADS}, {_service("p", 9)}, {_service("c", 1)}, {_USAGE}
+            FROM {_RECORDS} GROUP BY {key})"""
+
+
+HTTP_QUALITY_SQL = _all_measures("msisdn")
+CELL_HTTP_QUALITY_SQL = f"{_all_measures('eci')} WHERE {filled('eci')}"
 
 RULE_GAPS_SQL = f"""
 SELECT app_type, app_subtype,
@@ -144,6 +152,17 @@ SELECT from_eci, to_eci, count(*) AS moves, count(DISTINCT imsi) AS sims,
 FROM {CELL_MOVES} GROUP BY ALL
 """
 
+PING_PONGS_SQL = f"""
+WITH judged AS (
+    SELECT *, lag(from_eci) OVER sim = to_eci
+              AND started <= lag(started) OVER sim + INTERVAL 2 MINUTES AS bounced
+    FROM {CELL_MOVES} WINDOW sim AS (PARTITION BY imsi ORDER BY started, to_eci))
+SELECT least(from_eci, to_eci) AS eci, greatest(from_eci, to_eci) AS other_eci, count(*) AS moves,
+       {count_if("bounced")} AS bounces, count(DISTINCT imsi) FILTER (bounced) AS bouncing_sims,
+       100 * bounces / moves AS bounce_pct
+FROM judged GROUP BY 1, 2 HAVING bounces > 0
+"""
+
 
 def _next_scores(step: int) -> str:
     return f"""scores_{step + 1} AS MATERIALIZED (

@@ -1,9 +1,13 @@
 """How SIMs move between cells."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellfolio.functions.columns import percentage
 from cellfolio.functions.text import is_filled
+from cellfolio.functions.times import shifted
 from cellfolio.operators.graphs import page_rank
 from cellfolio.operators.timeline import with_previous
 from cellfolio.storage.workspace import materialise
@@ -12,9 +16,9 @@ from cellfolio.traffic.records import timed
 
 def cell_moves(http: DataFrame) -> DataFrame:
     """Every change of cell between a SIM's successive records, with the ``gap_ms`` between them."""
-    sightings = timed(http.where(is_filled("imsi") & is_filled("eci"))).select("imsi", "time", "eci")
+    sightings = timed(http.where(is_filled("imsi") & is_filled("eci")))
     return (
-        with_previous(sightings, "imsi")
+        with_previous(sightings.select("imsi", "time", "eci"), "imsi")
         .where(F.col("previous.eci") != F.col("eci"))
         .select(
             "imsi",
@@ -39,6 +43,30 @@ def transitions(http: DataFrame) -> DataFrame:
     )
 
 
+def ping_pongs(http: DataFrame, within: timedelta = timedelta(minutes=2)) -> DataFrame:
+    """Pairs of cells between which SIMs bounce, a sign of handover margins that are set too tight.
+
+    A bounce is a move that undoes the SIM's previous move at most ``within`` after it. A pair is
+    named in text order and counts the moves in both directions.
+    """
+    moves = materialise(cell_moves(http).select("imsi", "time", "to_eci", "from_eci"), "moves")
+    goes_back = F.col("previous.from_eci") == F.col("to_eci")
+    is_bounce = goes_back & (F.col("time") <= shifted("previous.time", within))
+    ends = ("from_eci", "to_eci")
+    return (
+        with_previous(moves, "imsi")
+        .withColumn("bouncing_sim", F.when(is_bounce, F.col("imsi")))
+        .groupBy(F.least(*ends).alias("eci"), F.greatest(*ends).alias("other_eci"))
+        .agg(
+            F.count("*").alias("moves"),
+            F.count("bouncing_sim").alias("bounces"),
+            F.count_distinct("bouncing_sim").alias("bouncing_sims"),
+        )
+        .where(F.col("bounces") > 0)
+        .withColumn("bounce_pct", percentage("bounces", "moves"))
+    )
+
+
 def mobility_rank(http: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each cell's PageRank in the graph of moves, and the moves into it."""
     links = materialise(

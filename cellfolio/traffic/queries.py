@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellfolio.functions.text import is_filled
 from cellfolio.sources.layouts import HTTP, MEASUREMENTS
 from cellfolio.sources.tables import read_table, read_tables
 from cellfolio.storage.parquet_files import write_table
@@ -16,6 +17,11 @@ def http_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarise_http(read_table(spark, tables_dir, HTTP))
 
 
+def cell_http_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty HTTP measures per cell, to see whether a number's trouble is its cell's too."""
+    return summarise_http(read_table(spark, tables_dir, HTTP).where(is_filled("eci")), key="eci")
+
+
 def payment_service_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Success rates and latencies of each number's payment traffic."""
     return summarise_http(read_table(spark, tables_dir, HTTP), [Services({"p": PAYMENT})])
@@ -85,6 +91,11 @@ def cell_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mobility.transitions(read_table(spark, tables_dir, HTTP))
 
 
+def ping_pong_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of cells between which SIMs bounce back and forth, for handover tuning."""
+    return mobility.ping_pongs(read_table(spark, tables_dir, HTTP))
+
+
 def cell_mobility_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells ranked by how central they are to subscribers' movements, to order maintenance."""
     return mobility.mobility_rank(read_table(spark, tables_dir, HTTP))
