@@ -32,7 +32,9 @@ def audit_files(lines: DataFrame) -> DataFrame:
         (F.col("raw_line") == "").alias("empty"),
         (field_count() - expected_field_count()).alias("surplus_fields"),
     )
-    halves = [F.bit_xor(F.xxhash64("first_place", F.substring("digest", start, 16))) for start in (1, 17)]
+    halves = (F.substring("digest", start, 16) for start in (1, 17))
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64("first_place", half)) for half in halves))
+    content = F.struct("feed", F.count("*").alias("lines"), fingerprint.alias("fingerprint"))
     files = materialise(
         with_places(digests, file, ["line_no"], F.floor(F.col("line_no") / _LINES_PER_BAND))
         .groupBy(file)
@@ -42,7 +44,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
             F.count_if(~empty & (surplus < 0)).alias("short_lines"),
             F.count_if(surplus > 0).alias("long_lines"),
             (F.count("*") - F.count_distinct("digest")).alias("repeated_lines"),
-            F.struct("feed", F.count("*").alias("lines"), F.array(*halves).alias("hash")).alias("content"),
+            content.alias("content"),
         ),
         "file-audit",
     )
@@ -64,8 +66,12 @@ def hourly_completeness(feeds: Mapping[str, DataFrame]) -> DataFrame:
     Cities and days are those seen in any feed.
     """
     slot = ["feed", "city", "ds", "hs"]
-    records = stack(*(rows.withColumn("feed", F.lit(feed)).select(slot) for feed, rows in feeds.items()))
-    tallies = records.where(is_filled("city") & F.col("hs").isin(*HOURS_OF_DAY)).groupBy(slot).count()
+    tallies = (
+        stack(*(rows.withColumn("feed", F.lit(feed)).select(slot) for feed, rows in feeds.items()))
+        .where(is_filled("city") & F.col("hs").isin(*HOURS_OF_DAY))
+        .groupBy(slot)
+        .count()
+    )
     counts = materialise(
         with_parsed(tallies, day=compact_day("ds")).dropna(subset="day").drop("day"), "feed-hours"
     )
@@ -81,7 +87,9 @@ def hourly_completeness(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
     count = F.col("records")
     verdict = (
-        F.when(count == 0, "missing").when(count < F.col("usual_records") / 2, "thin").otherwise("ok")
+        F.when(count == 0, "missing")
+        .when(count < F.col("usual_records") / 2, "thin")
+        .otherwise("ok")
     )
     return (
         stack(counts, expected)

@@ -83,7 +83,8 @@ def reconcile_numbers(
 
 
 def _tagged(sources: Mapping[str, DataFrame]) -> DataFrame:
-    return stack(*(rows.withColumn("source", F.lit(tag)) for tag, rows in enumerate(sources.values())))
+    tagged = (rows.withColumn("source", F.lit(tag)) for tag, rows in enumerate(sources.values()))
+    return stack(*tagged)
 
 
 def _counts_by_source(sources: Mapping[str, DataFrame]) -> list[Column]:

@@ -37,7 +37,7 @@ PART_OF = {"rrc_succ": "rrc_att", "erab_succ": "erab_att", "up": "up_all", "down
 
 
 def audit_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per numeric field of the named tables: its nulls, missing markers, numbers, junk and range."""
+    """Per numeric field of the named tables: nulls, missing markers, numbers, junk and range."""
     number = F.col("number")
     markers = F.count_if(F.col("text").isin(*BLANKS, MISSING))
     figures = {

@@ -8,7 +8,8 @@ statements say precisely what a job returns, and the tests hold the jobs to them
 def num(text: str, data_type: str = "DOUBLE") -> str:
     """Decimal text as a number, else null."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
-    return f"if(regexp_full_match({text}, '{pattern}'), try_cast(trim({text}) AS {data_type}), NULL)"
+    value = f"try_cast(trim({text}) AS {data_type})"
+    return f"if(regexp_full_match({text}, '{pattern}'), {value}, NULL)"
 
 
 def filled(text: str) -> str:

@@ -66,11 +66,13 @@ def load_http(lines: DataFrame, store_path: str) -> DataFrame:
     start goes to quarantine with that reason. Files that were loaded before are skipped.
     """
     store = Store(lines.sparkSession, store_path)
-    new_lines = take_new_deliveries(store, lines.select("file_name", "line_no", "raw_line"), "file_name")
+    lines = lines.select("file_name", "line_no", "raw_line")
+    new_lines = take_new_deliveries(store, lines, "file_name")
     if new_lines is not None:
         start = event_time(F.substring_index("raw_line", "\t", 1))
         dated = with_parsed(new_lines, start=start)
-        reason = F.when(field_count() < len(HTTP.columns), "short").when(F.isnull("start"), "bad_time")
+        is_short = field_count() < len(HTTP.columns)
+        reason = F.when(is_short, "short").when(F.isnull("start"), "bad_time")
         rejected = with_parsed(dated, reason=reason).dropna(subset="reason").drop("start")
         run_together(
             store.spark,
@@ -92,7 +94,8 @@ def typed_http(lines: DataFrame) -> DataFrame:
     parsed = {name: numeric(name) for name in HTTP_QUANTITIES}
     parsed |= {"starttime": F.col("start"), "endtime": event_time("endtime")}
     columns = (name if name in parsed else blank_to_null(name).alias(name) for name in HTTP.columns)
-    return with_parsed(records, **parsed).select(*place, *columns, utc_day("start").alias("start_day"))
+    start_day = utc_day("start").alias("start_day")
+    return with_parsed(records, **parsed).select(*place, *columns, start_day)
 
 
 def compact_http(http: DataFrame, store_path: str) -> DataFrame:
@@ -102,7 +105,8 @@ def compact_http(http: DataFrame, store_path: str) -> DataFrame:
     Records without a real ``ds`` are kept, and count as one such day.
     """
     store = Store(http.sparkSession, store_path)
-    kept = store.replace_partitions(COMPACTED_HTTP, http.distinct().withColumn("ds_day", day_folder("ds")))
+    distinct = http.distinct().withColumn("ds_day", day_folder("ds"))
+    kept = store.replace_partitions(COMPACTED_HTTP, distinct)
     store.commit()
 
     received = http.select("ds", "city", F.lit(True).alias("received"))

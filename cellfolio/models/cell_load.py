@@ -19,7 +19,8 @@ def backtest_last_day(counters: DataFrame) -> DataFrame:
     takes the mean of its other hours.
     """
     attempts = F.col("attempts")
-    reports = with_parsed(dated_counters(counters), attempts=numeric("rrc_att")).where(attempts >= 0)
+    parsed = with_parsed(dated_counters(counters), attempts=numeric("rrc_att"))
+    reports = parsed.where(attempts >= 0)
     test_day = F.lit(reports.agg(F.max("stat_day")).first()[0]).cast("date")
 
     load, on_test_day = F.col("load"), F.col("stat_day") == test_day
@@ -34,12 +35,12 @@ def backtest_last_day(counters: DataFrame) -> DataFrame:
         )
         .groupBy(*LTE.unit)
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("hour", F.struct("usual", "actual")))).alias("hours"),
+            F.collect_list(F.struct("hour", F.struct("usual", "actual"))).alias("hours"),
             F.avg("usual").alias("level"),
             F.bool_or("has_history").alias("has_history"),
         )
     )
-    at_hour = F.try_element_at("hours", "hour")
+    at_hour = F.try_element_at(F.map_from_entries("hours"), "hour")
     return (
         rhythms.where("has_history")
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))

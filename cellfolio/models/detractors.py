@@ -62,7 +62,9 @@ def train(labelled: DataFrame, penalty: float = 0.01) -> PipelineModel:
         as_vector = VectorAssembler(inputCols=["content", "detractor"], outputCol="probability")
         return PipelineModel([SQLTransformer(statement=constant), as_vector])
 
-    filled = {f"{name}_filled": f"coalesce({name}, {mean or 0.0}D)" for name, mean in zip(AMOUNTS, means)}
+    filled = {
+        f"{name}_filled": f"coalesce({name}, {mean or 0.0}D)" for name, mean in zip(AMOUNTS, means)
+    }
     fill = ", ".join(f"{value} AS {name}" for name, value in filled.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {fill} FROM __THIS__"),

@@ -51,7 +51,9 @@ def score_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_effects(persona_table(spark, tables_dir), read_table(spark, tables_dir, ANSWERS))
 
 
-def subscriber_clusters(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def subscriber_clusters(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Find six usage types. Writes ``members`` and ``centres`` under ``output``."""
     output = output or work_folder(spark, "usage-types")
     mixes = materialise(usage_types.usage_mixes(read_table(spark, tables_dir, HTTP)), "mixes")

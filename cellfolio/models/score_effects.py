@@ -16,7 +16,7 @@ _RANK_TOLERANCE = 1e-12
 
 
 def score_effects(persona: DataFrame, answers: DataFrame) -> DataFrame:
-    """Least-squares coefficients of the score on the factors, over respondents who have them all."""
+    """Least-squares coefficients of the score on the factors, for respondents who have them all."""
     numbers = per_number(
         persona.where(is_filled("imsi")),
         "low_rate",

@@ -58,7 +58,8 @@ def daily_connect_rates(
                 "poor_units",
             )
         )
-    day_before = Window.partitionBy("technology").orderBy(F.unix_date("stat_day")).rangeBetween(-1, -1)
+    by_day = Window.partitionBy("technology").orderBy(F.unix_date("stat_day"))
+    day_before = by_day.rangeBetween(-1, -1)
     return stack(*days).withColumn("previous_rate", F.max("connect_rate").over(day_before))
 
 
@@ -82,7 +83,8 @@ def worst_cells(
 
 def busy_hours(counters: DataFrame) -> DataFrame:
     """Per 4G cell and day, the hour with most connection attempts and the quality in that hour."""
-    hours = dated_counters(counters).groupBy(*LTE.unit, "stat_day", "hour_no").agg(*LTE.counter_sums())
+    cell_hour = (*LTE.unit, "stat_day", "hour_no")
+    hours = dated_counters(counters).groupBy(*cell_hour).agg(*LTE.counter_sums())
     day = Window.partitionBy(*LTE.unit, "stat_day").orderBy(F.desc("rrc_att"), "hour_no")
     whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (

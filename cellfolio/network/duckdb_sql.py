@@ -183,7 +183,8 @@ FROM ({KPI_BY_ECI_SQL})
 FULL JOIN (
     SELECT s_cell_id AS eci, count({RSRP}) AS samples, {count_if(f"{RSRP} < -115")} AS weak
     FROM mro_locate GROUP BY ALL) USING (eci)
-FULL JOIN (SELECT seci AS eci, {count_if(IS_DROP)} AS drops FROM xdr_s1_mme GROUP BY ALL) USING (eci)
+FULL JOIN (
+    SELECT seci AS eci, {count_if(IS_DROP)} AS drops FROM xdr_s1_mme GROUP BY ALL) USING (eci)
 FULL JOIN (
     SELECT eci, count(*) AS http_records, {count_if(RESPONDED)} AS responses
     FROM xdr_s1u_http GROUP BY ALL) USING (eci)

@@ -93,7 +93,9 @@ def kpi_report(counters: DataFrame, technology: Technology) -> DataFrame:
     text, so ``71`` and ``00071`` give two rows that look alike.
     """
     totals = counters.groupBy(*technology.unit).agg(*technology.counter_sums())
-    unit = ("lac", truncated_integer("ci").alias("int_ci")) if technology is GSM else technology.unit
+    unit = technology.unit
+    if technology is GSM:
+        unit = ("lac", truncated_integer("ci").alias("int_ci"))
     return totals.select(*unit, *technology.indicators())
 
 
@@ -116,4 +118,5 @@ def with_eci(counters: DataFrame) -> DataFrame:
 
 def kpi_by_eci(counters: DataFrame) -> DataFrame:
     """The 4G indicators per ``eci``, over all periods."""
-    return with_eci(counters).groupBy("eci").agg(*LTE.counter_sums()).select("eci", *LTE.indicators())
+    totals = with_eci(counters).groupBy("eci").agg(*LTE.counter_sums())
+    return totals.select("eci", *LTE.indicators())

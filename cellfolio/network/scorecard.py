@@ -13,7 +13,11 @@ from cellfolio.traffic.records import responded
 
 
 def scorecard(
-    counters: DataFrame, samples: DataFrame, signalling: DataFrame, http: DataFrame, sites: DataFrame
+    counters: DataFrame,
+    samples: DataFrame,
+    signalling: DataFrame,
+    http: DataFrame,
+    sites: DataFrame,
 ) -> DataFrame:
     """Connect rate, weak signal, drops and HTTP success of each cell that shows any activity.
 

@@ -83,7 +83,8 @@ def with_places(
         .where(wanted)
     )
 
-    so_far = Window.partitionBy("_band").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    in_band = Window.partitionBy("_band").orderBy(*order_by)
+    so_far = in_band.rowsBetween(Window.unboundedPreceding, 0)
     return (
         banded.join(bands, "_band")
         .withColumn("last_place", F.col("first_place") - 1 + F.sum(weight).over(so_far))

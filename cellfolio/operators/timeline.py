@@ -87,7 +87,8 @@ def totals_around(
         .agg(*sums(*amounts), F.lit(0).alias("_sign"))
     )
     ends = [
-        F.struct(shifted("time", reach * sign).alias("_at"), F.lit(sign).alias("_sign")) for sign in (-1, 1)
+        F.struct(shifted("time", reach * sign).alias("_at"), F.lit(sign).alias("_sign"))
+        for sign in (-1, 1)
     ]
     markers = _in_reached_slices(moments, reach, reach).select("*", F.inline(F.array(*ends)))
     so_far = (

@@ -45,7 +45,8 @@ def create(
         store, sources.http, sources.signalling, sources.samples, sources.sites, rules
     )
     rows = assemble(numbers, http_measures(http), drops, coverage_measures(coverage))
-    store.append(PERSONA, rows.withColumn("bucket", bucket_of("msisdn", buckets)).hint("rebalance", "bucket"))
+    rows = rows.withColumn("bucket", bucket_of("msisdn", buckets))
+    store.append(PERSONA, rows.hint("rebalance", "bucket"))
     store.commit(rules=asdict(rules), buckets=buckets)
 
 
@@ -63,9 +64,10 @@ def refresh(lines: DataFrame, sites: DataFrame, store_path: str) -> bool:
     )
 
     pairs = store.read(DROP_TOTALS)
-    resampled = pairs.join(late_coverage.select(F.col("xdr_imsi").alias("imsi")), "imsi", "left_semi")
+    late_sims = late_coverage.select(F.col("xdr_imsi").alias("imsi"))
+    resampled = pairs.join(late_sims, "imsi", "left_semi")
     affected = stack(*(rows.select("msisdn") for rows in (late_http, late_drops, resampled)))
-    numbers = materialise(known_numbers.join(affected.distinct(), "msisdn", "left_semi"), "affected")
+    numbers = materialise(known_numbers.join(affected.distinct(), "msisdn", "left_semi"), "numbers")
 
     http = add_up(store.read(HTTP_TOTALS).join(numbers, "msisdn", "left_semi"), "msisdn")
     drops = add_up(pairs.join(numbers, "msisdn", "left_semi"), "imsi", "msisdn")

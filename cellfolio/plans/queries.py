@@ -50,8 +50,9 @@ GROUP BY source, subject_kind, field
 def analyst_sql(
     spark: SparkSession, tables_dir: str, statement: str = SOURCE_OVERVIEW_SQL
 ) -> DataFrame:
-    """Offer the nine sources as named tables and run a statement, by default an overview of them."""
-    register_sources(spark, {layout.name: read_table(spark, tables_dir, layout) for layout in SOURCES})
+    """Offer the nine sources as named tables and run a statement, by default an overview."""
+    sources = {layout.name: read_table(spark, tables_dir, layout) for layout in SOURCES}
+    register_sources(spark, sources)
     return spark.sql(statement)
 
 

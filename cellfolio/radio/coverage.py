@@ -56,7 +56,8 @@ def coverage_measures(totals: DataFrame, *keep: str) -> DataFrame:
     Shares are of all samples, so a sample without a reading lowers all three signal shares.
     """
     measures = {
-        name: rounded_percentage(F.try_divide(count, "samples"), 2) for name, count in _SHARES.items()
+        name: rounded_percentage(F.try_divide(count, "samples"), 2)
+        for name, count in _SHARES.items()
     }
     for name, reading in _MEANS.items():
         measures[name] = F.round(F.try_divide(f"{reading}_sum", f"{reading}_count"), 2)

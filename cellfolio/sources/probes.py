@@ -82,7 +82,8 @@ def parse_lines(
     if short_lines == "drop":
         split = split.where(complete)
     elif short_lines == "fail":
-        problem = F.format_string(f"{layout.name}: a line has %d of {width} fields", F.size("fields"))
+        message = f"{layout.name}: a line has %d of {width} fields"
+        problem = F.format_string(message, F.size("fields"))
         split = split.where(F.assert_true(complete, problem).isNull())
     fields = [f"get(fields, {place}) AS `{name}`" for place, name in enumerate(layout.columns)]
     records = split.selectExpr(*keep, *fields)

@@ -33,14 +33,16 @@ def current(spark: SparkSession, store_path: str) -> DataFrame:
 
 def _extend_runs(store: Store, drops: DataFrame) -> None:
     days = DROPS.partitions_of(drops)
-    unseen = drops.distinct().join(store.read(DROPS, days, like=drops), ["imsi", "time"], "left_anti")
+    seen = store.read(DROPS, days, like=drops)
+    unseen = drops.distinct().join(seen, ["imsi", "time"], "left_anti")
     new_runs = store.append(DROPS, unseen).select(
         "imsi", F.col("time").alias("start"), F.col("time").alias("end"), F.lit(1).alias("drops")
     )
 
     # A run that ended before the eve of the earliest new drop is out of reach.
     earliest = min(days, default=date.max)
-    in_reach = [day for day in store.partitions(RUNS) if (earliest - date.fromisoformat(day)).days <= 1]
+    end_days = map(date.fromisoformat, store.partitions(RUNS))
+    in_reach = [day for day in end_days if (earliest - day).days <= 1]
     runs = stack(store.read(RUNS, in_reach, like=new_runs), new_runs)
     chained = sessions(runs, "imsi", MAX_GAP, "drops").withColumn("end_day", utc_day("end"))
     store.replace(RUNS, chained.hint("rebalance", "end_day"), in_reach)

@@ -31,9 +31,10 @@ def start(
     It makes no difference which feed delivers first, or by how long.
     """
     payments = timed_payments(http.where(is_filled("imsi")))
+    failed = (~responded()).alias("failed")
     events = stack(
         sim_drops(signalling).withColumn("is_drop", F.lit(True)),
-        payments.select("imsi", "time", F.lit(False).alias("is_drop"), (~responded()).alias("failed")),
+        payments.select("imsi", "time", F.lit(False).alias("is_drop"), failed),
     )
     return start_into_store(events.withColumn("day", utc_day("time")), store_path, _match, every)
 
@@ -46,10 +47,11 @@ def current(spark: SparkSession, store_path: str) -> DataFrame:
 def _match(store: Store, events: DataFrame) -> None:
     moment = ["imsi", "time", "day"]
     counts = {"payments": F.count("*"), "failed_payments": F.count_if("failed")}
+    payments = events.where("NOT is_drop").groupBy(moment).agg(*named(counts))
     new_drops, new_payments = run_together(
         store.spark,
         lambda: store.append(DROPS, events.where("is_drop").select(moment).distinct()),
-        lambda: store.append(PAYMENTS, events.where("NOT is_drop").groupBy(moment).agg(*named(counts))),
+        lambda: store.append(PAYMENTS, payments),
     )
 
     # A new payment concerns drops within one reach, whose other payments lie within two.

@@ -20,7 +20,7 @@ def start(
 ) -> StreamingQuery:
     """Run the batch aggregate on the stream. The state is one row of unrounded sums per SIM.
 
-    A batch rewrites the ``buckets`` that hold a changed SIM; their number is fixed by the first run.
+    A batch rewrites the ``buckets`` that hold a changed SIM. The first run fixes their number.
     """
 
     def upsert(store: Store, changed: DataFrame) -> None:

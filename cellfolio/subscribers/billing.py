@@ -47,7 +47,8 @@ def monthly_revenue(billing: DataFrame) -> DataFrame:
     amount, service = F.col("amount"), F.coalesce("bill_network", F.lit(""))
     revenues = {"revenue": F.sum(amount)}
     for generation in GENERATIONS:
-        revenues[f"revenue_{generation.lower()}"] = sum_or_zero(F.when(service == generation, amount))
+        earned = F.when(service == generation, amount)
+        revenues[f"revenue_{generation.lower()}"] = sum_or_zero(earned)
     revenues["revenue_other"] = sum_or_zero(F.when(~service.isin(*GENERATIONS), amount))
 
     month_no = F.year("month") * 12 + F.month("month")

@@ -24,9 +24,10 @@ def pooled_experience(signalling: DataFrame, samples: DataFrame) -> DataFrame:
     numbered = signalling.where(is_filled("msisdn"))
     owners = most_frequent(numbered.where(is_filled("imsi")), "imsi", "msisdn")
     signal = measured(samples).groupBy(F.col("xdr_imsi").alias("imsi")).agg(*signal_totals())
+    releases = numbered.select("msisdn", is_drop().alias("dropped"))
     count = sum_or_zero("samples")
     return (
-        stack(owners.join(signal, "imsi", "left"), numbered.select("msisdn", is_drop().alias("dropped")))
+        stack(owners.join(signal, "imsi", "left"), releases)
         .groupBy("msisdn")
         .agg(
             F.count("imsi").alias("sims"),

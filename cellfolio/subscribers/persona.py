@@ -48,7 +48,9 @@ class SiteRules:
     hospital_only: bool = False
 
 
-def build_persona(sources: PersonaSources, as_of: date, rules: SiteRules = SiteRules()) -> DataFrame:
+def build_persona(
+    sources: PersonaSources, as_of: date, rules: SiteRules = SiteRules()
+) -> DataFrame:
     """The 43-column subscriber table: a row for each number with a contract and each of its SIMs.
 
     Every feed is scanned once and reduced to its subscribers or SIMs before anything is joined. A
@@ -67,7 +69,9 @@ def customers(contracts: DataFrame, billing: DataFrame, as_of: date) -> DataFram
     return profiles(contracts, as_of).join(spend_summary(billing), "msisdn", "left")
 
 
-def assemble(numbers: DataFrame, http: DataFrame, drops: DataFrame, coverage: DataFrame) -> DataFrame:
+def assemble(
+    numbers: DataFrame, http: DataFrame, drops: DataFrame, coverage: DataFrame
+) -> DataFrame:
     """Join the reduced sources into the subscriber table.
 
     The per-number sides are already partitioned by number and join without another shuffle. Only

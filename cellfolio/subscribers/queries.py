@@ -23,7 +23,9 @@ from cellfolio.subscribers.profile import profiles
 DEFAULT_AS_OF = date(2018, 5, 3)
 
 
-def subscriber_profile(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def subscriber_profile(
+    spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Age, tariff flags and contract class of each number, from its latest contract."""
     return profiles(read_table(spark, tables_dir, layouts.CONTRACTS), as_of)
 
@@ -51,7 +53,9 @@ def persona_table(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS
     return build_persona(PersonaSources.from_tables(spark, tables_dir), as_of)
 
 
-def persona_corrected(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def persona_corrected(
+    spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """The subscriber table with nothing counted twice, and only hospital drops as emergencies."""
     rules = SiteRules(dedupe_sites=True, hospital_only=True)
     return build_persona(PersonaSources.from_tables(spark, tables_dir), as_of, rules)
@@ -78,7 +82,9 @@ def cell_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def persona_segments(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def persona_segments(
+    spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Revenue and network experience by age band, gender and spend class."""
     return segments.segment_summary(persona_table(spark, tables_dir, as_of))
 

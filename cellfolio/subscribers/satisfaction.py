@@ -44,7 +44,9 @@ def net_scores(persona: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def invitations(contracts: DataFrame, share: Fraction = Fraction(1, 10), seed: int = 0) -> DataFrame:
+def invitations(
+    contracts: DataFrame, share: Fraction = Fraction(1, 10), seed: int = 0
+) -> DataFrame:
     """A random share, rounded up, of the numbers in each stratum of star rating and gender.
 
     Numbers are drawn in the order of a seeded hash, so a seed always gives the same sample.
@@ -56,7 +58,13 @@ def invitations(contracts: DataFrame, share: Fraction = Fraction(1, 10), seed: i
     )
     quota = place_at(share)
     drawn = with_places(
-        lots, stratum, ["lot", "msisdn"], F.shiftright("lot", 52), wanted=F.col("first_place") <= quota
+        lots,
+        stratum,
+        order_by=["lot", "msisdn"],
+        band=F.shiftright("lot", 52),
+        wanted=F.col("first_place") <= quota,
     )
     size = F.col("group_rows")
-    return drawn.select("msisdn", *stratum, size.alias("stratum_size"), (size / quota).alias("weight"))
+    return drawn.select(
+        "msisdn", *stratum, size.alias("stratum_size"), (size / quota).alias("weight")
+    )

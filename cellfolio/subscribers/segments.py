@@ -22,7 +22,11 @@ def segment_summary(persona: DataFrame) -> DataFrame:
         .when(age >= 0, "0-24")
         .otherwise("unknown")
     )
-    means = {"mean_arpu": "arpu_t", "mean_low_rate": "low_rate", "mean_payment_succ": "p_http_re_succ"}
+    means = {
+        "mean_arpu": "arpu_t",
+        "mean_low_rate": "low_rate",
+        "mean_payment_succ": "p_http_re_succ",
+    }
     traits = ("age", "gender", "package_type", "b_fusion")
     numbers = per_number(persona, *traits, *means.values(), drops=F.sum("emergency_drop"))
     return numbers.groupBy(age_band.alias("age_band"), "gender", "package_type").agg(
@@ -51,7 +55,8 @@ def valuable_and_suffering(
         "weak": F.max(F.when(is_filled("imsi"), F.col("s_rsrp3"))) >= min_weak_pct,
     }
     listed = F.concat_ws(",", *(F.when(present, name) for name, present in symptoms.items()))
-    payers = materialise(per_number(persona.dropna(subset="arpu_t"), *shown, symptoms=listed), "payers")
+    billed = persona.dropna(subset="arpu_t")
+    payers = materialise(per_number(billed, *shown, symptoms=listed), "payers")
     amounts = payers.groupBy("arpu_t").count()
     cut = value_at_share(amounts, [], "arpu_t", "count", top_share, descending=True).scalar()
     return payers.where((F.col("arpu_t") >= cut) & (F.col("symptoms") != ""))

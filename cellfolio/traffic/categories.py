@@ -20,7 +20,7 @@ class Category:
 
     @property
     def condition(self) -> str:
-        """SQL for whether a record counts, by its numeric type ``app`` and exact ``app_subtype``."""
+        """SQL for whether a record counts, by numeric type ``app`` and exact ``app_subtype``."""
         tests = [f"app = {app_type:d}" for app_type in self.types]
         for membership, rules in (("IN", self.subtypes), ("NOT IN", self.all_subtypes_but)):
             for app_type, codes in rules.items():
@@ -34,33 +34,34 @@ def _through(first: int, last: int) -> range:
 
 
 # The operator's assignment of the probes' application codes to usage categories.
+SHOPPING = Category(
+    types=[9],
+    subtypes={
+        15: [3, 6, 8, 11, 14, 15, 16, 26, 64, 69, 70, 71, 81, 91, 92, 93, 97, 98, 101, 102, 104],
+        17: [2, 98],
+    },
+)
+NEWS = Category(
+    subtypes={
+        2: [2, 19, 34, 44, 45, 46, 47, 48, 53, 54, 56, 57, 58, 59, 60, 62, 63],
+        15: [*_through(30, 47), *_through(76, 80)],
+    },
+)
+GAMES = Category(types=[8], subtypes={15: _through(117, 126), 17: [32, 85]})
+VIDEOS = Category(
+    types=[5],
+    subtypes={12: [2, 6, 7, 10, 11, 12, 15, 21, 22, 23, 25], 17: [30, 51, 99], 19: [52, 76, 111]},
+)
+SOCIAL = Category(
+    types=[1, 3, 11, 13, 14],
+    subtypes={17: [3, 19, 28, 71, 76, 81, 92], 19: [18, 119]},
+)
 NAMED_CATEGORIES = {
-    "shopping": Category(
-        types=[9],
-        subtypes={
-            15: [3, 6, 8, 11, 14, 15, 16, 26, 64, 69, 70, 71, 81, 91, 92, 93, 97, 98, 101, 102, 104],
-            17: [2, 98],
-        },
-    ),
-    "news": Category(
-        subtypes={
-            2: [2, 19, 34, 44, 45, 46, 47, 48, 53, 54, 56, 57, 58, 59, 60, 62, 63],
-            15: [*_through(30, 47), *_through(76, 80)],
-        },
-    ),
-    "games": Category(types=[8], subtypes={15: _through(117, 126), 17: [32, 85]}),
-    "videos": Category(
-        types=[5],
-        subtypes={
-            12: [2, 6, 7, 10, 11, 12, 15, 21, 22, 23, 25],
-            17: [30, 51, 99],
-            19: [52, 76, 111],
-        },
-    ),
-    "socialities": Category(
-        types=[1, 3, 11, 13, 14],
-        subtypes={17: [3, 19, 28, 71, 76, 81, 92], 19: [18, 119]},
-    ),
+    "shopping": SHOPPING,
+    "news": NEWS,
+    "games": GAMES,
+    "videos": VIDEOS,
+    "socialities": SOCIAL,
 }
 
 
@@ -77,7 +78,7 @@ CATEGORIES = {
         types=[4, 6, 7, 10, 16, 18],
         all_subtypes_but={
             **{app_type: _named_subtypes(app_type) for app_type in (2, 12, 15, 17)},
-            19: NAMED_CATEGORIES["videos"].subtypes[19],
+            19: VIDEOS.subtypes[19],
         },
     ),
 }

@@ -181,6 +181,7 @@ scores_0 AS MATERIALIZED (
     SELECT eci, count(*) OVER () AS n, 1 / n AS score
     FROM (SELECT from_eci AS eci FROM links UNION SELECT to_eci FROM links)),
 {", ".join(_next_scores(step) for step in range(20))}
-SELECT eci, score, (SELECT coalesce(sum(moves), 0) FROM links WHERE to_eci = eci)::BIGINT AS moves_in
+SELECT eci, score,
+       (SELECT coalesce(sum(moves), 0) FROM links WHERE to_eci = eci)::BIGINT AS moves_in
 FROM scores_20
 """

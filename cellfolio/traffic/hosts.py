@@ -32,6 +32,7 @@ def heavy_hosts(http: DataFrame, min_share: float = 0.005) -> DataFrame:
     The counts are exact. Each task sends one row per host it saw, and the same shuffle also yields
     the total, so this needs one pass where a frequent-items sketch would need a second to count.
     """
-    hosts = http.where(is_filled("host")).groupBy(normalised_host()).agg(F.count("*").alias("records"))
+    requests = http.where(is_filled("host"))
+    hosts = requests.groupBy(normalised_host()).agg(F.count("*").alias("records"))
     total = hosts.agg(F.sum("records")).scalar()
     return hosts.where(F.col("records") / total >= min_share)

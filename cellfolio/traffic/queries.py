@@ -62,7 +62,9 @@ def approx_heavy_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hosts.heavy_hosts(read_table(spark, tables_dir, HTTP))
 
 
-def approx_active_sims(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def approx_active_sims(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a sketch of SIMs per cell and day, and estimate active SIMs with totals from those."""
     stored = write_table(
         sketches.sim_sketches(read_table(spark, tables_dir, HTTP)),

@@ -45,7 +45,8 @@ def normalised_host() -> Column:
     host = F.col("host")
     without_port = F.regexp_replace(host, r":\d+\z", "")
     tidied = F.translate(without_port, ascii_uppercase, ascii_lowercase)
-    return F.when(host.contains(":") | (F.lower(host) != host), tidied).otherwise(host).alias("host")
+    is_untidy = host.contains(":") | (F.lower(host) != host)
+    return F.when(is_untidy, tidied).otherwise(host).alias("host")
 
 
 def timed(http: DataFrame) -> DataFrame:

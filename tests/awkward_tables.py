@@ -11,15 +11,20 @@ from tests.support import ALL_LAYOUTS
 
 # All of this corrupted text is made up for the tests.
 ANY_FIELD = [
-    *(None, None, "", "\\N", "--", " ", "NaN", "Infinity", "1d", "0x10", "1,280", "９", "9\n", "\t9"),
+    *(None, None, "", "\\N", "--", " ", "NaN", "Infinity"),
+    *("1d", "0x10", "1,280", "９", "9\n", "\t9"),
     *("1e2", "+9", " 1 ", "9.", ".5", "-0", "-1", "0", "00021", "1E-2", "1 2", "e", "+", "."),
-    *('say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash", "#note", "Äİ:80", "𠀀", "￮", "a:b"),
+    *('say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash"),
+    *("#note", "Äİ:80", "𠀀", "￮", "a:b"),
 ]
 TIMES = [
     *("2018-02-30 10:00:00", "2018-03-29 24:00:00", "2018-03-29 10:00:60", "2018-3-29 10:00:00"),
     *("0000-01-01 00:00:00", "2018-03-29T10:00:00", "2018-03-30 10:30:59", "1969-12-31 23:59:59"),
 ]
-DAYS = ["20180230", "00000101", "2018033", "201803301", "20180330 ", "20160229", "2018-3-7", "201713"]
+DAYS = [
+    *("20180230", "00000101", "2018033", "201803301"),
+    *("20180330 ", "20160229", "2018-3-7", "201713"),
+]
 BY_FIELD = {
     **dict.fromkeys(["starttime", "endtime", "ue_s1release_time"], [f"{t}.500" for t in TIMES]),
     **dict.fromkeys(["ds", "payment_day", "contract_end", "contract_start"], [*DAYS, "201712"]),

@@ -1,19 +1,25 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cellfolio.sources.layouts import ANSWERS, PROBE_LINES, SOURCES, Layout
+from cellfolio.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
+from cellfolio.session import build_session
+from cellfolio.sources.layouts import ANSWERS, FEEDS, PROBE_LINES, SOURCES, Layout
+from cellfolio.storage.csv_files import SPLIT_FROM_SETTING
 
 ALL_LAYOUTS = (*SOURCES, PROBE_LINES, ANSWERS)
 SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
@@ -24,12 +30,67 @@ def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
-    """A DataFrame from tuples, or from mappings in which absent columns are null."""
+def local_session(checkpoints: Path) -> SparkSession:
+    """A small session with the library's own settings."""
+    values = {
+        "spark.checkpoint.dir": str(checkpoints),
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
+    spark = build_session("tests", "local[*]", values)
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
+def strained_session(spark: SparkSession) -> SparkSession:
+    """A session in which small tables take the paths meant for huge ones.
+
+    Nothing is broadcast, keys are hot from a few rows and shuffles stay spread out. It also runs
+    in a time zone half an hour off and without ANSI mode, on which no result may depend.
+    """
+    session = spark.newSession()
+    for name, value in {
+        BROADCAST_LIMIT_SETTING: 0,
+        HOT_KEY_SETTING: 4,
+        SPLIT_FROM_SETTING: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.shuffle.partitions": 3,
+        "spark.sql.session.timeZone": "Asia/Kolkata",
+        "spark.sql.ansi.enabled": False,
+    }.items():
+        session.conf.set(name, str(value))
+    return session
+
+
+@contextmanager
+def started_together(
+    request: pytest.FixtureRequest, test: Callable, work: Callable
+) -> Iterator[dict[str, Future]]:
+    """Run ``work`` for the parameters of all selected cases of a test, several at a time.
+
+    Small jobs spend most of their time in planning, so that one at a time leaves the cores idle.
+    """
+    cases = [item for item in request.session.items if getattr(item, "function", None) is test]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {case.nodeid: pool.submit(work, **case.callspec.params) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def arrow_table(schema: str, rows: Iterable[tuple | Mapping]) -> pa.Table:
+    """A table from tuples, or from mappings in which absent columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     named = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
     assert all(set(row) <= set(fields.names) for row in named)
-    return spark.createDataFrame(pa.Table.from_pylist(named, fields))
+    return pa.Table.from_pylist(named, fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    """A DataFrame from rows as :func:`arrow_table` takes them."""
+    return spark.createDataFrame(arrow_table(schema, rows))
 
 
 def records(spark: SparkSession, layout: Layout, *rows: Mapping) -> DataFrame:
@@ -37,6 +98,45 @@ def records(spark: SparkSession, layout: Layout, *rows: Mapping) -> DataFrame:
     return frame(spark, layout.schema, rows)
 
 
+def probe_line(feed: str, **fields: str) -> str:
+    """A complete line of a feed, empty in every field that is not given."""
+    assert set(fields) <= set(FEEDS[feed].columns)
+    return "\t".join(fields.get(name, "") for name in FEEDS[feed].columns)
+
+
+def landed_file(file_name: str, feed: str, *lines: str) -> list[dict]:
+    """Rows of ``probe_lines`` for one file."""
+    return [
+        {"file_name": file_name, "line_no": number, "feed": feed, "raw_line": line}
+        for number, line in enumerate(lines, 1)
+    ]
+
+
+def write_export(path: Path, layout: Layout, *rows: Mapping) -> str:
+    """Write rows as a CSV file under the source system's headers."""
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, layout.columns)
+        writer.writerow({name: layout.headers.get(name, name) for name in layout.columns})
+        writer.writerows(rows)
+    return str(path)
+
+
+def moment(clock: str, day: int = 29) -> datetime:
+    """A time of day on a day of March 2018."""
+    return datetime.fromisoformat(f"2018-03-{day:02d} {clock}")
+
+
+def stamp(clock: str, day: int = 29) -> str:
+    """A :func:`moment` as the probes write it."""
+    return moment(clock, day).isoformat(" ", "milliseconds")
+
+
+def drop(clock: str = "10:00", day: int = 29, **fields: str | None) -> dict:
+    """A signalling record of a dropped connection."""
+    release = {"procedure_type": "21", "ue_s1release_cause": "20"}
+    return {**release, "ue_s1release_time": stamp(clock, day), **fields}
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result as sorted tuples, nulls first, with timestamps as UTC without a zone."""
     return _sorted(result.select(*columns or result.columns).collect())
