@@ -29,8 +29,10 @@ def detractor_prediction(
     answers = read_table(spark, tables_dir, ANSWERS)
     labelled = materialise(detractors.with_labels(features, answers), "features")
 
-    model = detractors.train(labelled)
-    model.save(f"{output}/model")
+    # Scoring uses the saved model. A fresh one carries its training summary, and with it the
+    # session, into every task.
+    detractors.train(labelled).save(f"{output}/model")
+    model = PipelineModel.load(f"{output}/model")
     risks = detractors.with_risk(model, labelled).select("msisdn", "split", "label", "risk")
     scores = write_table(risks, f"{output}/scores")
     quality = detractors.held_out_quality(scores)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellfolio.operators.joins import hot_key_rows, hot_keys, join_salted
-from cellfolio.storage.workspace import materialise, materialise_with
+from cellfolio.storage.workspace import materialise
 
 _ITERATIONS_PER_PLAN = 5
 
@@ -18,8 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     a long chain needs only logarithmically many passes, and finished components drop out.
     """
     passes = []
-    links, link_count = _store_distinct(links)
-    while link_count:
+    links = _store_distinct(links)
+    while link_count := links.count():
         # Keeping a hash order for two passes lets a hub hand its lowest name to all neighbours.
         names = _new_names(links, seed=len(passes) // 2)
         hubs = hot_keys(names, "vertex", "degree") if link_count >= hot_key_rows(links) else []
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         passes.append((names, hubs))
         for end in ("source", "target"):
             links = _renamed(links, end, names, hubs)
-        links, link_count = _store_distinct(links)
+        links = _store_distinct(links)
 
     components = links.toDF("vertex", "component")
     for names, hubs in reversed(passes):
@@ -35,13 +35,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _store_distinct(links: DataFrame) -> tuple[DataFrame, int]:
-    """The links without loops, repeats or direction, and their number."""
+def _store_distinct(links: DataFrame) -> DataFrame:
+    """The links without loops, repeats or direction."""
     ends = ("source", "target")
     undirected = links.where(F.col("source") != F.col("target")).select(
         F.least(*ends).alias("source"), F.greatest(*ends).alias("target")
     )
-    return materialise_with(undirected.distinct(), "links", F.count("*"))
+    return materialise(undirected.distinct(), "links")
 
 
 def _new_names(links: DataFrame, seed: int) -> DataFrame:
@@ -91,10 +91,10 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
             .groupBy(F.col("target").alias("vertex"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
         )
-        travelled = 1.0
         if dead_ends or iteration % _ITERATIONS_PER_PLAN == 0:
-            inflow, travelled = materialise_with(inflow, "inflow", F.sum("inflow"))
+            inflow = materialise(inflow, "inflow")
         # Whatever did not travel along a link is shared out evenly.
+        travelled = inflow.agg(F.sum("inflow")).first()[0] if dead_ends else 1.0
         score = damping * F.col("inflow") + (1 - damping * travelled) / count
         scores = inflow.select("vertex", score.alias("score"))
     return scores

@@ -10,7 +10,7 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellfolio.storage.workspace import materialise_with
+from cellfolio.storage.workspace import materialise
 
 BROADCAST_LIMIT_SETTING = "spark.cellfolio.broadcastLimitBytes"
 HOT_KEY_SETTING = "spark.cellfolio.hotKeyRows"
@@ -56,8 +56,8 @@ def store_with_hot_keys(
     rows: DataFrame, label: str, *keys: str
 ) -> tuple[DataFrame, dict[str, list[Any]]]:
     """Materialise rows, and find the :func:`hot_keys` of each key column in the stored copy."""
-    stored, count = materialise_with(rows, label, F.count("*"))
-    may_be_hot = count >= hot_key_rows(rows)
+    stored = materialise(rows, label)
+    may_be_hot = stored.count() >= hot_key_rows(rows)
     return stored, {key: hot_keys(stored, key) if may_be_hot else [] for key in keys}
 
 

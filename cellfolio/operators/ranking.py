@@ -18,18 +18,16 @@ def greatest_row(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFram
     return rows.groupBy(key).agg(greatest).select(key, "_greatest.*")
 
 
-def most_frequent(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Per key: its most frequent value, the smallest on ties, ``value_rows`` and ``key_rows``."""
+def most_frequent(counts: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key: its most frequent value, the smallest on ties, ``value_rows`` and ``key_rows``.
+
+    ``counts`` has one row per key and value, with its ``count``.
+    """
     winner = F.min(F.struct(F.negate("count"), value))
-    return (
-        rows.groupBy(key, value)
-        .count()
-        .groupBy(key)
-        .agg(
-            winner[value].alias(value),
-            F.max("count").alias("value_rows"),
-            F.sum("count").alias("key_rows"),
-        )
+    return counts.groupBy(key).agg(
+        winner[value].alias(value),
+        F.max("count").alias("value_rows"),
+        F.sum("count").alias("key_rows"),
     )
 
 

@@ -21,17 +21,21 @@ def pooled_experience(signalling: DataFrame, samples: DataFrame) -> DataFrame:
 
     A SIM belongs to the number it was seen with most often, so no sample counts for two numbers.
     """
-    numbered = signalling.where(is_filled("msisdn"))
-    owners = most_frequent(numbered.where(is_filled("imsi")), "imsi", "msisdn")
+    pairs = materialise(
+        signalling.where(is_filled("msisdn"))
+        .groupBy("imsi", "msisdn")
+        .agg(F.count("*").alias("count"), F.count_if(is_drop()).alias("drops")),
+        "sim-numbers",
+    )
+    owners = most_frequent(pairs.where(is_filled("imsi")), "imsi", "msisdn")
     signal = measured(samples).groupBy(F.col("xdr_imsi").alias("imsi")).agg(*signal_totals())
-    releases = numbered.select("msisdn", is_drop().alias("dropped"))
     count = sum_or_zero("samples")
     return (
-        stack(owners.join(signal, "imsi", "left"), releases)
+        stack(owners.join(signal, "imsi", "left"), pairs.select("msisdn", "drops"))
         .groupBy("msisdn")
         .agg(
             F.count("imsi").alias("sims"),
-            F.count_if("dropped").alias("drops"),
+            F.sum("drops").alias("drops"),
             count.alias("samples"),
             F.try_divide(F.sum("rsrp_sum"), count).alias("mean_rsrp"),
             percentage(F.sum("weak_samples"), count).alias("weak_pct"),
@@ -41,7 +45,8 @@ def pooled_experience(signalling: DataFrame, samples: DataFrame) -> DataFrame:
 
 def main_cell_quality(http: DataFrame, counters: DataFrame) -> DataFrame:
     """Each number's most used cell, with that cell's 4G indicators if it reports any."""
-    main_cells = most_frequent(http.where(is_filled("msisdn") & is_filled("eci")), "msisdn", "eci")
+    visits = http.where(is_filled("msisdn") & is_filled("eci")).groupBy("msisdn", "eci").count()
+    main_cells = most_frequent(visits, "msisdn", "eci")
     main_cells = main_cells.toDF("msisdn", "eci", "cell_records", "all_records")
     indicators = materialise(kpi_by_eci(counters), "cell-indicators")
     return join_lookup(main_cells, indicators, "eci").select(

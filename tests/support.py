@@ -3,11 +3,14 @@
 import csv
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -20,6 +23,7 @@ from cellfolio.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from cellfolio.session import build_session
 from cellfolio.sources.layouts import ANSWERS, FEEDS, PROBE_LINES, SOURCES, Layout
 from cellfolio.storage.csv_files import SPLIT_FROM_SETTING
+from cellfolio.storage.store import Store
 
 ALL_LAYOUTS = (*SOURCES, PROBE_LINES, ANSWERS)
 SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
@@ -171,7 +175,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 def final_plan(result: DataFrame) -> str:
     """Run a result and give the physical plan that was finally used."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    # The query and each of its subqueries also list the plan they started from.
+    return re.sub(r"(?m)^(.*)\+- == Initial Plan ==\n(\1   .*\n)*", "", plan)
 
 
 @contextmanager
@@ -190,6 +196,23 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_at_commit(after: int = 0, completing_it: bool = False) -> Iterator[None]:
+    """Let the job in the block make ``after`` commits, and kill it at the next one."""
+    commit, commits = Store.commit, count()
+
+    def commit_or_stop(store: Store, **notes: object) -> None:
+        stops = next(commits) >= after
+        if completing_it or not stops:
+            commit(store, **notes)
+        if stops:
+            raise RuntimeError("stopped by the test")
+
+    with patch.object(Store, "commit", commit_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     def plain(value):
         return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
