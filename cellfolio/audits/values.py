@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellfolio.functions.columns import named
-from cellfolio.functions.text import BLANKS, MISSING, numeric
+from cellfolio.functions.text import BLANKS, MISSING, null_if_any, numeric
 from cellfolio.functions.times import period_time
 from cellfolio.network.kpi import LTE, TECHNOLOGIES
 from cellfolio.operators.rows import repeat_rows, stack, with_parsed
@@ -38,27 +38,29 @@ PART_OF = {"rrc_succ": "rrc_att", "erab_succ": "erab_att", "up": "up_all", "down
 
 def audit_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per numeric field of the named tables: nulls, missing markers, numbers, junk and range."""
-    number = F.col("number")
-    markers = F.count_if(F.col("text").isin(*BLANKS, MISSING))
+    audits = []
+    for table, rows in tables.items():
+        fields = NUMERIC_FIELDS[table]
+        parsed = rows.withColumns({f"{field}_value": numeric(field) for field in fields})
+        figures = parsed.agg(F.array(*map(_field_figures, fields)).alias("figures"))
+        audits.append(figures.select(F.lit(table).alias("table_name"), F.inline("figures")))
+    return stack(*audits)
+
+
+def _field_figures(field: str) -> Column:
+    number = f"{field}_value"
+    present, numbers = F.count(field), F.count(number)
+    unmarked = F.count(null_if_any(field, (*BLANKS, MISSING)))
     figures = {
-        "null_count": F.count("observed") - F.count("text"),
-        "marker_count": markers,
-        "number_count": F.count(number),
-        "junk_count": F.count("text") - markers - F.count(number),
+        "column_name": F.lit(field),
+        "null_count": F.count("*") - present,
+        "marker_count": present - unmarked,
+        "number_count": numbers,
+        "junk_count": unmarked - numbers,
         "min_value": F.min(number),
         "max_value": F.max(number),
     }
-    audits = []
-    for name, rows in tables.items():
-        fields = list(NUMERIC_FIELDS[name])
-        values = rows.unpivot([], fields, "column_name", "text").withColumns(
-            {"number": numeric("text"), "observed": F.lit(True)}
-        )
-        # The fields of an empty table still get their rows.
-        listed = rows.sparkSession.range(1).select(F.explode(F.lit(fields)).alias("column_name"))
-        by_field = stack(values, listed).groupBy(F.lit(name).alias("table_name"), "column_name")
-        audits.append(by_field.agg(*named(figures)))
-    return stack(*audits)
+    return F.struct(*named(figures))
 
 
 def validate_lte_counters(counters: DataFrame) -> tuple[DataFrame, DataFrame]:

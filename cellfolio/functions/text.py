@@ -15,27 +15,34 @@ MISSING = "--"
 
 # A cast also accepts NaN, Infinity, 1d, hexadecimal and outer control characters. Within this
 # alphabet it accepts exactly decimal text, and the check costs half of a full number pattern.
-NUMBER_ALPHABET = r"\A[0123456789.eE+ -]+\z"
+_NUMBER_ALPHABET = r"\A[0123456789.eE+ -]+\z"
 
 
-def _cast_matching(text: Column | str, pattern: str, data_type: str) -> Column:
-    text = as_column(text)
-    return F.when(F.rlike(text, F.lit(pattern)), text.try_cast(data_type))
+def _cast_matching(text: str, pattern: str, data_type: str) -> str:
+    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {data_type}) END"
+
+
+def numeric_sql(text: str) -> str:
+    """:func:`numeric` as SQL."""
+    return _cast_matching(text, _NUMBER_ALPHABET, "double")
+
 
+def numeric(text: str) -> Column:
+    """Decimal text (sign, fraction, exponent and outer spaces allowed) as a double, else null.
 
-def numeric(text: Column | str) -> Column:
-    """Decimal text (sign, fraction, exponent and outer spaces allowed) as a double, else null."""
-    return _cast_matching(text, NUMBER_ALPHABET, "double")
+    ``text`` is a column name or any SQL expression.
+    """
+    return F.expr(numeric_sql(text))
 
 
-def exact_decimal(text: Column | str, precision: int = 38, scale: int = 18) -> Column:
+def exact_decimal(text: str, precision: int = 38, scale: int = 18) -> Column:
     """Like :func:`numeric` without binary rounding; null if the value does not fit the type."""
-    return _cast_matching(text, NUMBER_ALPHABET, f"decimal({precision},{scale})")
+    return F.expr(_cast_matching(text, _NUMBER_ALPHABET, f"decimal({precision},{scale})"))
 
 
-def plain_integer(text: Column | str) -> Column:
+def plain_integer(text: str) -> Column:
     """The value of one to nine digits with nothing around them, else null."""
-    return _cast_matching(text, r"\A\d{1,9}\z", "int")
+    return F.expr(_cast_matching(text, r"\A\d{1,9}\z", "int"))
 
 
 def truncated_integer(text: Column | str) -> Column:

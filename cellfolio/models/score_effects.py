@@ -27,9 +27,12 @@ def score_effects(persona: DataFrame, answers: DataFrame) -> DataFrame:
     )
     respondents = numbers.join(latest_scores(answers), "msisdn").dropna(subset=FACTORS)
     count, coefficients = least_squares(respondents, FACTORS, "score")
-    return persona.sparkSession.createDataFrame(
-        [(term, value, count) for term, value in zip(("intercept", *FACTORS), coefficients)],
-        "term string, coefficient double, respondents bigint",
+    terms = F.arrays_zip(
+        F.lit(["intercept", *FACTORS]).alias("term"),
+        F.lit(coefficients).cast("array<double>").alias("coefficient"),
+    )
+    return persona.sparkSession.range(1, numPartitions=1).select(
+        F.inline(terms), F.lit(count).cast("long").alias("respondents")
     )
 
 

@@ -136,8 +136,8 @@ centres AS (
            sum(cos(radians({LAT})) * sin(radians({LON}))) AS y, sum(sin(radians({LAT}))) AS z
     FROM mro_locate WHERE {filled("s_cell_id")} AND {HAS_POSITION}
     GROUP BY eci HAVING samples >= 10)
-SELECT eci, samples, degrees(atan2(y, x)) AS longitude,
-       degrees(atan2(z, sqrt(x * x + y * y))) AS latitude,
+SELECT eci, samples, round(degrees(atan2(y, x)), 6) AS longitude,
+       round(degrees(atan2(z, sqrt(x * x + y * y))), 6) AS latitude,
        if(lon IS NULL, NULL, {_metres("longitude", "latitude", "lon", "lat")}) AS offset_m,
        CASE WHEN offset_m <= 500 THEN 'ok' WHEN offset_m > 500 THEN 'misplaced'
             WHEN eci IN (SELECT eci FROM cfg_siteinfo) THEN 'unplaced' ELSE 'unlisted'

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellfolio.functions.columns import percentage, sum_or_zero
+from cellfolio.functions.columns import percentage, sum_or_zero, sums
 from cellfolio.functions.geo import position
 from cellfolio.functions.text import blank_to_null, exact_decimal
 from cellfolio.network.sites import listed_positions
 from cellfolio.operators.graphs import connected_components
-from cellfolio.operators.joins import hot_keys, join_salted
+from cellfolio.operators.joins import join_salted, store_with_hot_keys
 from cellfolio.operators.rows import with_parsed
 from cellfolio.operators.spatial import join_within
 from cellfolio.radio.signal import GOOD_FROM, located, measured, signal_totals
@@ -63,38 +63,40 @@ def signal_map(samples: DataFrame) -> DataFrame:
 
 def weak_squares(samples: DataFrame) -> DataFrame:
     """Squares with enough samples to judge and a mean signal that is less than good."""
-    return (
-        gridded(samples)
-        .groupBy(*_SQUARE)
-        .agg(F.count("*").alias("samples"), F.avg("rsrp").alias("mean_rsrp"))
-        .where((F.col("samples") >= MIN_SAMPLES) & (F.col("mean_rsrp") < GOOD_FROM))
-    )
+    return _only_weak(gridded(samples).groupBy(*_SQUARE).agg(*signal_totals()))
 
 
 def weak_regions(samples: DataFrame) -> DataFrame:
-    """Coverage holes: weak squares joined by an edge or a corner, named by their first square."""
-    squares = materialise(weak_squares(samples).select(_square_number(), "samples"), "weak-squares")
+    """Coverage holes: weak squares joined by an edge or a corner, named by their first square.
+
+    Samples are read once and kept per square and SIM, since the SIMs of a region are not the sum
+    of its squares' SIMs.
+    """
+    visits, hot = store_with_hot_keys(
+        gridded(samples).groupBy(_square_number(), *_SQUARE, "sim").agg(*signal_totals()),
+        "square-sims",
+        "square",
+    )
+    totals = visits.groupBy("square").agg(*sums("samples", "rsrp_sum"))
+    squares = materialise(_only_weak(totals).select("square"), "weak-squares")
     adjoining = (
         squares.select("square", F.explode(F.lit(_STEPS_TO_LATER_NEIGHBOURS)).alias("step"))
         .select(F.col("square").alias("source"), (F.col("square") + F.col("step")).alias("target"))
-        .join(squares.select(F.col("square").alias("target")), "target", "left_semi")
+        .join(squares.toDF("target"), "target", "left_semi")
     )
     linked = connected_components(adjoining).toDF("square", "region")
     regions = squares.join(linked, "square", "left").select(
         "square", F.coalesce("region", "square").alias("region")
     )
-
-    readings = gridded(samples).select(_square_number(), *_SQUARE, "sim", "rsrp")
-    crowded = hot_keys(squares, "square", weight="samples")
     return (
-        join_salted(readings, regions, "square", crowded, "inner")
+        join_salted(visits, regions, "square", hot["square"], "inner")
         .groupBy("region")
         .agg(
             *(F.min_by(axis, "square").alias(axis) for axis in _SQUARE),
             F.count_distinct("square").alias("squares"),
-            F.count("*").alias("samples"),
+            F.sum("samples").alias("samples"),
             F.count_distinct("sim").alias("sims"),
-            F.avg("rsrp").alias("mean_rsrp"),
+            (F.sum("rsrp_sum") / F.sum("samples")).alias("mean_rsrp"),
         )
         .drop("region")
     )
@@ -116,6 +118,11 @@ def nearest_cells(samples: DataFrame, sites: DataFrame, reach_m: float = 500.0)
     )
 
 
+def _only_weak(totals: DataFrame) -> DataFrame:
+    means = totals.withColumn("mean_rsrp", F.col("rsrp_sum") / F.col("samples"))
+    return means.where((F.col("samples") >= MIN_SAMPLES) & (F.col("mean_rsrp") < GOOD_FROM))
+
+
 def _masts(sites: DataFrame) -> DataFrame:
     """One row per listed place, so that cells sharing a mast are measured against a square once.
 

@@ -4,15 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellfolio.functions.text import BLANKS, NUMBER_ALPHABET
+from cellfolio.functions.text import BLANKS, numeric_sql
 
 # Every source column is text, and in ANSI mode an implicit cast fails on the first junk value.
 # These SQL functions read text by the same rules as the jobs do.
 _BLANK_LITERALS = ", ".join(f"r'{blank}'" for blank in BLANKS)
 SQL_FUNCTIONS = {
-    "as_number(field STRING) RETURNS DOUBLE": (
-        f"CASE WHEN field RLIKE r'{NUMBER_ALPHABET}' THEN try_cast(field AS DOUBLE) END"
-    ),
+    "as_number(field STRING) RETURNS DOUBLE": numeric_sql("field"),
     "blank_to_null(field STRING) RETURNS STRING": (
         f"CASE WHEN field NOT IN ({_BLANK_LITERALS}) THEN field END"
     ),

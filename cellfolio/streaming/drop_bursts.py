@@ -11,7 +11,7 @@ from cellfolio.operators.rows import stack
 from cellfolio.operators.sessions import sessions
 from cellfolio.signalling.drops import sim_drops
 from cellfolio.storage.store import Store, Table
-from cellfolio.streaming.sink import start_into_store
+from cellfolio.streaming.sink import start_into_store, with_batch_cached
 
 DROPS = Table("drops", partition_by="day")
 # Lone drops are kept as runs too, since a late drop may yet turn one into a burst.
@@ -31,6 +31,7 @@ def current(spark: SparkSession, store_path: str) -> DataFrame:
     return bursts.withColumnsRenamed({"start": "first_drop", "end": "last_drop"}).drop("end_day")
 
 
+@with_batch_cached
 def _extend_runs(store: Store, drops: DataFrame) -> None:
     days = DROPS.partitions_of(drops)
     seen = store.read(DROPS, days, like=drops)

@@ -14,7 +14,7 @@ from cellfolio.operators.timeline import near, totals_around
 from cellfolio.session import run_together
 from cellfolio.signalling.drops import sim_drops
 from cellfolio.storage.store import Store, Table
-from cellfolio.streaming.sink import start_into_store
+from cellfolio.streaming.sink import start_into_store, with_batch_cached
 from cellfolio.traffic.records import responded, timed_payments
 
 DROPS = Table("drops", partition_by="day")
@@ -44,6 +44,7 @@ def current(spark: SparkSession, store_path: str) -> DataFrame:
     return Store(spark, store_path).read(MATCHES).withColumnRenamed("time", "drop_time").drop("day")
 
 
+@with_batch_cached
 def _match(store: Store, events: DataFrame) -> None:
     moment = ["imsi", "time", "day"]
     counts = {"payments": F.count("*"), "failed_payments": F.count_if("failed")}

@@ -12,7 +12,7 @@ from cellfolio.session import run_together
 from cellfolio.sources.layouts import FEEDS
 from cellfolio.sources.probes import feed_records, unusable_lines
 from cellfolio.storage.store import Store, Table
-from cellfolio.streaming.sink import start_into_store
+from cellfolio.streaming.sink import start_into_store, with_batch_cached
 
 FEED_TABLES = {feed: Table(layout.name, partition_by="ds_day") for feed, layout in FEEDS.items()}
 QUARANTINE = Table("quarantine")
@@ -35,6 +35,7 @@ def current(spark: SparkSession, store_path: str) -> DataFrame:
     return held.groupBy("feed", "outcome", "ds").agg(F.count("*").alias("line_count"))
 
 
+@with_batch_cached
 def _route(store: Store, lines: DataFrame) -> None:
     routes = {QUARANTINE: unusable_lines(lines)}
     for feed, table in FEED_TABLES.items():

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellfolio.functions.times import HOURS_OF_DAY, UNDATED, day_folder
+from cellfolio.operators.rows import stack
 from cellfolio.sources.layouts import SIGNALLING
 from cellfolio.storage.store import Store, Table
-from cellfolio.streaming.sink import start_into_store
+from cellfolio.streaming.sink import start_into_store, with_batch_cached
 
 RECORDS = Table("records", partition_by="ds_day")
 
@@ -29,9 +30,14 @@ def current(spark: SparkSession, store_path: str) -> DataFrame:
     return Store(spark, store_path).read(RECORDS).select(*SIGNALLING.columns)
 
 
+@with_batch_cached
 def _append_first_copies(store: Store, records: DataFrame) -> None:
     days, hours = records.agg(F.collect_set("ds_day"), F.collect_set("ds_hour")).first()
     seen = store.read(RECORDS, days, like=records).where(F.col("ds_hour").isin(hours))
-    whole = F.struct(*records.columns).alias("record")
-    first_copies = records.distinct().select(whole).join(seen.select(whole), "record", "left_anti")
-    store.append(RECORDS, first_copies.select("record.*").hint("rebalance", "ds_hour"))
+    first_copies = (
+        stack(records, seen.withColumn("stored", F.lit(True)))
+        .groupBy(records.columns)
+        .agg(F.count("stored").alias("stored"))
+        .where(F.col("stored") == 0)
+    )
+    store.append(RECORDS, first_copies.drop("stored").hint("rebalance", "ds_hour"))

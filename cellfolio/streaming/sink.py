@@ -9,11 +9,23 @@ from cellfolio.storage.files import Location
 from cellfolio.storage.store import Store
 from cellfolio.storage.workspace import cached
 
+ApplyBatch = Callable[[Store, DataFrame], None]
+
+
+def with_batch_cached(apply_batch: ApplyBatch) -> ApplyBatch:
+    """Wrap a function that goes over its batch several times, so that the files are read once."""
+
+    def apply_cached(store: Store, batch: DataFrame) -> None:
+        with cached(batch):
+            apply_batch(store, batch)
+
+    return apply_cached
+
 
 def start_into_store(
     stream: DataFrame,
     store_path: str,
-    apply_batch: Callable[[Store, DataFrame], None],
+    apply_batch: ApplyBatch,
     every: str | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each batch of new or updated rows to ``apply_batch``.
@@ -37,8 +49,7 @@ def start_into_store(
             # A streaming aggregate rebuilds its state only if the replayed batch is run.
             batch.write.format("noop").mode("append").save()
             return
-        with cached(batch):
-            apply_batch(store, batch)
+        apply_batch(store, batch)
         store.commit(batch_id=batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

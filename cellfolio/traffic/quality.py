@@ -109,7 +109,7 @@ class Services:
             "connected": numeric("tcp_conn_flag") == 0,
         }
         for wait in dict.fromkeys(wait for step in MILESTONES.values() for wait in step.waits):
-            parsed[f"{wait}_ms"] = numeric(F.coalesce(wait, F.lit("0")))
+            parsed[f"{wait}_ms"] = numeric(f"coalesce({wait}, '0')")
         # Most records belong to no watched service, and need none of this parsing.
         watched = F.col("app").isin(*self.app_types.values())
         return {name: F.when(watched, value) for name, value in parsed.items()}

@@ -45,8 +45,7 @@ def normalised_host() -> Column:
     host = F.col("host")
     without_port = F.regexp_replace(host, r":\d+\z", "")
     tidied = F.translate(without_port, ascii_uppercase, ascii_lowercase)
-    is_untidy = host.contains(":") | (F.lower(host) != host)
-    return F.when(is_untidy, tidied).otherwise(host).alias("host")
+    return F.when(host.rlike("[A-Z:]"), tidied).otherwise(host).alias("host")
 
 
 def timed(http: DataFrame) -> DataFrame:
