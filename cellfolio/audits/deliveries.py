@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellfolio.functions.columns import percentage, sum_or_zero
 from cellfolio.functions.text import is_filled
 from cellfolio.functions.times import HOURS_OF_DAY, compact_day, event_time, hour_number
-from cellfolio.operators.joins import join_lookup
+from cellfolio.operators.joins import join_salted, store_with_hot_keys
 from cellfolio.operators.ranking import with_places
 from cellfolio.operators.rows import stack, with_parsed
 from cellfolio.sources.probes import expected_field_count, field_count
@@ -33,9 +33,9 @@ def audit_files(lines: DataFrame) -> DataFrame:
         (field_count() - expected_field_count()).alias("surplus_fields"),
     )
     halves = (F.substring("digest", start, 16) for start in (1, 17))
-    fingerprint = F.array(*(F.bit_xor(F.xxhash64("first_place", half)) for half in halves))
-    content = F.struct("feed", F.count("*").alias("lines"), fingerprint.alias("fingerprint"))
-    files = materialise(
+    fingerprint = (F.bit_xor(F.xxhash64("first_place", half)) for half in halves)
+    content = F.concat_ws(":", "feed", F.count("*"), *fingerprint)
+    files, hot = store_with_hot_keys(
         with_places(digests, file, ["line_no"], F.floor(F.col("line_no") / _LINES_PER_BAND))
         .groupBy(file)
         .agg(
@@ -47,12 +47,13 @@ def audit_files(lines: DataFrame) -> DataFrame:
             content.alias("content"),
         ),
         "file-audit",
+        "content",
     )
 
     originals = files.groupBy("content").agg(F.min("file_name").alias("original"))
     sound = (F.col("empty_lines") == 0) & (F.col("short_lines") == 0)
     return (
-        join_lookup(files, originals, "content", "inner")
+        join_salted(files, originals, "content", hot["content"], "inner")
         .withColumn("copy_of", F.nullif("original", "file_name"))
         .withColumn("passed", sound & F.isnull("copy_of"))
         .drop("content", "original")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellfolio.audits import deliveries, matching, values
 from cellfolio.network.kpi import LTE
+from cellfolio.session import run_together
 from cellfolio.sources import layouts
 from cellfolio.sources.tables import read_table, read_tables
 from cellfolio.storage.parquet_files import write_table
@@ -42,8 +43,12 @@ def lte_counter_validation(
     output = output or work_folder(spark, "lte-counters")
     counters = read_table(spark, tables_dir, layouts.LTE_COUNTERS)
     clean, rejected = values.validate_lte_counters(counters)
-    write_table(clean, f"{output}/clean")
-    return write_table(rejected, f"{output}/quarantine").select(*LTE.unit, "period_start", "reason")
+    _, quarantined = run_together(
+        spark,
+        lambda: write_table(clean, f"{output}/clean"),
+        lambda: write_table(rejected, f"{output}/quarantine"),
+    )
+    return quarantined.select(*LTE.unit, "period_start", "reason")
 
 
 def lte_counter_blind_spots(spark: SparkSession, tables_dir: str) -> DataFrame:

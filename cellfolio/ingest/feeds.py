@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellfolio.functions.columns import sum_or_zero
 from cellfolio.functions.text import BLANKS, blank_to_null, numeric
-from cellfolio.functions.times import day_folder, event_time, utc_day
+from cellfolio.functions.times import UNDATED, day_folder, event_time, utc_day
 from cellfolio.operators.rows import stack, with_parsed
 from cellfolio.session import run_together
 from cellfolio.sources.layouts import HTTP, MEASUREMENTS, SIGNALLING
@@ -102,11 +102,15 @@ def compact_http(http: DataFrame, store_path: str) -> DataFrame:
     """Store each distinct record once, by day, and report per day and city what was removed.
 
     The days among the records replace those days in the table; other days stay as they are.
-    Records without a real ``ds`` are kept, and count as one such day.
+    Records without a real ``ds`` belong to no day that could be replaced, and so accumulate.
     """
     store = Store(http.sparkSession, store_path)
     distinct = http.distinct().withColumn("ds_day", day_folder("ds"))
+    undated_before = store.read(COMPACTED_HTTP, [UNDATED], like=distinct)
     kept = store.replace_partitions(COMPACTED_HTTP, distinct)
+    if undated_before.inputFiles():
+        undated = stack(undated_before, kept.where(F.col("ds_day") == UNDATED))
+        store.replace_partitions(COMPACTED_HTTP, undated.distinct())
     store.commit()
 
     received = http.select("ds", "city", F.lit(True).alias("received"))

@@ -1,10 +1,13 @@
 """Types of subscriber, found by clustering their mix of usage categories."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellfolio.session import run_together
 from cellfolio.traffic.categories import CATEGORIES
 from cellfolio.traffic.usage import usage_counts
 
@@ -23,7 +26,8 @@ def learn_centres(mixes: DataFrame, count: int = 6, starts: int = 3) -> Centres:
     if mixes.isEmpty():
         return []
     points = mixes.select(array_to_vector("mix").alias("features"))
-    fits = [KMeans(k=count, seed=seed, tol=1e-3).fit(points) for seed in range(starts)]
+    learners = (KMeans(k=count, seed=seed, tol=1e-3) for seed in range(starts))
+    fits = run_together(mixes.sparkSession, *(partial(learner.fit, points) for learner in learners))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

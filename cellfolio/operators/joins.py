@@ -1,7 +1,7 @@
 """Many-to-one joins that do not send a hot key to a single task.
 
-Salts are hashes of row content, never random, so a retried task sends every row where the lost
-attempt did.
+A salt is a hash of a row's content and of the partition it comes from. That spreads even exact
+copies of one row, and unlike a random salt it sends a retried task's rows where they went before.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ HOT_KEY_SETTING = "spark.cellfolio.hotKeyRows"
 DEFAULT_BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-_SALTS = 64
+_FEWEST_SALTS = 64
 # A key outside the busiest 1,000 holds under a thousandth of the rows, which a plain join handles.
 _BUSIEST_KEYS = 1_000
 
@@ -31,12 +31,20 @@ def join_lookup(
     """Join a large table or a stream to a lookup that has one row per key.
 
     The lookup is measured first, and broadcast only if it is within the limit; the records then
-    need no shuffle. A larger lookup is joined by shuffle, with every key salted.
+    need no shuffle. A larger lookup is joined by shuffle with the records' hot keys salted, or
+    with all keys salted for a stream, whose hot keys cannot be known in advance.
     """
     limit = _setting(lookup, BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT_BYTES)
     if _measured_bytes(lookup) <= limit:
         return records.join(F.broadcast(lookup), key, how)
-    salted, copies = _spread(records, lookup, F.lit(True))
+    if records.isStreaming:
+        is_hot, salts = F.lit(True), _FEWEST_SALTS
+    else:
+        # Hashes can be listed whatever the key's type, and null has one too.
+        digest = F.xxhash64(key)
+        hot = hot_keys(records.select(digest.alias(key)), key)
+        is_hot, salts = digest.isin(hot), _salts_per_hot_key(records)
+    salted, copies = _with_salt(records, is_hot, salts), _with_every_salt(lookup, is_hot, salts)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
@@ -76,22 +84,25 @@ def join_salted(
     if not hot:
         return many.join(one, key, how)
     is_hot = F.coalesce(F.col(key).isin(*hot), F.lit(False))
-    salted, copies = _spread(many, one, is_hot, also_salt=F.isnull(key))
-    joined = salted.withColumn("_in_many", F.lit(True)).join(copies, [key, "_salt"], how)
+    salts = _salts_per_hot_key(many)
+    salted = _with_salt(many, is_hot | F.isnull(key), salts).withColumn("_in_many", F.lit(True))
+    joined = salted.join(_with_every_salt(one, is_hot, salts), [key, "_salt"], how)
     # A copy for a salt that no row drew is not an unmatched row.
     return joined.where(F.isnotnull("_in_many") | ~is_hot).drop("_salt", "_in_many")
 
 
-def _spread(
-    many: DataFrame, one: DataFrame, is_hot: Column, also_salt: Column | None = None
-) -> tuple[DataFrame, DataFrame]:
-    drawn = F.pmod(F.xxhash64(*many.columns), F.lit(_SALTS)).cast("int")
-    is_salted = is_hot if also_salt is None else is_hot | also_salt
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
-    return (
-        many.withColumn("_salt", F.when(is_salted, drawn).otherwise(0)),
-        one.withColumn("_salt", F.explode(every_salt)),
-    )
+def _salts_per_hot_key(rows: DataFrame) -> int:
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_SALTS)
+
+
+def _with_salt(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
+    drawn = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts)).cast("int")
+    return rows.withColumn("_salt", F.when(is_hot, drawn).otherwise(0))
+
+
+def _with_every_salt(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
 
 
 def _measured_bytes(rows: DataFrame) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellfolio.functions.times import compact_day
 from cellfolio.operators.ranking import greatest_row
-from cellfolio.operators.rows import replacing_by, stack
+from cellfolio.operators.rows import stack
 from cellfolio.storage.store import Store, Table
 from cellfolio.subscribers.profile import NO
 
@@ -102,13 +102,15 @@ def _update_history(store: Store, export: DataFrame) -> None:
     )
 
     history = store.read(HISTORY, like=_versions(tariffs))
-    day = F.col("export_day")
-    foreseen = tariffs.join(history, ["msisdn", "package_name"]).where(
-        (F.col("valid_from") <= day) & (F.isnull("valid_to") | (day < F.col("valid_to")))
-    )
-    changed = tariffs.select("msisdn").subtract(foreseen.select("msisdn"))
+    foreseen = [
+        tariffs.msisdn == history.msisdn,
+        tariffs.package_name == history.package_name,
+        tariffs.export_day >= history.valid_from,
+        history.valid_to.isNull() | (tariffs.export_day < history.valid_to),
+    ]
+    changed = tariffs.join(history, foreseen, "left_anti").select("msisdn")
     rebuilt = _versions(store.read(SIGHTINGS).join(changed, "msisdn", "left_semi"))
-    store.merge(HISTORY, rebuilt, replacing_by("msisdn"))
+    store.replace(HISTORY, stack(history.join(changed, "msisdn", "left_anti"), rebuilt))
 
 
 def _versions(sightings: DataFrame) -> DataFrame:

@@ -40,9 +40,11 @@ def create(
     store = Store(sources.contracts.sparkSession, store_path)
     if store.version:
         raise FileExistsError(f"{store_path} already holds a subscriber table")
-    numbers = store.append(CUSTOMERS, customers(sources.contracts, sources.billing, as_of))
-    http, drops, coverage = _add_totals(
-        store, sources.http, sources.signalling, sources.samples, sources.sites, rules
+    feeds = (sources.http, sources.signalling, sources.samples)
+    numbers, (http, drops, coverage) = run_together(
+        store.spark,
+        lambda: store.append(CUSTOMERS, customers(sources.contracts, sources.billing, as_of)),
+        lambda: _add_totals(store, *feeds, sources.sites, rules),
     )
     rows = assemble(numbers, http_measures(http), drops, coverage_measures(coverage))
     rows = rows.withColumn("bucket", bucket_of("msisdn", buckets))

@@ -185,3 +185,16 @@ SELECT eci, score,
        (SELECT coalesce(sum(moves), 0) FROM links WHERE to_eci = eci)::BIGINT AS moves_in
 FROM scores_20
 """
+
+# The exact figures that the sketches estimate.
+ACTIVE_SIMS_SQL = f"""
+SELECT eci, ds, count(*) AS records, count(DISTINCT imsi) AS sims FROM xdr_s1u_http
+WHERE {filled("imsi")} AND {filled("eci")} AND {filled("ds")}
+GROUP BY CUBE (eci, ds) HAVING records > 0
+"""
+
+SORTED_WAITS_SQL = f"""
+SELECT eci, service, list_sort(list(first_ms)) AS waits
+FROM {_RECORDS} WHERE {filled("eci")} AND answered
+GROUP BY GROUPING SETS ((eci, service), (service))
+"""

@@ -114,7 +114,8 @@ def test_imported_tables_feed_the_reports(spark, command, raw, tmp_path):
 
     as_csv = ["--save", tmp_path / "profiles", "--format", "csv"]
     assert command("run", "subscriber_profile", *tables, "--as-of", "2020-06-01", *as_csv) == 0
-    assert [(row["age"], row["2i2c"]) for row in only_file(tmp_path / "profiles")] == [("30", TARIFF)]
+    [profile] = only_file(tmp_path / "profiles")
+    assert (profile["age"], profile["2i2c"]) == ("30", TARIFF)
     assert command("run", "probe_file_audit", *tables, "--save", tmp_path / "audit") == 0
     audit = spark.read.parquet(str(tmp_path / "audit"))
     assert rows_of(audit, "line_count", "short_lines") == [(2, 1)]
@@ -130,7 +131,7 @@ def test_load(command, raw, tmp_path, capsys, kind, loaded):
 @pytest.mark.parametrize(
     ("job", "rows"), [("lte_kpi", 3), ("sim_coverage", 2), ("payments_near_drops", 1)]
 )
-def test_streams_read_raw_files_and_go_on_after_compaction(spark, command, raw, tmp_path, job, rows):
+def test_streams_read_raw_files_and_survive_compaction(spark, command, raw, tmp_path, job, rows):
     store = ["--store", tmp_path / "store"]
     words = ["stream", job, "--files", "raw", *store]
     for layout in (*STREAM_JOBS[job].streamed, *STREAM_JOBS[job].static):

@@ -3,26 +3,26 @@
 import json
 import math
 from collections import Counter
+from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellfolio.functions.duckdb_sql import RESPONDED, filled, num
 from cellfolio.models import detractors
 from cellfolio.models import queries as models
 from cellfolio.models.cell_load import backtest_last_day
+from cellfolio.models.duckdb_sql import HOURLY_LOAD_SQL, RESPONDENT_FACTORS_SQL
 from cellfolio.models.score_effects import FACTORS, least_squares
 from cellfolio.sources.layouts import ANSWERS, CONTRACTS, HTTP, LTE_COUNTERS
 from cellfolio.sources.tables import read_table
 from cellfolio.storage.workspace import materialise
-from cellfolio.subscribers.duckdb_sql import PERSONA_SQL
 from cellfolio.subscribers.queries import persona_table
 from cellfolio.subscribers.satisfaction import invitations
 from cellfolio.traffic import queries as traffic
 from cellfolio.traffic import sketches
 from cellfolio.traffic.categories import CATEGORIES
-from cellfolio.traffic.duckdb_sql import CATEGORY_COUNTS_SQL
+from cellfolio.traffic.duckdb_sql import ACTIVE_SIMS_SQL, CATEGORY_COUNTS_SQL, SORTED_WAITS_SQL
 from tests.support import assert_same_rows, data_dir, frame, records, rows_of, run_sql
 
 
@@ -31,17 +31,14 @@ def largest():
     return data_dir("sf0.1")
 
 
-@pytest.fixture(params=["largest", "awkward"])
+@pytest.fixture(params=["largest", "awkward", "empty"])
 def tables(request, largest, folders):
     return folders.get(request.param, largest)
 
 
 def test_active_sims_are_close_to_the_exact_counts(spark, tables):
-    exact = f"""
-        SELECT eci, ds, count(*), count(DISTINCT imsi) FROM xdr_s1u_http
-        WHERE {filled("imsi")} AND {filled("eci")} AND {filled("ds")} GROUP BY CUBE (eci, ds)"""
     found = {row[:3]: row[3] for row in rows_of(traffic.approx_active_sims(spark, tables))}
-    expected = {row[:3]: row[3] for row in run_sql(exact, tables).fetchall()}
+    expected = {row[:3]: row[3] for row in run_sql(ACTIVE_SIMS_SQL, tables).fetchall()}
     assert found == pytest.approx(expected, rel=0.05, abs=2)
 
 
@@ -54,14 +51,8 @@ def test_sketches_of_overlapping_days_count_a_sim_once(spark):
 
 
 def test_percentiles_lie_within_half_a_percent_of_their_place(spark, tables):
-    exact = f"""
-        SELECT eci, service, list_sort(list({num("first_packet_latency")})) FROM (
-            SELECT *, CASE {num("app_type")} WHEN 9 THEN 'payment' WHEN 1 THEN 'messaging'
-                      ELSE 'other' END AS service
-            FROM xdr_s1u_http WHERE {filled("eci")} AND {RESPONDED})
-        GROUP BY GROUPING SETS ((eci, service), (service))"""
     found = {row[:2]: row[2:] for row in rows_of(traffic.approx_latency_percentiles(spark, tables))}
-    for cell, service, waits in run_sql(exact, tables).fetchall():
+    for cell, service, waits in run_sql(SORTED_WAITS_SQL, tables).fetchall():
         count, *estimates = found.pop((cell, service))
         assert count == len(waits) and estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
@@ -114,13 +105,8 @@ def test_held_out_answers_do_not_influence_the_model(spark, folders):
 
 
 def test_score_effects_equal_a_local_least_squares_fit(spark, largest):
-    respondents = f"""
-        SELECT 1, avg(avg_rspr), avg(avg_rspq), sum(emergency_drop), low_rate, arpu_t, score
-        FROM ({PERSONA_SQL}) JOIN (
-            SELECT msisdn, last(score ORDER BY answered_at, response_id) AS score
-            FROM survey_answers WHERE score BETWEEN 0 AND 10 GROUP BY msisdn) USING (msisdn)
-        WHERE {filled("imsi")} GROUP BY msisdn, low_rate, arpu_t, score"""
-    rows = np.array([row for row in run_sql(respondents, largest).fetchall() if None not in row])
+    respondents = run_sql(RESPONDENT_FACTORS_SQL, largest).fetchall()
+    rows = np.array([row for row in respondents if None not in row])
     fitted = np.linalg.lstsq(rows[:, :-1], rows[:, -1])[0].tolist()
     expected = [(term, value, len(rows)) for term, value in zip(("intercept", *FACTORS), fitted)]
     assert_same_rows(rows_of(models.score_drivers(spark, largest)), sorted(expected))
@@ -150,20 +136,23 @@ def test_usage_types_are_tight_and_everyone_is_in_the_nearest(spark, largest, tm
 
 
 def test_the_forecast_beats_repeating_the_day_before(spark, largest):
-    counters = read_table(spark, largest, LTE_COUNTERS)
-    last_day = backtest_last_day(counters).toPandas()
-    assert (last_day.groupby(["lncel_enb_id", "lncel_lcr_id"]).size() == 24).all()
-    assert np.isfinite(last_day.forecast).all() and (last_day.forecast >= 0).all()
+    loads = {row[:3]: row[3] for row in run_sql(HOURLY_LOAD_SQL, largest).fetchall()}
+    hours = rows_of(models.lte_load_forecast(spark, largest))
+    assert set(Counter(row[:2] for row in hours).values()) == {24}
 
-    earlier = counters.where(F.col("period_start") < str(last_day.hour_start.min()))
-    eve = backtest_last_day(earlier).drop("forecast").toPandas().rename(columns={"actual": "eve"})
-    both = last_day.merge(eve.assign(hour_start=eve.hour_start + np.timedelta64(1, "D"))).dropna()
-    assert len(both) > 1000
-    assert (both.forecast - both.actual).abs().sum() <= (both.eve - both.actual).abs().sum()
+    errors = []
+    for *cell, hour, actual, forecast in hours:
+        assert actual == loads.get((*cell, hour)) and 0 <= forecast < math.inf
+        day_before = loads.get((*cell, hour - timedelta(days=1)))
+        if None not in (actual, day_before):
+            errors.append((abs(forecast - actual), abs(day_before - actual)))
+    of_forecast, of_repeating = np.sum(errors, axis=0)
+    assert len(errors) > 1000 and of_forecast <= of_repeating
 
 
 def test_the_forecast_does_not_see_the_day_it_is_tested_on(spark):
-    loads = [("old", 28, "10"), ("old", 28, "4"), ("old", 29, "20"), ("old", 30, "900"), ("new", 30, "5")]
+    history = [("old", 28, "10"), ("old", 28, "4"), ("old", 29, "20")]
+    loads = [*history, ("old", 30, "900"), ("new", 30, "5")]
     rows = (
         {"lncel_enb_id": cell, "period_start": f"2018-03-{day} 08:00:00", "rrc_att": load}
         for cell, day, load in loads

@@ -126,7 +126,11 @@ def test_coverage_bands_and_cells_listed_twice(spark, sites, dedupe_sites, expec
 )
 def test_which_drops_count(spark, sites, dedupe_sites, hospital_only, expected):
     drops = [drop(seci="twice"), drop(), drop(ue_s1release_time=""), drop(ue_s1release_cause="28")]
-    others = [drop(ue_s1release_time=None), drop(ue_s1release_cause="20.0"), drop(procedure_type="20")]
+    others = [
+        drop(ue_s1release_time=None),
+        drop(ue_s1release_cause="20.0"),
+        drop(procedure_type="20"),
+    ]
     signalling = records(spark, SIGNALLING, *drops, *others)
     counted = drop_counts(signalling, sites, dedupe_sites, hospital_only)
     assert rows_of(counted) == [(None, None, expected)]
@@ -154,7 +158,8 @@ def test_a_null_delay_is_zero_while_junk_voids_the_record(spark):
 
 
 def test_which_downloads_are_large_and_slow(spark):
-    downloads = [("a", "200000", "400"), ("a", "200000", "401"), ("a", "900000", "0"), ("b", "199999", "9")]
+    large = [("a", "200000", "400"), ("a", "200000", "401")]
+    downloads = [*large, ("a", "900000", "0"), ("b", "199999", "9")]
     fields = ("msisdn", "data_dl", "last_content_latency")
     http = records(spark, HTTP, *(dict(zip(fields, row)) for row in downloads))
     assert rows_of(summarise_http(http, [Downloads()])) == [("a", 499.38, 50), ("b", 0, 0)]

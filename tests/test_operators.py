@@ -26,8 +26,10 @@ def chance():
 
 def timed_rows(chance, count, minutes=240):
     """Keys and times on whole minutes, so that ties and exact boundaries are common."""
-    start = moment("22:00")
-    return [(chance.choice("aaabc"), start + chance.randrange(minutes) * MINUTE) for _ in range(count)]
+    return [
+        (chance.choice("aaabc"), moment("22:00") + chance.randrange(minutes) * MINUTE)
+        for _ in range(count)
+    ]
 
 
 @pytest.fixture
@@ -61,7 +63,8 @@ def test_a_hot_null_key_keeps_one_unmatched_row(strained):
 
 
 @pytest.mark.parametrize(
-    ("share", "descending"), [(Fraction(9, 10), False), (Fraction(1, 5), True), (Fraction(1), False)]
+    ("share", "descending"),
+    [(Fraction(9, 10), False), (Fraction(1, 5), True), (Fraction(1), False)],
 )
 def test_value_at_share_is_exact(strained, chance, share, descending):
     groups = {
@@ -81,7 +84,8 @@ def test_value_at_share_is_exact(strained, chance, share, descending):
 def test_components_of_a_long_chain_a_star_and_a_pair(strained, chance):
     chain = chance.sample(range(60), 60)
     star, pair = list(range(100, 140)), [200, 201]
-    links = [*zip(chain, chain[1:]), *((100, leaf) for leaf in star), (200, 201), (201, 200), (7, 7)]
+    links = [*zip(chain, chain[1:]), *((100, leaf) for leaf in star)]
+    links += [(200, 201), (201, 200), (7, 7)]
     found = graphs.connected_components(frame(strained, "source long, target long", links))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("vertex")).alias("all"))
     assert rows_of(members, "all") == [(sorted(chain),), (star,), (pair,)]
@@ -175,10 +179,10 @@ def test_distance_join_misses_no_pair(strained, chance, lon, lat, width):
             for _ in range(60)
         ]
         east, north = np.radians(degrees).T
-        space = np.stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+        space = np.c_[np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
         rows = [(number, *pair) for number, pair in enumerate(degrees)]
         table = frame(strained, f"{name}_no long, x double, y double", rows)
-        return space.T, table.select(f"{name}_no", position(F.col("x"), F.col("y")).alias(name))
+        return space, table.select(f"{name}_no", position(F.col("x"), F.col("y")).alias(name))
 
     (here, points), (there, places) = scattered("point"), scattered("place")
     chords = np.linalg.norm(here[:, None] - there[None], axis=2)

@@ -68,8 +68,11 @@ def test_top_lists_are_cut_before_the_shuffle(strained, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(strained, "slowest_hosts"))
 
 
-def test_a_hot_key_is_spread_over_the_tasks_of_a_join(strained):
-    many = strained.range(30_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+@pytest.mark.parametrize(("others", "splits"), [(["id"], 8), ([], 64)], ids=["distinct", "copies"])
+def test_a_hot_key_is_spread_over_the_tasks_of_a_join(strained, hot, others, splits):
+    ids = strained.range(30_000, numPartitions=splits)
+    many = ids.selectExpr(f"if(id % 3 = 0, {hot}, id) AS key", *others)
     one = strained.range(30_000).toDF("key")
     with settings(strained, {"spark.sql.shuffle.partitions": 16}):
         for joined in (

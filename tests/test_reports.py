@@ -73,7 +73,7 @@ def test_listed_positions_are_judged_by_the_samples(spark):
 
 def test_a_session_survives_exactly_half_an_hour_after_its_latest_end(spark):
     spans = [("10:00", "11:00"), ("10:05", "09:00"), ("11:30", "11:30"), ("12:00:00.001", "12:01")]
-    rows = ({"msisdn": "a", "starttime": stamp(start), "endtime": stamp(end)} for start, end in spans)
+    rows = ({"msisdn": "a", "starttime": stamp(on), "endtime": stamp(off)} for on, off in spans)
     found = rows_of(sessions_per_number(records(spark, HTTP, *rows)), "session_end", "records")
     assert found == [(moment("11:30"), 3), (moment("12:01"), 1)]
 

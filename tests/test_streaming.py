@@ -117,7 +117,7 @@ def test_a_payment_lies_in_four_windows(replay):
 
 def test_a_late_drop_raises_or_updates_an_alert(replay):
     first = [drop(clock, seci="clinic") for clock in ("10:30", "11:00", "11:00", "12:00")]
-    second = [drop("10:00", seci="clinic"), drop("11:59", seci="clinic"), drop("12:00"), drop("12:00")]
+    second = [drop("10:00", seci="clinic"), drop("11:59", seci="clinic")] + [drop("12:00")] * 2
     assert replay("hospital_alerts", [first], [second]).result() == [
         ("clinic", moment("10:00"), 2, moment("10:00"), moment("10:30")),
         ("clinic", moment("11:00"), 3, moment("11:00"), moment("11:59")),

@@ -1,4 +1,4 @@
-"""Loads and stored tables over several runs: repeats, late files and stops. All input is made up."""
+"""Loads and stored tables over several runs: repeats, late files and stops, on made-up input."""
 
 from datetime import date
 
@@ -34,7 +34,8 @@ def test_signalling_lines_are_loaded_or_quarantined(spark, tmp_path):
     whole = [probe_line("mme", imsi="\\N", ds="20180329"), probe_line("mme", imsi=" x", ds="../a")]
     lines = records(spark, PROBE_LINES, *landed_file("a", "mme", *whole, "", "a\t\t"))
     loaded = feeds.load_signalling(lines.select("raw_line"), str(tmp_path))
-    assert rows_of(loaded, "imsi", "msisdn", "ds") == [(None, None, "20180329"), (" x", None, "../a")]
+    shown = rows_of(loaded, "imsi", "msisdn", "ds")
+    assert shown == [(None, None, "20180329"), (" x", None, "../a")]
     assert rows_of(spark.read.parquet(str(tmp_path / "quarantine"))) == [("", 1), ("a\t\t", 3)]
     folders = {folder.name for folder in tmp_path.glob("records/ds_day=*")}
     assert folders == {"ds_day=20180329", "ds_day=undated"}
@@ -66,6 +67,13 @@ def test_compaction_replaces_only_the_days_it_is_given(spark, store):
     assert rows_of(stored, "host") == [(None,), ("",), ("\\N",), ("new",)]
 
 
+def test_compaction_never_loses_undated_records_of_an_earlier_run(spark, store):
+    feeds.compact_http(records(spark, HTTP, {"host": "first"}, {"host": "both"}), store)
+    feeds.compact_http(records(spark, HTTP, {"host": "both"}, {"host": "second"}), store)
+    stored = Store(spark, store).read(feeds.COMPACTED_HTTP)
+    assert rows_of(stored, "host") == [("both",), ("first",), ("second",)]
+
+
 def test_export_dates_are_unified(spark):
     days = dict.fromkeys(["19850307", "19850307x", "1985-3-7", "1985-03-07 0:00"], date(1985, 3, 7))
     days |= dict.fromkeys(["00000307", "1985-02-30", "1985-03-07T00", "7.3.1985"])
@@ -138,7 +146,8 @@ def test_late_files_reach_every_number_they_concern_once(spark, store):
 
 
 def contract(number, day, tariff, on_net=None):
-    return {"msisdn": number, "payment_day": f"{day:%Y%m%d}", "package_name": tariff, "on_net": on_net}
+    details = {"package_name": tariff, "on_net": on_net}
+    return {"msisdn": number, "payment_day": f"{day:%Y%m%d}", **details}
 
 
 def test_an_older_export_neither_overwrites_nor_revives(spark, store):
