@@ -108,7 +108,10 @@ def totals_around(
 def near(
     events: DataFrame, moments: DataFrame, key: str, before: timedelta, after: timedelta
 ) -> DataFrame:
-    """The events in slices that some moment of their key reaches: all in range, and a few more."""
+    """The events in slices that some moment of their key reaches: all in range, and a few more.
+
+    Both sides are plain shuffles, so adaptive execution splits a slice that copies have swollen.
+    """
     reached = _in_reached_slices(moments, before, after).select(key, "_slice")
     sliced = events.withColumn("_slice", slice_number("time", SLICE))
     return sliced.join(reached, [key, "_slice"], "left_semi").drop("_slice")

@@ -9,6 +9,7 @@ from cellfolio.operators.rows import stack
 from cellfolio.sources.layouts import Layout
 from cellfolio.sources.locations import InputError, Paths, existing_paths
 from cellfolio.storage.csv_files import csv_reader, worth_splitting
+from cellfolio.storage.files import Location
 
 
 def read_export(
@@ -25,6 +26,8 @@ def read_export(
     """
     parts = []
     for path in existing_paths(spark, paths, layout.name):
+        if not Location(spark, path).size():
+            raise InputError(f"{layout.name}: {path} is empty, without even a header")
         reader = csv_reader(spark, multi_line=not worth_splitting(spark, path))
         raw = reader.csv(path)
         if len(raw.inputFiles()) > 1:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from cellfolio.functions.columns import named
 from cellfolio.operators.joins import join_salted, store_with_hot_keys
 from cellfolio.radio.coverage import sim_coverage
+from cellfolio.session import run_together
 from cellfolio.signalling.drops import drop_counts
 from cellfolio.sources.layouts import BILLING, CONTRACTS, HTTP, MEASUREMENTS, SIGNALLING, SITES
 from cellfolio.sources.tables import read_tables
@@ -56,12 +57,15 @@ def build_persona(
     Every feed is scanned once and reduced to its subscribers or SIMs before anything is joined. A
     number that a source does not know has null in that source's columns.
     """
-    return assemble(
-        customers(sources.contracts, sources.billing, as_of),
-        summarise_http(sources.http),
-        drop_counts(sources.signalling, sources.sites, rules.dedupe_sites, rules.hospital_only),
-        sim_coverage(sources.samples, sources.sites, rules.dedupe_sites),
+    sites = sources.sites
+    parts = run_together(
+        sites.sparkSession,
+        lambda: customers(sources.contracts, sources.billing, as_of),
+        lambda: summarise_http(sources.http),
+        lambda: drop_counts(sources.signalling, sites, rules.dedupe_sites, rules.hospital_only),
+        lambda: sim_coverage(sources.samples, sites, rules.dedupe_sites),
     )
+    return assemble(*parts)
 
 
 def customers(contracts: DataFrame, billing: DataFrame, as_of: date) -> DataFrame:

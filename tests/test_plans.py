@@ -1,13 +1,14 @@
 """The shape of the plans that decide how the jobs behave on large, lopsided data."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from cellfolio.catalogue import TABLE_JOBS
 from cellfolio.ingest.feeds import typed_http
-from cellfolio.operators import joins
+from cellfolio.operators import joins, timeline
 from cellfolio.sources.layouts import HTTP, PROBE_LINES
 from cellfolio.sources.probes import feed_records
 from cellfolio.sources.tables import read_table
@@ -83,6 +84,21 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(strained, hot, others, spl
             assert sum(size for (size,) in sizes) == 30_000 and max(sizes) < (3_500,)
 
 
+def test_copies_of_one_event_are_split_when_matched_in_time(strained):
+    seconds = strained.range(300_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS n")
+    events = seconds.selectExpr("string(n % 50) AS key", "timestamp_seconds(n) AS time", "n")
+    moments = events.where("n < 100")
+    scaled_down = {
+        "spark.sql.shuffle.partitions": 100,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1024,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1024,
+    }
+    with settings(strained, scaled_down):
+        matched = timeline.latest_before(moments, events, "key", timedelta(minutes=5), ["n"])
+        assert "skew=true" in final_plan(matched)
+
+
 def test_new_deliveries_are_picked_at_the_scan(spark, folders, tmp_path):
     http = read_table(spark, folders["supplied"], HTTP)
     new = take_new_deliveries(Store(spark, str(tmp_path)), http, "ds")

@@ -34,6 +34,8 @@ def test_export_columns_are_found_in_any_order_case_and_language(spark, tmp_path
 
 
 def test_an_absent_column_or_input_is_named(spark, tmp_path):
+    with pytest.raises(InputError, match="monthly_billing.*is empty"):
+        read_raw(spark, str(tmp_path), BILLING)
     path = write(tmp_path / "a.csv", "电话号码,业务类型\n100,4G\n")
     with pytest.raises(InputError, match=r"monthly_billing.*arpu \(当月总收入\)"):
         read_raw(spark, path, BILLING)
