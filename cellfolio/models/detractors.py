@@ -21,6 +21,8 @@ AMOUNTS = ("age", "duration", "arpu_t", *HTTP_COLUMNS, "emergency_drop", *COVERA
 LONG_TAILED = ("arpu_t", "dl_rate_data", "emergency_drop", *CATEGORIES)
 # Numbers that end in these digits are held out, so the split never moves between runs.
 TEST_ENDINGS = ("0", "5")
+# Junk such as 1e400 in a feed makes an amount huge, infinite or NaN. It then counts as missing.
+_IF_PLAUSIBLE = "CASE WHEN abs({0}) < 1e12 THEN {0} END"
 
 
 def subscriber_features(persona: DataFrame) -> DataFrame:
@@ -53,8 +55,9 @@ def train(labelled: DataFrame, penalty: float = 0.01) -> PipelineModel:
     labels there is nothing to learn, and everyone gets the smoothed share of detractors.
     """
     examples = labelled.where(F.col("split") == "train")
-    count, detractors, *means = examples.agg(
-        F.count("*"), F.count_if(F.col("label") == 1), *(F.avg(name) for name in AMOUNTS)
+    amounts = [_IF_PLAUSIBLE.format(name) for name in AMOUNTS]
+    count, detractors, *means = examples.selectExpr(
+        "count(*)", "count_if(label = 1)", *(f"avg({amount})" for amount in amounts)
     ).first()
     if not 0 < detractors < count:
         share = (detractors + 1) / (count + 2)
@@ -63,7 +66,8 @@ def train(labelled: DataFrame, penalty: float = 0.01) -> PipelineModel:
         return PipelineModel([SQLTransformer(statement=constant), as_vector])
 
     filled = {
-        f"{name}_filled": f"coalesce({name}, {mean or 0.0}D)" for name, mean in zip(AMOUNTS, means)
+        f"{name}_filled": f"coalesce({amount}, {mean or 0.0}D)"
+        for name, amount, mean in zip(AMOUNTS, amounts, means)
     }
     fill = ", ".join(f"{value} AS {name}" for name, value in filled.items())
     stages = [

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from cellfolio.storage.files import Location
 
-# Spark reads both an empty field and its null text as null. Naming a Unicode non-character as the
-# null text leaves a quoted empty field as empty text.
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\uffff"}
+# Spark reads both an empty field and its null text as null. A null text that no export holds,
+# wrapped in Unicode non-characters, leaves a quoted empty field as empty text.
+READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\uffffnull\uffff"}
 
 SPLIT_FROM_SETTING = "spark.cellfolio.splitCsvFromBytes"
 DEFAULT_SPLIT_FROM_BYTES = 16 * 1024 * 1024

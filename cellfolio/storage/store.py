@@ -32,9 +32,10 @@ class Table:
     name: str
     partition_by: str | None = None
 
-    def partitions_of(self, rows: DataFrame) -> list[Any]:
-        """The partition values among ``rows``: at most one per calendar day or bucket."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partition values among ``rows``, as text: at most one per calendar day or bucket."""
+        values = rows.select(self.partition_by).distinct()
+        return [row[0] for row in values.select(values[0].cast("string")).collect()]
 
 
 class Store:

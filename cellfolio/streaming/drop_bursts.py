@@ -41,7 +41,7 @@ def _extend_runs(store: Store, drops: DataFrame) -> None:
     )
 
     # A run that ended before the eve of the earliest new drop is out of reach.
-    earliest = min(days, default=date.max)
+    earliest = min(map(date.fromisoformat, days), default=date.max)
     end_days = map(date.fromisoformat, store.partitions(RUNS))
     in_reach = [day for day in end_days if (earliest - day).days <= 1]
     runs = stack(store.read(RUNS, in_reach, like=new_runs), new_runs)

@@ -15,7 +15,7 @@ from cellfolio.radio.duckdb_sql import SIM_COVERAGE_SQL, UNIQUE_SITE_COVERAGE_SQ
 from cellfolio.signalling.duckdb_sql import DROP_COUNTS_SQL, HOSPITAL_ONLY_DROP_COUNTS_SQL
 from cellfolio.traffic.duckdb_sql import HTTP_QUALITY_SQL
 
-_AMOUNT = num("arpu", "DECIMAL(30, 12)")
+_AMOUNT = num("arpu", "DECIMAL(32, 16)")
 
 
 def loose_day(text: str, after_dashed_day: str) -> str:

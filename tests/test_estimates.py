@@ -95,10 +95,21 @@ def test_detractors_are_found_among_held_out_numbers(spark, largest, tmp_path):
     assert_same_rows(rows_of(later), rows_of(scores, "msisdn", "risk"))
 
 
-def test_held_out_answers_do_not_influence_the_model(spark, folders):
+@pytest.fixture(scope="module")
+def labelled(spark, folders):
     features = detractors.subscriber_features(persona_table(spark, folders["supplied"]))
     answers = read_table(spark, folders["supplied"], ANSWERS)
-    labelled = materialise(detractors.with_labels(features, answers), "labelled")
+    return materialise(detractors.with_labels(features, answers), "labelled")
+
+
+def test_amounts_that_junk_made_infinite_count_as_missing(labelled):
+    junk = {"low_rate": F.lit(math.nan), "indoor": F.when(F.col("age") > 40, math.inf)}
+    spoiled = labelled.withColumns(junk)
+    risks = rows_of(detractors.with_risk(detractors.train(spoiled), spoiled), "risk")
+    assert all(0 < risk < 1 for (risk,) in risks)
+
+
+def test_held_out_answers_do_not_influence_the_model(labelled):
     flipped = labelled.withColumn("label", F.expr("if(split = 'test', 1 - label, label)"))
     first, second = (detractors.train(rows).stages[-1].coefficients for rows in (labelled, flipped))
     assert np.allclose(first.toArray(), second.toArray())

@@ -92,6 +92,13 @@ def test_spend_is_classed_on_the_exact_sum(spark):
     ]
 
 
+def test_an_identifier_in_the_revenue_column_does_not_stop_the_job(spark):
+    lines = [("a", "201801", amount, "4G") for amount in ("5", "9" * 20, "9" * 20)]
+    billing = frame(spark, BILLING.schema, lines)
+    assert rows_of(spend_summary(billing), "arpu_t") == [(5,)]
+    assert rows_of(monthly_revenue(billing), "revenue") == [(5,)]
+
+
 def test_revenue_change_needs_the_calendar_month_before(spark):
     amounts = [("201712", "0.1"), ("201712", "0.2"), ("201801", "0.3"), ("201803", "1")]
     billing = frame(spark, BILLING.schema, [("a", *line, "4G") for line in amounts])

@@ -150,6 +150,22 @@ def test_payments_and_drops_match_whichever_comes_first(replay):
     ]
 
 
+def test_times_at_the_ends_of_the_calendar_do_not_stop_a_stream(spark, tmp_path_factory):
+    ends = ("0001-01-01 00:00:00.000", "9999-12-31 23:59:59.998", "9999-12-31 23:59:59.999")
+    drops = [drop(imsi="x", ue_s1release_time=time) for time in ends]
+    payments = [payment("10:00") | {"starttime": time} for time in ends]
+    for job, arrival, row_count in (
+        ("payment_windows", [payments], 8),
+        ("drop_bursts", [drops], 1),
+        ("payments_near_drops", [drops, payments], 3),
+    ):
+        feed = Feed(spark, tmp_path_factory.mktemp(job), job)
+        for _ in range(2):
+            feed.land(*arrival)
+            feed.start().awaitTermination()
+        assert feed.job.module.current(spark, feed.store).count() == row_count
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     feed = Feed(spark, tmp_path, "signalling_dedup")
     feed.land([{"imsi": "x"}])
