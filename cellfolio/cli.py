@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cellfolio.catalogue import STREAM_JOBS, TABLE_JOBS
@@ -49,10 +50,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def execute(spark: SparkSession, args: Namespace) -> int:
-    """Run a parsed command. A wrong input or output location is reported without a traceback."""
+    """Run a parsed command. A wrong location, column or statement gets no traceback."""
     try:
         args.action(spark, args)
-    except (InputError, FileExistsError, FileNotFoundError) as problem:
+    except (InputError, FileExistsError, FileNotFoundError, AnalysisException) as problem:
         print(f"cellfolio: {problem}", file=sys.stderr)
         return 1
     return 0

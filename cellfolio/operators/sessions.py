@@ -24,23 +24,26 @@ def span_totals(*amounts: str) -> list[Column]:
     return [F.min("start").alias("start"), F.max("end").alias("end"), *sums(*amounts)]
 
 
-def session_slots(spans: DataFrame, key: str, gap: timedelta, *amounts: str) -> DataFrame:
-    """The :func:`span_totals` of each key and slot, with the slot's ``session_no``.
+def with_session_no(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
+    """Number each key's sessions. All of a key's spans go through one window.
 
     ``spans`` has timestamps ``start`` and ``end``, the end not before the start. A span opens a
     session if it starts more than ``gap`` after the latest end of the key's earlier spans.
     """
-    in_order = Window.partitionBy(key).orderBy("slot")
+    in_order = Window.partitionBy(key).orderBy("start")
     latest_end = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.groupBy(key, slot_of(gap))
-        .agg(*span_totals(*amounts))
-        .withColumn("_opens", F.unix_millis("start") - F.unix_millis(latest_end) > millis(gap))
+        spans.withColumn("_opens", F.unix_millis("start") - F.unix_millis(latest_end) > millis(gap))
         .withColumn("session_no", F.count_if("_opens").over(in_order))
         .drop("_opens")
     )
 
 
+def session_slots(spans: DataFrame, key: str, gap: timedelta, *amounts: str) -> DataFrame:
+    """The :func:`span_totals` of each key and slot, with the slot's ``session_no``."""
+    return with_session_no(spans.groupBy(key, slot_of(gap)).agg(*span_totals(*amounts)), key, gap)
+
+
 def sessions(spans: DataFrame, key: str, gap: timedelta, *amounts: str) -> DataFrame:
     """One span per session. Sessions can be fed in again with more spans to extend them."""
     slots = session_slots(spans, key, gap, *amounts)

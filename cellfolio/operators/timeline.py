@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cellfolio.functions.columns import sum_or_zero, sums
 from cellfolio.functions.times import shifted, slice_number
+from cellfolio.operators.joins import join_lookup
 from cellfolio.operators.rows import stack
 
 SLICE = timedelta(minutes=10)
@@ -110,11 +111,13 @@ def near(
 ) -> DataFrame:
     """The events in slices that some moment of their key reaches: all in range, and a few more.
 
-    Both sides are plain shuffles, so adaptive execution splits a slice that copies have swollen.
+    Key and slice are matched by one hash, which keeps the list of slices small enough to spare the
+    events a shuffle in most cases. A collision only lets some more events through.
     """
-    reached = _in_reached_slices(moments, before, after).select(key, "_slice")
-    sliced = events.withColumn("_slice", slice_number("time", SLICE))
-    return sliced.join(reached, [key, "_slice"], "left_semi").drop("_slice")
+    slice_id = F.xxhash64(key, "_slice").alias("_slice_id")
+    reached = _in_reached_slices(moments, before, after).select(slice_id).distinct()
+    sliced = events.withColumn("_slice", slice_number("time", SLICE)).select("*", slice_id)
+    return join_lookup(sliced, reached, "_slice_id", "left_semi").select(events.columns)
 
 
 def _in_reached_slices(moments: DataFrame, before: timedelta, after: timedelta) -> DataFrame:

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM interprets longer methods, which is slower than doing without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A stream compiles the same many plans for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streaming state per SIM is too large for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

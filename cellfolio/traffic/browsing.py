@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cellfolio.functions.columns import named, percentage, sum_or_zero, sums
 from cellfolio.functions.text import blank_to_null, is_filled, numeric
 from cellfolio.functions.times import event_time
-from cellfolio.operators.sessions import session_slots, slot_of, span_totals
+from cellfolio.operators.joins import store_with_hot_keys
+from cellfolio.operators.rows import stack
+from cellfolio.operators.sessions import session_slots, slot_of, span_totals, with_session_no
 from cellfolio.radio.signal import signal_band
-from cellfolio.storage.workspace import materialise
 from cellfolio.traffic.quality import Downloads
 from cellfolio.traffic.records import responded, service_name, timed
 
@@ -18,8 +19,9 @@ from cellfolio.traffic.records import responded, service_name, timed
 def sessions_per_number(http: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """One row per spell of a number's activity that no silence longer than ``gap`` interrupts.
 
-    Records are reduced to one row per number, time slot and cell. Slots are chained into sessions
-    without the cells, which are brought back only to be counted.
+    Records are reduced to one row per number, time slot and cell. For most numbers these are few,
+    and are chained and added up in one shuffle. For a hot number only its slots are chained, and
+    the cells are brought back to be counted.
     """
     spans = timed(http.where(is_filled("msisdn"))).select(
         "msisdn",
@@ -30,16 +32,23 @@ def sessions_per_number(http: DataFrame, gap: timedelta = timedelta(minutes=30))
         responded().cast("int").alias("responded"),
         numeric("data_dl").alias("dl_bytes"),
     )
-    visits = materialise(
-        spans.groupBy("msisdn", slot_of(gap), "cell").agg(
-            *span_totals("records", "responded", "dl_bytes")
-        ),
-        "cell-visits",
+    totals = span_totals("records", "responded", "dl_bytes")
+    visits, hot = store_with_hot_keys(
+        spans.groupBy("msisdn", slot_of(gap), "cell").agg(*totals), "cell-visits", "msisdn"
     )
-    slots = session_slots(visits, "msisdn", gap).select("msisdn", "slot", "session_no")
+
+    is_hot = F.col("msisdn").isin(hot["msisdn"])
+    ordinary, busy = visits.where(~is_hot), visits.where(is_hot)
+    busy_slots = session_slots(busy, "msisdn", gap).select("msisdn", "slot", "session_no")
+    return stack(
+        _session_totals(with_session_no(ordinary, "msisdn", gap)),
+        _session_totals(busy.join(busy_slots, ["msisdn", "slot"])),
+    )
+
+
+def _session_totals(visits: DataFrame) -> DataFrame:
     return (
-        visits.join(slots, ["msisdn", "slot"])
-        .groupBy("msisdn", "session_no")
+        visits.groupBy("msisdn", "session_no")
         .agg(
             F.min("start").alias("session_start"),
             F.max("end").alias("session_end"),

@@ -42,7 +42,6 @@ def local_session(checkpoints: Path) -> SparkSession:
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs never repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     spark = build_session("tests", "local[*]", values)
     spark.sparkContext.setLogLevel("OFF")

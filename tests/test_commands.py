@@ -109,6 +109,7 @@ def test_resume_keeps_what_is_finished_and_redoes_the_rest(command, raw, tmp_pat
 def test_imported_tables_feed_the_reports(spark, command, raw, tmp_path):
     tables = ["--tables", tmp_path / "tables"]
     words = ["import", *inputs(raw), "--landed", f"mr={raw['mro_locate']}", *tables]
+    assert command("run", "subscriber_profile", *tables) == 1
     assert command(*words) == 0
     assert command(*words) == 1
 

@@ -84,19 +84,14 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(strained, hot, others, spl
             assert sum(size for (size,) in sizes) == 30_000 and max(sizes) < (3_500,)
 
 
-def test_copies_of_one_event_are_split_when_matched_in_time(strained):
-    seconds = strained.range(300_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS n")
-    events = seconds.selectExpr("string(n % 50) AS key", "timestamp_seconds(n) AS time", "n")
-    moments = events.where("n < 100")
-    scaled_down = {
-        "spark.sql.shuffle.partitions": 100,
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1024,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1024,
-    }
-    with settings(strained, scaled_down):
-        matched = timeline.latest_before(moments, events, "key", timedelta(minutes=5), ["n"])
-        assert "skew=true" in final_plan(matched)
+def test_copies_of_one_event_are_spread_when_matched_in_time(strained):
+    seconds = strained.range(30_000, numPartitions=64).selectExpr("if(id % 3 = 0, 0, id) AS n")
+    events = seconds.selectExpr("string(n % 50) AS key", "timestamp_seconds(n) AS time")
+    reach = timedelta(minutes=1)
+    with settings(strained, {"spark.sql.shuffle.partitions": 16}):
+        matched = timeline.near(events, events, "key", reach, reach)
+        sizes = rows_of(matched.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(size for (size,) in sizes) == 30_000 and max(sizes) < (3_500,)
 
 
 def test_new_deliveries_are_picked_at_the_scan(spark, folders, tmp_path):
