@@ -1,6 +1,6 @@
 """What subscribers pay. Amounts are added as exact decimals and only then turned into doubles."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellfolio.functions.columns import named, sum_or_zero
@@ -25,17 +25,20 @@ def spend_summary(billing: DataFrame) -> DataFrame:
         F.count("*").cast("int").alias("lines"), F.sum(exact_decimal("arpu")).alias("revenue")
     )
     billed = F.collect_list(F.when(F.isnotnull("bill_network"), F.struct("bill_network", "lines")))
-    spelled_out = F.transform(
-        F.sort_array(billed), lambda service: F.array_repeat(service.bill_network, service.lines)
-    )
+    spelled_out = F.transform(F.sort_array(billed), _once_per_line)
     revenue = F.sum("revenue")
     return services.groupBy("msisdn").agg(
         F.when(revenue < LOW_SPEND_BELOW, LOW_SPEND).otherwise(HIGH_SPEND).alias("package_type"),
         revenue.cast("double").alias("arpu_t"),
-        F.array_join(F.flatten(spelled_out), ",").alias("bill_network_t"),
+        F.array_join(spelled_out, ",").alias("bill_network_t"),
     )
 
 
+def _once_per_line(service: Column) -> Column:
+    name = service.bill_network
+    return F.concat(name, F.repeat(F.concat(F.lit(","), name), service.lines - 1))
+
+
 def monthly_revenue(billing: DataFrame) -> DataFrame:
     """Per number and month: revenue by network generation, and the change from the month before."""
     lines = with_parsed(
