@@ -48,6 +48,24 @@ def join_lookup(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_spread(
+    many: DataFrame,
+    one: DataFrame,
+    key: str,
+    spread_by: str,
+    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+) -> DataFrame:
+    """``many.join(one, key, how)`` with every key salted, where ``one`` has a row per key.
+
+    A row of ``one`` is copied only to the salts that its key has drawn, so rare keys cost no
+    copies and hot ones need not be known. ``spread_by`` is a column of ``many`` that varies within
+    a key. ``many`` is read twice, so pass a stored table.
+    """
+    salted = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _salts_per_hot_key(many)))
+    copies = salted.select(key, "_salt").distinct().join(one, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def hot_key_rows(rows: DataFrame) -> int:
     """The number of rows from which a key counts as hot in this session."""
     return _setting(rows, HOT_KEY_SETTING, DEFAULT_HOT_KEY_ROWS)
