@@ -19,15 +19,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellfolio.llm.arrays import chunks, offsets_of
 from cellfolio.llm.frames import utf8, with_fields
+from cellfolio.llm.bpe_words import SPLIT_PATTERN, word_splitter
 
-# The pre-tokenisation that belongs to the 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 _BYTES_PER_REPLAY = 1 << 21
@@ -56,9 +54,10 @@ def encode(
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
     shared = documents.sparkSession.sparkContext.broadcast(dict(ranks))
+    split = word_splitter(pattern)
 
     def encode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, known = regex.compile(pattern).findall, {}
+        known = {}
         for batch in batches:
             parts = []
             for chunk in chunks(batch, _BYTES_PER_REPLAY):
@@ -86,7 +85,7 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "token
 
 
 def replay_merges(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> list[list[int]]:
-    """The token ids of each word.
+    """The token ids of each word. A word that is a token itself is taken whole.
 
     A token is named by the position of its first byte. Pairs that spell the same token share a
     rank, and so a list in the index. Entries that a merge has overtaken are skipped, not removed.
@@ -132,7 +131,10 @@ def replay_merges(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> list[li
             yield ranks[data[start : after[start]]]
             start = after[start]
 
-    return [list(tokens(start, end)) for start, end in zip(bounds, bounds[1:])]
+    return [
+        [ranks[word]] if word in ranks else list(tokens(start, start + len(word)))
+        for word, start in zip(words, bounds)
+    ]
 
 
 def _encode_words(
