@@ -142,8 +142,9 @@ def _adapt_prefixes(postings: DataFrame, percent: int) -> DataFrame:
     def priced(matches: int) -> Column:
         lists = F.col(f"lists_{matches}")
         verifying = F.when(lists >= matches, F.col("size") / lists).otherwise(0)
-        cost = F.when(extension < matches, F.ceil(F.col("others") * (1 + verifying))).otherwise(0)
-        offer = F.struct(F.sum(cost).over(same_set).alias("cost"), F.lit(matches).alias("matches"))
+        cost = F.when(extension < matches, F.col("others") * (1 + verifying)).otherwise(0)
+        total = F.rint(F.sum(cost).over(same_set))
+        offer = F.struct(total.alias("cost"), F.lit(matches).alias("matches"))
         return F.when(least_overlap >= matches, offer)
 
     return (
