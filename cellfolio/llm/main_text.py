@@ -135,7 +135,8 @@ def _further_parts(elements: list[Element], path: list[Element], threshold: floa
         if (kin := beside.get(element.parent, element)) is element or element.is_furniture:
             continue
         is_enclosed = kin is core and element.parent.tag != "body"
-        is_alike = (element.tag, element.classes) == (kin.tag, kin.classes)
+        is_typed = kin.classes or kin.tag == "section"
+        is_alike = is_typed and (element.tag, element.classes) == (kin.tag, kin.classes)
         is_title = element.has_headline and not kin.has_headline
         if is_title or (is_enclosed and element.tag in HEADINGS and not core.has_headline):
             parts.append(element)
