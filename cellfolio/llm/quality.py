@@ -49,7 +49,7 @@ class Rules:
         default_factory=lambda: {5: 0.45, 7: 0.42, 10: 0.40}
     )
     max_line_share: float = 0.30
-    max_symbol_share: float = 0.08
+    max_symbol_share: float = 0.05
 
 
 def apply_quality_rules(
