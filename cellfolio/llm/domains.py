@@ -30,7 +30,7 @@ _ROWS_PER_STEP = 64
 _FEWEST_STEPS = 120
 _EPOCHS = 4
 _LEARNING_RATE = 0.5
-_SHRINKAGE = 0.3
+_SHRINKAGE = 0.1
 
 
 class DomainModel(NamedTuple):

@@ -1,6 +1,6 @@
 """Where a corpus's tables lie, what its domains are, and how much of each the mix should hold."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellfolio.llm.domains import DomainModel, fit_domain_model
@@ -14,12 +14,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def learn_domains(spark: SparkSession, tables_dir: str) -> DomainModel:
-    """Learn from ``labels`` to tell toxic text, text of low quality, and good text by language."""
-    domain = (
+def labelled_domain() -> Column:
+    """The domain of a labelled document: toxic, of low quality, or else its language."""
+    return (
         F.when(F.col("toxic") == 1, "toxic")
         .when(F.col("quality") == 0, "low_quality")
         .when(F.col("quality") == 1, F.col("lang"))
     )
+
+
+def learn_domains(spark: SparkSession, tables_dir: str) -> DomainModel:
+    """Fit the domain classifier on the documents that ``labels`` covers."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality", "toxic")
-    return fit_domain_model(read_table(spark, tables_dir, "documents"), labels, domain)
+    return fit_domain_model(read_table(spark, tables_dir, "documents"), labels, labelled_domain())
