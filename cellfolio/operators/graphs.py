@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellfolio.operators.joins import hot_key_rows, hot_keys, join_salted
+from cellfolio.operators.joins import HotKeys, hot_key_rows, hot_keys, join_salted
 from cellfolio.storage.workspace import materialise
 
 _ITERATIONS_PER_PLAN = 5
@@ -22,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while link_count := links.count():
         # Keeping a hash order for two passes lets a hub hand its lowest name to all neighbours.
         names = _new_names(links, seed=len(passes) // 2)
-        hubs = hot_keys(names, "vertex", "degree") if link_count >= hot_key_rows(links) else []
+        may_have_hubs = link_count >= hot_key_rows(links)
+        hubs = hot_keys(names, "vertex", "degree") if may_have_hubs else HotKeys()
         names = names.drop("degree")
         passes.append((names, hubs))
         for end in ("source", "target"):
@@ -57,7 +58,7 @@ def _new_names(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame, hubs: list) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, names: DataFrame, hubs: HotKeys) -> DataFrame:
     """Replace the vertices in ``column`` by their new names, where they have one."""
     joined = join_salted(rows, names.toDF(column, "_name"), column, hubs)
     return joined.withColumn(column, F.coalesce("_name", column)).select(rows.columns)

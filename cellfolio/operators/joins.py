@@ -4,8 +4,8 @@ A salt is a hash of a row's content and of the partition it comes from. That spr
 copies of one row, and unlike a random salt it sends a retried task's rows where they went before.
 """
 
-from collections.abc import Sequence
-from typing import Any, Literal
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,42 +18,53 @@ DEFAULT_BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 _FEWEST_SALTS = 64
-# A key outside the busiest 1,000 holds under a thousandth of the rows, which a plain join handles.
-_BUSIEST_KEYS = 1_000
+# A hot key takes two numbers. With more of them than this, every key is salted instead.
+_MOST_BROADCAST_HOT_KEYS = 4_000_000
 
+Kind = Literal["inner", "left", "right", "left_semi", "left_anti"]
 
-def join_lookup(
-    records: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "left",
-) -> DataFrame:
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys with too many rows for one task: how many, and a stored table of their salts."""
+
+    count: int = 0
+    salts: DataFrame | None = None
+
+    def tag(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add ``_salts``: the parts to split the row's key into, or null if it is not hot."""
+        if not self.count:
+            return rows.withColumn("_salts", F.lit(None).cast("long"))
+        hashed = rows.withColumn("_hash", F.xxhash64(key))
+        if self.count > _MOST_BROADCAST_HOT_KEYS:
+            return _join_stored(hashed, self.salts, "_hash").drop("_hash")
+        return hashed.join(F.broadcast(self.salts), "_hash", "left").drop("_hash")
+
+
+def join_lookup(records: DataFrame, lookup: DataFrame, key: str, how: Kind = "left") -> DataFrame:
     """Join a large table or a stream to a lookup that has one row per key.
 
-    The lookup is measured first, and broadcast only if it is within the limit; the records then
-    need no shuffle. A larger lookup is joined by shuffle with the records' hot keys salted, or
-    with all keys salted for a stream, whose hot keys cannot be known in advance.
+    The lookup is measured first, so a costly one should be stored. It is broadcast only if it is
+    within the limit, and the records then need no shuffle. Otherwise they are salted. Either way
+    they are computed once.
     """
-    limit = _setting(lookup, BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT_BYTES)
-    if _measured_bytes(lookup) <= limit:
+    if _can_broadcast(lookup):
         return records.join(F.broadcast(lookup), key, how)
-    if records.isStreaming:
-        is_hot, salts = F.lit(True), _FEWEST_SALTS
-    else:
-        # Hashes can be listed whatever the key's type, and null has one too.
-        digest = F.xxhash64(key)
-        hot = hot_keys(records.select(digest.alias(key)), key)
-        is_hot, salts = digest.isin(hot), _salts_per_hot_key(records)
-    salted, copies = _with_salt(records, is_hot, salts), _with_every_salt(lookup, is_hot, salts)
+    if not records.isStreaming:
+        return _join_stored(records, lookup, key, how)
+    salted = records.withColumn("_salt", F.pmod(_draw(records), _FEWEST_SALTS))
+    copies = _with_every_salt(lookup, F.lit(_FEWEST_SALTS))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def prefiltered(records: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The records whose key is ``wanted`` if that can be told without a shuffle, or else all."""
+    keys = wanted.select(key)
+    return records.join(F.broadcast(keys), key, "left_semi") if _can_broadcast(keys) else records
+
+
 def join_spread(
-    many: DataFrame,
-    one: DataFrame,
-    key: str,
-    spread_by: str,
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    many: DataFrame, one: DataFrame, key: str, spread_by: str, how: Kind = "inner"
 ) -> DataFrame:
     """``many.join(one, key, how)`` with every key salted, where ``one`` has a row per key.
 
@@ -61,8 +72,10 @@ def join_spread(
     copies and hot ones need not be known. ``spread_by`` is a column of ``many`` that varies within
     a key. ``many`` is read twice, so pass a stored table.
     """
-    salted = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _salts_per_hot_key(many)))
-    copies = salted.select(key, "_salt").distinct().join(one, key)
+    salts = max(int(many.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_SALTS)
+    salted = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    drawn = salted.select(key, "_salt").distinct()
+    copies = drawn.join(one, key, "right" if how == "right" else "inner")
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
@@ -71,27 +84,29 @@ def hot_key_rows(rows: DataFrame) -> int:
     return _setting(rows, HOT_KEY_SETTING, DEFAULT_HOT_KEY_ROWS)
 
 
-def hot_keys(rows: DataFrame, key: str, weight: str | None = None) -> list[Any]:
-    """The keys with too many rows for one task; ``weight`` names a column of row counts."""
-    counts = rows.groupBy(key).agg(F.sum(weight or F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") >= hot_key_rows(rows))
-    return [row[key] for row in hot.orderBy(F.desc("_rows")).take(_BUSIEST_KEYS)]
+def hot_keys(rows: DataFrame, key: str, weight: str | None = None) -> HotKeys:
+    """All hot keys, with salts in proportion to their rows; ``weight`` names a column of counts."""
+    limit = hot_key_rows(rows)
+    counts = rows.groupBy(F.xxhash64(key).alias("_hash")).agg(F.sum(weight or F.lit(1)).alias("n"))
+    hot = counts.where(F.col("n") >= limit)
+    salts = materialise(hot.select("_hash", F.ceil(2 * F.col("n") / limit).alias("_salts")), "hot")
+    return HotKeys(salts.count(), salts)
 
 
 def store_with_hot_keys(
     rows: DataFrame, label: str, *keys: str
-) -> tuple[DataFrame, dict[str, list[Any]]]:
+) -> tuple[DataFrame, dict[str, HotKeys]]:
     """Materialise rows, and find the :func:`hot_keys` of each key column in the stored copy."""
     stored = materialise(rows, label)
     may_be_hot = stored.count() >= hot_key_rows(rows)
-    return stored, {key: hot_keys(stored, key) if may_be_hot else [] for key in keys}
+    return stored, {key: hot_keys(stored, key) if may_be_hot else HotKeys() for key in keys}
 
 
 def join_salted(
     many: DataFrame,
     one: DataFrame,
     key: str,
-    hot: Sequence[Any],
+    hot: HotKeys,
     how: Literal["inner", "left", "right"] = "left",
 ) -> DataFrame:
     """``many.join(one, key, how)`` for two large tables, of which ``one`` has a row per key.
@@ -99,34 +114,37 @@ def join_salted(
     Only the ``hot`` keys, which must occur in ``many``, are salted. Without any this is the plain
     join, which keeps whatever partitioning the two sides already have.
     """
-    if not hot:
+    if not hot.count:
         return many.join(one, key, how)
-    is_hot = F.coalesce(F.col(key).isin(*hot), F.lit(False))
-    salts = _salts_per_hot_key(many)
-    salted = _with_salt(many, is_hot | F.isnull(key), salts).withColumn("_in_many", F.lit(True))
-    joined = salted.join(_with_every_salt(one, is_hot, salts), [key, "_salt"], how)
+    if hot.count > _MOST_BROADCAST_HOT_KEYS:
+        return _join_stored(many, one, key, how)
+    salt = F.pmod(_draw(many), F.coalesce("_salts", F.lit(1)))
+    salted = hot.tag(many, key).withColumns({"_salt": salt, "_in_many": F.lit(True)}).drop("_salts")
+    is_copied = F.isnotnull("_salts") & F.isnotnull(key)
+    copies = _with_every_salt(hot.tag(one, key), F.when(is_copied, F.col("_salts")).otherwise(1))
+    joined = salted.join(copies, [key, "_salt"], how)
     # A copy for a salt that no row drew is not an unmatched row.
-    return joined.where(F.isnotnull("_in_many") | ~is_hot).drop("_salt", "_in_many")
+    return joined.where(F.isnotnull("_in_many") | ~is_copied).drop("_salt", "_salts", "_in_many")
 
 
-def _salts_per_hot_key(rows: DataFrame) -> int:
-    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_SALTS)
+def _join_stored(many: DataFrame, one: DataFrame, key: str, how: Kind = "left") -> DataFrame:
+    stored = materialise(many.withColumn("_draw", _draw(many)), "salted")
+    return join_spread(stored, one, key, "_draw", how).drop("_draw")
 
 
-def _with_salt(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
-    drawn = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts)).cast("int")
-    return rows.withColumn("_salt", F.when(is_hot, drawn).otherwise(0))
+def _draw(rows: DataFrame) -> Column:
+    return F.xxhash64(F.spark_partition_id(), *rows.columns)
 
 
-def _with_every_salt(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+def _with_every_salt(rows: DataFrame, salts: Column) -> DataFrame:
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts.cast("long") - 1)))
 
 
-def _measured_bytes(rows: DataFrame) -> int:
-    """The rows' uncompressed size, generously: their JSON text, field names included."""
+def _can_broadcast(rows: DataFrame) -> bool:
+    """Judges by the rows' uncompressed size, generously: their JSON text, field names included."""
     size = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    return rows.agg(F.sum(size)).first()[0] or 0
+    limit = _setting(rows, BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT_BYTES)
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
 
 
 def _setting(rows: DataFrame, name: str, default: int) -> int:

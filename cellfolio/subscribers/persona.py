@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cellfolio.functions.columns import named
-from cellfolio.operators.joins import join_salted, store_with_hot_keys
+from cellfolio.operators.joins import HotKeys, join_salted, store_with_hot_keys
 from cellfolio.radio.coverage import sim_coverage
 from cellfolio.session import run_together
 from cellfolio.signalling.drops import drop_counts
@@ -105,5 +105,5 @@ def per_number(persona: DataFrame, *columns: str, **over_sims: Column) -> DataFr
     return persona.dropna(subset="msisdn").groupBy("msisdn", *columns).agg(*named(over_sims))
 
 
-def _with_coverage(pairs: DataFrame, coverage: DataFrame, hot_sims: list[str]) -> DataFrame:
+def _with_coverage(pairs: DataFrame, coverage: DataFrame, hot_sims: HotKeys) -> DataFrame:
     return join_salted(pairs, coverage.withColumnRenamed("xdr_imsi", "imsi"), "imsi", hot_sims)

@@ -37,7 +37,7 @@ def sessions_per_number(http: DataFrame, gap: timedelta = timedelta(minutes=30))
         spans.groupBy("msisdn", slot_of(gap), "cell").agg(*totals), "cell-visits", "msisdn"
     )
 
-    is_hot = F.col("msisdn").isin(hot["msisdn"])
+    visits, is_hot = hot["msisdn"].tag(visits, "msisdn"), F.isnotnull("_salts")
     ordinary, busy = visits.where(~is_hot), visits.where(is_hot)
     busy_slots = session_slots(busy, "msisdn", gap).select("msisdn", "slot", "session_no")
     return stack(

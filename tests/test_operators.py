@@ -46,15 +46,24 @@ def test_salted_lookup_equals_a_plain_join(sides, how):
     assert rows_of(joins.join_lookup(many, one, "key", how)) == rows_of(many.join(one, "key", how))
 
 
+@pytest.mark.parametrize("most_broadcast", [1, 2])
 @pytest.mark.parametrize("how", ["inner", "left", "right"])
-def test_salting_hot_keys_equals_a_plain_join(sides, how):
+def test_salting_hot_keys_equals_a_plain_join(sides, monkeypatch, how, most_broadcast):
+    monkeypatch.setattr(joins, "_MOST_BROADCAST_HOT_KEYS", most_broadcast)
     many, one = sides
     hot = joins.hot_keys(many, "key")
-    assert hot == ["hot", "warm"]
+    assert rows_of(hot.tag(one, "key").dropna(), "key", "_salts") == [("hot", 100), ("warm", 3)]
     salted = joins.join_salted(many, one, "key", hot, how)
     assert rows_of(salted) == rows_of(many.join(one, "key", how))
 
 
+def test_every_hot_key_is_salted_however_many_there_are(strained):
+    many = strained.range(15_000).selectExpr("id % 1500 AS key")
+    assert rows_of(joins.hot_keys(many, "key").tag(many, "key").groupBy("_salts").count()) == [
+        (5, 15_000)
+    ]
+
+
 def test_a_hot_null_key_keeps_one_unmatched_row(strained):
     many = frame(strained, "key string, n int", [(None, n) for n in range(50)])
     one = frame(strained, "key string, name string", [(None, "nobody")])
