@@ -89,7 +89,9 @@ def _batch(spark: SparkSession, args: Namespace) -> None:
 def _batch_options(parser: ArgumentParser) -> None:
     _raw_input_options(parser)
     parser.add_argument("--output", required=True, help="gets one folder per dataset")
-    parser.add_argument("--as-of", default=date.today(), **_JOB_OPTIONS["as_of"])
+    parser.add_argument(
+        "--as-of", type=date.fromisoformat, help="the day on which ages are taken (the run's first)"
+    )
     parser.add_argument("--datasets", nargs="+", choices=DATASETS, default=DATASETS)
     for flag, meaning in {
         "--resume": "keep the finished datasets of a run that stopped",

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial
 from uuid import uuid4
@@ -16,7 +16,7 @@ from cellfolio.session import run_together
 from cellfolio.sources.layouts import Layout
 from cellfolio.sources.locations import InputError, Paths, as_list
 from cellfolio.sources.raw import RawFormat, read_raw
-from cellfolio.storage.csv_files import csv_reader, write_csv
+from cellfolio.storage.csv_files import write_csv, written_csv_reader
 from cellfolio.storage.files import Location
 from cellfolio.subscribers.persona import PERSONA_LAYOUTS, PersonaSources, SiteRules, build_persona
 
@@ -25,6 +25,7 @@ PERSONA_DATASET = "xdr_mr"
 DATASETS = (*KPI_DATASETS, PERSONA_DATASET)
 
 _ARGUMENTS_FILE = "_arguments.json"
+_FIRST_DAY_FILE = "_first_day.txt"
 
 
 @dataclass(frozen=True)
@@ -33,13 +34,14 @@ class Batch:
 
     Attributes:
         inputs: files, folders or globs for each source, by its table name.
-        as_of: the day on which ages are taken.
+        as_of: the day on which ages are taken. By default it is the day on which the run was first
+            started, also when it is resumed on a later one.
         persona_in_one_file: write the subscriber table as a single file. The network reports,
             with one row per cell, always are.
     """
 
     inputs: Mapping[str, Paths]
-    as_of: date
+    as_of: date | None = None
     raw_format: RawFormat = RawFormat()
     rules: SiteRules = SiteRules()
     persona_in_one_file: bool = False
@@ -114,6 +116,10 @@ def run_batch(
     present = [name for name in datasets if (root / name).exists()]
     if present and not resume:
         raise FileExistsError(f"{output_root} already holds {', '.join(present)}")
+    first_day = root / _FIRST_DAY_FILE
+    is_continued = resume and first_day.exists()
+    started = date.fromisoformat(first_day.read_text()) if is_continued else date.today()
+    batch = replace(batch, as_of=batch.as_of or started)
     kept = frozenset(name for name in present if (root / f"{name}/_SUCCESS").exists())
     for name in kept:
         recorded = root / f"{name}/{_ARGUMENTS_FILE}"
@@ -123,11 +129,13 @@ def run_batch(
     needed = [layout for name in datasets if name not in kept for layout in sources_of(name)]
     opened = run_together(spark, *(partial(batch.open_source, spark, layout) for layout in needed))
     sources = {layout.name: rows for layout, rows in zip(needed, opened)}
+    if PERSONA_DATASET in set(datasets) - kept and not first_day.exists():
+        first_day.publish_text(batch.as_of.isoformat())
 
     def produce(name: str) -> DataFrame:
         target = root / name
         if name in kept:
-            return csv_reader(spark).csv(target.path)
+            return written_csv_reader(spark).csv(target.path)
         if name in present:
             target.move_to(root / f"_unfinished/{name}-{uuid4().hex}")
         return _write_dataset(name, sources, batch, target)

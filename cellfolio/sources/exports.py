@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellfolio.operators.rows import stack
+from cellfolio.sources.csv_records import read_csv
 from cellfolio.sources.layouts import Layout
 from cellfolio.sources.locations import InputError, Paths, existing_paths
-from cellfolio.storage.csv_files import csv_reader, worth_splitting
 from cellfolio.storage.files import Location
 
 
@@ -28,11 +28,7 @@ def read_export(
     for path in existing_paths(spark, paths, layout.name):
         if not Location(spark, path).size():
             raise InputError(f"{layout.name}: {path} is empty, without even a header")
-        reader = csv_reader(spark, multi_line=not worth_splitting(spark, path))
-        raw = reader.csv(path)
-        if len(raw.inputFiles()) > 1:
-            raw = reader.csv(path, schema=raw.schema, enforceSchema=False)
-        parts.append(_with_short_names(raw, layout, optional, path))
+        parts.append(_with_short_names(read_csv(spark, path), layout, optional, path))
     return stack(*parts)
 
 

@@ -7,37 +7,15 @@ line breaks, outer spaces and nulls all survive a trip through a file.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-
-from cellfolio.storage.files import Location
 
 # Spark reads both an empty field and its null text as null. A null text that no export holds,
 # wrapped in Unicode non-characters, leaves a quoted empty field as empty text.
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\uffffnull\uffff"}
-
-SPLIT_FROM_SETTING = "spark.cellfolio.splitCsvFromBytes"
-DEFAULT_SPLIT_FROM_BYTES = 16 * 1024 * 1024
-
-_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-
+DIALECT = {"escape": '"', "nullValue": "\ufdd0null\ufdd0"}
 
-def csv_reader(spark: SparkSession, multi_line: bool = True) -> DataFrameReader:
-    """A reader for this dialect. With ``multi_line``, each file is read by a single task."""
-    return spark.read.options(**READ_OPTIONS).option("multiLine", multi_line)
 
-
-def worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether the files are large, and can be cut between tasks at any line end.
-
-    That is safe only if no quoted value runs over a line end, which a parallel scan of the plain
-    text finds out at a fraction of the cost of parsing it.
-    """
-    threshold = int(spark.conf.get(SPLIT_FROM_SETTING, str(DEFAULT_SPLIT_FROM_BYTES)))
-    if Location(spark, path).size() < threshold:
-        return False
-    line = F.col("value")
-    return spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
+def written_csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for the files of :func:`write_csv`, each of which one task wrote and one reads."""
+    return spark.read.options(header=True, multiLine=True, lineSep="\n", **DIALECT)
 
 
 def write_csv(
@@ -66,4 +44,4 @@ def write_csv(
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    return csv_reader(rows.sparkSession).csv(path, schema=rows.schema)
+    return written_csv_reader(rows.sparkSession).csv(path, schema=rows.schema)

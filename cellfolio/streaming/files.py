@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellfolio.sources.layouts import EXPORTS, SOURCES, Layout
 from cellfolio.sources.probes import parse_lines
-from cellfolio.storage.csv_files import READ_OPTIONS
+from cellfolio.storage.csv_files import DIALECT
 
 
 def stream_files(
@@ -20,7 +20,7 @@ def stream_files(
 
     Args:
         file_format: ``raw`` is the source's own format. CSV exports must then have the layout's
-            columns in order; a file whose header differs fails the stream.
+            columns in order and one record on each line; a file with another header fails the stream.
         max_bytes_per_batch: work off a backlog in batches of about this size.
     """
     reader = spark.readStream
@@ -35,6 +35,6 @@ def stream_files(
         raise ValueError(f"{layout.name} exists only as Parquet")
     if layout in EXPORTS:
         headers = ", ".join(f"`{layout.headers.get(name, name)}` string" for name in layout.columns)
-        rows = reader.options(**READ_OPTIONS).csv(path, schema=headers, enforceSchema=False)
+        rows = reader.options(**DIALECT).csv(path, schema=headers, header=True, enforceSchema=False)
         return rows.toDF(*layout.columns)
     return parse_lines(reader.text(path).withColumnRenamed("value", "raw_line"), layout)

@@ -14,7 +14,9 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,7 +24,6 @@ from pyspark.sql.types import StructType
 from cellfolio.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from cellfolio.session import build_session
 from cellfolio.sources.layouts import ANSWERS, FEEDS, PROBE_LINES, SOURCES, Layout
-from cellfolio.storage.csv_files import SPLIT_FROM_SETTING
 from cellfolio.storage.store import Store
 
 ALL_LAYOUTS = (*SOURCES, PROBE_LINES, ANSWERS)
@@ -31,6 +32,8 @@ SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
 
 def data_dir(name: str) -> str:
     """One of the supplied folders of tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
@@ -58,7 +61,6 @@ def strained_session(spark: SparkSession) -> SparkSession:
     for name, value in {
         BROADCAST_LIMIT_SETTING: 0,
         HOT_KEY_SETTING: 4,
-        SPLIT_FROM_SETTING: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
         "spark.sql.shuffle.partitions": 3,
@@ -181,6 +183,24 @@ def final_plan(result: DataFrame) -> str:
     return re.sub(r"(?m)^(.*)\+- == Initial Plan ==\n(\1   .*\n)*", "", plan)
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them all jobs together have read."""
+    count = rows.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            count.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(tally, rows.schema), count
+
+
+def rows_written(folder: str | Path, version: int) -> int:
+    """The rows that a store's table was given in one commit."""
+    files = Path(folder).glob(f"write=v{version}-*/**/*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

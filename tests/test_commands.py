@@ -1,7 +1,9 @@
 """The command line from raw files to written results. All file contents are made up."""
 
 import csv
+from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -88,6 +90,15 @@ def test_batch_writes_nothing_if_an_input_is_unusable(command, raw, tmp_path, ca
     assert not snapshot(tmp_path)
 
 
+def test_a_run_resumed_on_a_later_day_keeps_its_first_day(command, raw, tmp_path):
+    words = ["batch", *inputs(raw), "--output", tmp_path, "--one-file"]
+    with patch("cellfolio.plans.batch.date", wraps=date) as calendar:
+        calendar.today.return_value = date(2018, 5, 3)
+        assert command(*words, "--datasets", "xdr_mr") == 0
+    assert command(*words, "--resume") == 0
+    assert only_file(tmp_path / "xdr_mr")[0]["age"] == "28" and only_file(tmp_path / "kpi-2g")
+
+
 def test_resume_keeps_what_is_finished_and_redoes_the_rest(command, raw, tmp_path):
     words = ["batch", *inputs(raw), "--output", tmp_path, "--as-of", "2018-05-03", "--dedupe-sites"]
     assert command(*words, "--datasets", "kpi-2g", "kpi-3g") == 0

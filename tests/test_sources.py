@@ -5,6 +5,7 @@ import gzip
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from cellfolio.plans.queries import analyst_sql
 from cellfolio.sources.exports import read_export
@@ -13,8 +14,17 @@ from cellfolio.sources.locations import InputError
 from cellfolio.sources.probes import read_feed, read_landed_lines
 from cellfolio.sources.raw import read_raw
 from cellfolio.sources.tables import read_table, table_path
-from cellfolio.storage.csv_files import worth_splitting, write_csv
-from tests.support import data_dir, frame, probe_line, records, rows_of, run_sql, settings
+from cellfolio.storage.csv_files import write_csv
+from tests.support import (
+    data_dir,
+    final_plan,
+    frame,
+    probe_line,
+    records,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 512, "spark.sql.files.openCostInBytes": 0}
 
@@ -51,16 +61,56 @@ def test_files_of_one_folder_may_not_differ_in_column_order(spark, tmp_path):
 
 
 @pytest.mark.parametrize("service", ['say "hi", twice', "two\nlines", '"\n"', "lone\rreturn"])
-def test_large_exports_are_split_only_if_no_value_spans_lines(strained, tmp_path, service):
+def test_exports_are_split_between_tasks_whatever_their_values(strained, tmp_path, service):
     quoted = service.replace('"', '""')
     lines = "".join(f'{number},201801,"","{quoted}"\n' for number in range(100, 300))
     path = write(tmp_path / "a.csv", f"{','.join(BILLING.columns)}\n{lines}")
-    assert worth_splitting(strained, path) == (service == 'say "hi", twice')
     with settings(strained, SMALL_SPLITS):
         rows = rows_of(read_export(strained, path, BILLING))
     assert rows == [(str(number), "201801", "", service) for number in range(100, 300)]
 
 
+ODD_LINES = {
+    "1,,,3G\r\n2,,,3G\n3,,,4G\r\n": [("1", "3G"), ("2", "3G"), ("3", "4G")],
+    "  \n\r\n": [],
+    "4,,,lone\r5\n": [("4", "lone"), ("5", None)],
+    '6,,,4"G\n7,,, "x\n': [("6", '4"G'), ("7", ' "x')],
+    '8,,,""\r\n#9,,,"a,""b"""\n': [("8", ""), ("#9", 'a,"b"')],
+}
+SPANNING_LINES = {
+    '10,,,"a\r\nb"\r\n': [("10", "a\r\nb")],
+    '11,x"y,"\n","\n\n \n""\n,"\n': [("11", '\n\n \n"\n,')],
+    '12,,,"' + "0,,,long\n" * 200 + '"\n': [("12", "0,,,long\n" * 200)],
+}
+
+
+@pytest.mark.parametrize("copies", [1, 12])
+@pytest.mark.parametrize("lines", [ODD_LINES, ODD_LINES | SPANNING_LINES], ids=["plain", "spanning"])
+def test_odd_lines_read_alike_in_any_file(spark, tmp_path, lines, copies):
+    header = ",".join(BILLING.columns)
+    write(tmp_path / "a.csv", f"\ufeff{header}\r\n" + "".join(lines) * copies)
+    write(tmp_path / "b.csv", f"{header}\nlast,,,no line end")
+    expected = [row for rows in lines.values() for row in rows] * copies + [("last", "no line end")]
+    with settings(spark, SMALL_SPLITS):
+        rows = rows_of(read_export(spark, str(tmp_path), BILLING), "msisdn", "bill_network")
+    assert rows == sorted(expected, key=lambda row: row[0])
+
+
+def test_a_stray_quote_leaves_the_read_parallel(spark, tmp_path):
+    path = write(tmp_path / "a.csv", ",".join(BILLING.columns) + '\n1,,,4"G' * 600)
+    with settings(spark, SMALL_SPLITS):
+        rows = read_export(spark, path, BILLING)
+        assert rows.select(F.spark_partition_id()).distinct().count() > 8
+        assert "Exchange" not in final_plan(rows)
+
+
+@pytest.mark.parametrize("rest", ["2,,,4G\n", '2,,,"4G"\n', '2,,,4"G\n'])
+def test_an_unclosed_quote_is_an_error_that_names_the_file(spark, tmp_path, rest):
+    path = write(tmp_path / "a.csv", ",".join(BILLING.columns) + f'\n1,,,"3G\n{rest}')
+    with pytest.raises((InputError, SparkRuntimeException), match="a.csv has a quote that is n"):
+        read_export(spark, path, BILLING).count()
+
+
 def test_any_text_survives_a_csv_file(spark, tmp_path):
     texts = [None, "", " padded ", "a,b", '"', 'a"b', "a\nb", "a\r\nb", "\\N", "\\", "#x", "智慧沃家"]
     rows = frame(spark, "text string, n int", zip(texts, range(len(texts))))
