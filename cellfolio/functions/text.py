@@ -35,11 +35,8 @@ def numeric(text: str) -> Column:
     return F.expr(numeric_sql(text))
 
 
-def exact_decimal(text: str, precision: int = 32, scale: int = 16) -> Column:
-    """Like :func:`numeric` without binary rounding; null if the value does not fit the type.
-
-    The default type leaves six digits to spare, so that a few absurd values cannot overflow a sum.
-    """
+def exact_decimal(text: str, precision: int, scale: int) -> Column:
+    """Like :func:`numeric` without binary rounding; null if the value does not fit the type."""
     return F.expr(_cast_matching(text, _NUMBER_ALPHABET, f"decimal({precision},{scale})"))
 
 

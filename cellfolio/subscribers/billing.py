@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellfolio.functions.columns import named, sum_or_zero
-from cellfolio.functions.text import exact_decimal
+from cellfolio.functions import money
+from cellfolio.functions.columns import named
+from cellfolio.functions.text import numeric
 from cellfolio.functions.times import compact_month
 from cellfolio.operators.rows import with_parsed
 
@@ -21,16 +22,20 @@ def spend_summary(billing: DataFrame) -> DataFrame:
     A number without any amount is classed as high spend. The list repeats a service for every line
     that bills it; lines are counted per service first, so only the counts are shuffled.
     """
-    services = billing.groupBy("msisdn", "bill_network").agg(
-        F.count("*").cast("int").alias("lines"), F.sum(exact_decimal("arpu")).alias("revenue")
+    lines = with_parsed(billing, revenue=money.amount("arpu"))
+    revenue = F.col("revenue")
+    total = money.total(revenue).alias("revenue")
+    services = lines.groupBy("msisdn", "bill_network").agg(
+        F.count("*").cast("int").alias("lines"), total
     )
     billed = F.collect_list(F.when(F.isnotnull("bill_network"), F.struct("bill_network", "lines")))
-    spelled_out = F.transform(F.sort_array(billed), _once_per_line)
-    revenue = F.sum("revenue")
-    return services.groupBy("msisdn").agg(
-        F.when(revenue < LOW_SPEND_BELOW, LOW_SPEND).otherwise(HIGH_SPEND).alias("package_type"),
-        revenue.cast("double").alias("arpu_t"),
-        F.array_join(spelled_out, ",").alias("bill_network_t"),
+    numbers = services.groupBy("msisdn").agg(total, F.sort_array(billed).alias("billed"))
+    spend_class = F.when(money.is_below(revenue, LOW_SPEND_BELOW), LOW_SPEND).otherwise(HIGH_SPEND)
+    return numbers.select(
+        "msisdn",
+        spend_class.alias("package_type"),
+        money.as_double(revenue).alias("arpu_t"),
+        F.array_join(F.transform("billed", _once_per_line), ",").alias("bill_network_t"),
     )
 
 
@@ -39,30 +44,36 @@ def _once_per_line(service: Column) -> Column:
     return F.concat(name, F.repeat(F.concat(F.lit(","), name), service.lines - 1))
 
 
+def revenue_lines(billing: DataFrame) -> DataFrame:
+    """The lines with a number, a real ``month`` (as its first day) and an exact ``amount``."""
+    billed = billing.where(F.isnotnull("msisdn") & F.isnotnull(numeric("arpu")))
+    lines = with_parsed(billed, month=compact_month("payment_day"), amount=money.amount("arpu"))
+    return lines.where(F.isnotnull("month"))
+
+
 def monthly_revenue(billing: DataFrame) -> DataFrame:
     """Per number and month: revenue by network generation, and the change from the month before."""
-    lines = with_parsed(
-        billing.where(F.isnotnull("msisdn")),
-        month=compact_month("payment_day"),
-        amount=exact_decimal("arpu"),
-    ).dropna(subset=["month", "amount"])
-
-    amount, service = F.col("amount"), F.coalesce("bill_network", F.lit(""))
-    revenues = {"revenue": F.sum(amount)}
-    for generation in GENERATIONS:
-        earned = F.when(service == generation, amount)
-        revenues[f"revenue_{generation.lower()}"] = sum_or_zero(earned)
-    revenues["revenue_other"] = sum_or_zero(F.when(~service.isin(*GENERATIONS), amount))
+    service = F.coalesce("bill_network", F.lit(""))
+    parts = {
+        "revenue": F.lit(True),
+        **{f"revenue_{generation.lower()}": service == generation for generation in GENERATIONS},
+        "revenue_other": ~service.isin(*GENERATIONS),
+    }
+    totals = {name: money.total(F.when(counts, F.col("amount"))) for name, counts in parts.items()}
 
     month_no = F.year("month") * 12 + F.month("month")
     month_before = Window.partitionBy("msisdn").orderBy(month_no).rangeBetween(-1, -1)
+    change = F.when(F.isnotnull("before"), money.difference(F.col("revenue"), F.col("before")))
     return (
-        lines.groupBy("msisdn", "payment_day", "month")
-        .agg(*named(revenues))
-        .withColumn("revenue_change", F.col("revenue") - F.max("revenue").over(month_before))
+        revenue_lines(billing)
+        .groupBy("msisdn", "payment_day", "month")
+        .agg(*named(totals))
+        .withColumn("before", F.first("revenue").over(month_before))
+        .withColumn("change", change)
         .select(
             "msisdn",
             "payment_day",
-            *(F.col(name).cast("double") for name in (*revenues, "revenue_change")),
+            *(F.coalesce(money.as_double(F.col(name)), F.lit(0.0)).alias(name) for name in parts),
+            money.as_double(F.col("change")).alias("revenue_change"),
         )
     )

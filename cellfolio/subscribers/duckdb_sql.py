@@ -15,7 +15,14 @@ from cellfolio.radio.duckdb_sql import SIM_COVERAGE_SQL, UNIQUE_SITE_COVERAGE_SQ
 from cellfolio.signalling.duckdb_sql import DROP_COUNTS_SQL, HOSPITAL_ONLY_DROP_COUNTS_SQL
 from cellfolio.traffic.duckdb_sql import HTTP_QUALITY_SQL
 
-_AMOUNT = num("arpu", "DECIMAL(32, 16)")
+_EXACT = num("arpu", "DECIMAL(36, 24)")
+_HUGE = f"if({_EXACT} IS NULL, {num('arpu')}, 0)"
+# Every billing line with its amount as an ``exact`` decimal plus a double for what is too ``huge``.
+_AMOUNTS = f"""(
+    SELECT *, coalesce({_EXACT}, 0) AS exact, {_HUGE} AS huge,
+           {compact_day("(payment_day || '01')")} AS first_day
+    FROM monthly_billing)"""
+_TOTAL = "(sum(exact)::VARCHAR::DOUBLE + sum(huge))"
 
 
 def loose_day(text: str, after_dashed_day: str) -> str:
@@ -43,31 +50,63 @@ QUALIFY row_number() OVER (
 """
 
 SPEND_SUMMARY_SQL = f"""
-SELECT msisdn, if(sum({_AMOUNT}) < 50, 1, 2) AS package_type,
-       sum({_AMOUNT})::VARCHAR::DOUBLE AS arpu_t,
+SELECT msisdn, if(if(sum(huge) = 0, sum(exact) < 50, {_TOTAL} < 50), 1, 2) AS package_type,
+       {_TOTAL} AS arpu_t,
        coalesce(string_agg(bill_network, ',' ORDER BY bill_network), '') AS bill_network_t
-FROM monthly_billing GROUP BY msisdn
+FROM {_AMOUNTS} GROUP BY msisdn
 """
 
 
 def _revenue(condition: str) -> str:
-    return f"sum(if({condition}, amount, 0))::VARCHAR::DOUBLE"
+    return f"sum(if({condition}, exact, 0))::VARCHAR::DOUBLE + sum(if({condition}, huge, 0))"
 
 
 MONTHLY_REVENUE_SQL = f"""
 WITH amounts AS (
-    SELECT *, {_AMOUNT} AS amount, {compact_day("(payment_day || '01')")} AS first_day
-    FROM monthly_billing WHERE msisdn IS NOT NULL AND amount IS NOT NULL AND first_day IS NOT NULL)
+    FROM {_AMOUNTS} WHERE msisdn IS NOT NULL AND huge IS NOT NULL AND first_day IS NOT NULL),
+earlier AS (
+    SELECT msisdn, (first_day + INTERVAL 1 MONTH)::DATE AS first_day, sum(exact) AS exact_before,
+           sum(huge) AS huge_before
+    FROM amounts GROUP BY ALL)
 SELECT msisdn, payment_day, {_revenue("true")} AS revenue,
        {_revenue("bill_network = '2G'")} AS revenue_2g,
        {_revenue("bill_network = '3G'")} AS revenue_3g,
        {_revenue("bill_network = '4G'")} AS revenue_4g,
        {_revenue("coalesce(bill_network NOT IN ('2G', '3G', '4G'), true)")} AS revenue_other,
-       (sum(amount) - (
-           SELECT sum(amount) FROM amounts
-           WHERE msisdn = a.msisdn AND first_day + INTERVAL 1 MONTH = a.first_day
-       ))::VARCHAR::DOUBLE AS revenue_change
-FROM amounts a GROUP BY msisdn, payment_day, first_day
+       (sum(exact) - exact_before)::VARCHAR::DOUBLE + (sum(huge) - huge_before) AS revenue_change
+FROM amounts LEFT JOIN earlier USING (msisdn, first_day)
+GROUP BY msisdn, payment_day, exact_before, huge_before
+"""
+
+LATEST_ROW_FIRST = """payment_day DESC, contract_end DESC, c_t DESC, package_name DESC, starts DESC,
+    on_net DESC"""
+
+BASE_MOVEMENT_SQL = f"""
+WITH accepted AS (
+    SELECT *, {compact_day("payment_day")} AS day FROM subscriber_contracts
+    WHERE msisdn IS NOT NULL AND day IS NOT NULL),
+exports AS (
+    SELECT day AS export_day, lag(day) OVER (ORDER BY day) AS previous FROM accepted GROUP BY day),
+bases AS (
+    SELECT export_day AS day, msisdn, [package_name] AS tariff
+    FROM exports JOIN accepted ON accepted.day <= export_day
+    QUALIFY on_net IS DISTINCT FROM '否'
+        AND row_number() OVER (PARTITION BY export_day, msisdn ORDER BY {LATEST_ROW_FIRST}) = 1),
+compared AS (
+    FROM (SELECT export_day, msisdn, tariff AS was FROM exports JOIN bases ON day = previous)
+    FULL JOIN (SELECT day AS export_day, msisdn, tariff AS has FROM bases)
+    USING (export_day, msisdn)),
+sides AS (
+    SELECT export_day, was, has, revenue, unnest(list_distinct([was, has])) AS tariff
+    FROM compared JOIN exports USING (export_day) LEFT JOIN ({MONTHLY_REVENUE_SQL}) billed
+    ON billed.msisdn = compared.msisdn AND payment_day = strftime(previous, '%Y%m')
+    WHERE previous IS NOT NULL)
+SELECT export_day, tariff[1] AS package_name, {count_if("was = tariff")} AS opening,
+       {count_if("was IS NULL")} AS joiners, {count_if("was != tariff")} AS switched_in,
+       {count_if("has != tariff")} AS switched_out, {count_if("has IS NULL")} AS leavers,
+       {count_if("has = tariff")} AS closing, {ratio("100 * leavers", "opening")} AS churn_pct,
+       coalesce(sum(revenue) FILTER (has IS NULL), 0) AS lost_revenue
+FROM sides GROUP BY export_day, tariff
 """
 
 
@@ -158,11 +197,12 @@ GROUP BY dimension, segment
 """
 
 REVENUE_BY_CELL_SQL = f"""
-SELECT eci, count(DISTINCT msisdn) AS subscribers, sum(worth) AS revenue,
-       sum(if({RESPONDED}, 0, worth)) AS failed_revenue
+SELECT eci, count(DISTINCT [msisdn]) AS subscribers, sum(worth) AS revenue,
+       sum(if(eci IS NULL OR {RESPONDED}, 0, worth)) AS failed_revenue
 FROM (
     SELECT *, arpu_t / count(*) OVER (PARTITION BY msisdn) AS worth
-    FROM xdr_s1u_http JOIN ({SPEND_SUMMARY_SQL}) USING (msisdn)
-    WHERE {filled("msisdn")} AND {filled("eci")} AND arpu_t IS NOT NULL)
+    FROM ({SPEND_SUMMARY_SQL})
+    LEFT JOIN (FROM xdr_s1u_http WHERE {filled("msisdn")} AND {filled("eci")}) USING (msisdn)
+    WHERE arpu_t IS NOT NULL)
 GROUP BY eci
 """

@@ -57,7 +57,8 @@ def main_cell_quality(http: DataFrame, counters: DataFrame) -> DataFrame:
 def revenue_by_cell(http: DataFrame, billing: DataFrame) -> DataFrame:
     """Each number's revenue, shared evenly among its HTTP records and added up per cell.
 
-    ``failed_revenue`` is the part that falls on records without a successful response.
+    ``failed_revenue`` is the part that falls on records without a successful response. Numbers
+    without a record in any cell are gathered under a null ``eci``, so the rows add up to the bills.
     """
     visits, hot = store_with_hot_keys(
         http.where(is_filled("msisdn") & is_filled("eci"))
@@ -66,18 +67,20 @@ def revenue_by_cell(http: DataFrame, billing: DataFrame) -> DataFrame:
         "number-cells",
         "msisdn",
     )
+    used = visits.groupBy("msisdn").agg(F.sum("records").alias("all_records"))
     worth = (
-        visits.groupBy("msisdn")
-        .agg(F.sum("records").alias("records"))
-        .join(spend_summary(billing).where(F.isnotnull("arpu_t")), "msisdn")
-        .select("msisdn", (F.col("arpu_t") / F.col("records")).alias("per_record"))
+        spend_summary(billing)
+        .where(F.isnotnull("arpu_t"))
+        .join(used, "msisdn", "left")
+        .select("msisdn", (F.col("arpu_t") / F.coalesce("all_records", F.lit(1))).alias("each"))
     )
     return (
-        join_salted(visits, worth, "msisdn", hot["msisdn"], "inner")
+        join_salted(visits, worth, "msisdn", hot["msisdn"], "right")
+        .fillna({"records": 1, "failures": 0})
         .groupBy("eci")
         .agg(
             F.count("*").alias("subscribers"),
-            F.sum(F.col("records") * F.col("per_record")).alias("revenue"),
-            F.sum(F.col("failures") * F.col("per_record")).alias("failed_revenue"),
+            F.sum(F.col("records") * F.col("each")).alias("revenue"),
+            F.sum(F.col("failures") * F.col("each")).alias("failed_revenue"),
         )
     )

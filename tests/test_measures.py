@@ -92,11 +92,23 @@ def test_spend_is_classed_on_the_exact_sum(spark):
     ]
 
 
-def test_an_identifier_in_the_revenue_column_does_not_stop_the_job(spark):
-    lines = [("a", "201801", amount, "4G") for amount in ("5", "9" * 20, "9" * 20)]
-    billing = frame(spark, BILLING.schema, lines)
-    assert rows_of(spend_summary(billing), "arpu_t") == [(5,)]
-    assert rows_of(monthly_revenue(billing), "revenue") == [(5,)]
+def test_no_amount_is_too_large_or_too_fine_to_count(spark):
+    sums = {
+        ("5", "1e16"): (2, 1e16 + 5),
+        ("5", "9" * 20, "9" * 20): (2, 2e20),
+        ("49.99999999999999999",): (1, 50.0),
+        ("51", "-1.000000000000000000000001"): (1, 50.0),
+        ("1e25", "49.99", "-1e25"): (1, 49.99),
+        ("1e300", "0.1", "0.2", "-1e300"): (1, 0.3),
+        ("-1e40",): (1, -1e40),
+        ("9" * 28,) * 2: (2, 2e28),
+    }
+    lines = [(str(at), "201801", text, "4G") for at, texts in enumerate(sums) for text in texts]
+    billing = frame(spark, BILLING.schema, [*lines, ("6", "201802", "0", None)])
+    summary = rows_of(spend_summary(billing), "msisdn", "package_type", "arpu_t")
+    assert [row[1:] for row in summary] == list(sums.values())
+    months = rows_of(monthly_revenue(billing), "payment_day", "msisdn", "revenue", "revenue_change")
+    assert [row[2:] for row in months] == [*((total, None) for _, total in sums.values()), (0, 1e40)]
 
 
 def test_revenue_change_needs_the_calendar_month_before(spark):
