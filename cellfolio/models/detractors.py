@@ -17,12 +17,15 @@ from cellfolio.traffic.quality import HTTP_COLUMNS
 
 TRAITS = ("gender", "starts", "contract_type", "b_fusion")
 AMOUNTS = ("age", "duration", "arpu_t", *HTTP_COLUMNS, "emergency_drop", *COVERAGE_COLUMNS)
-# Amounts that a few heavy users stretch over orders of magnitude enter on a log scale.
-LONG_TAILED = ("arpu_t", "dl_rate_data", "emergency_drop", *CATEGORIES)
+# Amounts without a natural bound enter on a log scale, so that no finite value swamps the others.
+UNBOUNDED = (
+    *("arpu_t", "dl_rate_data", "emergency_drop", "avg_rspr", "avg_rspq", *CATEGORIES),
+    *(name for name in HTTP_COLUMNS if name.endswith("_latency")),
+)
 # Numbers that end in these digits are held out, so the split never moves between runs.
 TEST_ENDINGS = ("0", "5")
-# Junk such as 1e400 in a feed makes an amount huge, infinite or NaN. It then counts as missing.
-_IF_PLAUSIBLE = "CASE WHEN abs({0}) < 1e12 THEN {0} END"
+# Junk such as 1e400 in a feed makes an amount infinite or NaN. It then counts as missing.
+_IF_FINITE = "CASE WHEN abs({0}) < double('infinity') THEN {0} END"
 
 
 def subscriber_features(persona: DataFrame) -> DataFrame:
@@ -30,7 +33,7 @@ def subscriber_features(persona: DataFrame) -> DataFrame:
     over_sims = {name: F.avg(F.when(is_filled("imsi"), F.col(name))) for name in COVERAGE_COLUMNS}
     over_sims["emergency_drop"] = F.sum("emergency_drop")
     own = [name for name in (*TRAITS, *AMOUNTS) if name not in over_sims]
-    scaled = {name: F.signum(name) * F.log1p(F.abs(name)) for name in LONG_TAILED}
+    scaled = {name: F.signum(name) * F.log1p(F.abs(name)) for name in UNBOUNDED}
     return per_number(persona, *own, **over_sims).withColumns(
         {**scaled, "duration": plain_integer("duration")}
     )
@@ -55,7 +58,7 @@ def train(labelled: DataFrame, penalty: float = 0.01) -> PipelineModel:
     labels there is nothing to learn, and everyone gets the smoothed share of detractors.
     """
     examples = labelled.where(F.col("split") == "train")
-    amounts = [_IF_PLAUSIBLE.format(name) for name in AMOUNTS]
+    amounts = [_IF_FINITE.format(name) for name in AMOUNTS]
     count, detractors, *means = examples.selectExpr(
         "count(*)", "count_if(label = 1)", *(f"avg({amount})" for amount in amounts)
     ).first()
