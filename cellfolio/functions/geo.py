@@ -35,11 +35,7 @@ def earth_centred(place: Column) -> list[Column]:
     ]
 
 
-def mean_position(place: Column) -> Column:
-    """Aggregate: the centre of some positions, which is right across the date line too.
-
-    It is given to six decimals, about ten centimetres, and so not swayed by the order of summing.
-    """
-    x, y, z = map(F.avg, earth_centred(place))
+def surface_position(x: Column, y: Column, z: Column) -> Column:
+    """The position above or below an :func:`earth_centred` point, to about ten centimetres."""
     angles = F.atan2(y, x), F.atan2(z, F.hypot(x, y))
     return position(*(F.round(F.degrees(angle), 6) for angle in angles))

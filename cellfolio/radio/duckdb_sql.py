@@ -128,12 +128,18 @@ SELECT eci, count(*) AS samples, avg(metres) AS mean_m,
 FROM distances GROUP BY eci
 """
 
+
+def _median_metres(share_of_radius: str) -> str:
+    return f"list_sort(list(round(6371000 * {share_of_radius})))[(count(*) + 1) // 2]"
+
+
 POSITION_CHECK_SQL = f"""
 WITH masts AS (SELECT DISTINCT ON (eci) * FROM {_PLACES} ORDER BY eci, lon, lat),
 centres AS (
     SELECT s_cell_id AS eci, count(*) AS samples,
-           sum(cos(radians({LAT})) * cos(radians({LON}))) AS x,
-           sum(cos(radians({LAT})) * sin(radians({LON}))) AS y, sum(sin(radians({LAT}))) AS z
+           {_median_metres(f"cos(radians({LAT})) * cos(radians({LON}))")} AS x,
+           {_median_metres(f"cos(radians({LAT})) * sin(radians({LON}))")} AS y,
+           {_median_metres(f"sin(radians({LAT}))")} AS z
     FROM mro_locate WHERE {filled("s_cell_id")} AND {HAS_POSITION}
     GROUP BY eci HAVING samples >= 10)
 SELECT eci, samples, round(degrees(atan2(y, x)), 6) AS longitude,

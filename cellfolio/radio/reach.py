@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellfolio.functions.columns import sum_or_zero
-from cellfolio.functions.geo import distance_m, mean_position, position
+from cellfolio.functions.geo import distance_m, earth_centred, position, surface_position
 from cellfolio.functions.text import is_filled
 from cellfolio.network.sites import cell_master, listed_positions
 from cellfolio.operators.joins import join_lookup
 from cellfolio.operators.ranking import value_at_share
 from cellfolio.radio.signal import located
+from cellfolio.storage.workspace import materialise
 
 
 def cell_reach(samples: DataFrame, sites: DataFrame, far_m: float = 1000.0) -> DataFrame:
@@ -49,17 +50,25 @@ def position_check(
 ) -> DataFrame:
     """Per cell with enough located samples: their centre, and a verdict on the cell's listing.
 
+    The centre is the median, in whole metres, on each Earth-centred axis; bad fixes do not move it.
     The verdict is ``unlisted``, ``unplaced`` (listed without a valid position), ``misplaced`` (the
     mast is over ``tolerance_m`` from the centre) or ``ok``.
     """
-    centres = (
+    axes = F.array(*map(F.rint, earth_centred(position(F.col("lon"), F.col("lat")))))
+    counts = materialise(
         located(samples.where(is_filled("s_cell_id")))
-        .groupBy(F.col("s_cell_id").alias("eci"))
-        .agg(
-            F.count("*").alias("samples"),
-            mean_position(position(F.col("lon"), F.col("lat"))).alias("centre"),
-        )
-        .where(F.col("samples") >= min_samples)
+        .select(F.col("s_cell_id").alias("eci"), F.posexplode(axes).alias("axis", "metres"))
+        .groupBy("eci", "axis", "metres")
+        .count(),
+        "sample-places",
+    )
+    medians = (F.max(F.when(F.col("axis") == axis, F.col("metres"))) for axis in range(3))
+    sizes = counts.where(F.col("axis") == 0).groupBy("eci").agg(F.sum("count").alias("samples"))
+    centres = (
+        value_at_share(counts, ["eci", "axis"], "metres", "count", Fraction(1, 2))
+        .groupBy("eci")
+        .agg(surface_position(*medians).alias("centre"))
+        .join(sizes.where(F.col("samples") >= min_samples), "eci")
     )
     offset = distance_m(F.col("centre"), position(F.col("longitude"), F.col("latitude")))
     verdict = (

@@ -66,7 +66,7 @@ def test_distance_and_centre_cross_the_date_line(spark):
     [(metres, longitude)] = rows_of(
         places.agg(
             geo.distance_m(F.min(place), F.max(place)).alias("metres"),
-            geo.mean_position(place)["longitude"].alias("longitude"),
+            geo.surface_position(*map(F.avg, geo.earth_centred(place))).longitude.alias("east"),
         )
     )
     assert metres == pytest.approx(111_194.93)

@@ -62,11 +62,12 @@ def test_squares_are_cut_on_decimals_and_join_at_corners(spark):
     assert regions == [(128003, 1000, 3, 9), (128007, 1000, 1, 3)]
 
 
-def test_listed_positions_are_judged_by_the_samples(spark):
+def test_listed_positions_are_judged_by_the_samples_despite_a_bad_fix(spark):
     listed = {"ok": "28.004", "misplaced": "28.005", "unplaced": "0"}
     sites = [{"eci": cell, "longitude": "104", "latitude": y} for cell, y in listed.items()]
     cells = sorted([*listed, "unlisted"])
     samples = [{"s_cell_id": cell, "longitude": "104", "latitude": "28"} for cell in cells] * 10
+    samples.append({"s_cell_id": "ok", "longitude": "1", "latitude": "1"})
     checked = position_check(records(spark, MEASUREMENTS, *samples), records(spark, SITES, *sites))
     assert rows_of(checked, "eci", "verdict") == [(cell, cell) for cell in cells]
 
@@ -88,8 +89,13 @@ def test_revenue_follows_the_records(spark):
     at_home = {"msisdn": "a", "eci": "home", **ANSWERED}
     others = [{"msisdn": "a", "eci": "work"}, {"msisdn": "unbilled", "eci": "work"}]
     http = records(spark, HTTP, *[at_home] * 3, *others)
-    billing = records(spark, BILLING, {"msisdn": "a", "arpu": "100"})
-    assert rows_of(revenue_by_cell(http, billing)) == [("home", 1, 75, 0), ("work", 1, 25, 25)]
+    bills = {"a": "100", "offline": "7", None: "2"}
+    billing = records(spark, BILLING, *({"msisdn": who, "arpu": arpu} for who, arpu in bills.items()))
+    assert rows_of(revenue_by_cell(http, billing)) == [
+        (None, 2, 9, 0),
+        ("home", 1, 75, 0),
+        ("work", 1, 25, 25),
+    ]
 
 
 def test_blank_and_all_zero_identifiers_link_nobody(spark):
