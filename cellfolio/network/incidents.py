@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellfolio.functions.columns import percentage
+from cellfolio.functions.columns import percentage, sum_or_zero
 from cellfolio.functions.text import blank_to_null, numeric
 from cellfolio.functions.times import hour_number, hour_start
 from cellfolio.network.kpi import LTE, dated_counters, with_eci
-from cellfolio.operators.joins import join_lookup
+from cellfolio.operators.joins import join_lookup, prefiltered
 from cellfolio.operators.rows import stack, with_parsed
 from cellfolio.storage.workspace import materialise
 from cellfolio.traffic.records import responded, timed
@@ -64,13 +64,18 @@ def episode_impact(counters: DataFrame, http: DataFrame) -> DataFrame:
         .withColumn("hour_no", hour_number("time"))
         .select(cell_hour, blank_to_null("msisdn").alias("number"), responded().alias("responded"))
     )
+    visits = (
+        prefiltered(records, hours, "cell_hour")
+        .groupBy("cell_hour", "number")
+        .agg(F.count("*").alias("records"), F.count_if("responded").alias("responses"))
+    )
     return (
-        stack(episodes, join_lookup(records, hours, "cell_hour", "inner"))
+        stack(episodes, join_lookup(visits, hours, "cell_hour", "inner"))
         .groupBy(episodes.columns)
         .agg(
             F.count_distinct("number").alias("subscribers"),
-            F.count("responded").alias("http_records"),
-            percentage(F.count_if("responded"), F.count("responded")).alias("response_pct"),
+            sum_or_zero("records").alias("http_records"),
+            percentage(F.sum("responses"), F.sum("records")).alias("response_pct"),
         )
     )
 

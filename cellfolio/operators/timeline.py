@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from cellfolio.functions.columns import sum_or_zero, sums
 from cellfolio.functions.times import shifted, slice_number
-from cellfolio.operators.joins import join_lookup
+from cellfolio.operators.joins import prefiltered
 from cellfolio.operators.rows import stack
+from cellfolio.storage.workspace import materialise
 
 SLICE = timedelta(minutes=10)
 _NO_TIME = timedelta(0)
@@ -51,7 +52,7 @@ def latest_before(
     ``latest`` is a struct of the event's time and ``details``, or null if there is no event from
     ``within`` before the moment. Of simultaneous events, the smallest details win, null last.
     """
-    moments = moments.select(key, "time").distinct()
+    moments = materialise(moments.select(key, "time").distinct(), "moments")
     nulls_last = F.struct(*(part for name in details for part in (F.isnull(name), name)))
     candidates = (
         near(events, moments, key, within, _NO_TIME)
@@ -81,7 +82,7 @@ def totals_around(
     A total is the running sum where the moment's range closes minus that where it opens, so the
     cost does not grow with the number of events that a range holds.
     """
-    moments = moments.select(key, "time").distinct()
+    moments = materialise(moments.select(key, "time").distinct(), "moments")
     steps = (
         near(events, moments, key, reach, reach)
         .groupBy(key, slice_number("time", SLICE).alias("_slice"), F.col("time").alias("_at"))
@@ -109,15 +110,15 @@ def totals_around(
 def near(
     events: DataFrame, moments: DataFrame, key: str, before: timedelta, after: timedelta
 ) -> DataFrame:
-    """The events in slices that some moment of their key reaches: all in range, and a few more.
+    """All events in range of a moment of their key, and as few others as takes no shuffle.
 
-    Key and slice are matched by one hash, which keeps the list of slices small enough to spare the
-    events a shuffle in most cases. A collision only lets some more events through.
+    Key and slice are matched by one hash, which keeps the list of slices small. If it is too large
+    to broadcast even so, all events pass; callers group them by key and slice anyway.
     """
     slice_id = F.xxhash64(key, "_slice").alias("_slice_id")
     reached = _in_reached_slices(moments, before, after).select(slice_id).distinct()
     sliced = events.withColumn("_slice", slice_number("time", SLICE)).select("*", slice_id)
-    return join_lookup(sliced, reached, "_slice_id", "left_semi").select(events.columns)
+    return prefiltered(sliced, reached, "_slice_id").select(events.columns)
 
 
 def _in_reached_slices(moments: DataFrame, before: timedelta, after: timedelta) -> DataFrame:

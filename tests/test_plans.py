@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from cellfolio.catalogue import TABLE_JOBS
 from cellfolio.ingest.feeds import typed_http
+from cellfolio.network.incidents import episode_impact
 from cellfolio.operators import joins, timeline
-from cellfolio.sources.layouts import HTTP, PROBE_LINES
+from cellfolio.radio.coverage import sim_coverage
+from cellfolio.signalling.causes import activity_before_drops
+from cellfolio.sources.layouts import HTTP, LTE_COUNTERS, MEASUREMENTS, PROBE_LINES, SIGNALLING, SITES
 from cellfolio.sources.probes import feed_records
 from cellfolio.sources.tables import read_table
 from cellfolio.storage.ledger import take_new_deliveries
 from cellfolio.storage.store import Store
 from cellfolio.traffic.quality import summarise_http
-from tests.support import final_plan, rows_of, settings
+from tests.support import counted, final_plan, rows_of, settings
 
 LONGEST_COMPILED_METHOD = 8000
 FULL_PATHS = {"spark.sql.maxMetadataStringLength": 1000}
@@ -59,6 +62,23 @@ def test_a_feed_is_scanned_once_and_stays_in_the_jvm(strained, plan_of, job):
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    ("job", "layouts"),
+    [
+        (activity_before_drops, (SIGNALLING, HTTP)),
+        (episode_impact, (LTE_COUNTERS, HTTP)),
+        (sim_coverage, (MEASUREMENTS, SITES)),
+    ],
+    ids=["activity", "episodes", "coverage"],
+)
+def test_all_of_a_jobs_steps_together_read_each_feed_once(strained, folders, job, layouts):
+    tables = [read_table(strained, folders["supplied"], layout) for layout in layouts]
+    inputs, counts = zip(*map(counted, tables))
+    assert job(*inputs).collect()
+    for layout, table, count in zip(layouts, tables, counts):
+        assert layout is SITES or count.value == table.count()
+
+
 def test_the_site_list_is_broadcast_only_while_it_is_small(spark, strained, plan_of):
     assert "BroadcastHashJoin" in plan_of(spark, "radio_coverage")
     beyond_the_limit = plan_of(strained, "radio_coverage")
