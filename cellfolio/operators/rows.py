@@ -43,11 +43,6 @@ def repeat_rows(rows: DataFrame, copies: str, chunk_rows: int = 100_000) -> Data
     )
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """A stable bucket number for a key, null included."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
 def add_up(totals: DataFrame, *keys: str) -> DataFrame:
     """One row per key, with every other column summed."""
     return totals.groupBy(*keys).agg(*sums(*(name for name in totals.columns if name not in keys)))

@@ -1,27 +1,28 @@
 """A stored subscriber table that late probe files correct without the feeds being read again.
 
 Beside the table, the store keeps the totals it was derived from. Late records add to those totals,
-and only the numbers they concern are assembled anew.
+and only the numbers they concern are assembled and written anew.
 """
 
 from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cellfolio.operators.rows import add_up, bucket_of, replacing_by, stack
+from cellfolio.operators.joins import join_lookup
+from cellfolio.operators.rows import add_up, stack
 from cellfolio.radio.coverage import coverage_measures, coverage_totals
 from cellfolio.session import run_together
 from cellfolio.signalling.drops import drop_counts
 from cellfolio.sources.probes import feed_records, unusable_lines
 from cellfolio.storage.ledger import take_new_deliveries
 from cellfolio.storage.store import Store, Table
+from cellfolio.storage.upserts import KeyedTable
 from cellfolio.storage.workspace import materialise
 from cellfolio.subscribers.persona import PersonaSources, SiteRules, assemble, customers
 from cellfolio.traffic.quality import http_measures, http_totals
 
-PERSONA = Table("persona", partition_by="bucket")
+PERSONA = KeyedTable("persona", key=("msisdn",))
 CUSTOMERS = Table("customers")
 HTTP_TOTALS = Table("http_totals")
 DROP_TOTALS = Table("drop_totals")
@@ -30,13 +31,9 @@ QUARANTINE = Table("quarantine")
 
 
 def create(
-    sources: PersonaSources,
-    as_of: date,
-    store_path: str,
-    rules: SiteRules = SiteRules(),
-    buckets: int = 8,
+    sources: PersonaSources, as_of: date, store_path: str, rules: SiteRules = SiteRules()
 ) -> None:
-    """Write the first version of the table. A refresh rewrites only the ``buckets`` it touches."""
+    """Write the first version of the table."""
     store = Store(sources.contracts.sparkSession, store_path)
     if store.version:
         raise FileExistsError(f"{store_path} already holds a subscriber table")
@@ -46,10 +43,8 @@ def create(
         lambda: store.append(CUSTOMERS, customers(sources.contracts, sources.billing, as_of)),
         lambda: _add_totals(store, *feeds, sources.sites, rules),
     )
-    rows = assemble(numbers, http_measures(http), drops, coverage_measures(coverage))
-    rows = rows.withColumn("bucket", bucket_of("msisdn", buckets))
-    store.append(PERSONA, rows.hint("rebalance", "bucket"))
-    store.commit(rules=asdict(rules), buckets=buckets)
+    PERSONA.upsert(store, assemble(numbers, http_measures(http), drops, coverage_measures(coverage)))
+    store.commit(rules=asdict(rules))
 
 
 def refresh(lines: DataFrame, sites: DataFrame, store_path: str) -> bool:
@@ -66,25 +61,29 @@ def refresh(lines: DataFrame, sites: DataFrame, store_path: str) -> bool:
     )
 
     pairs = store.read(DROP_TOTALS)
-    late_sims = late_coverage.select(F.col("xdr_imsi").alias("imsi"))
-    resampled = pairs.join(late_sims, "imsi", "left_semi")
+    resampled = _among(pairs, "imsi", late_coverage.select("xdr_imsi"))
     affected = stack(*(rows.select("msisdn") for rows in (late_http, late_drops, resampled)))
-    numbers = materialise(known_numbers.join(affected.distinct(), "msisdn", "left_semi"), "numbers")
-
-    http = add_up(store.read(HTTP_TOTALS).join(numbers, "msisdn", "left_semi"), "msisdn")
-    drops = add_up(pairs.join(numbers, "msisdn", "left_semi"), "imsi", "msisdn")
-    sims = drops.select(F.col("imsi").alias("xdr_imsi")).distinct()
-    coverage = add_up(store.read(COVERAGE_TOTALS).join(sims, "xdr_imsi", "left_semi"), "xdr_imsi")
-    rows = assemble(numbers, http_measures(http), drops, coverage_measures(coverage))
-    rows = rows.withColumn("bucket", bucket_of("msisdn", store.notes["buckets"]))
-    store.merge(PERSONA, rows, replacing_by("msisdn"))
+    numbers = materialise(_among(known_numbers, "msisdn", affected), "numbers")
+
+    wanted = numbers.select("msisdn")
+    http = add_up(_among(store.read(HTTP_TOTALS), "msisdn", wanted), "msisdn")
+    drops = materialise(add_up(_among(pairs, "msisdn", wanted), "imsi", "msisdn"), "sim-numbers")
+    sampled = _among(store.read(COVERAGE_TOTALS), "xdr_imsi", drops.select("imsi"))
+    coverage = coverage_measures(add_up(sampled, "xdr_imsi"))
+    PERSONA.upsert(store, assemble(numbers, http_measures(http), drops, coverage))
+    store.tidy()
     store.commit()
     return True
 
 
 def current_persona(spark: SparkSession, store_path: str) -> DataFrame:
     """The subscriber table as of the last finished refresh."""
-    return Store(spark, store_path).read(PERSONA).drop("bucket")
+    return PERSONA.read(Store(spark, store_path))
+
+
+def _among(rows: DataFrame, key: str, values: DataFrame) -> DataFrame:
+    """The rows whose key is in a column of values: unshuffled if those are few, else salted."""
+    return join_lookup(rows, values.toDF(key).distinct(), key, "left_semi")
 
 
 def _add_totals(

@@ -5,13 +5,13 @@ up each table, so a job's tables and its record of what it has loaded change tog
 all. A job that stops early leaves folders that no version names, and nothing else::
 
     <root>/_versions/7.json
-    <root>/<table>/write=<id>/<partition column>=<value>/part-*.parquet
+    <root>/<table>/write=v<version>-<id>[-<times merged>]/<partition column>=<value>/*.parquet
 
 A store has one writing job at a time and any number of readers.
 """
 
 import json
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Any
@@ -24,13 +24,26 @@ from cellfolio.storage.files import Location
 from cellfolio.storage.parquet_files import write_table
 from cellfolio.storage.workspace import cached
 
+_FOLDERS_PER_MERGE = 8
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. Partition values are days, bucket numbers or plain words, never null."""
+    """A table of a store. Partition values are days or plain words, never null.
+
+    Attributes:
+        cluster_by: a column whose values compaction keeps together, so that filters skip files.
+    """
 
     name: str
     partition_by: str | None = None
+    cluster_by: str | None = None
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt and sorted so that they are written as few files per partition and cluster."""
+        columns = [name for name in (self.partition_by, self.cluster_by) if name]
+        rows = rows.hint("rebalance", *columns)
+        return rows.sortWithinPartitions(columns) if self.cluster_by else rows
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partition values among ``rows``, as text: at most one per calendar day or bucket."""
@@ -72,16 +85,7 @@ class Store:
             schema = like.schema
         else:
             raise FileNotFoundError(f"{self._root.path} has no table {table.name}")
-        home = (self._root / table.name).path
-        paths = [f"{home}/{folder}" for folder in self._folders(table, partitions)]
-        reader = self.spark.read.schema(schema)
-        if paths:
-            reader = reader.option("basePath", home)
-        return reader.parquet(*paths).select(schema.names)
-
-    def partitions(self, table: Table) -> list[str]:
-        """The values that a partitioned table holds, as text."""
-        return sorted({_partition_value(folder) for folder in self._folders(table)})
+        return self._read(table, self._folders(table, partitions), schema)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as written."""
@@ -115,27 +119,31 @@ class Store:
 
     def compact(self) -> None:
         """Gather each partition that several runs have appended to into few, large files."""
-        for name, entry in list(self._tables.items()):
-            table = Table(name, entry["partition_by"])
-            if table.partition_by:
-                writes = Counter(map(_partition_value, entry["folders"]))
-                if scattered := [value for value, count in writes.items() if count > 1]:
-                    rows = self.read(table, scattered).hint("rebalance", table.partition_by)
-                    self.replace(table, rows, scattered)
-            elif len(entry["folders"]) > 1:
-                self.replace(table, self.read(table).hint("rebalance"))
+        self._gather(lambda folder: 0, 2)
+
+    def tidy(self) -> None:
+        """Compact a little, for jobs that append again and again.
+
+        Eight folders of a partition that were merged equally often become one. After ``n`` appends
+        a partition has O(log n) folders, and each row has been rewritten O(log n) times.
+        """
+        self._gather(_times_merged, _FOLDERS_PER_MERGE)
 
     def superseded_folders(self) -> list[str]:
-        """The writes up to this version that it does not use, for a retention policy to expire.
+        """The folders up to this version that it does not use, for a retention policy to expire.
 
         The store itself deletes nothing, because a reader may still be on an earlier version.
         """
         superseded = []
         for name, entry in self._tables.items():
-            used = {folder.partition("/")[0] for folder in entry["folders"]}
-            for write in (self._root / name).children("write=v*"):
-                if write not in used and _version_of(write) <= self.version:
-                    superseded.append((self._root / f"{name}/{write}").path)
+            home, used = self._root / name, set(entry["folders"])
+            used_writes = {folder.partition("/")[0] for folder in used}
+            for write in home.children("write=v*"):
+                if _version_of(write) > self.version:
+                    continue
+                parts = [f"{write}/{part}" for part in (home / write).children("*=*")]
+                unused = set(parts) - used if write in used_writes else {write}
+                superseded += sorted((home / folder).path for folder in unused)
         return superseded
 
     def commit(self, **notes: Any) -> None:
@@ -145,8 +153,29 @@ class Store:
         self._version_file(self.version + 1).publish_text(state)
         self.version += 1
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], DataFrame]:
-        write = f"write=v{self.version + 1}-{uuid4().hex}"
+    def _read(self, table: Table, folders: list[str], schema: StructType) -> DataFrame:
+        home = (self._root / table.name).path
+        reader = self.spark.read.schema(schema)
+        if folders:
+            reader = reader.option("basePath", home)
+        return reader.parquet(*(f"{home}/{folder}" for folder in folders)).select(schema.names)
+
+    def _gather(self, tier_of: Callable[[str], int], least: int) -> None:
+        """Merge the folders of each partition and tier that has at least ``least`` of them."""
+        for name, entry in self._tables.items():
+            table = Table(name, entry["partition_by"], entry.get("cluster_by"))
+            tiers = defaultdict(lambda: defaultdict(list))
+            for folder in entry["folders"]:
+                tiers[tier_of(folder)][folder.partition("/")[2]].append(folder)
+            for groups in tiers.values():
+                if due := [one for group in groups.values() if len(group) >= least for one in group]:
+                    rows = self._read(table, due, StructType.fromJson(entry["schema"]))
+                    suffix = f"-{max(map(_times_merged, due)) + 1}"
+                    merged, _ = self._write(table, table.arranged(rows), suffix)
+                    entry["folders"] = sorted(set(entry["folders"]) - set(due)) + merged
+
+    def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> tuple[list[str], DataFrame]:
+        write = f"write=v{self.version + 1}-{uuid4().hex}{suffix}"
         target = self._root / f"{table.name}/{write}"
         written = write_table(rows, target.path, table.partition_by)
         if not table.partition_by:
@@ -160,6 +189,7 @@ class Store:
         self._tables[table.name] = {
             "schema": schema.jsonValue(),
             "partition_by": table.partition_by,
+            "cluster_by": table.cluster_by,
             "folders": sorted(kept) + folders,
         }
 
@@ -190,3 +220,7 @@ def _partition_value(folder: str) -> str:
 
 def _version_of(write: str) -> int:
     return int(write.removeprefix("write=v").partition("-")[0])
+
+
+def _times_merged(folder: str) -> int:
+    return sum(map(int, folder.partition("/")[0].split("-")[2:]))

@@ -1,49 +1,48 @@
 """Detect SIMs whose connection drops again and again within minutes."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellfolio.functions.times import utc_day
-from cellfolio.operators.rows import stack
+from cellfolio.functions.times import shifted, utc_day
+from cellfolio.operators.joins import join_lookup
 from cellfolio.operators.sessions import sessions
 from cellfolio.signalling.drops import sim_drops
 from cellfolio.storage.store import Store, Table
-from cellfolio.streaming.sink import start_into_store, with_batch_cached
+from cellfolio.storage.upserts import KeyedTable
+from cellfolio.streaming.sink import start_into_store
 
 DROPS = Table("drops", partition_by="day")
-# Lone drops are kept as runs too, since a late drop may yet turn one into a burst.
-RUNS = Table("runs", partition_by="end_day")
+# Runs are stored cut at midnight, so that a drop changes only those of its own SIM and day.
+RUNS = KeyedTable("runs", key=("imsi", "day"))
 MAX_GAP = timedelta(minutes=10)
 
 
 def start(signalling: DataFrame, store_path: str, every: str | None = None) -> StreamingQuery:
-    """Chain new drops onto the stored runs, which a late drop may extend or unite."""
+    """Chain anew the runs of each SIM and day that has a new drop, however late it comes."""
     drops = sim_drops(signalling).withColumn("day", utc_day("time"))
     return start_into_store(drops, store_path, _extend_runs, every)
 
 
 def current(spark: SparkSession, store_path: str) -> DataFrame:
     """Every run of two or more drops, each at most ``MAX_GAP`` after the one before."""
-    bursts = Store(spark, store_path).read(RUNS).where(F.col("drops") >= 2)
-    return bursts.withColumnsRenamed({"start": "first_drop", "end": "last_drop"}).drop("end_day")
+    runs = RUNS.read(Store(spark, store_path)).drop("day")
+    near_midnight = utc_day(shifted("start", -MAX_GAP)) != utc_day(shifted("end", MAX_GAP))
+    return (
+        runs.where(~near_midnight)
+        .unionByName(sessions(runs.where(near_midnight), "imsi", MAX_GAP, "drops"))
+        .where(F.col("drops") >= 2)
+        .withColumnsRenamed({"start": "first_drop", "end": "last_drop"})
+    )
 
 
-@with_batch_cached
 def _extend_runs(store: Store, drops: DataFrame) -> None:
-    days = DROPS.partitions_of(drops)
-    seen = store.read(DROPS, days, like=drops)
-    unseen = drops.distinct().join(seen, ["imsi", "time"], "left_anti")
-    new_runs = store.append(DROPS, unseen).select(
-        "imsi", F.col("time").alias("start"), F.col("time").alias("end"), F.lit(1).alias("drops")
-    )
-
-    # A run that ended before the eve of the earliest new drop is out of reach.
-    earliest = min(map(date.fromisoformat, days), default=date.max)
-    end_days = map(date.fromisoformat, store.partitions(RUNS))
-    in_reach = [day for day in end_days if (earliest - day).days <= 1]
-    runs = stack(store.read(RUNS, in_reach, like=new_runs), new_runs)
-    chained = sessions(runs, "imsi", MAX_GAP, "drops").withColumn("end_day", utc_day("end"))
-    store.replace(RUNS, chained.hint("rebalance", "end_day"), in_reach)
+    sim_day = F.struct(*RUNS.key).alias("sim_day")
+    arrived = store.append(DROPS, drops.distinct())
+    same_days = store.read(DROPS, DROPS.partitions_of(arrived)).select(sim_day, "time")
+    concerned = join_lookup(same_days, arrived.select(sim_day).distinct(), "sim_day", "left_semi")
+    spans = concerned.distinct().selectExpr("sim_day", "time AS start", "time AS end", "1 AS drops")
+    runs = sessions(spans, "sim_day", MAX_GAP, "drops")
+    RUNS.upsert(store, runs.select("sim_day.*", "start", "end", "drops"))

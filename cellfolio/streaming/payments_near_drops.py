@@ -8,18 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellfolio.functions.columns import named
 from cellfolio.functions.text import is_filled
-from cellfolio.functions.times import shifted, utc_day
-from cellfolio.operators.rows import replacing_by, stack
+from cellfolio.functions.times import hour_number, shifted, utc_day
+from cellfolio.operators.rows import stack
 from cellfolio.operators.timeline import near, totals_around
 from cellfolio.session import run_together
 from cellfolio.signalling.drops import sim_drops
 from cellfolio.storage.store import Store, Table
+from cellfolio.storage.upserts import KeyedTable
 from cellfolio.streaming.sink import start_into_store, with_batch_cached
 from cellfolio.traffic.records import responded, timed_payments
 
-DROPS = Table("drops", partition_by="day")
-PAYMENTS = Table("payments", partition_by="day")
-MATCHES = Table("matches", partition_by="day")
+DROPS = Table("drops", partition_by="day", cluster_by="hour")
+PAYMENTS = Table("payments", partition_by="day", cluster_by="hour")
+MATCHES = KeyedTable("matches", key=("imsi", "time"))
 REACH = timedelta(seconds=60)
 
 
@@ -28,7 +29,8 @@ def start(
 ) -> StreamingQuery:
     """Store both sides as they come, and recount every drop that a batch may concern.
 
-    It makes no difference which feed delivers first, or by how long.
+    It makes no difference which feed delivers first, or by how long. A batch reads only the stored
+    hours that it can reach, and writes only the drops that it recounts.
     """
     payments = timed_payments(http.where(is_filled("imsi")))
     failed = (~responded()).alias("failed")
@@ -36,29 +38,35 @@ def start(
         sim_drops(signalling).withColumn("is_drop", F.lit(True)),
         payments.select("imsi", "time", F.lit(False).alias("is_drop"), failed),
     )
-    return start_into_store(events.withColumn("day", utc_day("time")), store_path, _match, every)
+    filed = events.withColumns({"day": utc_day("time"), "hour": hour_number("time")})
+    return start_into_store(filed, store_path, _match, every)
 
 
 def current(spark: SparkSession, store_path: str) -> DataFrame:
     """Each drop with payments within ``REACH`` of it: how many, and how many of them failed."""
-    return Store(spark, store_path).read(MATCHES).withColumnRenamed("time", "drop_time").drop("day")
+    return MATCHES.read(Store(spark, store_path)).withColumnRenamed("time", "drop_time")
 
 
 @with_batch_cached
 def _match(store: Store, events: DataFrame) -> None:
-    moment = ["imsi", "time", "day"]
+    moment = ["imsi", "time", "day", "hour"]
     counts = {"payments": F.count("*"), "failed_payments": F.count_if("failed")}
+    drops = events.where("is_drop").select(moment).distinct()
     payments = events.where("NOT is_drop").groupBy(moment).agg(*named(counts))
-    new_drops, new_payments = run_together(
+    # A new payment concerns drops within one reach, whose other payments lie within two.
+    edges = events.select(F.explode(F.array(*(shifted("time", REACH * n) for n in (-2, 2)))))
+    new_drops, new_payments, (days, hours) = run_together(
         store.spark,
-        lambda: store.append(DROPS, events.where("is_drop").select(moment).distinct()),
-        lambda: store.append(PAYMENTS, payments),
+        lambda: store.append(DROPS, DROPS.arranged(drops)),
+        lambda: store.append(PAYMENTS, PAYMENTS.arranged(payments)),
+        edges.agg(*map(F.collect_set, (utc_day("col").cast("string"), hour_number("col")))).first,
     )
 
-    # A new payment concerns drops within one reach, whose other payments lie within two.
-    edges = F.array(*(utc_day(shifted("time", REACH * steps)) for steps in (-2, 2)))
-    days = DROPS.partitions_of(events.select(F.explode(edges).alias("day")))
-    concerned = stack(new_drops, near(store.read(DROPS, days), new_payments, "imsi", REACH, REACH))
-    recounted = totals_around(concerned, store.read(PAYMENTS, days), "imsi", REACH, list(counts))
-    matches = recounted.where(F.col("payments") > 0).withColumn("day", utc_day("time"))
-    store.merge(MATCHES, matches, replacing_by("imsi", "time"))
+    drops, payments = (
+        store.read(table, days).where(F.col("hour").isin(hours)) for table in (DROPS, PAYMENTS)
+    )
+    # Only a drop whose whole range lies in the hours read can be recounted from them.
+    is_covered = [hour_number(shifted("time", REACH * n)).isin(hours) for n in (-1, 1)]
+    earlier = near(drops.where(is_covered[0] & is_covered[1]), new_payments, "imsi", REACH, REACH)
+    recounted = totals_around(stack(new_drops, earlier), payments, "imsi", REACH, list(counts))
+    MATCHES.upsert(store, recounted.where(F.col("payments") > 0))

@@ -5,24 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellfolio.functions.times import HOURS_OF_DAY, UNDATED, day_folder
+from cellfolio.operators.joins import prefiltered
 from cellfolio.operators.rows import stack
 from cellfolio.sources.layouts import SIGNALLING
 from cellfolio.storage.store import Store, Table
 from cellfolio.streaming.sink import start_into_store, with_batch_cached
 
-RECORDS = Table("records", partition_by="ds_day")
+RECORDS = Table("records", partition_by="ds_day", cluster_by="ds_hour")
+_UNDATED_SHARES = 256
 
 
 def start(signalling: DataFrame, store_path: str, every: str | None = None) -> StreamingQuery:
     """Append the records that the table does not hold yet, comparing all columns exactly.
 
     A copy has the collection day and hour of its original. A batch is therefore compared only with
-    the stored records of its own hours, however long the table has been growing.
+    the stored records of its own hours, however long the table has been growing. Records without
+    a valid hour are dealt out by their content instead.
     """
     day = F.when(F.col("hs").isin(*HOURS_OF_DAY), day_folder("ds")).otherwise(UNDATED)
-    hour = F.when(F.col("ds_day") != UNDATED, F.concat("ds", "hs")).otherwise(UNDATED)
-    filed = signalling.withColumn("ds_day", day).withColumn("ds_hour", hour)
-    return start_into_store(filed, store_path, _append_first_copies, every)
+    share = F.concat_ws("-", F.lit(UNDATED), F.pmod("content", _UNDATED_SHARES))
+    hour = F.when(F.col("ds_day") != UNDATED, F.concat("ds", "hs")).otherwise(share)
+    filed = signalling.withColumns({"ds_day": day, "content": F.xxhash64(*SIGNALLING.columns)})
+    return start_into_store(filed.withColumn("ds_hour", hour), store_path, _append_unseen, every)
 
 
 def current(spark: SparkSession, store_path: str) -> DataFrame:
@@ -31,13 +35,14 @@ def current(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 @with_batch_cached
-def _append_first_copies(store: Store, records: DataFrame) -> None:
+def _append_unseen(store: Store, records: DataFrame) -> None:
     days, hours = records.agg(F.collect_set("ds_day"), F.collect_set("ds_hour")).first()
     seen = store.read(RECORDS, days, like=records).where(F.col("ds_hour").isin(hours))
+    seen = prefiltered(seen, records, "content")
     first_copies = (
         stack(records, seen.withColumn("stored", F.lit(True)))
         .groupBy(records.columns)
         .agg(F.count("stored").alias("stored"))
         .where(F.col("stored") == 0)
     )
-    store.append(RECORDS, first_copies.drop("stored").hint("rebalance", "ds_hour"))
+    store.append(RECORDS, RECORDS.arranged(first_copies.drop("stored")))

@@ -3,34 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cellfolio.operators.rows import bucket_of, replacing_by
 from cellfolio.radio.coverage import coverage_measures, coverage_totals
-from cellfolio.storage.store import Store, Table
+from cellfolio.storage.store import Store
+from cellfolio.storage.upserts import KeyedTable
 from cellfolio.streaming.sink import start_into_store
 
-COVERAGE = Table("sim_coverage", partition_by="bucket")
+COVERAGE = KeyedTable("sim_coverage", key=("xdr_imsi",))
 
 
 def start(
-    samples: DataFrame,
-    sites: DataFrame,
-    store_path: str,
-    every: str | None = None,
-    buckets: int = 8,
+    samples: DataFrame, sites: DataFrame, store_path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Run the batch aggregate on the stream. The state is one row of unrounded sums per SIM.
+    """Run the batch aggregate on the stream, and write only the SIMs that a batch changes.
 
-    A batch rewrites the ``buckets`` that hold a changed SIM. The first run fixes their number.
+    The state is one row of unrounded sums per SIM.
     """
-
-    def upsert(store: Store, changed: DataFrame) -> None:
-        bucket = bucket_of("xdr_imsi", store.notes.setdefault("buckets", buckets))
-        store.merge(COVERAGE, changed.withColumn("bucket", bucket), replacing_by("xdr_imsi"))
-
     coverage = coverage_measures(coverage_totals(samples, sites))
-    return start_into_store(coverage, store_path, upsert, every)
+    return start_into_store(coverage, store_path, COVERAGE.upsert, every)
 
 
 def current(spark: SparkSession, store_path: str) -> DataFrame:
     """The six coverage columns per SIM, over all samples since the stream began."""
-    return Store(spark, store_path).read(COVERAGE).drop("bucket")
+    return COVERAGE.read(Store(spark, store_path))

@@ -32,7 +32,7 @@ def start_into_store(
 
     The batch's number is committed together with its changes, so a batch that Spark replays after
     a failure is recognised and changes nothing. The stream's checkpoint lies inside the store, so
-    the two cannot be paired wrongly.
+    the two cannot be paired wrongly. Small files are merged along the way.
 
     Args:
         every: a trigger interval such as ``"5 minutes"``. Without one, the query works off what
@@ -50,6 +50,7 @@ def start_into_store(
             batch.write.format("noop").mode("append").save()
             return
         apply_batch(store, batch)
+        store.tidy()
         store.commit(batch_id=batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -7,8 +7,9 @@ import pytest
 
 from cellfolio.storage.ledger import take_new_deliveries
 from cellfolio.storage.store import Store, Table
+from cellfolio.storage.upserts import KeyedTable
 from cellfolio.storage.workspace import materialise, work_folder
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, rows_written
 
 DAYS = Table("days", partition_by="day")
 PLAIN = Table("plain")
@@ -74,6 +75,43 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(spark, reopen):
     assert len(superseded) == 4 and all(Path(folder).is_dir() for folder in superseded)
 
 
+def test_a_replaced_partition_is_listed_although_its_siblings_live(spark, reopen):
+    store = reopen()
+    store.append(DAYS, days(spark, ("01", 1), ("02", 2)))
+    store.replace_partitions(DAYS, days(spark, ("02", 20)))
+    store.commit()
+    assert [Path(folder).name for folder in store.superseded_folders()] == ["day=02"]
+
+
+def test_tidying_keeps_folders_few_and_rewrites_little(spark, reopen, tmp_path):
+    store = reopen()
+    for n in range(50):
+        store.append(DAYS, days(spark, ("01", n)))
+        store.tidy()
+        store.commit()
+    assert rows_of(reopen().read(DAYS), "n") == [(n,) for n in range(50)]
+    assert len(reopen().read(DAYS).inputFiles()) == 6 + 2
+    assert sum(rows_written(tmp_path / "days", version) for version in range(51)) == 50 + 48
+
+
+def test_upserts_write_their_own_rows_until_a_fold_is_due(spark, reopen, tmp_path):
+    table, written = KeyedTable("keyed", key=("day",)), []
+    for rows, expected in [
+        ([], []),
+        ([("a", 1), ("a", 2), ("b", 1), (None, 1)], [(None, 1), ("a", 1), ("a", 2), ("b", 1)]),
+        ([("a", 3), (None, 3)], [(None, 3), ("a", 3), ("b", 1)]),
+        ([("a", 4), ("a", 4)], [(None, 3), ("a", 4), ("a", 4), ("b", 1)]),
+        ([("a", 5)], [(None, 3), ("a", 5), ("b", 1)]),
+        ([("b", 6)], [(None, 3), ("a", 5), ("b", 6)]),
+    ]:
+        store = reopen()
+        table.upsert(store, days(spark, *rows))
+        store.commit()
+        written.append(rows_written(tmp_path / "keyed", store.version))
+        assert rows_of(table.read(reopen())) == expected
+    assert written == [0, 4, 2, 2, 1 + 3, 1]
+
+
 @pytest.mark.parametrize("count", [3, 600])
 def test_deliveries_are_taken_once_and_only_when_committed(spark, reopen, count):
     first = [(None, 0), *((f"file {n}", n) for n in range(count))]

@@ -17,6 +17,7 @@ from tests.support import (
     probe_line,
     records,
     rows_of,
+    rows_written,
     settings,
     stamp,
     stopping_at_commit,
@@ -150,6 +151,42 @@ def test_payments_and_drops_match_whichever_comes_first(replay):
     ]
 
 
+def test_a_batch_writes_only_the_keys_that_it_changes(spark, tmp_path_factory):
+    samples = [{"xdr_imsi": str(sim), "s_rsrp": "-100"} for sim in range(10_000)]
+    drops = [drop("10:00", day, imsi="x") for day in range(1, 29)]
+    payments = [payment("10:00", day) for day in range(1, 29)]
+    for job, table, first, second, changed in (
+        ("sim_coverage", "sim_coverage", [samples], [samples[:100]], 100),
+        ("drop_bursts", "runs", [drops], [[drop("10:00", 1, imsi="y")]], 1),
+        ("payments_near_drops", "matches", [drops, payments], [[], payments[:1]], 1),
+    ):
+        feed = Feed(spark, tmp_path_factory.mktemp(job), job)
+        for arrival in (first, second):
+            feed.land(*arrival)
+            feed.start().awaitTermination()
+        assert rows_written(f"{feed.store}/{table}", version=2) == changed
+
+
+def test_a_drop_is_not_recounted_from_part_of_its_payments(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "payments_near_drops")
+    first = [drop("10:00:30", imsi="x")], [payment("09:59:45"), payment("10:00:45")]
+    for arrival in (first, ([], [payment("10:08")])):
+        feed.land(*arrival)
+        feed.start().awaitTermination()
+    assert feed.result("payments") == [(2,)]
+
+
+def test_a_stream_merges_its_small_files_as_it_goes(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "signalling_dedup")
+    for sim in range(9):
+        feed.land([{"imsi": str(sim)}, {"imsi": "0"}])
+    [layout] = feed.job.streamed
+    stream = stream_files(spark, str(tmp_path / layout.name), layout, max_bytes_per_batch=1)
+    feed.job.module.start(stream, feed.store).awaitTermination()
+    passed_on = feed.job.module.current(spark, feed.store)
+    assert (passed_on.count(), len(passed_on.inputFiles())) == (9, 2)
+
+
 def test_times_at_the_ends_of_the_calendar_do_not_stop_a_stream(spark, tmp_path_factory):
     ends = ("0001-01-01 00:00:00.000", "9999-12-31 23:59:59.998", "9999-12-31 23:59:59.999")
     drops = [drop(imsi="x", ue_s1release_time=time) for time in ends]
