@@ -15,7 +15,7 @@ ANY_FIELD = [
     *("1d", "0x10", "1,280", "９", "9\n", "\t9"),
     *("1e2", "+9", " 1 ", "9.", ".5", "-0", "-1", "0", "00021", "1E-2", "1 2", "e", "+", "."),
     *('say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash"),
-    *("#note", "Äİ:80", "𠀀", "￮", "a:b"),
+    *("#note", "Äİ:80", "𠀀", "￮", "a:b", "\ue000", "x\ue001t"),
 ]
 TIMES = [
     *("2018-02-30 10:00:00", "2018-03-29 24:00:00", "2018-03-29 10:00:60", "2018-3-29 10:00:00"),
