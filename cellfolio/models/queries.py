@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellfolio.models import detractors, usage_types
 from cellfolio.models.cell_load import backtest_last_day
+from cellfolio.models.latency_effects import latency_factors
 from cellfolio.models.score_effects import score_effects
 from cellfolio.sources.layouts import ANSWERS, HTTP, LTE_COUNTERS
 from cellfolio.sources.tables import read_table
@@ -68,3 +69,8 @@ def subscriber_clusters(
 def lte_load_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each 4G cell's hourly connection attempts a day ahead, tested on the last day."""
     return backtest_last_day(read_table(spark, tables_dir, LTE_COUNTERS))
+
+
+def latency_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each cell and each host slows responses, with neither blamed for the other."""
+    return latency_factors(read_table(spark, tables_dir, HTTP))

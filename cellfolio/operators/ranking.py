@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 _BANDS_PER_DOUBLING = 256
 
 
-def greatest_row(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+def greatest_row(rows: DataFrame, key: str | list[str], order_by: Sequence[str]) -> DataFrame:
     """Per key, the ``order_by`` columns of the row that is greatest in them; null is lowest.
 
     This is an aggregate, so each task sends one row per key however often the key occurs.
     """
     greatest = F.max(F.struct(*order_by)).alias("_greatest")
-    return rows.groupBy(key).agg(greatest).select(key, "_greatest.*")
+    return rows.groupBy(key).agg(greatest).select("*", "_greatest.*").drop("_greatest")
 
 
 def most_frequent(counts: DataFrame, key: str, value: str) -> DataFrame:

@@ -10,11 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellfolio.functions.times import compact_day
 from cellfolio.operators.ranking import greatest_row
 from cellfolio.operators.rows import stack
 from cellfolio.storage.store import Store, Table
-from cellfolio.subscribers.profile import NO
+from cellfolio.subscribers.exports import CURRENT_BY, accepted_rows, has_left, is_accepted
 
 # Leavers are remembered in a partition of their own, so that an older export cannot revive them.
 CUSTOMERS = Table("customers", partition_by="status")
@@ -22,8 +21,6 @@ QUARANTINE = Table("quarantine")
 HISTORY = Table("tariff_history")
 SIGHTINGS = Table("tariff_sightings", partition_by="export_day")
 
-_CURRENT_BY = ("export_day", "contract_end", "c_t", "package_name", "starts", "on_net")
-
 
 def merge_customers(contracts: DataFrame, store_path: str) -> list[date]:
     """Insert, update and remove customers by each new export; return the days merged.
@@ -31,15 +28,12 @@ def merge_customers(contracts: DataFrame, store_path: str) -> list[date]:
     Rows without a number or a real export day are quarantined, each distinct row once.
     """
     store = Store(contracts.sparkSession, store_path)
-    dated = contracts.withColumn("export_day", compact_day("payment_day"))
-    usable = F.isnotnull("msisdn") & F.isnotnull("export_day")
-
-    rejected = dated.where(~usable).drop("export_day")
+    rejected = contracts.where(~is_accepted())
     rejected = rejected.subtract(store.read(QUARANTINE, like=rejected))
     if not rejected.isEmpty():
         store.append(QUARANTINE, rejected)
         store.commit()
-    return _merge_each_export(store, dated.where(usable), _update_customers)
+    return _merge_each_export(store, accepted_rows(contracts), _update_customers)
 
 
 def current_customers(spark: SparkSession, store_path: str) -> DataFrame:
@@ -53,8 +47,8 @@ def current_customers(spark: SparkSession, store_path: str) -> DataFrame:
 
 def merge_tariffs(contracts: DataFrame, store_path: str) -> list[date]:
     """Close and open tariff versions by each new export; return the days merged."""
-    dated = contracts.withColumn("export_day", compact_day("payment_day"))
-    usable = dated.select("msisdn", "payment_day", "export_day", "package_name").dropna()
+    tariffs = accepted_rows(contracts.select("msisdn", "payment_day", "package_name"))
+    usable = tariffs.where(F.isnotnull("package_name"))
     return _merge_each_export(Store(contracts.sparkSession, store_path), usable, _update_history)
 
 
@@ -85,8 +79,8 @@ def _merge_each_export(
 
 def _update_customers(store: Store, export: DataFrame) -> None:
     stored = store.read(CUSTOMERS, like=export)
-    latest = greatest_row(stack(stored, export), "msisdn", _CURRENT_BY)
-    status = F.when(F.col("on_net") == NO, "left").otherwise("current")
+    latest = greatest_row(stack(stored, export), "msisdn", CURRENT_BY)
+    status = F.when(has_left(), "left").otherwise("current")
     store.replace(CUSTOMERS, latest.withColumn("status", status))
 
 

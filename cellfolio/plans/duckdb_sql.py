@@ -4,7 +4,7 @@ from cellfolio.functions.duckdb_sql import RSRP, compact_day, count_if, filled
 from cellfolio.ingest.duckdb_sql import split_lines
 from cellfolio.radio.duckdb_sql import SIMS
 from cellfolio.sources.layouts import FEEDS
-from cellfolio.subscribers.duckdb_sql import PERSONA_SQL
+from cellfolio.subscribers.duckdb_sql import LATEST_ROW_FIRST, PERSONA_SQL
 
 
 def _with_late_lines(feed: str) -> str:
@@ -32,9 +32,7 @@ CURRENT_CUSTOMERS_SQL = f"""
 SELECT msisdn, {compact_day("payment_day")} AS export_day, starts, package_name, c_t, contract_end
 FROM subscriber_contracts WHERE msisdn IS NOT NULL AND export_day IS NOT NULL
 QUALIFY on_net IS DISTINCT FROM '否' AND row_number() OVER (
-    PARTITION BY msisdn
-    ORDER BY payment_day DESC, contract_end DESC, c_t DESC, package_name DESC, starts DESC,
-             on_net DESC) = 1
+    PARTITION BY msisdn ORDER BY {LATEST_ROW_FIRST}) = 1
 """
 
 TARIFF_HISTORY_SQL = f"""
@@ -49,3 +47,37 @@ SELECT msisdn, (row_number() OVER in_order)::INTEGER AS version_no, tariff AS pa
        valid_from, lead(valid_from) OVER in_order AS valid_to
 FROM changes WINDOW in_order AS (PARTITION BY msisdn ORDER BY valid_from)
 """
+
+_NUMBER = r"regexp_replace(trim(msisdn, ' '), '^\+', '')"
+
+
+def _erasure_account(table: str, number: str = _NUMBER, sim: str = "NULL") -> str:
+    return f"""
+        SELECT '{table}' AS table_name, count(*) AS rows_before,
+               {count_if("by_number")} AS erased_by_number,
+               {count_if("by_sim AND NOT by_number")} AS erased_by_sim,
+               {count_if("NOT by_sim AND NOT by_number")} AS rows_after
+        FROM (
+            SELECT coalesce({number} IN (FROM leavers), false) AS by_number,
+                   coalesce({sim} IN (FROM sims), false) AS by_sim
+            FROM {table})"""
+
+
+ERASURE_ACCOUNT_SQL = f"""
+WITH leavers AS (
+    SELECT {_NUMBER} AS number FROM subscriber_contracts
+    WHERE {filled("number")} AND {compact_day("payment_day")} IS NOT NULL
+    QUALIFY on_net = '否'
+        AND row_number() OVER (PARTITION BY number ORDER BY {LATEST_ROW_FIRST}) = 1),
+sims AS (
+    SELECT imsi
+    FROM (SELECT imsi, msisdn FROM xdr_s1_mme UNION SELECT imsi, msisdn FROM xdr_s1u_http)
+    WHERE {filled("imsi")} AND {filled(_NUMBER)}
+    GROUP BY imsi HAVING bool_and({_NUMBER} IN (FROM leavers)))
+{_erasure_account("subscriber_contracts")}
+UNION ALL {_erasure_account("monthly_billing")}
+UNION ALL {_erasure_account("survey_answers")}
+UNION ALL {_erasure_account("xdr_s1u_http", sim="imsi")}
+UNION ALL {_erasure_account("xdr_s1_mme", sim="imsi")}
+UNION ALL {_erasure_account("mro_locate", number="NULL", sim="xdr_imsi")}
+"""

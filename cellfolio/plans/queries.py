@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cellfolio.plans import customer_exports, daily_coverage, http_increments, persona_upkeep
+from cellfolio.plans.erasure import ERASED_LAYOUTS, erase_leavers
 from cellfolio.sources.layouts import CONTRACTS, HTTP, MEASUREMENTS, PROBE_LINES, SOURCES
 from cellfolio.sources.tables import read_table
 from cellfolio.sources.views import register_sources
@@ -100,3 +101,9 @@ def package_history(spark: SparkSession, tables_dir: str, output: str | None = N
     output = output or work_folder(spark, "tariff-history")
     customer_exports.merge_tariffs(read_table(spark, tables_dir, CONTRACTS), output)
     return customer_exports.tariff_history(spark, output)
+
+
+def leaver_erasure(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Store the customer, survey and probe tables without leavers, and account for their rows."""
+    tables = {layout.name: read_table(spark, tables_dir, layout) for layout in ERASED_LAYOUTS}
+    return erase_leavers(tables, output or work_folder(spark, "erased"))

@@ -17,7 +17,7 @@ from cellfolio.storage.workspace import materialise
 SQUARES_PER_DEGREE = 1000
 MIN_SAMPLES = 3
 
-_SQUARE = ("grid_x", "grid_y")
+SQUARE = ("grid_x", "grid_y")
 # Numbering squares column by column, with room to spare in each, makes neighbours a fixed step.
 _COLUMN_STEP = 1_000_000
 _STEPS_TO_LATER_NEIGHBOURS = [1, _COLUMN_STEP - 1, _COLUMN_STEP, _COLUMN_STEP + 1]
@@ -35,6 +35,11 @@ def gridded(samples: DataFrame) -> DataFrame:
     return with_parsed(located(measured(samples)), grid_x=grid_x, grid_y=grid_y)
 
 
+def square_centre() -> Column:
+    """The position of the middle of a row's square."""
+    return position(*((F.col(axis) + 0.5) / SQUARES_PER_DEGREE for axis in SQUARE))
+
+
 def signal_map(samples: DataFrame) -> DataFrame:
     """Per occupied square: samples, SIMs, mean signal, weak share and the cell heard most.
 
@@ -44,7 +49,7 @@ def signal_map(samples: DataFrame) -> DataFrame:
     tallies = (
         gridded(samples)
         .withColumn("cell", blank_to_null("s_cell_id"))
-        .groupingSets([[*_SQUARE, "sim"], [*_SQUARE, "cell"]], *_SQUARE, "sim", "cell")
+        .groupingSets([[*SQUARE, "sim"], [*SQUARE, "cell"]], *SQUARE, "sim", "cell")
         .agg(*signal_totals(), (F.grouping("cell") == 0).alias("per_cell"))
     )
     count, weak, rsrp_sum = (
@@ -52,7 +57,7 @@ def signal_map(samples: DataFrame) -> DataFrame:
         for name in ("samples", "weak_samples", "rsrp_sum")
     )
     most_heard = F.min(F.when(F.isnotnull("cell"), F.struct(F.negate("samples"), "cell")))
-    return tallies.groupBy(*_SQUARE).agg(
+    return tallies.groupBy(*SQUARE).agg(
         count.alias("samples"),
         F.count("sim").alias("sims"),
         (rsrp_sum / count).alias("mean_rsrp"),
@@ -63,7 +68,7 @@ def signal_map(samples: DataFrame) -> DataFrame:
 
 def weak_squares(samples: DataFrame) -> DataFrame:
     """Squares with enough samples to judge and a mean signal that is less than good."""
-    return _only_weak(gridded(samples).groupBy(*_SQUARE).agg(*signal_totals()))
+    return _only_weak(gridded(samples).groupBy(*SQUARE).agg(*signal_totals()))
 
 
 def weak_regions(samples: DataFrame) -> DataFrame:
@@ -73,7 +78,7 @@ def weak_regions(samples: DataFrame) -> DataFrame:
     of its squares' SIMs.
     """
     visits, hot = store_with_hot_keys(
-        gridded(samples).groupBy(_square_number(), *_SQUARE, "sim").agg(*signal_totals()),
+        gridded(samples).groupBy(_square_number(), *SQUARE, "sim").agg(*signal_totals()),
         "square-sims",
         "square",
     )
@@ -92,7 +97,7 @@ def weak_regions(samples: DataFrame) -> DataFrame:
         join_salted(visits, regions, "square", hot["square"], "inner")
         .groupBy("region")
         .agg(
-            *(F.min_by(axis, "square").alias(axis) for axis in _SQUARE),
+            *(F.min_by(axis, "square").alias(axis) for axis in SQUARE),
             F.count_distinct("square").alias("squares"),
             F.sum("samples").alias("samples"),
             F.count_distinct("sim").alias("sims"),
@@ -104,12 +109,11 @@ def weak_regions(samples: DataFrame) -> DataFrame:
 
 def nearest_cells(samples: DataFrame, sites: DataFrame, reach_m: float = 500.0) -> DataFrame:
     """For each weak square, the closest listed cell within reach and the number of such cells."""
-    centre = position(*((F.col(axis) + 0.5) / SQUARES_PER_DEGREE for axis in _SQUARE))
-    squares = weak_squares(samples).select(*_SQUARE, "mean_rsrp", centre.alias("point"))
+    squares = weak_squares(samples).select(*SQUARE, "mean_rsrp", square_centre().alias("point"))
     nearest = F.min(F.struct("distance_m", "first_eci"))
     return (
         join_within(squares, _masts(sites), reach_m)
-        .groupBy(*_SQUARE, "mean_rsrp")
+        .groupBy(*SQUARE, "mean_rsrp")
         .agg(
             nearest["first_eci"].alias("nearest_eci"),
             nearest["distance_m"].alias("distance_m"),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellfolio.radio import coverage, grid
 from cellfolio.radio.habits import usual_cells
 from cellfolio.radio.reach import cell_reach, position_check
+from cellfolio.radio.site_plan import plan_sites
 from cellfolio.sources.layouts import MEASUREMENTS, SITES
 from cellfolio.sources.tables import read_table, read_tables
 
@@ -41,6 +42,11 @@ def weak_square_nearest_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid.nearest_cells(*read_tables(spark, tables_dir, MEASUREMENTS, SITES))
 
 
+def new_site_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where to build new sites, in order of the weak signal that each would newly cover."""
+    return plan_sites(read_table(spark, tables_dir, MEASUREMENTS))
+
+
 def overshooting_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far from its mast each cell serves, flagging those that reach too far."""
     return cell_reach(*read_tables(spark, tables_dir, MEASUREMENTS, SITES))

@@ -10,7 +10,7 @@ from cellfolio.sources import layouts
 from cellfolio.sources.tables import read_table, read_tables
 from cellfolio.storage.csv_files import write_csv
 from cellfolio.storage.workspace import work_folder
-from cellfolio.subscribers import billing, experience, satisfaction, segments
+from cellfolio.subscribers import billing, churn, experience, satisfaction, segments
 from cellfolio.subscribers.persona import (
     PersonaSources,
     SiteRules,
@@ -40,6 +40,11 @@ def revenue_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.monthly_revenue(read_table(spark, tables_dir, layouts.BILLING))
 
 
+def customer_base_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The churn report: each tariff's joiners, switchers, leavers and lost revenue per export."""
+    return churn.base_movement(*read_tables(spark, tables_dir, layouts.CONTRACTS, layouts.BILLING))
+
+
 def signalling_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pair of SIM and number with its drop count and the SIM's radio coverage."""
     signalling, samples, sites = read_tables(

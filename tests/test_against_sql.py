@@ -58,6 +58,7 @@ STATEMENTS = {
     "subscriber_profile": subscribers.PROFILES_SQL,
     "billing_summary": subscribers.SPEND_SUMMARY_SQL,
     "revenue_month_change": subscribers.MONTHLY_REVENUE_SQL,
+    "customer_base_movement": subscribers.BASE_MOVEMENT_SQL,
     "signalling_coverage": subscribers.SIGNALLING_COVERAGE_SQL,
     "persona_table": subscribers.PERSONA_SQL,
     "persona_corrected": subscribers.CORRECTED_PERSONA_SQL,
@@ -81,16 +82,19 @@ STATEMENTS = {
     "coverage_late_backfill": plans.BACKFILLED_COVERAGE_SQL,
     "profile_upsert": plans.CURRENT_CUSTOMERS_SQL,
     "package_history": plans.TARIFF_HISTORY_SQL,
+    "leaver_erasure": plans.ERASURE_ACCOUNT_SQL,
     "http_quality_upkeep": traffic.HTTP_QUALITY_SQL,
 }
-# Estimates, draws and fitted models, which other tests hold to their bounds.
+# Estimates, draws, plans and fitted models, which other tests hold to their bounds.
 WITHOUT_SQL = {
     "analyst_sql",
     "approx_active_sims",
     "approx_latency_percentiles",
     "detractor_prediction",
     "detractor_scores",
+    "latency_attribution",
     "lte_load_forecast",
+    "new_site_plan",
     "score_drivers",
     "subscriber_clusters",
     "survey_invitation_sample",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellfolio.ingest import feeds
 from cellfolio.ingest.customers import typed_contracts
 from cellfolio.plans import customer_exports, daily_coverage, http_increments, persona_upkeep
+from cellfolio.plans.erasure import ERASED_LAYOUTS, erase_leavers
 from cellfolio.sources.layouts import (
     BILLING,
     CONTRACTS,
@@ -20,7 +21,16 @@ from cellfolio.sources.layouts import (
 from cellfolio.storage.store import Store
 from cellfolio.subscribers.persona import PersonaSources
 from cellfolio.traffic.quality import summarise_http
-from tests.support import drop, landed_file, probe_line, records, rows_of, stamp, stopping_at_commit
+from tests.support import (
+    drop,
+    landed_file,
+    probe_line,
+    records,
+    rows_of,
+    rows_written,
+    stamp,
+    stopping_at_commit,
+)
 
 JANUARY, FEBRUARY, MARCH = date(2018, 1, 31), date(2018, 2, 28), date(2018, 3, 31)
 
@@ -145,6 +155,17 @@ def test_late_files_reach_every_number_they_concern_once(spark, store):
     assert rows_of(Store(spark, store).read(persona_upkeep.QUARANTINE), "raw_line") == [("short",)]
 
 
+def test_a_refresh_writes_only_the_numbers_that_it_changes(spark, store):
+    contracts = records(spark, CONTRACTS, *({"msisdn": str(number)} for number in range(10_000)))
+    others = [records(spark, layout) for layout in (BILLING, HTTP, SIGNALLING, MEASUREMENTS, SITES)]
+    persona_upkeep.create(PersonaSources(contracts, *others), MARCH, store)
+    late = landed_file("1", "http", *(probe_line("http", msisdn=str(n)) for n in range(100)))
+    persona_upkeep.refresh(records(spark, PROBE_LINES, *late), others[-1], store)
+    assert rows_written(f"{store}/persona", version=2) == 100
+    table = persona_upkeep.current_persona(spark, store)
+    assert table.selectExpr("count(*)", "count(games)").first() == (10_000, 100)
+
+
 def contract(number, day, tariff, on_net=None):
     details = {"package_name": tariff, "on_net": on_net}
     return {"msisdn": number, "payment_day": f"{day:%Y%m%d}", **details}
@@ -176,3 +197,26 @@ def test_tariff_history_does_not_depend_on_the_order_of_exports(spark, store, or
         ("returns", 3, "a", MARCH, None),
         ("steady", 1, "a", JANUARY, None),
     ]
+
+
+def test_erasure_decides_once_and_never_stores_a_leavers_row(spark, store):
+    seen = [(" +gone", "own"), ("", "own"), ("gone", "shared"), ("stays", "shared"), ("gone", "")]
+    contents = {
+        CONTRACTS.name: [contract("gone ", MARCH, "a", "否"), contract("gone", JANUARY, "a")],
+        SIGNALLING.name: [{"msisdn": number, "imsi": sim} for number, sim in seen],
+        MEASUREMENTS.name: [{"xdr_imsi": sim} for sim in ("own", "shared", "shared", "")],
+    }
+    tables = {one.name: records(spark, one, *contents.get(one.name, ())) for one in ERASED_LAYOUTS}
+    with stopping_at_commit(after=2):
+        erase_leavers(tables, store)
+
+    tables[CONTRACTS.name] = records(spark, CONTRACTS)
+    for _ in range(2):
+        assert [row for row in rows_of(erase_leavers(tables, store)) if row[1]] == [
+            (MEASUREMENTS.name, 4, 0, 1, 3),
+            (CONTRACTS.name, 2, 2, 0, 0),
+            (SIGNALLING.name, 5, 3, 1, 1),
+        ]
+        assert Store(spark, store).version == 7
+    every_file = spark.read.parquet(f"{store}/{SIGNALLING.name}")
+    assert rows_of(every_file, "msisdn", "imsi") == [("stays", "shared")]
