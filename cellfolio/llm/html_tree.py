@@ -16,7 +16,8 @@ PARAGRAPHS = HEADINGS | set("address caption dd dt figcaption hr legend li p pre
 _BLOCKS = CONTAINERS | PARAGRAPHS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_SHOWN = frozenset(
-    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+    "audio canvas iframe noscript object script select style svg template textarea title "
+    "video".split()
 )
 # For elements whose end tag is optional: the open elements that their start closes.
 _CLOSES = {
@@ -34,10 +35,11 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
+    "comment commentlist comments consent cookie cookies copyright disclaimer disqus footer gdpr "
+    "login masthead menu modal nav navbar navigation newsletter notice pagination paywall popup "
+    "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 # A class such as "has-sidebar" or "tag-cookies" describes its element and does not name it.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
@@ -99,7 +101,10 @@ class Page(HTMLParser):
             self.pieces.append(None if self._after_line_break else (self._open[-1], " "))
             self._after_line_break = True
         if tag not in _VOID:
-            self._enter(_element(tag, {name: value or "" for name, value in attrs}, self._open[-1]))
+            # In highlighted source code, a class such as "comment" is part of the text.
+            is_code = tag == "span" and (self._open_tags["pre"] or self._open_tags["code"])
+            attributes = {} if is_code else {name: value or "" for name, value in attrs}
+            self._enter(_element(tag, attributes, self._open[-1]))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -158,9 +163,9 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
     if tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
         return True
     # The id of a heading is made from its own words.
-    names = attributes.get("class", "") + " " + ("" if tag in HEADINGS else attributes.get("id", ""))
+    own_id = "" if tag in HEADINGS else attributes.get("id", "")
     words = {tag} & {"header"}
-    for name in names.split():
+    for name in f"{own_id} {attributes.get('class', '')}".split():
         own = {word.lower() for word in _NAME_WORD.findall(name)}
         if not own & _DESCRIBING_WORDS:
             words |= own

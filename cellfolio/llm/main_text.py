@@ -10,6 +10,7 @@ furniture counts as tags without text. Pages are independent: the job is one sca
 """
 
 import math
+from collections import defaultdict
 from itertools import groupby
 
 import pyarrow as pa
@@ -19,6 +20,10 @@ from pyspark.sql import functions as F
 from cellfolio.llm.frames import utf8, with_fields
 from cellfolio.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Page
 
+_POST_TAGS = frozenset({"article", "div", "li"})
+_SECTION_HEADINGS = frozenset({"h1", "h2", "h3"})
+_LONGEST_SIGNATURE = 40
+
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Each row with the ``text`` of its article and that text's ``n_chars``.
@@ -55,21 +60,48 @@ def main_text(html: str) -> str:
 
 
 def _settle_furniture(elements: list[Element]) -> None:
-    """Spare the wrappers of the whole article that only look like furniture; mark what is inside."""
+    """Spare wrappers of the article that look like furniture, add threads, and mark contents."""
     prose = {element: 0 if element.in_link else element.own_chars for element in elements}
+    holds_article = {element for element in elements if element.in_article}
     for element in reversed(elements[1:]):
         prose[element.parent] += prose[element]
         element.parent.has_headline |= element.has_headline
         element.parent.has_main |= element.has_main
-    has_article = any(element.in_article for element in elements)
-    holds_article = {element for element in elements if element.in_article}
-    for element in reversed(elements[1:]):
         if element in holds_article:
             holds_article.add(element.parent)
+
+    threads = _threads(elements, prose)
     for element in elements[1:]:
         is_bulk = element.has_headline and 2 * prose[element] > prose[elements[0]]
-        is_wrapper = element.has_main or (is_bulk and (element in holds_article or not has_article))
-        element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_wrapper)
+        if element.has_main or (is_bulk and (element in holds_article or not holds_article)):
+            element.is_furniture = False
+        element.is_furniture |= element.parent.is_furniture or element in threads
+
+
+def _threads(elements: list[Element], prose: dict[Element, int]) -> set[Element]:
+    """Reader comments without a telling name, which may well outweigh their article.
+
+    A thread comes after the container that holds headline and paragraphs, and most of its text lies
+    in posts: containers that open with a few words of their own, such as a name or a date.
+    """
+    opener, posts = {}, defaultdict(list)
+    for element in reversed(elements):
+        if element.own_chars:
+            opener[element] = element
+        if first := opener.get(element):
+            opener[element.parent] = first
+            is_signed = first.tag not in _SECTION_HEADINGS and first.own_chars <= _LONGEST_SIGNATURE
+            if is_signed and first is not element and element.tag in _POST_TAGS:
+                posts[element.parent].append(prose[element])
+
+    threads, after_story = set(), set()
+    for element in elements[1:]:
+        own = posts.get(element, ())
+        if element.parent in after_story and len(own) > 1 and 5 * sum(own) > 4 * prose[element]:
+            threads.add(element)
+        if element.tag == "p" and element.parent.has_headline and element.parent.tag != "header":
+            after_story.add(element.parent.parent)
+    return threads
 
 
 def _measure(elements: list[Element]) -> None:
@@ -127,7 +159,7 @@ def _select(elements: list[Element]) -> set[Element]:
 
 
 def _further_parts(elements: list[Element], path: list[Element], threshold: float) -> list[Element]:
-    """What belongs to a core outside any ``article``: its headline, and dense siblings of its kind."""
+    """What belongs to a core outside any ``article``: its headline, and dense siblings like it."""
     core = path[0]
     beside = {element.parent: element for element in path[:2] if element.parent}
     parts = []
@@ -138,8 +170,8 @@ def _further_parts(elements: list[Element], path: list[Element], threshold: floa
         is_typed = kin.classes or kin.tag == "section"
         is_alike = is_typed and (element.tag, element.classes) == (kin.tag, kin.classes)
         is_title = element.has_headline and not kin.has_headline
-        if is_title or (is_enclosed and element.tag in HEADINGS and not core.has_headline):
-            parts.append(element)
-        elif element.density >= threshold and (is_alike or (is_enclosed and element.tag in PARAGRAPHS)):
+        is_heading = is_enclosed and element.tag in HEADINGS and not core.has_headline
+        continues = is_alike or (is_enclosed and element.tag in PARAGRAPHS)
+        if is_title or is_heading or (continues and element.density >= threshold):
             parts.append(element)
     return parts

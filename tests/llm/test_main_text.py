@@ -27,16 +27,17 @@ PARTS = {
     "small": prose(4, 12),
 }
 LAYOUTS = {
-    "semantic": "<header><h1>Site</h1>{links}</header><main><article><header>{title}</header>{start}"
-    "<aside>{small}</aside>{end}<footer>{small}</footer></article><section id=comments>{chatter}"
-    "</section></main><footer>{small}</footer>",
-    "named": "<div class=cookie-bar><p>{small}</div><div class='page has-sidebar'><div id=story>{title}"
-    "{start}<div class=adSlot>{small}</div>{end}<form><p>{small}</form></div><div class=sidebar>"
-    "{chatter}</div></div>",
+    "semantic": "<header><h1>Site</h1>{links}</header><main><article><header>{title}</header>"
+    "{start}<aside>{small}</aside>{end}<footer>{small}</footer></article><section id=comments>"
+    "{chatter}</section></main><footer>{small}</footer>",
+    "named": "<div class=cookie-bar><p>{small}</div><div class='page has-sidebar'><div id=story>"
+    "{title}{start}<div class=adSlot>{small}</div>{end}<form><p>{small}</form></div>"
+    "<div class=sidebar>{chatter}</div></div>",
     "unnamed": "<div class=a>{links}</div><div class=b><div class=c>{title}<div class=d>{start}"
     "<div class=e>{links}</div>{end}</div></div><div class=f>{links}<p>{small}</div></div>"
     "<div class=g>{small} <a href=/>Imprint</a></div>",
-    "unnamed replies": "<div>{links}</div><div><div>{title}{start}{end}</div><div>{replies}</div></div>",
+    "replies": "<div>{links}</div><div><div>{title}{start}{end}</div><div>{replies}</div></div>",
+    "long replies": "<div>{links}</div><div>{title}{start}{end}</div><div>{chatter}</div>",
     "bare": "<div>{links}</div><div>{small}</div><div>{title}{start}{end}</div><div>{small}</div>",
     "split": "<nav>{links}</nav><div>{title}<div class=part>{start}</div><div class=x>{links}</div>"
     "<div class=part>{end}</div></div>",
@@ -60,6 +61,7 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<p> un<b>bro</b>ken\n\t line<br>goes <a href=x>on</a> </p>", "unbroken line goes on"),
         ('<p title="a > b">x<script>s="</p><p>no"</script><!-- <p>no -->y', "xy"),
         ("<p><b>open<br><p>next</i></div><p hidden>no<p>last", "open\n\nnext\n\nlast"),
+        ("<pre>x <span class=comment># why</span></pre>", "x # why"),
         ("1 < 2 <![bogus[ x ]]>ok", "1 < 2 ok"),
         ("<nav>only a menu</nav><footer>and a footer</footer>", ""),
         pytest.param("<div>" * 30_000 + "deep", "deep", id="deep"),
