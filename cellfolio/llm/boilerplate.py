@@ -65,9 +65,10 @@ def _hashed_lines(documents: DataFrame, site: str, id_column: str, text: str) ->
         F.xxhash64(F.isnull(site), site).alias("site"),
         F.col(text).alias("text"),
     )
+    lines = F.posexplode(F.split("text", "\n")).alias("number", "content")
     content = F.btrim("content", F.lit(_OUTER_SPACE))
     return (
-        rows.select("row", "id", "site", F.posexplode(F.split("text", "\n")).alias("number", "content"))
+        rows.select("row", "id", "site", lines)
         .where(content != "")
         .select("row", "id", "site", "number", F.xxhash64(content).alias("line"))
     )

@@ -34,7 +34,7 @@ _LEAST_LOAD = 250
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are similar if they share ``percent`` of the union of their shingles of ``words``."""
+    """Texts are similar if they share ``percent`` of the union of their shingles of ``words``."""
 
     words: int = 5
     percent: int = 80
@@ -49,7 +49,7 @@ class Similarity:
 
 
 class _Member(NamedTuple):
-    """A document in a tile. Of the sides 0 and 1, documents meet only the other; side 2 meets all."""
+    """A document in a tile. Sides 0 and 1 meet only each other, and side 2 meets itself."""
 
     tile: int
     component: int
@@ -78,8 +78,8 @@ def verified_components(
     def connect(links: DataFrame) -> DataFrame:
         return stage(connected_components(links).toDF("id", "component"), "components")
 
-    seats = candidates.withColumn("home", F.explode("homes")).drop("homes")
-    seats = seats.withColumn("load", F.least(F.greatest("size", F.lit(_LEAST_LOAD)), F.lit(block_shingles)))
+    load = F.least(F.greatest("size", F.lit(_LEAST_LOAD)), F.lit(block_shingles))
+    seats = candidates.withColumn("home", F.explode("homes")).withColumn("load", load).drop("homes")
     blocks = seats.groupBy("home").agg(F.ceil(F.sum("load") / block_shingles).alias("blocks"))
     large = stage(blocks.where(F.col("blocks") > 1), "large-homes")
     seats = join_lookup(seats, large, "home")
@@ -143,7 +143,7 @@ def _link_tiles(
     tiles = (list(tile) for _, tile in groupby(members(), attrgetter("tile")))
     links = (link for tile in tiles if len(tile) > 1 for link in _link(tile, similarity))
     for some in batched(links, 10_000):
-        yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*some)], ["source", "target"])
+        yield pa.record_batch(list(np.array(some, np.int64).T), ["source", "target"])
 
 
 def _link(members: Sequence[_Member], similarity: Similarity) -> set[tuple[int, int]]:

@@ -1,9 +1,10 @@
 """Mixing a corpus to target weights when a document belongs to several domains in part.
 
 Each document ``d`` gets a rate ``r``, its expected number of copies. With ``t`` its tokens and
-``p`` its posterior, domain ``k`` then expects the sum of ``r * t * p[k]`` tokens. Projected gradient
-descent minimises the squared misses of the targets, each divided by the domain's own tokens. In
-that scaling a step of length one is always stable, and small domains settle as fast as large ones.
+``p`` its posterior, domain ``k`` then expects the sum of ``r * t * p[k]`` tokens. Projected
+gradient descent minimises the squared misses of the targets, each divided by the domain's own
+tokens. In that scaling a step of length one is always stable, and small domains settle as fast as
+large ones.
 
 A step moves every rate by its posterior times one short vector, and clips it. The rates are thus a
 function of the posteriors and the steps so far: an iteration is one aggregation over a narrow

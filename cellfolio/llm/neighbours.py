@@ -105,7 +105,8 @@ def search(
             tiled(index.rows, "index_block", index_blocks, "query_block", query_blocks),
         )
     )
-    found = asking.cogroup(indexed).applyInArrow(search_tile, "query_id long, id long, score double")
+    schema = "query_id long, id long, score double"
+    found = asking.cogroup(indexed).applyInArrow(search_tile, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = found.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score")
     return ranked.where(F.col("rank") <= k)

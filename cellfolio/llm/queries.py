@@ -73,7 +73,7 @@ def domain_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's token count, with digests of its token ids and of the bytes they decode to."""
+    """Each document's token count, with digests of its ids and of the bytes they decode to."""
 
     def digest_ids(lists: pa.Array) -> pa.Array:
         packed = (ids.values.to_numpy().astype("<u4") for ids in lists)

@@ -58,9 +58,8 @@ def assign_shards(
         by_text = F.shiftleft(F.shiftright(F.xxhash64(text), 24), 24)
         key = by_text + F.shiftrightunsigned(F.xxhash64(id_column), 40)
     key_name, range_name = unused_name(documents, "key"), unused_name(documents, "range")
-    keyed = documents.withColumns(
-        {key_name: F.coalesce(key.cast("long"), F.lit(0)), "size": F.octet_length(text).cast("long") + 1}
-    )
+    size = F.octet_length(text).cast("long") + 1
+    keyed = documents.withColumns({key_name: F.coalesce(key.cast("long"), F.lit(0)), "size": size})
 
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_shard = -(-tasks // shards)

@@ -2,9 +2,9 @@
 
 A bucket is a stretch of the suffix array whose suffixes agree as far as they have been compared,
 and a suffix's bucket pointer is the place where its bucket starts. The first buckets are those of
-equal q-grams. A bucket is refined by sorting its suffixes on the pointers of the suffixes some bytes
-later; the updated pointers are the sort keys of the next refinement, so the depth multiplies each
-time and no byte is compared twice. Buckets of one suffix are finished and drop out.
+equal q-grams. A bucket is refined by sorting its suffixes on the pointers of the suffixes some
+bytes later; the updated pointers are the sort keys of the next refinement, so the depth multiplies
+each time and no byte is compared twice. Buckets of one suffix are finished and drop out.
 """
 
 import numpy as np

@@ -41,4 +41,6 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns named like the operators' working columns, and like ``names``."""
-    return rows.select("*", *(F.lit("mine").alias(name) for name in [*WORKING_NAMES.split(), *names]))
+    return rows.select(
+        "*", *(F.lit("mine").alias(name) for name in [*WORKING_NAMES.split(), *names])
+    )

@@ -40,14 +40,18 @@ def test_the_threshold_is_exact_where_sketches_only_estimate(strained):
     """Line ``n`` stands on ``n`` sites, for counts far below, around and far above 3,000."""
     counts = F.lit([100, *range(2_990, 3_010), 6_000])
     text = F.array_join(F.filter(counts, lambda n: n > F.col("id")).cast("array<string>"), "\n")
-    rows = strained.range(6_000).select(F.col("id").alias("doc_id"), F.hex("id").alias("source"), text.alias("text"))
+    rows = strained.range(6_000).select(
+        F.col("id").alias("doc_id"), F.hex("id").alias("source"), text.alias("text")
+    )
     first = remove_boilerplate(rows, min_sites=3_000).where("doc_id = 0").first()
     assert first.text.split("\n") == [str(n) for n in (100, *range(2_990, 3_000))]
 
 
 def test_odd_tables(spark):
     long = "\n".join(f"line {n}\nmenu" for n in range(50_000))
-    rows = [(None, "a", "menu\nx"), (None, "b", "y\nmenu"), *[(1, "a", "z\nmenu")] * 2, (1, "a", long)]
+    rows = [
+        (None, "a", "menu\nx"), (None, "b", "y\nmenu"), *[(1, "a", "z\nmenu")] * 2, (1, "a", long)
+    ]
     cleaned = remove_boilerplate(with_clashes(frame(spark, SCHEMA, rows), "n_lines"), min_sites=2)
     assert rows_of(cleaned, "doc_id", "text", "lines") == [
         (None, "x", "mine"),

@@ -45,7 +45,9 @@ def varied_corpus():
 @pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity()], ids=str)
 def test_groups_equal_those_of_all_pairs(spark, similarity):
     texts = varied_corpus()
-    assert rows_of(similar_groups(documents(spark, texts), similarity)) == brute_force(texts, similarity)
+    assert rows_of(similar_groups(documents(spark, texts), similarity)) == brute_force(
+        texts, similarity
+    )
 
 
 def test_a_crowd_in_many_blocks_loses_no_link(strained):

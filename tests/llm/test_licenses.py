@@ -52,7 +52,9 @@ def test_the_filters_lose_no_match(spark, percent):
 
 
 def test_odd_tables(spark):
-    rows = [(None, "All rights reserved."), (None, "none"), *[(1, "All rights reserved")] * 2, (1, "")]
+    rows = [
+        (None, "All rights reserved."), (None, "none"), *[(1, "All rights reserved")] * 2, (1, "")
+    ]
     scanned = scan_licenses(with_clashes(frame(spark, "doc_id long, text string", rows), "labels"))
     assert rows_of(scanned, "doc_id", "labels") == [
         (None, ""),

@@ -15,14 +15,19 @@ from tests.support import data_dir, frame, rows_of
 def corpus(spark):
     """Domain ``a`` outnumbers ``b`` and ``c``, and one text in ten could be of any of them."""
     names = ["abaacaabab"[n % 10] if n % 10 else "abc"[n % 3] for n in range(1_500)]
-    texts = [prose(n, 20 + n % 30, 40).replace("w", name if n % 10 else "w") for n, name in enumerate(names)]
+    texts = [
+        prose(n, 20 + n % 30, 40).replace("w", name if n % 10 else "w")
+        for n, name in enumerate(names)
+    ]
     rows = documents(spark, texts)
     labels = frame(spark, "doc_id long, name string", enumerate(names[:600]))
     return rows, fit_domain_model(rows, labels, F.col("name"))
 
 
 def domain_tokens(mixed, amount):
-    tokens, posteriors, amounts = map(np.array, zip(*rows_of(mixed, "n_tokens", "posterior", amount)))
+    tokens, posteriors, amounts = map(
+        np.array, zip(*rows_of(mixed, "n_tokens", "posterior", amount))
+    )
     return (tokens * amounts) @ posteriors / tokens.sum()
 
 
@@ -46,8 +51,12 @@ def test_targets_out_of_reach_get_the_constrained_optimum(corpus):
 
 def test_odd_tables(spark, corpus):
     rows = [*enumerate(ODD_TEXTS), (None, "a1 a2"), *[(50, "b1 b2")] * 2, (60, prose(1, 200_000))]
-    table = with_clashes(frame(spark, "doc_id long, text string", rows), "rate", "posterior", "domain")
-    mixed = rows_of(mix_to_targets(table, corpus[1], {"a": 1, "b": 1, "z": 9}), "doc_id", "rate", "copies")
+    table = with_clashes(
+        frame(spark, "doc_id long, text string", rows), "rate", "posterior", "domain"
+    )
+    mixed = rows_of(
+        mix_to_targets(table, corpus[1], {"a": 1, "b": 1, "z": 9}), "doc_id", "rate", "copies"
+    )
     assert len(mixed) == len(rows) and all(0 <= rate <= 4 for _, rate, _ in mixed)
     assert mixed[1:4] == [(0, 0, 0), (1, 0, 0), (2, 0, 0)] and mixed[-2] == mixed[-3]
     assert mix_to_targets(documents(spark, []), corpus[1], {"a": 1}).collect() == []

@@ -17,7 +17,9 @@ def recall(result, vectors, k=20):
     """The share of true neighbours found, having checked ranks and scores. Ids are positions."""
     rows, vectors, hits = rows_of(result), np.array(vectors, np.float64), 0
     queries = range(0, len(vectors), 20)
-    assert [row[:2] for row in rows] == [(query, rank + 1) for query in queries for rank in range(k)]
+    assert [row[:2] for row in rows] == [
+        (query, rank + 1) for query in queries for rank in range(k)
+    ]
     for at, query in enumerate(queries):
         _, _, found, scores = zip(*rows[at * k : (at + 1) * k])
         exact = vectors @ vectors[query]
@@ -37,9 +39,13 @@ def test_recall_on_the_supplied_embeddings(spark):
 @pytest.mark.parametrize("dimension", [3, 100])
 def test_recall_over_many_blocks_with_uneven_lengths_and_an_offset(strained, dimension):
     draw = np.random.default_rng(dimension)
-    vectors = ((draw.normal(size=(3_000, dimension)) + 2) * draw.lognormal(size=(3_000, 1))).astype("f4")
+    vectors = ((draw.normal(size=(3_000, dimension)) + 2) * draw.lognormal(size=(3_000, 1))).astype(
+        "f4"
+    )
     table = frame(strained, SCHEMA, enumerate(vectors.tolist()))
-    result = search(build_index(table), table.where("vec_id % 20 = 0"), block_values=120 * dimension)
+    result = search(
+        build_index(table), table.where("vec_id % 20 = 0"), block_values=120 * dimension
+    )
     assert recall(result, vectors) >= 0.98
 
 
@@ -47,7 +53,9 @@ def test_estimates_are_unbiased_and_their_errors_calibrated():
     draw = np.random.default_rng(0)
     vectors, rotation = draw.normal(size=(20_000, 64)), np.linalg.qr(draw.normal(size=(64, 64))).Q
     codes, scale, error = neighbours._encode(vectors, np.zeros(64), rotation).flatten()
-    signs = np.unpackbits(np.frombuffer(b"".join(codes.to_pylist()), np.uint8)).reshape(-1, 64) * 2.0 - 1
+    signs = np.unpackbits(
+        np.frombuffer(b"".join(codes.to_pylist()), np.uint8)
+    ).reshape(-1, 64) * 2.0 - 1
     misses = (signs @ rotation[0] * scale.to_numpy() - vectors[:, 0]) / error.to_numpy()
     assert (misses.mean(), misses.std()) == pytest.approx((0, 1), abs=0.05)
 

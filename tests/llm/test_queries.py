@@ -67,10 +67,14 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark):
     words = dict(mixed.groupBy("lang").agg(F.sum(F.size(F.split("text", r"\s+")))).collect())
     for lang in ("en", "de", "fr", "es"):
         assert words[lang] / sum(words.values()) == pytest.approx(DOMAIN_WEIGHTS[lang], abs=0.06)
-    assert rows_of(docs, "doc_id", "round_trips") == [(at, True) for (at,) in rows_of(mixed, "doc_id")]
+    assert rows_of(docs, "doc_id", "round_trips") == [
+        (at, True) for (at,) in rows_of(mixed, "doc_id")
+    ]
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     frame(spark, SCHEMA, []).write.parquet(f"{tmp_path}/documents.parquet")
-    frame(spark, "doc_id long, quality int, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
+    frame(spark, "doc_id long, quality int, toxic int", []).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

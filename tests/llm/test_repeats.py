@@ -18,7 +18,9 @@ from tests.support import data_dir, frame, rows_of
 
 def brute_force(texts, window):
     encoded = [(text or "").encode() for text in texts]
-    counts = Counter(data[at : at + window] for data in encoded for at in range(len(data) - window + 1))
+    counts = Counter(
+        data[at : at + window] for data in encoded for at in range(len(data) - window + 1)
+    )
     for data in encoded:
         removed = bytearray(len(data))
         for at in range(len(data) - window + 1):
@@ -73,7 +75,9 @@ def test_small_windows_over_a_small_alphabet(spark, window):
 
 def test_a_passage_in_most_documents_is_split_by_longer_grams(strained):
     passage = prose(0, 120)
-    texts = [f"{prose(n, 30)} {passage[n : 390 + 2 * n]} {prose(n % 9 + 500, 9)}" for n in range(1, 120)]
+    texts = [
+        f"{prose(n, 30)} {passage[n : 390 + 2 * n]} {prose(n % 9 + 500, 9)}" for n in range(1, 120)
+    ]
     texts += [*[prose(999, 90)] * 40, *(f"{n}{'abc' * (125 + n)}{n}" for n in range(60))]
     assert_exact(strained, texts, 400, crowded_bytes=2_000)
 
@@ -94,8 +98,8 @@ def test_odd_tables(spark):
 def test_digests_of_the_supplied_documents(spark):
     folder = data_dir("sf0.001")
     ids, texts = zip(*rows_of(read_table(spark, folder, "documents"), "doc_id", "text"))
-    expected = [
-        (doc_id, size := len(text.encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, text, (kept, spans) in zip(ids, texts, brute_force(texts, 400))
-    ]
+    expected = []
+    for doc_id, text, (kept, spans) in zip(ids, texts, brute_force(texts, 400)):
+        size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, size, size - len(kept), len(spans), digest))
     assert rows_of(substring_dedup(spark, folder)) == expected

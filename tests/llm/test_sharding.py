@@ -40,7 +40,9 @@ def test_odd_tables(spark):
     rows = [*enumerate(ODD_TEXTS), (None, None), (50, "x" * 500_000), *[(60, "again")] * 3]
     table = with_clashes(frame(spark, "doc_id long, text string", rows), "shard", "slot")
     placed = [row for rows in shards_of(assign_shards(table)).values() for row in rows]
-    assert sorted(row.size for row in placed) == sorted(len((t or "").encode()) + 1 for _, t in rows)
+    assert sorted(row.size for row in placed) == sorted(
+        len((t or "").encode()) + 1 for _, t in rows
+    )
     assert len({row.shard for row in placed if row.doc_id == 60}) == 1
     assert {(row.key, row.range) for row in placed} == {("mine", "mine")}
     assert assign_shards(documents(spark, [])).collect() == []
@@ -51,4 +53,6 @@ def test_rows_are_exchanged_once_and_written_by_shard(spark, tmp_path):
     sharded = assign_shards(rows, 4)
     assert final_plan(sharded).count("Exchange") == 1
     write_shards(sharded, str(tmp_path / "shards"))
-    assert rows_of(spark.read.parquet(str(tmp_path / "shards")), *sharded.columns) == rows_of(sharded)
+    assert rows_of(spark.read.parquet(str(tmp_path / "shards")), *sharded.columns) == rows_of(
+        sharded
+    )
