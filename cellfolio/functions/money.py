@@ -26,8 +26,10 @@ def total(amounts: Column) -> Column:
 
 def difference(first: Column, second: Column) -> Column:
     """``first - second``, where a missing amount counts as zero."""
+    # A wider type for the zero would cost the fraction some of its digits.
+    zero = F.lit(0).cast("byte")
     whole, fraction, beyond = (
-        F.coalesce(first[part], F.lit(0).cast("byte")) - F.coalesce(second[part], F.lit(0).cast("byte"))
+        F.coalesce(first[part], zero) - F.coalesce(second[part], zero)
         for part in ("whole", "fraction", "beyond")
     )
     return _carried(whole, fraction, beyond)

@@ -43,7 +43,8 @@ def create(
         lambda: store.append(CUSTOMERS, customers(sources.contracts, sources.billing, as_of)),
         lambda: _add_totals(store, *feeds, sources.sites, rules),
     )
-    PERSONA.upsert(store, assemble(numbers, http_measures(http), drops, coverage_measures(coverage)))
+    rows = assemble(numbers, http_measures(http), drops, coverage_measures(coverage))
+    PERSONA.upsert(store, rows)
     store.commit(rules=asdict(rules))
 
 

@@ -1,8 +1,8 @@
 """Reading CSV files with a header by one rule at every size, and always in parallel.
 
 A value is quoted only if it starts with a quote; a quote further inside is ordinary text. Outside
-quotes, LF, CRLF and CR each end a record, and a record of only white space is skipped. Inside quotes
-everything is kept. A quote that is never closed, or closed in mid-value, fails the job.
+quotes, LF, CRLF and CR each end a record, and a record of only white space is skipped. Inside
+quotes everything is kept. A quote that is never closed, or closed in mid-value, fails the job.
 
 A quick scan finds the files in which a quoted value runs over a line end. Spark's reader takes all
 others line by line. The lines of those few are first joined into records.
@@ -81,14 +81,15 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
         raise InputError(f"{unclosed.file} has a quote that is never closed")
 
     earlier = F.sum(by_case("ends_if")).over(in_file) - by_case("ends_if")
-    ended = F.count_if(~by_case("open_if")).over(in_split.rowsBetween(Window.unboundedPreceding, -1))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "order", "value")))["value"], "\n")
+    lines_before = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    ended = F.count_if(~by_case("open_if")).over(lines_before)
+    in_order = F.sort_array(F.collect_list(F.struct("split", "order", "value")))
     return (
         lines.join(splits.select(*split, "starts_in", earlier.alias("earlier")), split)
         .where(has_text | by_case("open_if"))
         .withColumn("number", F.col("earlier") + ended)
         .groupBy("file", "number")
-        .agg(text.alias("text"))
+        .agg(F.array_join(in_order["value"], "\n").alias("text"))
     )
 
 
@@ -100,7 +101,8 @@ def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """
     if_out, if_in, flipped = F.col("open_if_out"), F.col("open_if_in"), F.col("flipped")
     last_set = F.last(F.when(if_out == if_in, if_out != flipped), ignorenulls=True).over(in_order)
-    return steps.withColumn("flipped", F.count_if(if_out & ~if_in).over(in_order) % 2 == 1).withColumns(
+    flips = F.count_if(if_out & ~if_in).over(in_order)
+    return steps.withColumn("flipped", flips % 2 == 1).withColumns(
         {
             "open_if_out": F.coalesce(last_set, F.lit(False)) != flipped,
             "open_if_in": F.coalesce(last_set, F.lit(True)) != flipped,

@@ -168,13 +168,16 @@ class Store:
             for folder in entry["folders"]:
                 tiers[tier_of(folder)][folder.partition("/")[2]].append(folder)
             for groups in tiers.values():
-                if due := [one for group in groups.values() if len(group) >= least for one in group]:
+                due = [one for group in groups.values() if len(group) >= least for one in group]
+                if due:
                     rows = self._read(table, due, StructType.fromJson(entry["schema"]))
                     suffix = f"-{max(map(_times_merged, due)) + 1}"
                     merged, _ = self._write(table, table.arranged(rows), suffix)
                     entry["folders"] = sorted(set(entry["folders"]) - set(due)) + merged
 
-    def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> tuple[list[str], DataFrame]:
+    def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> tuple[
+        list[str], DataFrame
+    ]:
         write = f"write=v{self.version + 1}-{uuid4().hex}{suffix}"
         target = self._root / f"{table.name}/{write}"
         written = write_table(rows, target.path, table.partition_by)

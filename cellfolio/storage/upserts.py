@@ -25,11 +25,12 @@ class KeyedTable:
         """Put rows in place of those stored under their keys."""
         state = store.notes.setdefault(self.name, {"revision": 0, "folded": 0, "appended": 0})
         state["revision"] += bool(state["folded"])
-        written = store.append(Table(self.name), rows.withColumn("revision", F.lit(state["revision"])))
+        table = Table(self.name)
+        written = store.append(table, rows.withColumn("revision", F.lit(state["revision"])))
         state["appended" if state["revision"] else "folded"] += written.count()
         if state["appended"] > state["folded"]:
-            folded = self.read(store).withColumn("revision", F.lit(0)).hint("rebalance")
-            state.update(revision=0, appended=0, folded=store.replace(Table(self.name), folded).count())
+            folded = table.arranged(self.read(store).withColumn("revision", F.lit(0)))
+            state.update(revision=0, appended=0, folded=store.replace(table, folded).count())
 
     def read(self, store: Store) -> DataFrame:
         """The current rows. While the changed keys are few, the table needs no shuffle."""
@@ -37,6 +38,7 @@ class KeyedTable:
         if not store.notes[self.name]["appended"]:
             return rows.drop("revision")
         keyed = rows.withColumn("_key", F.struct(*self.key))
-        changed = keyed.where("revision > 0").groupBy("_key").agg(F.max("revision").alias("_latest"))
+        latest = F.max("revision").alias("_latest")
+        changed = keyed.where("revision > 0").groupBy("_key").agg(latest)
         current = join_lookup(keyed, changed, "_key").where("revision = coalesce(_latest, 0)")
         return current.drop("_key", "_latest", "revision")

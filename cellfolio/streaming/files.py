@@ -20,7 +20,7 @@ def stream_files(
 
     Args:
         file_format: ``raw`` is the source's own format. CSV exports must then have the layout's
-            columns in order and one record on each line; a file with another header fails the stream.
+            columns in order and a record per line; a file with another header fails the stream.
         max_bytes_per_batch: work off a backlog in batches of about this size.
     """
     reader = spark.readStream

@@ -40,14 +40,16 @@ def base_movement(contracts: DataFrame, billing: DataFrame) -> DataFrame:
         .select("export_day", "amount", F.inline(_moves()))
         .withColumn("amount", F.when(F.col("move") == "leavers", F.col("amount")))
     )
-    every_export = states.select("package_name").distinct().withColumn("export_day", F.explode(days))
+    tariffs = states.select("package_name").distinct()
+    every_export = tariffs.withColumn("export_day", F.explode(days))
 
+    so_far = Window.partitionBy("package_name").orderBy("export_day")
     gained = F.col("joiners") + F.col("switched_in") - F.col("switched_out") - F.col("leavers")
     return (
         stack(moves, every_export)
         .groupBy("export_day", "package_name")
         .agg(total, *(F.count_if(F.col("move") == move).alias(move) for move in _MOVES))
-        .withColumn("closing", F.sum(gained).over(Window.partitionBy("package_name").orderBy("export_day")))
+        .withColumn("closing", F.sum(gained).over(so_far))
         .withColumn("opening", F.col("closing") - gained)
         .where(F.isnotnull(export_before) & (F.col("opening") + F.col("closing") > 0))
         .select(

@@ -152,10 +152,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(statement: str, tables_dir: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL with the tables of a folder as views."""
     connection = duckdb.connect()
-    for layout in ALL_LAYOUTS:
-        path = Path(tables_dir, f"{layout.name}.parquet")
+    for path in Path(tables_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {layout.name} AS FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection.sql(statement)
 
 

@@ -108,7 +108,9 @@ def test_no_amount_is_too_large_or_too_fine_to_count(spark):
     summary = rows_of(spend_summary(billing), "msisdn", "package_type", "arpu_t")
     assert [row[1:] for row in summary] == list(sums.values())
     months = rows_of(monthly_revenue(billing), "payment_day", "msisdn", "revenue", "revenue_change")
-    assert [row[2:] for row in months] == [*((total, None) for _, total in sums.values()), (0, 1e40)]
+    assert [row[2:] for row in months] == [
+        *((total, None) for _, total in sums.values()), (0, 1e40)
+    ]
 
 
 def test_revenue_change_needs_the_calendar_month_before(spark):

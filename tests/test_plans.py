@@ -12,7 +12,14 @@ from cellfolio.network.incidents import episode_impact
 from cellfolio.operators import joins, timeline
 from cellfolio.radio.coverage import sim_coverage
 from cellfolio.signalling.causes import activity_before_drops
-from cellfolio.sources.layouts import HTTP, LTE_COUNTERS, MEASUREMENTS, PROBE_LINES, SIGNALLING, SITES
+from cellfolio.sources.layouts import (
+    HTTP,
+    LTE_COUNTERS,
+    MEASUREMENTS,
+    PROBE_LINES,
+    SIGNALLING,
+    SITES,
+)
 from cellfolio.sources.probes import feed_records
 from cellfolio.sources.tables import read_table
 from cellfolio.storage.ledger import take_new_deliveries

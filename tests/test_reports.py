@@ -90,7 +90,9 @@ def test_revenue_follows_the_records(spark):
     others = [{"msisdn": "a", "eci": "work"}, {"msisdn": "unbilled", "eci": "work"}]
     http = records(spark, HTTP, *[at_home] * 3, *others)
     bills = {"a": "100", "offline": "7", None: "2"}
-    billing = records(spark, BILLING, *({"msisdn": who, "arpu": arpu} for who, arpu in bills.items()))
+    billing = records(
+        spark, BILLING, *({"msisdn": who, "arpu": arpu} for who, arpu in bills.items())
+    )
     assert rows_of(revenue_by_cell(http, billing)) == [
         (None, 2, 9, 0),
         ("home", 1, 75, 0),

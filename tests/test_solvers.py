@@ -15,13 +15,19 @@ from tests.support import records, rows_of
 
 def test_latency_factors_solve_the_ridge_regression(spark):
     draw = random.Random(1)
-    visits = [(cell, draw.choice([0, cell % 7, draw.randrange(9)])) for cell in draw.choices(range(12), k=3_000)]
+    visits = [
+        (cell, draw.choice([0, cell % 7, draw.randrange(9)]))
+        for cell in draw.choices(range(12), k=3_000)
+    ]
     waits = [round(draw.lognormvariate(4 + cell / 10 + host / 4, 0.5)) for cell, host in visits]
     rows = [
-        {"eci": f"{cell:02d}", "host": f"H{host}:80", "http_status": "200", "first_packet_latency": str(wait)}
+        {"eci": f"{cell:02d}", "host": f"H{host}:80", "first_packet_latency": str(wait)}
+        | {"http_status": "200"}
         for (cell, host), wait in zip(visits, waits)
     ]
-    unused = [{"http_status": "400"}, {"first_packet_latency": "1e999"}, {"eci": ""}, {"host": None}]
+    unused = [
+        {"http_status": "400"}, {"first_packet_latency": "1e999"}, {"eci": ""}, {"host": None}
+    ]
     result = latency_factors(records(spark, HTTP, *rows, *(rows[0] | flaw for flaw in unused)))
 
     design = np.zeros((len(visits), 21))
@@ -37,7 +43,10 @@ def test_latency_factors_solve_the_ridge_regression(spark):
 
 def test_sites_are_those_of_one_choice_at_a_time(spark):
     draw = random.Random(2)
-    weak = {(104_990 + draw.randrange(40), 28_000 + draw.randrange(25)): draw.randrange(4) for _ in range(160)}
+    weak = {
+        (104_990 + draw.randrange(40), 28_000 + draw.randrange(25)): draw.randrange(4)
+        for _ in range(160)
+    }
     rows = [
         {"longitude": f"{x / 1000:.3f}", "latitude": f"{y / 1000:.3f}", "s_rsrp": rsrp}
         for (x, y), count in weak.items()
@@ -47,9 +56,13 @@ def test_sites_are_those_of_one_choice_at_a_time(spark):
     def metres(*squares):
         (lon, lat), (other_lon, other_lat) = np.radians((np.array(squares) + 0.5) / 1000)
         east = math.cos(lat) * math.cos(other_lat) * math.sin((lon - other_lon) / 2) ** 2
-        return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(math.sin((lat - other_lat) / 2) ** 2 + east))
+        return 2 * EARTH_RADIUS_M * math.asin(
+            math.sqrt(math.sin((lat - other_lat) / 2) ** 2 + east)
+        )
 
-    reach = {site: [square for square in weak if metres(site, square) <= 500] for site in sorted(weak)}
+    reach = {
+        site: [square for square in weak if metres(site, square) <= 500] for site in sorted(weak)
+    }
     expected = []
     while max((gains := {site: sum(map(weak.get, reach[site])) for site in reach}).values()) >= 10:
         site = max(gains, key=gains.get)

@@ -85,7 +85,9 @@ SPANNING_LINES = {
 
 
 @pytest.mark.parametrize("copies", [1, 12])
-@pytest.mark.parametrize("lines", [ODD_LINES, ODD_LINES | SPANNING_LINES], ids=["plain", "spanning"])
+@pytest.mark.parametrize(
+    "lines", [ODD_LINES, ODD_LINES | SPANNING_LINES], ids=["plain", "spanning"]
+)
 def test_odd_lines_read_alike_in_any_file(spark, tmp_path, lines, copies):
     header = ",".join(BILLING.columns)
     write(tmp_path / "a.csv", f"\ufeff{header}\r\n" + "".join(lines) * copies)

@@ -39,7 +39,9 @@ def run(spark, tmp_path):
 def report(cell, succeeded=100, attempts=100, hour=10, day=29, **counters):
     """An hour of a cell of station 0, so that the cell's number is its eci."""
     values = {"rrc_succ": succeeded, "rrc_att": attempts, "erab_succ": 1, "erab_att": 1, **counters}
-    values |= {"lncel_enb_id": 0, "lncel_lcr_id": cell, "period_start": moment(f"{hour:02d}:00", day)}
+    values |= {
+        "lncel_enb_id": 0, "lncel_lcr_id": cell, "period_start": moment(f"{hour:02d}:00", day)
+    }
     return {name: None if value is None else str(value) for name, value in values.items()}
 
 
@@ -81,7 +83,9 @@ def test_worst_cells_need_100_attempts_and_break_ties_by_load_then_text(run):
 
 
 def test_the_busy_hour_is_the_earliest_of_equals(run):
-    lte = [report(1, 100, hour=20), *[report(1, 25, 50, hour=8)] * 2, report(1, 9, 9), report(2, 0, 0)]
+    lte = [
+        report(1, 100, hour=20), *[report(1, 25, 50, hour=8)] * 2, report(1, 9, 9), report(2, 0, 0)
+    ]
     assert run("lte_busy_hour", lte=lte) == [("0", "1", THURSDAY, 8, 100, 209, 50, None)]
 
 
@@ -110,7 +114,9 @@ def test_the_scorecard_has_every_cell_of_any_source(run):
 
 def test_the_site_master_tells_repeats_from_conflicts(run):
     same = {"eci": "1", "sitetype": "indoor", "longitude": "0", "latitude": "5"}
-    placed = {"eci": "2", "sitetype": "INDOOR", "scenario": "市医院", "longitude": "9", "latitude": "7"}
+    placed = {
+        "eci": "2", "sitetype": "INDOOR", "scenario": "市医院", "longitude": "9", "latitude": "7"
+    }
     sites = [same, same, placed, placed | {"city": "b", "longitude": "10", "latitude": "1"}, {}]
     assert run("site_master", sites=sites) == [
         ("1", 2, False, False, False, None, None, None),
@@ -133,7 +139,9 @@ def test_usual_cells_go_by_distinct_hours_and_work_skips_weekends(run):
     seen = [("busy", "29", "20")] * 3 + [("home", "29", "06"), ("home", "31", "23")]
     seen += [("b", "30", "09"), ("a", "30", "17"), ("b", "31", "10"), ("b", "30", "18")]
     mr = [sample(cell, ds=f"201803{day}", hs=hour) for cell, day, hour in seen]
-    mr += [sample(sim="y", rsrp="", ds="20180329", hs="00"), sample(sim="z", ds="20180329", hs="07")]
+    mr += [
+        sample(sim="y", rsrp="", ds="20180329", hs="00"), sample(sim="z", ds="20180329", hs="07")
+    ]
     assert run("home_work_cells", mr=mr) == [
         ("x", "home", 2, -100, "a", 1, -100),
         ("y", "1", 1, None, None, 0, None),
@@ -157,7 +165,8 @@ def test_handsets_are_counted_across_both_feeds(run):
 
 
 def test_rule_gaps_are_codes_in_no_category_or_in_two(run):
-    codes = [("19", "18"), ("19", "18"), ("19", "52"), ("15", None), ("15", ""), ("20", "1"), ("9.0", None)]
+    codes = [("19", "18"), ("19", "18"), ("19", "52"), ("15", None), ("15", "")]
+    codes += [("20", "1"), ("9.0", None)]
     http = [{"app_type": kind, "app_subtype": sub, "msisdn": sub} for kind, sub in codes]
     assert run("app_rule_gaps", http=http) == [
         ("15", None, 0, 1, 0),
@@ -189,12 +198,16 @@ def test_slow_hosts_need_ten_responses_under_any_spelling(run):
     hosts = ["b"] * 10 + ["A:80"] * 5 + ["a"] * 5
     http = [{"host": host, **ANSWERED} for host in hosts] + [{"host": "a"}, {"host": "rare"}]
     http += [{"host": "rare", **ANSWERED, "first_packet_latency": "900"}] * 9
-    assert run("slowest_hosts", http=http) == [("other", 1, "a", 11, 10, 40), ("other", 2, "b", 10, 10, 40)]
+    assert run("slowest_hosts", http=http) == [
+        ("other", 1, "a", 11, 10, 40), ("other", 2, "b", 10, 10, 40)
+    ]
 
 
 def test_a_heavy_host_has_half_a_percent_of_the_named_requests(run):
     hosts = ["big"] * 397 + ["Edge", "edge:443", "small"] + [""] * 50
-    assert run("approx_heavy_hosts", http=[{"host": host} for host in hosts]) == [("big", 397), ("edge", 2)]
+    assert run("approx_heavy_hosts", http=[{"host": host} for host in hosts]) == [
+        ("big", 397), ("edge", 2)
+    ]
 
 
 def test_requests_take_the_mean_signal_of_their_hour(run):
@@ -250,7 +263,9 @@ def test_the_care_list_takes_all_who_tie_at_the_cut(run):
         billing=[{"msisdn": number, "arpu": spend} for number, spend in spends.items()],
         mme=[*mme, {"msisdn": "d", "imsi": ""}],
         mr=[sample(sim=sim, rsrp="-120") for sim in ("z", "")] + [sample(sim="z")] * 4,
-        http=[{"msisdn": "c", "data_dl": "200000", "last_content_latency": ms} for ms in ("1", "999")],
+        http=[
+            {"msisdn": "c", "data_dl": "200000", "last_content_latency": ms} for ms in ("1", "999")
+        ],
     ) == [("b", "drops,weak"), ("c", "slow")]
 
 
