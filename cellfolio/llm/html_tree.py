@@ -45,6 +45,7 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -86,8 +87,9 @@ class Page(HTMLParser):
         self._open_blocks = ["body"]
         self._open_tags = Counter()
         self._after_line_break = False
-        # Browsers read a marked section as a comment, while the base class rejects unknown ones.
-        self.feed(html.replace("<![", "<! ["))
+        # The base class rejects endless numbers and unknown marked sections, which browsers read as
+        # the replacement character and as comments.
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<! ["))
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
