@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from cellfolio.operators.ranking import greatest_row
 from cellfolio.operators.rows import stack
+from cellfolio.storage.parquet_files import write_table
 from cellfolio.storage.store import Store, Table
+from cellfolio.storage.workspace import work_folder
 from cellfolio.subscribers.exports import CURRENT_BY, accepted_rows, has_left, is_accepted
 
 # Leavers are remembered in a partition of their own, so that an older export cannot revive them.
@@ -67,14 +69,18 @@ def _merge_each_export(
         update(store, rows)
         store.commit(exports=[])
 
-    merged = []
-    for day, day_text, content in sorted(exports):
-        seen, export_id = store.notes.get("exports", []), f"{day_text}:{content}"
-        if export_id not in seen:
-            update(store, rows.where(F.col("payment_day") == day_text))
-            store.commit(exports=[*seen, export_id])
-            merged.append(day)
-    return merged
+    seen = store.notes.setdefault("exports", [])
+    ids = {(day, day_text): f"{day_text}:{content}" for day, day_text, content in sorted(exports)}
+    new = [export for export, export_id in ids.items() if export_id not in seen]
+    if new:
+        # One more scan lays the new exports out by day, so that each merge reads only its own.
+        wanted = rows.where(F.col("payment_day").isin([day_text for _, day_text in new]))
+        rows = write_table(wanted, work_folder(store.spark, "exports"), "payment_day")
+    for day, day_text in new:
+        update(store, rows.where(F.col("payment_day") == day_text))
+        seen.append(ids[day, day_text])
+        store.commit()
+    return [day for day, _ in new]
 
 
 def _update_customers(store: Store, export: DataFrame) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellfolio.operators.rows import with_parsed
+from cellfolio.session import run_together
 from cellfolio.sources.locations import InputError
 from cellfolio.storage.csv_files import DIALECT
 from cellfolio.storage.workspace import materialise
@@ -29,10 +30,12 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """The files under a path as text columns named by their header, which must be the same."""
     line = F.col("value")
     broken = spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORDS))
-    spanning = [file for (file,) in broken.select(_FILE).distinct().collect()]
-
     reader = spark.read.options(header=True, **DIALECT)
-    schema = reader.csv(path).schema
+    spanning, schema = run_together(
+        spark,
+        lambda: [file for (file,) in broken.select(_FILE).distinct().collect()],
+        lambda: reader.csv(path).schema,
+    )
     rows = reader.csv(path, schema=schema)
     if len(rows.inputFiles()) > 1:
         rows = reader.csv(path, schema=schema, enforceSchema=False)
