@@ -9,8 +9,10 @@ One suffix array of the corpus would be many times its size, so it is built in i
 3. Each task sorts the suffixes of its passages by bucket-pointer refinement. Windows that end up
    in one bucket are equal byte for byte: hashes only route, they never decide.
 
-The passages of an anchor too crowded for one task are reduced to the distinct ones, and these go
-through the same steps with a longer gram. The last gram is the window itself, which crowds nothing.
+An anchor too crowded for one task is salted. Each of its sorts settles the repeats it sees and
+hands on every distinct window once, and what is handed on goes through the same steps with a longer
+gram. In the end the gram is the window itself, so that a crowd is one string and shrinks a
+thousandfold.
 """
 
 from collections import defaultdict
@@ -27,10 +29,13 @@ from pyspark.sql import functions as F
 from cellfolio.llm.arrays import GOLDEN, chunks, eight_bytes, offsets_of, ranges, true_runs
 from cellfolio.llm.frames import row_key, stage, unused_name, utf8, with_fields
 from cellfolio.llm.suffix_buckets import bucket_pointers
-from cellfolio.operators.joins import join_lookup, join_spread
+from cellfolio.operators.joins import join_lookup
 
 _WINDOWS_PER_SCAN = 1 << 15
 _BYTES_PER_SORT = 56_000
+_RUN = "id binary, start long, length long, anchor long, anchors long"
+_PASSAGE = "key binary, start long, anchor long, crowded boolean, bytes binary"
+_SPAN = "key binary, start long, end long, bytes binary"
 _EDIT = "kept_bytes binary, removed_spans array<struct<start: long, end: long>>"
 
 Batches = Iterator[pa.RecordBatch]
@@ -60,10 +65,10 @@ def remove_repeats(
         raise ValueError("the window must be at least one byte")
     row, found = unused_name(documents, "row"), unused_name(documents, "found")
     keyed = documents.withColumn(row, row_key(id_column, text_column))
-    texts = keyed.select(F.col(row).alias("key"), utf8(text_column).alias("bytes"))
+    texts = keyed.select(row, row, F.lit(0), utf8(text_column)).toDF("id", "key", "offset", "bytes")
 
     first_gram = 1 << max((window // 2).bit_length() - 1, 0)
-    grams = sorted({first_gram, window - window // 12, window})
+    grams = [first_gram, window - window // 12, window, window, window]
     spans = (
         _repeated_spans(texts, window, grams, crowded_bytes)
         .groupBy(F.col("key").alias(row))
@@ -76,58 +81,47 @@ def remove_repeats(
 def _repeated_spans(
     texts: DataFrame, window: int, grams: Sequence[int], crowded_bytes: int
 ) -> DataFrame:
-    """``key``, ``start`` and ``end`` of spans that together cover all repeated windows."""
-    gram, *longer_grams = grams
+    """``key``, ``start`` and ``end`` of spans that together cover all repeated windows.
+
+    Each of the ``texts`` has an ``id``, and holds the ``bytes`` from an ``offset`` of row ``key``.
+    """
+    gram, *later_grams = grams
     find_runs = partial(_anchor_runs, window=window, gram=gram)
-    schema = "key binary, start long, length long, anchor long, anchors long"
-    runs = stage(texts.mapInArrow(find_runs, schema), "anchor-runs")
-
-    loads = runs.groupBy("anchor").agg((F.sum("length") > crowded_bytes).alias("crowded"))
-    crowds = stage(loads.where(F.col("crowded") & bool(longer_grams)), "crowded-anchors")
-    runs = join_lookup(runs, crowds, "anchor")
-    is_crowded = F.isnotnull("crowded")
-    company = Window.partitionBy("anchor", F.when(is_crowded, F.col("key")))
+    runs = stage(texts.select("id", "bytes").mapInArrow(find_runs, _RUN), "anchor-runs")
+
+    salts = F.ceil(F.sum("length") / crowded_bytes).alias("salts")
+    crowds = runs.groupBy("anchor").agg(salts).where((F.col("salts") > 1) & bool(later_grams))
+    crowds = stage(crowds, "crowded-anchors")
+    is_crowded = F.isnotnull("salts")
+    salted = F.xxhash64("anchor", F.pmod(F.xxhash64("id", "start"), "salts"))
     wanted = (
-        runs.withColumn("anchors", F.sum("anchors").over(company))
+        join_lookup(runs, crowds, "anchor")
+        .withColumn("anchor", F.when(is_crowded, salted).otherwise(F.col("anchor")))
+        .withColumn("anchors", F.sum("anchors").over(Window.partitionBy("anchor")))
         .where(is_crowded | (F.col("anchors") > 1))
-        .groupBy("key")
+        .groupBy("id")
         .agg(F.collect_set(F.struct("start", "length", "anchor", is_crowded)).alias("runs"))
     )
-    schema = "key binary, start long, anchor long, crowded boolean, bytes binary"
-    cuts = texts.join(wanted, "key").withColumn("runs", F.sort_array("runs"))
-    passages = stage(cuts.mapInArrow(_cut_passages, schema), "passages")
+    cuts = texts.join(wanted, "id").withColumn("runs", F.sort_array("runs"))
+    passages = stage(cuts.mapInArrow(_cut_passages, _PASSAGE), "passages")
+
+    def sort(crowded: bool) -> DataFrame:
+        return (
+            passages.where(F.col("crowded") == crowded)
+            .select("anchor", "bytes", "key", "start")
+            .repartition("anchor")
+            .sortWithinPartitions("anchor")
+            .mapInArrow(partial(_sort_passages, window=window, hands_on=crowded), _SPAN)
+        )
 
-    spans = (
-        passages.where(~F.col("crowded"))
-        .select("anchor", "bytes", "key", "start")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_sort_passages, window=window), "key binary, start long, end long")
-    )
+    spans = sort(crowded=False).drop("bytes")
     if crowds.isEmpty():
         return spans
-    return spans.union(_crowded_spans(passages.where("crowded"), window, longer_grams, crowded_bytes))
-
-
-def _crowded_spans(
-    passages: DataFrame, window: int, grams: Sequence[int], crowded_bytes: int
-) -> DataFrame:
-    """Search the distinct passages as texts of their own; one with copies is repeated whole."""
-    passages = passages.withColumn("passage", F.unhex(F.sha2("bytes", 256)))
-    distinct = stage(passages.groupBy(F.col("passage").alias("key"), "bytes").count(), "distinct")
-    copied = distinct.where(F.col("count") > 1).select("key", F.lit(0), F.length("bytes"))
-    inside = (
-        _repeated_spans(distinct.drop("count"), window, grams, crowded_bytes)
-        .union(copied)
-        .groupBy(F.col("key").alias("passage"))
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    )
-    places = passages.select("key", "start", "passage")
-    return (
-        join_spread(places, inside, "passage", spread_by="key")
-        .select("key", "start", F.explode("spans").alias("span"))
-        .select("key", *(F.col("start") + F.col("span")[edge] for edge in ("start", "end")))
-    )
+    parts = stage(sort(crowded=True), "crowded-spans")
+    own_id = F.concat("key", F.concat_ws(":", "start", "end").cast("binary"))
+    unsettled = parts.where(F.isnotnull("bytes")).select(own_id, "key", "start", "bytes")
+    later = _repeated_spans(unsettled.toDF(*texts.columns), window, later_grams, crowded_bytes)
+    return spans.union(parts.where(F.isnull("bytes")).drop("bytes")).union(later)
 
 
 def _anchor_runs(batches: Batches, window: int, gram: int) -> Batches:
@@ -138,8 +132,8 @@ def _anchor_runs(batches: Batches, window: int, gram: int) -> Batches:
             found = [_scan(texts.data, texts.offsets, at, window, gram) for at in scans]
             if found:
                 text, *columns = map(np.concatenate, zip(*found))
-                keys = batch["key"].take(text + texts.rows.start)
-                yield pa.record_batch([keys, *columns], ["key", "start", "length", "anchor", "anchors"])
+                columns.insert(0, batch["id"].take(text + texts.rows.start))
+                yield pa.record_batch(columns, ["id", "start", "length", "anchor", "anchors"])
 
 
 def _scan(
@@ -204,13 +198,14 @@ def _cut_passages(batches: Batches) -> Batches:
             start, length, anchor, crowded = rows["runs"].flatten().flatten()
             data, firsts = texts.data.tobytes(), texts.offsets[text] + start.to_numpy()
             pieces = [data[at : at + size] for at, size in zip(firsts.tolist(), length.to_pylist())]
+            start = rows["offset"].to_numpy()[text] + start.to_numpy()
             yield pa.record_batch(
                 [rows["key"].take(text), start, anchor, crowded, pa.array(pieces, pa.binary())],
                 ["key", "start", "anchor", "crowded", "bytes"],
             )
 
 
-def _sort_passages(batches: Batches, window: int) -> Batches:
+def _sort_passages(batches: Batches, window: int, hands_on: bool) -> Batches:
     """Gather whole anchors until there is enough for one suffix sort, equal passages once."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     places, size = defaultdict(list), 0
@@ -219,14 +214,19 @@ def _sort_passages(batches: Batches, window: int) -> Batches:
             size += 0 if passage in places else len(passage)
             places[passage].append((key, start))
         if size >= _BYTES_PER_SORT:
-            yield _shared_buckets(places, window)
+            yield _shared_buckets(places, window, hands_on)
             places, size = defaultdict(list), 0
     if places:
-        yield _shared_buckets(places, window)
+        yield _shared_buckets(places, window, hands_on)
+
 
+def _shared_buckets(
+    places: dict[bytes, list[tuple[bytes, int]]], window: int, hands_on: bool
+) -> pa.RecordBatch:
+    """The spans of the windows that are not alone in their bucket, at every place of a passage.
 
-def _shared_buckets(places: dict[bytes, list[tuple[bytes, int]]], window: int) -> pa.RecordBatch:
-    """The spans of the windows that are not alone in their bucket, at every place of a passage."""
+    With ``hands_on``, also spans that hold the first window of each bucket, with their bytes.
+    """
     owners = list(places.values())
     lengths = np.array([len(passage) for passage in places])
     # A byte between passages keeps their runs of repeated windows apart.
@@ -236,17 +236,23 @@ def _shared_buckets(places: dict[bytes, list[tuple[bytes, int]]], window: int) -
     buckets = bucket_pointers(data, window)[starts]
     copies = np.repeat([len(own) for own in owners], lengths - window + 1)
 
-    repeated = np.zeros(len(data), bool)
-    repeated[starts] = np.bincount(buckets, copies)[buckets] > 1
-    first, end = true_runs(repeated)
-    passage = np.searchsorted(offsets, first, "right") - 1
-    spans = np.stack([passage, first - offsets[passage], end + window - 1 - offsets[passage]], 1)
-    return pa.RecordBatch.from_struct_array(
-        pa.array(
-            [(key, at + a, at + b) for index, a, b in spans.tolist() for key, at in owners[index]],
-            pa.struct({"key": pa.binary(), "start": pa.int64(), "end": pa.int64()}),
-        )
-    )
+    def stretches(chosen: np.ndarray) -> list[list[int]]:
+        marked = np.zeros(len(data), bool)
+        marked[starts[chosen]] = True
+        first, end = true_runs(marked)
+        passage = np.searchsorted(offsets, first, "right") - 1
+        at = offsets[passage]
+        return np.stack([passage, first - at, end + window - 1 - at], 1).tolist()
+
+    repeated = stretches(np.bincount(buckets, copies)[buckets] > 1)
+    spans = [(key, at + a, at + b, None) for index, a, b in repeated for key, at in owners[index]]
+    if hands_on:
+        passages = list(places)
+        for index, a, b in stretches(np.unique(buckets, return_index=True)[1]):
+            key, at = owners[index][0]
+            spans.append((key, at + a, at + b, passages[index][a:b]))
+    fields = {"key": pa.binary(), "start": pa.int64(), "end": pa.int64(), "bytes": pa.binary()}
+    return pa.RecordBatch.from_struct_array(pa.array(spans, pa.struct(fields)))
 
 
 def _cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -261,4 +267,6 @@ def _cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:
             reached = removed[-1]["end"] = max(reached, span["end"])
         edits.append((b"".join([*kept, text[reached:]]), removed))
     span_type = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    return pa.array(edits, pa.struct({"kept_bytes": pa.binary(), "removed_spans": pa.list_(span_type)}))
+    return pa.array(
+        edits, pa.struct({"kept_bytes": pa.binary(), "removed_spans": pa.list_(span_type)})
+    )
