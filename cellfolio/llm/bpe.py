@@ -1,19 +1,17 @@
 """Byte-level BPE by merge replay over the words of many documents at once.
 
-A task splits its documents into words and gathers the distinct ones it has not met. These are laid
-end to end, and an inverted index lists, for the merge of every pair of neighbouring tokens, the
-positions where the pair stands. The merges are replayed in rank order across all the words, and
-each one re-indexes only its two neighbours. Documents are then assembled from the encoded words.
+A task splits a large block of documents into words and numbers the distinct ones. The merges are
+replayed once over that vocabulary, and the documents are assembled from its encoded words.
 
-Word frequencies are so skewed that a partition's vocabulary is a small part of its text. Replaying
-per partition therefore costs far less than shuffling every word to one vocabulary would.
+Word frequencies are so skewed that a block's vocabulary is a small part of its text. Replaying per
+block therefore costs far less than shuffling every word to one vocabulary would.
 """
 
 import base64
 import os
-from array import array
-from collections.abc import Iterator, Mapping, Sequence
-from heapq import heappop, heappush
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -23,14 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellfolio.llm.arrays import chunks, offsets_of
-from cellfolio.llm.frames import utf8, with_fields
+from cellfolio.llm.bpe_replay import PairTable, pair_table, replay_merges
 from cellfolio.llm.bpe_words import SPLIT_PATTERN, word_splitter
+from cellfolio.llm.frames import utf8, with_fields
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-_BYTES_PER_REPLAY = 1 << 21
-_REMEMBERED_WORDS = 400_000
-_NONE = -1
+_BYTES_PER_REPLAY = 1 << 23
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -53,20 +50,17 @@ def encode(
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
-    shared = documents.sparkSession.sparkContext.broadcast(dict(ranks))
+    shared = documents.sparkSession.sparkContext.broadcast((dict(ranks), pair_table(ranks)))
     split = word_splitter(pattern)
 
-    def encode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = {}
-        for batch in batches:
-            parts = []
-            for chunk in chunks(batch, _BYTES_PER_REPLAY):
-                texts = batch[chunk.rows].to_pylist()
-                words = [split(text.decode(errors="replace")) for text in texts]
-                parts.append(_encode_words(words, known, shared.value))
-            yield pa.concat_arrays(parts)
-
-    ids = F.arrow_udf(encode_partition, "array<int>")(utf8(text_column))
+    def encode_batch(texts: pa.Array) -> pa.Array:
+        parts = []
+        for block in chunks(texts, _BYTES_PER_REPLAY):
+            words = (split(text.as_py().decode(errors="replace")) for text in texts[block.rows])
+            parts.append(_encode_words(words, *shared.value))
+        return pa.concat_arrays(parts)
+
+    ids = F.arrow_udf(encode_batch, "array<int>")(utf8(text_column))
     return with_fields(documents, F.struct(ids.alias("token_ids")))
 
 
@@ -84,76 +78,21 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "token
     return rows.withColumn("decoded_bytes", F.arrow_udf(decode_batch, "binary")(ids_column))
 
 
-def replay_merges(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> list[list[int]]:
-    """The token ids of each word. A word that is a token itself is taken whole.
-
-    A token is named by the position of its first byte. Pairs that spell the same token share a
-    rank, and so a list in the index. Entries that a merge has overtaken are skipped, not removed.
-    """
-    data = b"".join(words)
-    bounds = offsets_of([len(word) for word in words]).tolist()
-    word_edges = set(bounds)
-    after = array("i", range(1, len(data) + 2))
-    before = array("i", range(-1, len(data)))
-    pair_rank = array("i", [_NONE]) * len(data)
-    positions: dict[int, list[int]] = {}
-    waiting: list[int] = []
-
-    def index_pair(left: int) -> None:
-        right = after[left]
-        rank = _NONE if right in word_edges else ranks.get(data[left : after[right]], _NONE)
-        pair_rank[left] = rank
-        if rank in positions:
-            heappush(positions[rank], left)
-        elif rank != _NONE:
-            positions[rank] = [left]
-            heappush(waiting, rank)
-
-    for position in range(len(data)):
-        index_pair(position)
-
-    while waiting:
-        rank = waiting[0]
-        left = heappop(positions[rank])
-        if not positions[rank]:
-            del positions[heappop(waiting)]
-        if pair_rank[left] == rank:
-            right = after[left]
-            pair_rank[right] = _NONE
-            after[left] = after[right]
-            before[after[right]] = left
-            index_pair(left)
-            if left not in word_edges:
-                index_pair(before[left])
-
-    def tokens(start: int, end: int) -> Iterator[int]:
-        while start < end:
-            yield ranks[data[start : after[start]]]
-            start = after[start]
-
-    return [
-        [ranks[word]] if word in ranks else list(tokens(start, start + len(word)))
-        for word, start in zip(words, bounds)
-    ]
-
-
 def _encode_words(
-    texts: list[list[str]], known: dict[str, bytes], ranks: Mapping[bytes, int]
+    texts: Iterable[list[str]], ranks: Mapping[bytes, int], pairs: PairTable
 ) -> pa.ListArray:
-    """The ids of texts given as words. ``known`` remembers a bounded number of encoded words."""
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
-    fresh = list(set().union(*texts).difference(known))
-    for word, ids in zip(fresh, replay_merges([word.encode() for word in fresh], ranks)):
-        known[word] = array("i", ids).tobytes()
-    packed = [b"".join(map(known.__getitem__, words)) for words in texts]
-    offsets = offsets_of([len(ids) // 4 for ids in packed]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+    """The token ids of texts that are given as words."""
+    vocabulary = defaultdict(count().__next__)
+    numbered = [np.fromiter(map(vocabulary.__getitem__, words), np.int32) for words in texts]
+    encoded = replay_merges([word.encode() for word in vocabulary], ranks, pairs)
+    in_order = encoded.take(np.concatenate(numbered))
+    offsets = in_order.offsets.take(offsets_of([len(words) for words in numbered]))
+    return pa.ListArray.from_arrays(offsets, in_order.values)
 
 
 def _spell(lists: pa.ListArray, padded_tokens: pa.Array) -> pa.Array:
     """Join the tokens of each list; ids outside the vocabulary meet the nulls that pad it."""
-    places = lists.flatten().fill_null(_NONE).to_numpy().clip(_NONE, len(padded_tokens) - 2) + 1
+    places = lists.flatten().fill_null(-1).to_numpy().clip(-1, len(padded_tokens) - 2) + 1
     offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
     tokens = pa.ListArray.from_arrays(offsets, padded_tokens.take(places), mask=lists.is_null())
     return pc.binary_join(tokens, pa.scalar(b""))

@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 
 from cellfolio.llm import bpe
+from cellfolio.llm.bpe_replay import pair_table, replay_merges
 from cellfolio.llm.queries import bpe_round_trip
 from cellfolio.llm.recipe import read_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
@@ -20,12 +21,15 @@ def ranks():
 
 
 def library(ranks):
-    encoding = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
 def test_ids_equal_the_librarys_and_decode_again(spark, ranks):
-    texts = [*ODD_TEXTS, "I'll say it's  12,345\n\n\n  <|endoftext|>  ", "a" * 5_001, " " * 999, prose(1, 400_000)]
+    texts = [*ODD_TEXTS, "I'll say it's  12,345\n\n\n  <|endoftext|>  "]
+    texts += ["a" * 5_001, " " * 999, prose(1, 400_000)]
     result = bpe.decode(bpe.encode(documents(spark, texts), ranks), ranks)
     encode = library(ranks)
     expected = [(at, encode(text or ""), (text or "").encode()) for at, text in enumerate(texts)]
@@ -48,16 +52,21 @@ def test_replay_follows_ranks_that_no_training_would_give(seed):
     ranks = {token: rank for rank, token in enumerate([*(bytes([n]) for n in range(256)), *merged])}
     words = [bytes(draw.choices(b"ab", k=draw.randrange(1, 25))) for _ in range(200)]
     encode = library(ranks)
-    assert bpe.replay_merges(words, ranks) == [encode(word.decode()) for word in words]
+    replayed = replay_merges(words, ranks, pair_table(ranks))
+    assert replayed.to_pylist() == [encode(word.decode()) for word in words]
 
 
 def test_odd_tables_and_ids(spark, ranks):
-    rows = with_clashes(frame(spark, "doc_id long, text string", [(None, "!"), (None, "!")]), "token_ids")
+    rows = with_clashes(
+        frame(spark, "doc_id long, text string", [(None, "!"), (None, "!")]), "token_ids"
+    )
     assert rows_of(bpe.encode(rows, ranks), "token_ids") == [([0],), ([0],)]
     assert bpe.decode(bpe.encode(documents(spark, []), ranks), ranks).collect() == []
     lists = enumerate([None, [], [0, 1], [0, None], [-7], [10**6]])
     decoded = bpe.decode(frame(spark, "n int, token_ids array<int>", lists), ranks)
-    assert rows_of(decoded, "n", "decoded_bytes") == list(enumerate([None, b"", b'!"', None, None, None]))
+    assert rows_of(decoded, "n", "decoded_bytes") == list(
+        enumerate([None, b"", b'!"', None, None, None])
+    )
 
 
 def test_digests_of_the_supplied_documents(spark, ranks):
@@ -66,5 +75,7 @@ def test_digests_of_the_supplied_documents(spark, ranks):
     for doc_id, text in rows_of(read_table(spark, folder, "documents"), "doc_id", "text"):
         ids = encode(text)
         contents = (struct.pack(f"<{len(ids)}I", *ids), text.encode())
-        expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in contents)))
+        expected.append(
+            (doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in contents))
+        )
     assert rows_of(bpe_round_trip(spark, folder)) == expected
