@@ -46,6 +46,7 @@ _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{99,};?")
+_TAG_START = re.compile(r"<[A-Za-z/!?]|\Z")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -87,9 +88,7 @@ class Page(HTMLParser):
         self._open_blocks = ["body"]
         self._open_tags = Counter()
         self._after_line_break = False
-        # The base class rejects endless numbers and unknown marked sections, which browsers read as
-        # the replacement character and as comments.
-        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<! ["))
+        self.feed(_repaired(html))
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -145,6 +144,16 @@ class Page(HTMLParser):
                 self.pieces.append(None)
 
 
+def _repaired(html: str) -> str:
+    """A page without what the parser would reject, or take quadratic time over.
+
+    Those are endless numbers, marked sections, and comments and tags that are never closed.
+    """
+    closed, end, rest = _ENDLESS_REFERENCE.sub("\ufffd", html).rpartition("-->")
+    html = (closed + end + rest.replace("<!--", "<! --")).replace("<![", "<! [")
+    return html[: _TAG_START.search(html, html.rfind(">") + 1).start()]
+
+
 def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     hides = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     is_main = "main" in (tag, attributes.get("role"))

@@ -65,6 +65,7 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("1 < 2 <![bogus[ x ]]>ok", "1 < 2 ok"),
         ("<nav>only a menu</nav><footer>and a footer</footer>", ""),
         pytest.param("<p>&#" + "1" * 5_000 + ";", "\ufffd", id="endless reference"),
+        pytest.param("<p>cut" + "<a <!--" * 50_000, "cut", id="never closed"),
         pytest.param("<div>" * 30_000 + "deep", "deep", id="deep"),
     ],
 )
