@@ -17,13 +17,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellfolio.functions.columns import named
 from cellfolio.llm.arrays import Texts, offsets_of, per_text
 from cellfolio.llm.frames import stage, unused_name, utf8, with_fields
 from cellfolio.llm.jaccard_tiles import Similarity, verified_components
 from cellfolio.llm.shingles import is_frequent, learn_order, token_sets
 from cellfolio.operators.joins import join_spread
 
-_MOST_MATCHES = 4
+# The numbers of matches that a set chooses from. It may require one for so many of its shingles.
+_CHOICES = (1, 2, 4, 12, 28, 64)
+_SHINGLES_PER_MATCH = 8
 # The documents of a longer inverted list are not paired up but sent to meet in blocks.
 _LONGEST_PAIRED_LIST = 16
 
@@ -99,10 +102,12 @@ def drop_near_duplicates(
 
 
 def _describe(texts: Texts, similarity: Similarity, order: Broadcast) -> dict:
-    """Size, digest and the longest prefix that may be needed, of each text's set."""
+    """Size, digest and the longest prefix that it or a partner may need, of each text's set."""
     sets = token_sets(texts, similarity.words, order.value)
     sizes = np.array([len(tokens) for tokens in sets])
-    lengths = similarity.prefix_lengths(sizes, _MOST_MATCHES)
+    largest_partners = 100 * sizes // similarity.percent
+    most_matches = (largest_partners // _SHINGLES_PER_MATCH).clip(1, _CHOICES[-1])
+    lengths = similarity.prefix_lengths(sizes, most_matches)
     prefixes = np.concatenate([tokens[:length] for tokens, length in zip(sets, lengths.tolist())])
     offsets = offsets_of(lengths).astype(np.int32)
     return {
@@ -113,18 +118,19 @@ def _describe(texts: Texts, similarity: Similarity, order: Broadcast) -> dict:
 
 
 def _shared_postings(sets: DataFrame) -> DataFrame:
-    """The prefix tokens that ``others`` have too, with the smallest id on each list as ``home``."""
+    """The prefix tokens that ``others`` have too, with each list's first id as its ``home``."""
     postings = sets.select("id", "size", F.posexplode("prefix").alias("place", "token"))
-    same_token = Window.partitionBy("token")
+    facts = {"entries": F.count("*"), "smallest": F.min("size"), "home": F.min("id")}
     rare = postings.where(~is_frequent("token")).withColumns(
-        {"others": F.count("*").over(same_token) - 1, "home": F.min("id").over(same_token)}
+        {name: fact.over(Window.partitionBy("token")) for name, fact in facts.items()}
     )
     frequent = postings.where(is_frequent("token"))
-    lists = frequent.groupBy("token").agg(
-        (F.count("*") - 1).alias("others"), F.min("id").alias("home")
+    lists = frequent.groupBy("token").agg(*named(facts))
+    return (
+        rare.unionByName(join_spread(frequent, lists, "token", spread_by="id"))
+        .withColumn("others", F.col("entries") - 1)
+        .where(F.col("others") > 0)
     )
-    frequent = join_spread(frequent, lists, "token", spread_by="id")
-    return rare.unionByName(frequent).where(F.col("others") > 0)
 
 
 def _adapt_prefixes(postings: DataFrame, percent: int) -> DataFrame:
@@ -132,12 +138,12 @@ def _adapt_prefixes(postings: DataFrame, percent: int) -> DataFrame:
 
     A prefix costs a probe for every other entry on its lists, and a pass over the set for every
     candidate. To estimate those, lists with the same home are taken to hold the same documents,
-    which stay candidates if there are as many such lists as matches required.
+    which stay candidates if there are as many such lists as matches required. A set that shares
+    fewer tokens with all others together than it requires has no partner, and keeps no posting.
     """
     least_overlap = _ceiling(percent * F.col("size"), 100)
     extension = F.col("place") - (F.col("size") - least_overlap)
     same_set, same_home = Window.partitionBy("id", "size"), Window.partitionBy("id", "size", "home")
-    choices = range(1, _MOST_MATCHES + 1)
 
     def priced(matches: int) -> Column:
         lists = F.col(f"lists_{matches}")
@@ -145,14 +151,17 @@ def _adapt_prefixes(postings: DataFrame, percent: int) -> DataFrame:
         cost = F.when(extension < matches, F.col("others") * (1 + verifying)).otherwise(0)
         total = F.rint(F.sum(cost).over(same_set))
         offer = F.struct(total.alias("cost"), F.lit(matches).alias("matches"))
-        return F.when(least_overlap >= matches, offer)
+        most = F.least(least_overlap, F.greatest(F.col("size") / _SHINGLES_PER_MATCH, F.lit(1)))
+        return F.when(most >= matches, offer)
 
     return (
         postings.repartition("id")
-        .withColumns({f"lists_{k}": F.count_if(extension < k).over(same_home) for k in choices})
-        .withColumn("matches", F.least(*map(priced, choices))["matches"])
+        .withColumns({f"lists_{k}": F.count_if(extension < k).over(same_home) for k in _CHOICES})
+        .withColumn("matches", F.least(*map(priced, _CHOICES))["matches"])
         .where(extension < F.col("matches"))
-        .select("token", "id", "size", "place", "matches", "home", "others")
+        .withColumn("shared", F.count("*").over(same_set))
+        .where(F.col("shared") >= F.col("matches"))
+        .select("token", "id", "size", "place", "matches", "home", "others", "smallest")
     )
 
 
@@ -160,7 +169,8 @@ def _meetings(postings: DataFrame, percent: int) -> DataFrame:
     """Each set that has a candidate, with the ``homes`` at which it meets all of them.
 
     The first shared tokens of a similar pair are either all on short lists, where they are counted,
-    or one is on a long list, all of whose documents go to its home.
+    or one is on a long list, whose documents go to its home. A document stays away if too few of
+    its tokens are left for even the list's smallest set, which clears pages that share a template.
     """
     is_short = F.col("others") < _LONGEST_PAIRED_LIST
     member = F.struct("id", "size", "matches")
@@ -180,8 +190,10 @@ def _meetings(postings: DataFrame, percent: int) -> DataFrame:
         .where(F.col("shared") >= matches)
         .select("home", F.inline(F.array("a", "b")))
     )
+    needed = _ceiling(percent * (F.col("size") + F.col("smallest")), 100 + percent)
+    is_in_time = F.col("place") < F.col("size") - needed + F.col("matches")
     return (
-        paired.union(postings.where(~is_short).select(paired.columns))
+        paired.union(postings.where(~is_short & is_in_time).select(paired.columns))
         .groupBy("id")
         .agg(
             F.collect_set("home").alias("homes"),

@@ -62,13 +62,15 @@ def test_a_crowd_in_many_blocks_loses_no_link(strained):
 
 
 def test_prefixes_lengthen_only_where_that_saves_candidates(spark):
-    """Sets of 100 at 90% have prefixes of 11. Set 1 has a true partner, 2 a chance one, and the
-    token that would rule out the chance partner of set 3 is too common to be worth probing."""
-    postings = [(token, 1, 100, token, 1, 1) for token in range(14)]
-    postings += [(20, 2, 100, 4, 1, 2), (30, 3, 100, 4, 1, 3), (31, 3, 100, 11, 5_000, 0)]
+    """Sets of 100 at 90% have prefixes of 11. Set 1 has a true partner, 2 two chance ones and 4
+    only one. The token that would rule out the chance partner of 3 is too common to probe."""
+    postings = [(token, 1, 100, token, 1, 1) for token in range(23)]
+    postings += [(20, 2, 100, 4, 1, 2), (21, 2, 100, 5, 1, 0), (40, 4, 100, 4, 1, 4)]
+    postings += [(30, 3, 100, 4, 1, 3), (31, 3, 100, 11, 5_000, 0)]
     schema = "token long, id long, size long, place int, others long, home long"
-    chosen = jaccard._adapt_prefixes(frame(spark, schema, postings), 90)
-    assert rows_of(chosen.groupBy("id", "matches").count()) == [(1, 1, 11), (2, 2, 1), (3, 1, 1)]
+    lists = frame(spark, schema, postings).selectExpr("*", "size AS smallest")
+    chosen = jaccard._adapt_prefixes(lists, 90)
+    assert rows_of(chosen.groupBy("id", "matches").count()) == [(1, 1, 11), (2, 2, 2), (3, 1, 1)]
 
 
 def test_one_row_of_each_group_stays_in_odd_tables(spark):
