@@ -1,6 +1,8 @@
 """Texts as flat numpy buffers, cut into chunks that bound the memory of a task."""
 
-from collections.abc import Callable, Iterator, Mapping
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -49,6 +51,27 @@ def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Texts]:
         first = end
 
 
+def blocks(batches: Iterable[pa.Array], block_bytes: int) -> Iterator[pa.Array]:
+    """Binary values regrouped into arrays of about ``block_bytes``, whatever they came in."""
+    parts, size = [], 0
+    for batch in batches:
+        for texts in chunks(batch):
+            parts.append(batch[texts.rows])
+            size += texts.data.nbytes + texts.offsets.nbytes
+            if size >= block_bytes:
+                yield pa.concat_arrays(parts)
+                parts, size = [], 0
+    if parts:
+        yield pa.concat_arrays(parts)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system; a worker lives on for other tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def per_text(
     measure: Callable[[Texts], Mapping[str, np.ndarray | pa.Array]], schema: str
 ) -> Callable[[Column], Column]:

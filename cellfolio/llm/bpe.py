@@ -10,24 +10,24 @@ block therefore costs far less than shuffling every word to one vocabulary would
 import base64
 import os
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellfolio.llm.arrays import chunks, offsets_of
+from cellfolio.llm.arrays import blocks, chunks, offsets_of, release_memory
 from cellfolio.llm.bpe_replay import PairTable, pair_table, replay_merges
 from cellfolio.llm.bpe_words import SPLIT_PATTERN, word_splitter
-from cellfolio.llm.frames import utf8, with_fields
+from cellfolio.llm.frames import use_small_batches, utf8, with_fields
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-_BYTES_PER_REPLAY = 1 << 23
+_BYTES_PER_REPLAY = 6_000_000
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -48,34 +48,62 @@ def encode(
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Of equal
     merges in a word the leftmost comes first. Every row is encoded alone, repeated or not.
     """
+    encoder = _encoder(documents.sparkSession, ranks, pattern)
+    ids = F.arrow_udf(encoder, "array<int>")(utf8(text_column))
+    return with_fields(documents, F.struct(ids.alias("token_ids")))
+
+
+def decode(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "token_ids") -> DataFrame:
+    """Each row with its ``decoded_bytes``; null if the ids, or one of them, are null or unknown."""
+    decoder = _decoder(rows.sparkSession, ranks)
+    return rows.withColumn("decoded_bytes", F.arrow_udf(decoder, "binary")(ids_column))
+
+
+def round_trip(
+    spark: SparkSession,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    text_column: str = "text",
+) -> Column:
+    """A struct of what :func:`encode` and :func:`decode` add, made by one worker, not by two."""
+    encoder, decoder = _encoder(spark, ranks, pattern), _decoder(spark, ranks)
+
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in encoder(batches):
+            yield pa.StructArray.from_arrays([ids, decoder(ids)], ["token_ids", "decoded_bytes"])
+
+    schema = "token_ids array<int>, decoded_bytes binary"
+    return F.arrow_udf(there_and_back, schema)(utf8(text_column))
+
+
+def _encoder(spark: SparkSession, ranks: Mapping[bytes, int], pattern: str) -> Callable:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
-    shared = documents.sparkSession.sparkContext.broadcast((dict(ranks), pair_table(ranks)))
+    use_small_batches(spark)
+    shared = spark.sparkContext.broadcast((dict(ranks), pair_table(ranks)))
     split = word_splitter(pattern)
 
-    def encode_batch(texts: pa.Array) -> pa.Array:
-        parts = []
-        for block in chunks(texts, _BYTES_PER_REPLAY):
-            words = (split(text.as_py().decode(errors="replace")) for text in texts[block.rows])
-            parts.append(_encode_words(words, *shared.value))
-        return pa.concat_arrays(parts)
+    def encode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for block in blocks(batches, _BYTES_PER_REPLAY):
+            words = (split(text.as_py().decode(errors="replace")) for text in block)
+            ids = _encode_words(words, *shared.value)
+            release_memory()
+            yield from (ids[texts.rows] for texts in chunks(block))
 
-    ids = F.arrow_udf(encode_batch, "array<int>")(utf8(text_column))
-    return with_fields(documents, F.struct(ids.alias("token_ids")))
+    return encode_partition
 
 
-def decode(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "token_ids") -> DataFrame:
-    """Each row with its ``decoded_bytes``; null if the ids, or one of them, are null or unknown."""
+def _decoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable:
     tokens = [None] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array([None, *tokens, None], pa.binary()))
+    shared = spark.sparkContext.broadcast(pa.array([None, *tokens, None], pa.binary()))
 
     def decode_batch(lists: pa.Array) -> pa.Array:
         steps = range(0, len(lists), 256)
         return pa.concat_arrays([_spell(lists[at : at + 256], shared.value) for at in steps])
 
-    return rows.withColumn("decoded_bytes", F.arrow_udf(decode_batch, "binary")(ids_column))
+    return decode_batch
 
 
 def _encode_words(

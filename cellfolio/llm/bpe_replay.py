@@ -55,16 +55,16 @@ class _Replay:
         places = np.arange(len(tokens), dtype=np.int32)
         self.before, self.after = places - 1, places + 1
         self.pair_ranks = np.full(len(tokens), _NONE, np.int32)
-        self.positions: dict[int, list[np.ndarray]] = {}
+        self.positions: dict[int, bytearray] = {}
         self.waiting: list[int] = []
-        for part in np.array_split(places[:-1], len(tokens) // 500_000 + 1):
+        for part in np.array_split(places[:-1], len(tokens) // 200_000 + 1):
             self._index(part)
 
     def run(self) -> None:
         """Apply the lowest waiting merge until none is left."""
         while self.waiting:
             rank = heappop(self.waiting)
-            lefts = np.sort(np.concatenate(self.positions.pop(rank)))
+            lefts = np.sort(np.frombuffer(self.positions.pop(rank), np.int32))
             lefts = lefts[(self.pair_ranks[lefts] == rank) & _differs(lefts)]
             if len(lefts):
                 self._merge(self._due(lefts, rank), rank)
@@ -98,13 +98,13 @@ class _Replay:
         ranks = self._rank_of(self.tokens[lefts], self.tokens[self.after[lefts]])
         self.pair_ranks[lefts] = ranks
         order = np.argsort(ranks)
-        lefts, ranks = lefts[order], ranks[order]
+        packed, ranks = lefts[order].data, ranks[order]
         starts = np.flatnonzero(_differs(ranks)).tolist()
         for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(lefts)]):
             if rank in self.positions:
-                self.positions[rank].append(lefts[start:end])
+                self.positions[rank] += packed[start:end]
             elif rank != _NONE:
-                self.positions[rank] = [lefts[start:end]]
+                self.positions[rank] = bytearray(packed[start:end])
                 heappush(self.waiting, rank)
 
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

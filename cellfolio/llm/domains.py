@@ -19,7 +19,7 @@ from cellfolio.llm.arrays import (
     ranges,
     split_words,
 )
-from cellfolio.llm.frames import utf8, with_fields
+from cellfolio.llm.frames import use_small_batches, utf8, with_fields
 
 _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
@@ -63,6 +63,7 @@ def fit_domain_model(
         max_examples: the bound on the labelled rows used, which are drawn by a hash of their id.
             Their ids are broadcast, and their hashed words are fitted in the submitting process.
     """
+    use_small_batches(documents.sparkSession)
     drawn = labels.where(F.isnotnull(id_column)).orderBy(F.xxhash64(id_column)).limit(max_examples)
     shadowed = [name for name in labels.columns if name != id_column]
     examples = (

@@ -6,12 +6,22 @@ name, and its working columns take names that the input does not use.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellfolio.storage.workspace import work_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a megabyte at a time, unless it has its own setting.
+
+    Spark's 64 MB are held several times over outside the heap, and gain nothing on whole texts.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(1 << 20))
 
 
 def text_or_empty(text: str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cellfolio.functions.columns import named
 from cellfolio.llm.arrays import Texts, offsets_of, per_text
-from cellfolio.llm.frames import stage, unused_name, utf8, with_fields
+from cellfolio.llm.frames import stage, unused_name, use_small_batches, utf8, with_fields
 from cellfolio.llm.jaccard_tiles import Similarity, verified_components
 from cellfolio.llm.shingles import is_frequent, learn_order, token_sets
 from cellfolio.operators.joins import join_spread
@@ -51,6 +51,7 @@ def similar_groups(
     Args:
         block_shingles: the size of the blocks in which a task verifies; no result depends on it.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(
         F.col(id_column).cast("long").alias("id"), utf8(text_column).alias("bytes")
     )

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellfolio.llm.frames import utf8, with_fields
+from cellfolio.llm.frames import use_small_batches, utf8, with_fields
 from cellfolio.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Page
 
 _POST_TAGS = frozenset({"article", "div", "li"})
@@ -40,6 +40,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
         texts = (main_text(value.as_py().decode(errors="replace")) for value in values)
         return pa.array(texts, pa.string(), size=len(values))
 
+    use_small_batches(pages.sparkSession)
     text = F.arrow_udf(extract, "string")(utf8(html_column))
     extracted = with_fields(pages, F.struct(text.alias("text")))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -22,7 +22,7 @@ from cellfolio.llm.arrays import (
     per_text,
     split_words,
 )
-from cellfolio.llm.frames import utf8, with_fields
+from cellfolio.llm.frames import use_small_batches, utf8, with_fields
 
 _SYMBOLS = b"#*$%&|<>"
 _IS_SYMBOL = np.isin(np.arange(256), list(_SYMBOLS))
@@ -64,6 +64,7 @@ def apply_quality_rules(
     A null or empty text has no words, so all its counts are zero and it is too short. Texts of any
     length are measured whole, a value exactly at its limit passes, and repeated rows stay repeated.
     """
+    use_small_batches(documents.sparkSession)
     lengths = sorted(rules.max_ngram_shares)
     names = [*_COUNTS, *(f"dup_{length}gram_chars" for length in lengths)]
     measure = per_text(partial(_measure, lengths=lengths), ", ".join(f"{n} long" for n in names))

@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, over a folder of Parquet tables."""
 
 import hashlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -75,18 +76,19 @@ def domain_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
 
-    def digest_ids(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    ranks = bpe.read_ranks()
-    documents = read_table(spark, tables_dir, "documents")
-    return bpe.decode(bpe.encode(documents, ranks), ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(digest_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-    )
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists, decoded in map(pa.StructArray.flatten, batches):
+            packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+            columns = {
+                "n_tokens": lists.value_lengths().cast(pa.int64()),
+                "ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in packed],
+                "decoded_sha256": [hashlib.sha256(text.as_py()).hexdigest() for text in decoded],
+            }
+            yield pa.record_batch(columns).to_struct_array()
+
+    summarise = F.arrow_udf(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    summary = summarise(bpe.round_trip(spark, bpe.read_ranks()))
+    return read_table(spark, tables_dir, "documents").select("doc_id", F.inline(F.array(summary)))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

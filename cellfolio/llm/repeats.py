@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellfolio.llm.arrays import GOLDEN, chunks, eight_bytes, offsets_of, ranges, true_runs
-from cellfolio.llm.frames import row_key, stage, unused_name, utf8, with_fields
+from cellfolio.llm.frames import row_key, stage, unused_name, use_small_batches, utf8, with_fields
 from cellfolio.llm.suffix_buckets import bucket_pointers
 from cellfolio.operators.joins import join_lookup
 
@@ -63,6 +63,7 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("the window must be at least one byte")
+    use_small_batches(documents.sparkSession)
     row, found = unused_name(documents, "row"), unused_name(documents, "found")
     keyed = documents.withColumn(row, row_key(id_column, text_column))
     texts = keyed.select(row, row, F.lit(0), utf8(text_column)).toDF("id", "key", "offset", "bytes")

@@ -39,8 +39,9 @@ def test_shard_rows_carry_size_and_checksum(spark):
 
 
 @pytest.mark.parametrize("job", [queries.quality_rules, queries.bpe_round_trip, queries.page_texts])
-def test_jobs_on_single_documents_do_not_shuffle(spark, job):
-    assert "Exchange" not in final_plan(job(spark, data_dir("sf0.001")))
+def test_jobs_on_single_documents_take_one_worker_and_no_shuffle(spark, job):
+    plan = final_plan(job(spark, data_dir("sf0.001")))
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
 def test_every_stage_takes_effect_and_keeps_the_columns(spark):
