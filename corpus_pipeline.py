@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellfolio.llm import bpe
 from cellfolio.llm.boilerplate import remove_boilerplate
-from cellfolio.llm.frames import stage
+from cellfolio.llm.frames import stage, utf8, with_fields
 from cellfolio.llm.jaccard import drop_near_duplicates
 from cellfolio.llm.mixing import draw_mix, mix_to_targets
 from cellfolio.llm.quality import apply_quality_rules
@@ -57,15 +57,13 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids (none for null), and whether they decode to its text again."""
-    ranks = bpe.read_ranks()
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return with_fields(docs, bpe.round_trip(spark, bpe.read_ranks())).select(
         "doc_id",
         "lang",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
-        (F.col("decoded_bytes") == text).alias("round_trips"),
+        (F.col("decoded_bytes") == utf8("text")).alias("round_trips"),
     )
 
 
