@@ -2,60 +2,60 @@
 
 An amount is a struct of a ``whole`` and a ``fraction`` of 28 digits each, which leaves room to sum
 ten billion of them. A value of 1e28 or more is carried ``beyond`` those, as a double, so no numeric
-text is ever lost. From 1e10 on, ten decimals are read.
+text is ever lost. From 1e10 on, ten decimals are read. Arguments are column names or any SQL.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellfolio.functions.text import exact_decimal, numeric
+from cellfolio.functions.text import exact_decimal_sql, numeric_sql
+
+_PARTS = ("whole", "fraction", "beyond")
 
 
 def amount(text: str) -> Column:
     """Decimal text as an amount; all its parts are null if the text is not numeric."""
-    fine, coarse = exact_decimal(text, 38, 28), exact_decimal(text, 38, 10)
-    whole = F.coalesce(_whole_of(fine), (coarse - coarse % 1).cast("decimal(28,0)"))
-    fraction = F.coalesce(fine % 1, coarse % 1).cast("decimal(28,28)")
-    return _parts(whole, fraction, F.when(F.isnull(whole), numeric(text)))
+    fine, coarse = exact_decimal_sql(text, 38, 28), exact_decimal_sql(text, 38, 10)
+    whole = f"coalesce({fine} DIV 1, cast({coarse} - {coarse} % 1 AS decimal(28,0)))"
+    fraction = f"cast(coalesce({fine} % 1, {coarse} % 1) AS decimal(28,28))"
+    return _from_parts(whole, fraction, f"if({whole} IS NULL, {numeric_sql(text)}, NULL)")
 
 
-def total(amounts: Column) -> Column:
+def total(amounts: str) -> Column:
     """Aggregate: the sum of some amounts, with null parts if there are none."""
-    return _carried(F.sum(amounts.whole), F.sum(amounts.fraction), F.sum(amounts.beyond))
+    return _carried(*(f"sum({part})" for part in _parts_of(amounts)))
 
 
-def difference(first: Column, second: Column) -> Column:
+def difference(first: str, second: str) -> Column:
     """``first - second``, where a missing amount counts as zero."""
     # A wider type for the zero would cost the fraction some of its digits.
-    zero = F.lit(0).cast("byte")
-    whole, fraction, beyond = (
-        F.coalesce(first[part], zero) - F.coalesce(second[part], zero)
-        for part in ("whole", "fraction", "beyond")
-    )
-    return _carried(whole, fraction, beyond)
+    pairs = zip(_parts_of(first), _parts_of(second))
+    return _carried(*(f"(coalesce({one}, 0Y) - coalesce({other}, 0Y))" for one, other in pairs))
 
 
-def as_double(value: Column) -> Column:
-    """The nearest double, or null for a missing amount."""
-    exact = (value.whole.try_cast("decimal(9,0)") + value.fraction).cast("double")
-    within = F.coalesce(exact, value.whole.cast("double") + value.fraction.cast("double"))
-    return F.coalesce(within + value.beyond, within, value.beyond)
+def as_double(value: str) -> Column:
+    """The amount as a double, or null for a missing one."""
+    whole, fraction, beyond = _parts_of(value)
+    exact = f"double(try_cast({whole} AS decimal(9,0)) + {fraction})"
+    within = f"coalesce({exact}, double({whole}) + double({fraction}))"
+    return F.expr(f"coalesce({beyond} + {within}, {within}, {beyond})")
 
 
-def is_below(value: Column, limit: int) -> Column:
+def is_below(value: str, limit: int) -> Column:
     """Whether an amount is under a whole number, by however little; null for a missing one."""
-    exactly = (value.whole < limit) | ((value.whole == limit) & (value.fraction < 0))
-    is_exact = F.isnotnull(value.whole) & (F.coalesce(value.beyond, F.lit(0)) == 0)
+    whole, fraction, beyond = _parts_of(value)
+    exactly = F.expr(f"{whole} < {limit:d} OR {whole} = {limit:d} AND {fraction} < 0")
+    is_exact = F.expr(f"{whole} IS NOT NULL AND coalesce({beyond}, 0) = 0")
     return F.when(is_exact, exactly).otherwise(as_double(value) < limit)
 
 
-def _whole_of(decimal: Column) -> Column:
-    return F.call_function("div", decimal, F.lit(1))
+def _parts_of(value: str) -> list[str]:
+    return [f"({value}).{part}" for part in _PARTS]
 
 
-def _carried(whole: Column, fraction: Column, beyond: Column) -> Column:
-    return _parts(whole + _whole_of(fraction), fraction % 1, beyond)
+def _carried(whole: str, fraction: str, beyond: str) -> Column:
+    return _from_parts(f"{whole} + {fraction} DIV 1", f"{fraction} % 1", beyond)
 
 
-def _parts(whole: Column, fraction: Column, beyond: Column) -> Column:
-    return F.struct(whole.alias("whole"), fraction.alias("fraction"), beyond.alias("beyond"))
+def _from_parts(whole: str, fraction: str, beyond: str) -> Column:
+    return F.expr(f"struct({whole} AS whole, {fraction} AS fraction, {beyond} AS beyond)")

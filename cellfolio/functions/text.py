@@ -35,9 +35,14 @@ def numeric(text: str) -> Column:
     return F.expr(numeric_sql(text))
 
 
+def exact_decimal_sql(text: str, precision: int, scale: int) -> str:
+    """:func:`exact_decimal` as SQL."""
+    return _cast_matching(text, _NUMBER_ALPHABET, f"decimal({precision},{scale})")
+
+
 def exact_decimal(text: str, precision: int, scale: int) -> Column:
     """Like :func:`numeric` without binary rounding; null if the value does not fit the type."""
-    return F.expr(_cast_matching(text, _NUMBER_ALPHABET, f"decimal({precision},{scale})"))
+    return F.expr(exact_decimal_sql(text, precision, scale))
 
 
 def plain_integer(text: str) -> Column:

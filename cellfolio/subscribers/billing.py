@@ -23,18 +23,17 @@ def spend_summary(billing: DataFrame) -> DataFrame:
     that bills it; lines are counted per service first, so only the counts are shuffled.
     """
     lines = with_parsed(billing, revenue=money.amount("arpu"))
-    revenue = F.col("revenue")
-    total = money.total(revenue).alias("revenue")
+    total = money.total("revenue").alias("revenue")
     services = lines.groupBy("msisdn", "bill_network").agg(
         F.count("*").cast("int").alias("lines"), total
     )
     billed = F.collect_list(F.when(F.isnotnull("bill_network"), F.struct("bill_network", "lines")))
     numbers = services.groupBy("msisdn").agg(total, F.sort_array(billed).alias("billed"))
-    spend_class = F.when(money.is_below(revenue, LOW_SPEND_BELOW), LOW_SPEND).otherwise(HIGH_SPEND)
+    spends_little = money.is_below("revenue", LOW_SPEND_BELOW)
     return numbers.select(
         "msisdn",
-        spend_class.alias("package_type"),
-        money.as_double(revenue).alias("arpu_t"),
+        F.when(spends_little, LOW_SPEND).otherwise(HIGH_SPEND).alias("package_type"),
+        money.as_double("revenue").alias("arpu_t"),
         F.array_join(F.transform("billed", _once_per_line), ",").alias("bill_network_t"),
     )
 
@@ -53,17 +52,16 @@ def revenue_lines(billing: DataFrame) -> DataFrame:
 
 def monthly_revenue(billing: DataFrame) -> DataFrame:
     """Per number and month: revenue by network generation, and the change from the month before."""
-    service = F.coalesce("bill_network", F.lit(""))
     parts = {
-        "revenue": F.lit(True),
-        **{f"revenue_{generation.lower()}": service == generation for generation in GENERATIONS},
-        "revenue_other": ~service.isin(*GENERATIONS),
+        "revenue": "true",
+        **{f"revenue_{name.lower()}": f"bill_network = '{name}'" for name in GENERATIONS},
+        "revenue_other": f"coalesce(bill_network, '') NOT IN {GENERATIONS}",
     }
-    totals = {name: money.total(F.when(counts, F.col("amount"))) for name, counts in parts.items()}
+    totals = {name: money.total(f"if({counts}, amount, NULL)") for name, counts in parts.items()}
 
     month_no = F.year("month") * 12 + F.month("month")
     month_before = Window.partitionBy("msisdn").orderBy(month_no).rangeBetween(-1, -1)
-    change = F.when(F.isnotnull("before"), money.difference(F.col("revenue"), F.col("before")))
+    change = F.when(F.isnotnull("before"), money.difference("revenue", "before"))
     return (
         revenue_lines(billing)
         .groupBy("msisdn", "payment_day", "month")
@@ -73,7 +71,7 @@ def monthly_revenue(billing: DataFrame) -> DataFrame:
         .select(
             "msisdn",
             "payment_day",
-            *(F.coalesce(money.as_double(F.col(name)), F.lit(0.0)).alias(name) for name in parts),
-            money.as_double(F.col("change")).alias("revenue_change"),
+            *(F.coalesce(money.as_double(name), F.lit(0.0)).alias(name) for name in parts),
+            money.as_double("change").alias("revenue_change"),
         )
     )

@@ -27,7 +27,7 @@ def base_movement(contracts: DataFrame, billing: DataFrame) -> DataFrame:
     )
     days = F.lit(sorted(states.agg(F.collect_set("export_day")).first()[0])).cast("array<date>")
     export_before = F.get(days, F.array_position(days, F.col("export_day")).cast("int") - 2)
-    total = money.total(F.col("amount")).alias("amount")
+    total = money.total("amount").alias("amount")
     billed = revenue_lines(billing).groupBy("msisdn", "month").agg(total)
 
     tariff = F.when(~has_left(), F.struct("package_name"))
@@ -59,7 +59,7 @@ def base_movement(contracts: DataFrame, billing: DataFrame) -> DataFrame:
             *_MOVES,
             "closing",
             percentage("leavers", "opening").alias("churn_pct"),
-            F.coalesce(money.as_double(F.col("amount")), F.lit(0.0)).alias("lost_revenue"),
+            F.coalesce(money.as_double("amount"), F.lit(0.0)).alias("lost_revenue"),
         )
     )
 
