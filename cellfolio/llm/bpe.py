@@ -1,17 +1,13 @@
-"""Byte-level BPE by merge replay over the words of many documents at once.
+"""Byte-level BPE by replaying the merges over the vocabulary of a corpus, not over its texts.
 
-A task splits a large block of documents into words and numbers the distinct ones. The merges are
-replayed once over that vocabulary, and the documents are assembled from its encoded words.
-
-Word frequencies are so skewed that a block's vocabulary is a small part of its text. Replaying per
-block therefore costs far less than shuffling every word to one vocabulary would.
+A first pass counts the words of the whole corpus and encodes each recurring one once, for a lexicon
+of bounded size. A second pass assembles the documents from it. The rare words that the lexicon
+lacks are replayed together for each large block of documents, so that no text is ever shuffled.
 """
 
 import base64
 import os
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import count
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -21,14 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellfolio.llm.arrays import blocks, chunks, offsets_of, release_memory
+from cellfolio.llm.bpe_lexicon import TEXT_BYTES_PER_BLOCK, Lexicon, build_lexicon
 from cellfolio.llm.bpe_replay import PairTable, pair_table, replay_merges
-from cellfolio.llm.bpe_words import SPLIT_PATTERN, word_splitter
-from cellfolio.llm.frames import use_small_batches, utf8, with_fields
+from cellfolio.llm.bpe_words import valid_utf8, word_splitter
+from cellfolio.llm.frames import use_small_batches, with_fields
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-_BYTES_PER_REPLAY = 6_000_000
-
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """Tokens and ranks from a local file of ``base64 rank`` lines, by default in TOKENIZER_DIR."""
@@ -40,16 +35,19 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 def encode(
     documents: DataFrame,
     ranks: Mapping[bytes, int],
-    pattern: str = SPLIT_PATTERN,
+    lexicon: Lexicon | None = None,
     text_column: str = "text",
 ) -> DataFrame:
     """Each row with the ``token_ids`` of its whole text. No token is special.
 
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Of equal
-    merges in a word the leftmost comes first. Every row is encoded alone, repeated or not.
+    merges in a word the leftmost comes first. Repeated rows stay, and so does an empty table.
+
+    Args:
+        lexicon: one built earlier with the same ranks, from any corpus, saves the first pass.
     """
-    encoder = _encoder(documents.sparkSession, ranks, pattern)
-    ids = F.arrow_udf(encoder, "array<int>")(utf8(text_column))
+    encoder = _encoder(documents, ranks, lexicon, text_column)
+    ids = F.arrow_udf(encoder, "array<int>")(valid_utf8(text_column))
     return with_fields(documents, F.struct(ids.alias("token_ids")))
 
 
@@ -60,35 +58,45 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "token
 
 
 def round_trip(
-    spark: SparkSession,
+    documents: DataFrame,
     ranks: Mapping[bytes, int],
-    pattern: str = SPLIT_PATTERN,
+    lexicon: Lexicon | None = None,
     text_column: str = "text",
 ) -> Column:
     """A struct of what :func:`encode` and :func:`decode` add, made by one worker, not by two."""
-    encoder, decoder = _encoder(spark, ranks, pattern), _decoder(spark, ranks)
+    encoder = _encoder(documents, ranks, lexicon, text_column)
+    decoder = _decoder(documents.sparkSession, ranks)
 
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in encoder(batches):
             yield pa.StructArray.from_arrays([ids, decoder(ids)], ["token_ids", "decoded_bytes"])
 
     schema = "token_ids array<int>, decoded_bytes binary"
-    return F.arrow_udf(there_and_back, schema)(utf8(text_column))
+    return F.arrow_udf(there_and_back, schema)(valid_utf8(text_column))
 
 
-def _encoder(spark: SparkSession, ranks: Mapping[bytes, int], pattern: str) -> Callable:
+def _encoder(
+    documents: DataFrame, ranks: Mapping[bytes, int], lexicon: Lexicon | None, text_column: str
+) -> Callable:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
+    spark = documents.sparkSession
     use_small_batches(spark)
-    shared = spark.sparkContext.broadcast((dict(ranks), pair_table(ranks)))
-    split = word_splitter(pattern)
+    lexicon = lexicon or build_lexicon(documents, ranks, text_column=text_column)
+    shared = spark.sparkContext.broadcast((lexicon, dict(ranks), pair_table(ranks)))
+    split = word_splitter()
+
+    def encode_block(block: pa.Array) -> Iterator[pa.Array]:
+        words = split(block)
+        coded = words.values.dictionary_encode()
+        numbers = pa.ListArray.from_arrays(words.offsets, coded.indices)
+        encoded = _encode_words(coded.dictionary, *shared.value)
+        return (_assemble(numbers[texts.rows], encoded) for texts in chunks(block))
 
     def encode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for block in blocks(batches, _BYTES_PER_REPLAY):
-            words = (split(text.as_py().decode(errors="replace")) for text in block)
-            ids = _encode_words(words, *shared.value)
+        for block in blocks(batches, TEXT_BYTES_PER_BLOCK):
+            yield from encode_block(block)
             release_memory()
-            yield from (ids[texts.rows] for texts in chunks(block))
 
     return encode_partition
 
@@ -107,14 +115,21 @@ def _decoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable:
 
 
 def _encode_words(
-    texts: Iterable[list[str]], ranks: Mapping[bytes, int], pairs: PairTable
+    words: pa.Array, lexicon: Lexicon, ranks: Mapping[bytes, int], pairs: PairTable
 ) -> pa.ListArray:
-    """The token ids of texts that are given as words."""
-    vocabulary = defaultdict(count().__next__)
-    numbered = [np.fromiter(map(vocabulary.__getitem__, words), np.int32) for words in texts]
-    encoded = replay_merges([word.encode() for word in vocabulary], ranks, pairs)
-    in_order = encoded.take(np.concatenate(numbered))
-    offsets = in_order.offsets.take(offsets_of([len(words) for words in numbered]))
+    """The token ids of distinct words: from the lexicon, or else from one replay of the merges."""
+    entries = pc.index_in(words, lexicon.words)
+    is_rare = entries.is_null().to_numpy(zero_copy_only=False)
+    known = lexicon.token_ids.take(entries.drop_null())
+    rare = replay_merges(words.filter(is_rare).to_pylist(), ranks, pairs)
+    places = np.where(is_rare, len(known) + np.cumsum(is_rare), np.cumsum(~is_rare)) - 1
+    return pa.concat_arrays([known, rare]).take(places)
+
+
+def _assemble(texts: pa.ListArray, encoded: pa.ListArray) -> pa.ListArray:
+    """The token ids of texts that are given as the numbers of their encoded words."""
+    in_order = encoded.take(texts.flatten())
+    offsets = in_order.offsets.take(offsets_of(texts.value_lengths().to_numpy()))
     return pa.ListArray.from_arrays(offsets, in_order.values)
 
 

@@ -1,56 +1,85 @@
-"""Splitting text into the words that BPE encodes one by one."""
+"""Splitting text into the words that BPE encodes one by one: the matches of ``SPLIT_PATTERN``.
+
+Whether a match starts at a character depends only on the few characters around it, so the starts in
+a whole buffer of texts are found at once, and no word becomes a Python object.
+"""
 
-import re
 from collections.abc import Callable
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from cellfolio.llm.arrays import true_runs
+from cellfolio.llm.arrays import Texts, chunks
+from cellfolio.llm.frames import text_or_empty
 
-# The split that belongs to the 50k byte-level vocabularies.
+# The split that belongs to the 50k byte-level vocabularies, and its endings after an apostrophe.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 # The characters with Unicode's White_Space property.
-_WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PLANE = 0x10000
-_PLANES_WITH_LETTERS = 4
+_WHITE_SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+# No letter, number or space lies beyond the first four planes.
+_CLASSED_POINTS = 0x40000
 _SURROGATES = range(0xD800, 0xE000)
-_CLASS = r"\\p\{[LN]\}|\\s"
-
+_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
-@cache
-def word_splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
-    r"""All matches of a pattern that may use the Unicode classes \p{L}, \p{N}, \s and \S.
+Splitter = Callable[[pa.Array], pa.ListArray]
 
-    The classes are spelled out for the standard library's engine. It looks characters up in a
-    bitmap only within the first plane, so texts that stay there get a pattern of their own.
-    """
-    narrow, wide = (re.compile(_spelled_out(pattern, n)) for n in (1, _PLANES_WITH_LETTERS))
 
-    def split(text: str) -> list[str]:
-        is_narrow = len(text.encode("utf-16-le")) == 2 * len(text)
-        return (narrow if is_narrow else wide).findall(text)
+def valid_utf8(text: str) -> Column:
+    """The bytes of a text column, with U+FFFD for those that are not UTF-8; none for null."""
+    return F.make_valid_utf8(text_or_empty(text)).cast("binary")
 
-    return split
 
+@cache
+def word_splitter() -> Splitter:
+    """A function from an array of :func:`valid_utf8` texts to the list of each one's words."""
+    characters = pa.array("" if n in _SURROGATES else chr(n) for n in range(_CLASSED_POINTS))
+    classes = np.full(_CLASSED_POINTS, _OTHER, np.uint8)
+    classes[pc.indices_nonzero(pc.utf8_is_alpha(characters))] = _LETTER
+    classes[pc.indices_nonzero(pc.utf8_is_numeric(characters))] = _NUMBER
+    classes[pc.indices_nonzero(pc.match_substring_regex(characters, _WHITE_SPACE))] = _SPACE
 
-def _spelled_out(pattern: str, planes: int) -> str:
-    characters = pa.array("" if n in _SURROGATES else chr(n) for n in range(planes * _PLANE))
-
-    def members(is_member: pa.Array) -> str:
-        runs = zip(*true_runs(is_member.to_numpy(zero_copy_only=False)))
-        return "".join(f"{chr(start)}-{chr(end - 1)}" for start, end in runs)
+    def split(texts: pa.Array) -> pa.ListArray:
+        return pa.concat_arrays([_split(chunk, classes) for chunk in chunks(texts)])
 
-    classes = {
-        r"\p{L}": members(pc.utf8_is_alpha(characters)),
-        r"\p{N}": members(pc.utf8_is_numeric(characters)),
-        r"\s": _WHITE_SPACE,
-    }
+    return split
 
-    def spell(match: re.Match) -> str:
-        bracketed = match[0] if match[0].startswith("[") else f"[{match[0]}]"
-        return re.sub(_CLASS, lambda name: classes[name[0]], bracketed)
 
-    return re.sub(rf"\[[^\]]*\]|{_CLASS}", spell, pattern.replace(r"\S", r"[^\s]"))
+def _split(texts: Texts, classes: np.ndarray) -> pa.ListArray:
+    points = np.frombuffer(texts.data.tobytes().decode().encode("utf-32-le"), "<u4")
+    first_bytes = np.append(np.flatnonzero(texts.data & 0xC0 != 0x80), len(texts.data))
+    is_text_edge = np.zeros(len(points) + 1, bool)
+    is_text_edge[np.searchsorted(first_bytes, texts.offsets)] = True
+
+    is_edge = _word_edges(points, classes.take(points, mode="clip"), is_text_edge)
+    edges = first_bytes[is_edge].astype(np.int32)
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(texts.data)]
+    words = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+    return pa.ListArray.from_arrays(np.searchsorted(edges, texts.offsets).astype(np.int32), words)
+
+
+def _word_edges(points: np.ndarray, classes: np.ndarray, is_text_edge: np.ndarray) -> np.ndarray:
+    """Whether a word starts at each character; the entry past the last one is true."""
+    is_edge = is_text_edge.copy()
+    is_edge[1:-1] |= classes[1:] != classes[:-1]
+
+    # The last white space before a word leaves its run, and joins that word if it is a plain space.
+    is_space = classes == _SPACE
+    last_spaces = np.flatnonzero(is_space[:-1] & ~is_space[1:] & ~is_text_edge[1:-1])
+    is_edge[last_spaces] = True
+    is_edge[last_spaces + 1] = points[last_spaces] != ord(" ")
+
+    apostrophes = np.flatnonzero((points == ord("'")) & is_edge[:-1])
+    for ending in _CONTRACTIONS:
+        found = apostrophes
+        for offset, letter in enumerate(ending, 1):
+            found = found[~is_text_edge[found + offset]]
+            found = found[points[found + offset] == ord(letter)]
+        is_edge[found + 1] = False
+        is_edge[found + 1 + len(ending)] = True
+    return is_edge

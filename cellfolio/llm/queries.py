@@ -87,8 +87,9 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
             yield pa.record_batch(columns).to_struct_array()
 
     summarise = F.arrow_udf(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
-    summary = summarise(bpe.round_trip(spark, bpe.read_ranks()))
-    return read_table(spark, tables_dir, "documents").select("doc_id", F.inline(F.array(summary)))
+    documents = read_table(spark, tables_dir, "documents")
+    summary = summarise(bpe.round_trip(documents, bpe.read_ranks()))
+    return documents.select("doc_id", F.inline(F.array(summary)))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,12 +3,17 @@
 import hashlib
 import random
 import struct
+from itertools import product
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from cellfolio.llm import bpe
+from cellfolio.llm.bpe_lexicon import build_lexicon
 from cellfolio.llm.bpe_replay import pair_table, replay_merges
+from cellfolio.llm.bpe_words import SPLIT_PATTERN, word_splitter
 from cellfolio.llm.queries import bpe_round_trip
 from cellfolio.llm.recipe import read_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
@@ -22,7 +27,7 @@ def ranks():
 
 def library(ranks):
     encoding = tiktoken.Encoding(
-        "own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     return encoding.encode_ordinary
 
@@ -44,6 +49,39 @@ def test_every_character_is_classed_as_the_library_does(spark, ranks):
     assert [at for at, ids in result if ids != encode(texts[at])] == []
 
 
+def test_words_are_the_matches_of_the_pattern():
+    """All short texts over a character of each kind, side by side in one buffer, and long ones."""
+    draw = random.Random(0)
+    texts = ["".join(text) for length in range(6) for text in product("'slé7! \n", repeat=length)]
+    texts += ["".join(draw.choices("'''stredvmlS  \t\xa0\x1c½数🙂", k=200)) for _ in range(500)]
+    words = word_splitter()(pa.array([text.encode() for text in texts])).to_pylist()
+    matches = regex.compile(SPLIT_PATTERN).findall
+    assert words == [[word.encode() for word in matches(text)] for text in texts]
+
+
+@pytest.mark.parametrize(("max_words", "taken"), [(0, 0), (2, 1), (3, 3), (100, 3)])
+def test_the_lexicon_takes_the_commonest_words_and_changes_no_id(spark, ranks, max_words, taken):
+    """Counts are 3, 2, 2 and 1 across the documents, and one recurring word is too long."""
+    long_word = " " + "z" * 32
+    texts = [f" qwerp zorbl{long_word}", f" qwerp vlimm{long_word}", " qwerp zorbl vlimm onlyx"]
+    rows, encode = documents(spark, texts), library(ranks)
+    lexicon = build_lexicon(rows, ranks, max_words)
+    assert dict(zip(lexicon.words.to_pylist(), lexicon.token_ids.to_pylist())) == {
+        word.encode(): encode(word) for word in [" qwerp", " zorbl", " vlimm"][:taken]
+    }
+    result = rows_of(bpe.encode(rows, ranks, lexicon), "doc_id", "token_ids")
+    assert result == list(enumerate(map(encode, texts)))
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark, ranks):
+    # Corrupted on purpose: a stray continuation, a cut sequence, an overlong form.
+    broken = [b"a\x80b", b"cut \xe6\x95", b"\xc0\xaf's"]
+    literals = ", ".join(f"({at}, X'{text.hex()}')" for at, text in enumerate(broken))
+    rows = spark.sql(f"SELECT col1 AS doc_id, CAST(col2 AS string) AS text FROM VALUES {literals}")
+    expected = [library(ranks)(text.decode(errors="replace")) for text in broken]
+    assert rows_of(bpe.encode(rows, ranks), "doc_id", "token_ids") == list(enumerate(expected))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_replay_follows_ranks_that_no_training_would_give(seed):
     """In a random vocabulary, merges open up lower ranks and some tokens cannot be reached."""
@@ -62,6 +100,7 @@ def test_odd_tables_and_ids(spark, ranks):
     )
     assert rows_of(bpe.encode(rows, ranks), "token_ids") == [([0],), ([0],)]
     assert bpe.decode(bpe.encode(documents(spark, []), ranks), ranks).collect() == []
+    assert rows_of(bpe.encode(documents(spark, [None]), ranks), "token_ids") == [([],)]
     lists = enumerate([None, [], [0, 1], [0, None], [-7], [10**6]])
     decoded = bpe.decode(frame(spark, "n int, token_ids array<int>", lists), ranks)
     assert rows_of(decoded, "n", "decoded_bytes") == list(
