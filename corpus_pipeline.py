@@ -57,7 +57,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids (none for null), and whether they decode to its text again."""
-    return with_fields(docs, bpe.round_trip(spark, bpe.read_ranks())).select(
+    return with_fields(docs, bpe.round_trip(docs, bpe.read_ranks())).select(
         "doc_id",
         "lang",
         "source",
