@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cellfolio.functions.columns import named
 from cellfolio.llm.arrays import Texts, offsets_of, per_text
 from cellfolio.llm.frames import stage, unused_name, use_small_batches, utf8, with_fields
+from cellfolio.llm.jaccard_links import link_counts
 from cellfolio.llm.jaccard_tiles import Similarity, verified_components
 from cellfolio.llm.shingles import is_frequent, learn_order, token_sets
 from cellfolio.operators.joins import join_spread
@@ -34,6 +35,7 @@ _LONGEST_PAIRED_LIST = 16
 def similar_groups(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
+    count_links: bool = False,
     block_shingles: int = 500_000,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -49,6 +51,9 @@ def similar_groups(
     under one id may merge their groups. Texts are compared whole and other columns are ignored.
 
     Args:
+        count_links: add ``n_links``, the number of other rows that a row is similar to, repeated
+            ones included; it is exact unless different texts share an id. Exact copies cost
+            nothing, but a group of near copies then costs by the square of its size.
         block_shingles: the size of the blocks in which a task verifies; no result depends on it.
     """
     use_small_batches(documents.sparkSession)
@@ -65,7 +70,7 @@ def similar_groups(
     sets = stage(
         profiles.where(takes_part)
         .groupBy("digest", "size")
-        .agg(F.min("id").alias("id"), F.first("prefix").alias("prefix")),
+        .agg(*named({"id": F.min("id"), "prefix": F.first("prefix"), "copies": F.count("*")})),
         "distinct-sets",
     )
 
@@ -75,16 +80,23 @@ def similar_groups(
     components = verified_components(candidates, similarity, order, block_shingles)
 
     smallest = components.groupBy("component").agg(F.min("id").alias("smallest"))
-    named = join_spread(components, smallest, "component", spread_by="id")
-    groups = sets.join(named, "id", "left").select(
-        "digest", F.coalesce("smallest", "id").alias("group")
-    )
+    linked = sets.join(join_spread(components, smallest, "component", spread_by="id"), "id", "left")
+    per_set = {"group": F.coalesce("smallest", "id")}
+    per_row = {
+        id_column: F.col("id"),
+        "n_shingles": F.col("size"),
+        "component_id": F.when(takes_part, F.col("group")).otherwise(F.col("id")),
+    }
+    if count_links:
+        copies = sets.groupBy("id").agg(F.sum("copies").alias("copies"))
+        weighted = stage(candidates.join(copies, "id"), "weighted-candidates")
+        linked = linked.join(link_counts(weighted, similarity, order, block_shingles), "id", "left")
+        per_set["links"] = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
+        per_row["n_links"] = F.when(takes_part, F.col("links")).otherwise(0)
+
+    groups = linked.select("digest", *named(per_set))
     rows = join_spread(profiles.drop("prefix"), groups, "digest", spread_by="id", how="left")
-    return rows.select(
-        F.col("id").alias(id_column),
-        F.col("size").alias("n_shingles"),
-        F.when(takes_part, F.col("group")).otherwise(F.col("id")).alias("component_id"),
-    )
+    return rows.select(*named(per_row))
 
 
 def drop_near_duplicates(

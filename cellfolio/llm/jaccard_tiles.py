@@ -9,7 +9,7 @@ Then every document outside the home's largest component is compared with all bl
 inside that component are left out, and they could not change any group.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, groupby
@@ -78,29 +78,60 @@ def verified_components(
     def connect(links: DataFrame) -> DataFrame:
         return stage(connected_components(links).toDF("id", "component"), "components")
 
-    load = F.least(F.greatest("size", F.lit(_LEAST_LOAD)), F.lit(block_shingles))
-    seats = candidates.withColumn("home", F.explode("homes")).withColumn("load", load).drop("homes")
-    blocks = seats.groupBy("home").agg(F.ceil(F.sum("load") / block_shingles).alias("blocks"))
-    large = stage(blocks.where(F.col("blocks") > 1), "large-homes")
-    seats = join_lookup(seats, large, "home")
-
+    seats, large = seat(candidates, block_shingles)
     components = connect(verify(_dealt_tiles(seats)))
     if large.isEmpty():
         return components
-    crowd = seats.where(F.isnotnull("blocks")).join(components, "id", "left")
+    crowd = seats.where(F.isnotnull("blocks")).drop("homes").join(components, "id", "left")
     crowd = stage(crowd.withColumn("component", F.coalesce("component", "id")), "crowds")
     bridges = stage(verify(_remaining_tiles(crowd, block_shingles)), "bridges")
     return components if bridges.isEmpty() else connect(bridges.union(components))
 
 
-def _block(count: Column | str, *seeds: str) -> Column:
+def seat(candidates: DataFrame, block_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """Each candidate at each ``home``, with ``blocks`` if that is large; and the large homes."""
+    load = F.least(F.greatest("size", F.lit(_LEAST_LOAD)), F.lit(block_shingles))
+    seats = candidates.withColumn("home", F.explode("homes")).withColumn("load", load)
+    blocks = seats.groupBy("home").agg(F.ceil(F.sum("load") / block_shingles).alias("blocks"))
+    large = stage(blocks.where(F.col("blocks") > 1), "large-homes")
+    return join_lookup(seats, large, "home"), large
+
+
+def block_of(count: Column | str, *seeds: str) -> Column:
+    """Which of its home's ``count`` blocks a seat is dealt into."""
     return F.pmod(F.xxhash64(*seeds, "home", "id"), count)
 
 
+def paired_blocks(seats: DataFrame, block: Column, partners: Column) -> DataFrame:
+    """Each seat with a ``tile`` and ``side`` for each of the first ``partners`` blocks."""
+    own, other = F.col("own"), F.col("other")
+    return (
+        seats.withColumn("own", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("tile", F.xxhash64("home", F.least(own, other), F.greatest(own, other)))
+        .withColumn("side", F.when(own == other, 2).otherwise((own > other).cast("int")))
+    )
+
+
+def read_tiles(
+    batches: Iterator[pa.RecordBatch], member: Callable, similarity: Similarity, order: Broadcast
+) -> Iterator[list]:
+    """The tiles of two rows or more, each row as a ``member`` with tokens in place of ``bytes``."""
+
+    def members() -> Iterator:
+        for batch in batches:
+            for texts in chunks(batch["bytes"]):
+                facts = batch[texts.rows].drop_columns("bytes").to_pydict().values()
+                yield from map(member, *facts, token_sets(texts, similarity.words, order.value))
+
+    tiles = (list(tile) for _, tile in groupby(members(), attrgetter("tile")))
+    return (tile for tile in tiles if len(tile) > 1)
+
+
 def _dealt_tiles(seats: DataFrame) -> DataFrame:
     """A small home as one tile, and the blocks of a large one, dealt twice, as a tile each."""
     deals = F.when(F.isnull("blocks"), F.lit([0])).otherwise(F.lit([0, 1]))
-    block = _block(F.coalesce("blocks", F.lit(1)), "deal")
+    block = block_of(F.coalesce("blocks", F.lit(1)), "deal")
     return seats.withColumn("deal", F.explode(deals)).withColumns(
         {"tile": F.xxhash64("home", "deal", block), "component": F.col("id"), "side": F.lit(2)}
     )
@@ -119,29 +150,19 @@ def _remaining_tiles(crowd: DataFrame, block_shingles: int) -> DataFrame:
         )
         .where(F.col("outer") > 0)
     )
-    outer, own, other = F.col("outer"), F.col("own"), F.col("other")
-    in_core = F.col("component") == F.col("core")
-    partners = F.when(in_core, outer).otherwise(outer + F.col("inner"))
-    return (
-        join_lookup(crowd, stage(plans, "tile-plans"), "home", "inner")
-        .withColumn("own", F.when(in_core, outer + _block("inner")).otherwise(_block("outer")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumn("tile", F.xxhash64("home", F.least(own, other), F.greatest(own, other)))
-        .withColumn("side", F.when(own == other, 2).otherwise((own > other).cast("int")))
+    outer, in_core = F.col("outer"), F.col("component") == F.col("core")
+    return paired_blocks(
+        join_lookup(crowd, stage(plans, "tile-plans"), "home", "inner"),
+        block=F.when(in_core, outer + block_of("inner")).otherwise(block_of("outer")),
+        partners=F.when(in_core, outer).otherwise(outer + F.col("inner")),
     )
 
 
 def _link_tiles(
     batches: Iterator[pa.RecordBatch], similarity: Similarity, order: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    def members() -> Iterator[_Member]:
-        for batch in batches:
-            for texts in chunks(batch["bytes"]):
-                facts = batch[texts.rows].drop_columns("bytes").to_pydict().values()
-                yield from map(_Member, *facts, token_sets(texts, similarity.words, order.value))
-
-    tiles = (list(tile) for _, tile in groupby(members(), attrgetter("tile")))
-    links = (link for tile in tiles if len(tile) > 1 for link in _link(tile, similarity))
+    tiles = read_tiles(batches, _Member, similarity, order)
+    links = (link for tile in tiles for link in _link(tile, similarity))
     for some in batched(links, 10_000):
         yield pa.record_batch(list(np.array(some, np.int64).T), ["source", "target"])
 
@@ -157,7 +178,7 @@ def _link(members: Sequence[_Member], similarity: Similarity) -> set[tuple[int,
 
     labels = known.copy()
     lengths = similarity.prefix_lengths(sizes, matches)
-    for probe, shared in _shared_prefix_tokens(tokens[ranges(starts[:-1], lengths)], lengths):
+    for probe, shared in shared_with_earlier(tokens[ranges(starts[:-1], lengths)], lengths):
         size, own, earlier = sizes[probe], tokens[starts[probe] : starts[probe + 1]], sizes[:probe]
         waiting = np.flatnonzero(
             (shared >= np.minimum(matches[:probe], matches[probe]))
@@ -180,13 +201,13 @@ def _link(members: Sequence[_Member], similarity: Similarity) -> set[tuple[int,
     return set(zip(known[changed].tolist(), labels[changed].tolist()))
 
 
-def _shared_prefix_tokens(
-    prefixes: np.ndarray, lengths: np.ndarray
+def shared_with_earlier(
+    values: np.ndarray, lengths: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """For each document, the prefix tokens it shares with each earlier one, by inverted lists."""
-    order = np.argsort(prefixes, kind="stable")
+    """For each document, how many values it shares with each earlier one, by inverted lists."""
+    order = np.argsort(values, kind="stable")
     lists = np.repeat(np.arange(len(lengths)), lengths)[order]
-    list_starts = np.searchsorted(prefixes[order], prefixes)
+    list_starts = np.searchsorted(values[order], values)
     ahead = np.argsort(order) - list_starts
     bounds = offsets_of(lengths)
     for probe in range(1, len(lengths)):

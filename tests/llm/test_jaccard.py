@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -12,19 +13,22 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashes
 from tests.support import frame, rows_of
 
 
-def brute_force(texts, similarity):
+def brute_force(texts, similarity, count_links=False):
     def shingles(text):
         words, width = (text or "").encode().lower().split(), similarity.words
         starts = range(max(len(words) - width + 1, bool(words)))
         return {tuple(words[at : at + width]) for at in starts}
 
     sets = [shingles(text) for text in texts]
-    labels = list(range(len(sets)))
+    labels, links = list(range(len(sets))), Counter()
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if labels[i] != labels[j] and a and 100 * len(a & b) >= similarity.percent * len(a | b):
+        common = len(a & b)
+        if a and 100 * common >= similarity.percent * (len(a) + len(b) - common):
             low, high = sorted((labels[i], labels[j]))
             labels = [low if label == high else label for label in labels]
-    return [(at, len(own), labels[at]) for at, own in enumerate(sets)]
+            links.update((i, j))
+    rows = [(at, len(own), labels[at], links[at]) for at, own in enumerate(sets)]
+    return rows if count_links else [row[:3] for row in rows]
 
 
 def varied_corpus():
@@ -42,12 +46,11 @@ def varied_corpus():
     return texts
 
 
-@pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity()], ids=str)
-def test_groups_equal_those_of_all_pairs(spark, similarity):
+@pytest.mark.parametrize("settings", [(Similarity(3, 90), False), (Similarity(), True)], ids=str)
+def test_groups_and_links_equal_those_of_all_pairs(spark, settings):
     texts = varied_corpus()
-    assert rows_of(similar_groups(documents(spark, texts), similarity)) == brute_force(
-        texts, similarity
-    )
+    result = similar_groups(documents(spark, texts), *settings)
+    assert rows_of(result) == brute_force(texts, *settings)
 
 
 def test_a_crowd_in_many_blocks_loses_no_link(strained):
@@ -57,8 +60,19 @@ def test_a_crowd_in_many_blocks_loses_no_link(strained):
     for seed in range(40):
         words = random.Random(seed).sample(base, 84)
         texts += [" ".join(words), " ".join(words[: 83 - 9 * (seed % 2)])]
-    result = similar_groups(documents(strained, texts), similarity, block_shingles=500)
-    assert rows_of(result) == brute_force(texts, similarity)
+    rows = documents(strained, texts)
+    result = similar_groups(rows, similarity, count_links=True, block_shingles=500)
+    assert rows_of(result) == brute_force(texts, similarity, count_links=True)
+
+
+def test_copies_and_repeated_rows_count_as_links(spark):
+    text, near = prose(1, 200), edited(prose(1, 200), 1, 1)
+    rows = [(7, text), (7, text), (8, text), (9, near), (None, text), (3, None), (4, None)]
+    table = with_clashes(frame(spark, "doc_id long, text string", rows), "n_links", "copies")
+    assert rows_of(similar_groups(table, count_links=True), "doc_id", "n_links") == [
+        *((doc_id, 0) for doc_id in (None, 3, 4)),
+        *((doc_id, 3) for doc_id in (7, 7, 8, 9)),
+    ]
 
 
 def test_prefixes_lengthen_only_where_that_saves_candidates(spark):
@@ -83,4 +97,4 @@ def test_one_row_of_each_group_stays_in_odd_tables(spark):
 
 
 def test_an_empty_table_has_no_groups(spark):
-    assert similar_groups(documents(spark, [])).collect() == []
+    assert similar_groups(documents(spark, []), count_links=True).collect() == []
