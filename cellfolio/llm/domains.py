@@ -1,4 +1,8 @@
-"""A softmax classifier from the words that a text contains to its domain."""
+"""A softmax classifier from the words that a text contains, and their stems, to its domain.
+
+A stem is a word's first bytes. It lets a rare form, or one with punctuation attached, draw on the
+examples of all its relatives.
+"""
 
 from collections.abc import Iterator
 from functools import partial
@@ -25,6 +29,7 @@ _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
 # The first features are not words but bands of a text's length and of its variety of words.
 _BANDS = 16
+_STEM_BYTES = 6
 _FEWEST_SIGHTINGS = 4
 _ROWS_PER_STEP = 64
 _FEWEST_STEPS = 120
@@ -89,14 +94,18 @@ def fit_domain_model(
 def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features of all texts in a row, how many each text has, and its number of words."""
     words = split_words(texts)
-    hashes = hash_spans(lower_ascii(texts.data), words.starts, words.ends)
+    longer = np.flatnonzero(words.ends - words.starts > _STEM_BYTES)
+    starts = np.append(words.starts, words.starts[longer])
+    ends = np.append(words.ends, words.starts[longer] + _STEM_BYTES)
+    hashes = hash_spans(lower_ascii(texts.data), starts, ends)
     slots = np.maximum((hashes >> (64 - _FEATURE_BITS)).view(np.int64), 2 * _BANDS)
-    present = np.sort(words.text << _FEATURE_BITS | slots)
+    owners = np.append(words.text, words.text[longer])
+    present = np.sort(owners << _FEATURE_BITS | slots)
     present = present[np.diff(present, prepend=-1) != 0]
     distinct = np.bincount(present >> _FEATURE_BITS, minlength=len(words.counts))
 
     length = np.minimum(np.log2(1 + words.counts).astype(np.int64), _BANDS - 1)
-    variety = _BANDS + _BANDS * distinct // (words.counts + 1)
+    variety = _BANDS + _BANDS * distinct // (np.bincount(owners, minlength=len(distinct)) + 1)
     firsts = np.repeat(offsets_of(distinct)[:-1], 2)
     features = np.insert(present & (_FEATURES - 1), firsts, np.stack([length, variety], 1).ravel())
     return features, distinct + 2, words.counts

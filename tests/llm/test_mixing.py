@@ -76,6 +76,6 @@ def test_domains_of_held_out_documents(spark):
     tested = mix_to_targets(rows.join(labels.where(held_out), "doc_id"), model, {})
     is_right = (F.col("domain") == labelled_domain()).cast("int")
     recalls = dict(tested.groupBy(labelled_domain()).agg(F.avg(is_right)).collect())
-    # Two in five toxic texts show only in rare words, of which 3,200 examples teach too few.
-    assert recalls.pop("toxic") > 0.7
+    # Two in five toxic texts show only in rare words, which are known by their stems if at all.
+    assert recalls.pop("toxic") > 0.85
     assert len(recalls) == 5 and min(recalls.values()) > 0.9, recalls
