@@ -5,7 +5,7 @@ every rival for each of its weak squares will be chosen with its present gain, w
 elsewhere. All such candidates are taken in one pass, and sorting by gain restores the sequence.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellfolio.operators.ranking import with_places
@@ -15,6 +15,9 @@ from cellfolio.radio.grid import SQUARE, SQUARES_PER_DEGREE, gridded, square_cen
 from cellfolio.radio.signal import weak_samples
 from cellfolio.storage.workspace import materialise
 
+_Y_BITS = 32
+_LOWEST_Y = -(1 << (_Y_BITS - 1))
+
 
 def plan_sites(samples: DataFrame, reach_m: float = 500.0, min_gain: int = 10) -> DataFrame:
     """The chosen squares with their ``rank_no`` and the weak samples that each newly covers.
@@ -24,30 +27,56 @@ def plan_sites(samples: DataFrame, reach_m: float = 500.0, min_gain: int = 10) -
     squares = gridded(samples).groupBy(*SQUARE).agg(weak_samples().alias("weak"))
     squares = materialise(squares, "squares")
     weak = squares.where(F.col("weak") > 0)
+    candidates = squares.select(_square_number().alias("site"), square_centre().alias("place"))
     reaches = join_within(
-        weak.select(F.struct(*SQUARE).alias("square"), "weak", square_centre().alias("point")),
-        squares.select(F.struct(*SQUARE).alias("site"), square_centre().alias("place")),
+        weak.select(_square_number().alias("square"), "weak", square_centre().alias("point")),
+        # Spark would broadcast these by their size on disk, which is a few bytes a square. In the
+        # join each is eight wide rows, and together they outgrow any one machine.
+        candidates.hint("merge"),
         reach_m,
-    )
+    ).select("square", "weak", "site")
 
-    # Each window holds the squares of one disc at most, however many samples lie there.
-    same_site, same_square = Window.partitionBy("site"), Window.partitionBy("square")
-    claim = F.struct(F.negate("gain"), "site")
     passes = []
     while True:
-        contest = materialise(
-            reaches.select("site", "square", "weak", F.sum("weak").over(same_site).alias("gain"))
-            .where(F.col("gain") >= min_gain)
-            .withColumn("leads", claim == F.min(claim).over(same_square))
-            .withColumn("chosen", F.every("leads").over(same_site)),
-            "site-contest",
-        )
-        passes.append(contest.where("chosen").select("site.*", "gain"))
+        contest = materialise(_contest(reaches, min_gain), "site-contest")
+        passes.append(contest.where("taken").select("site", "gain"))
         if contest.isEmpty():
             break
-        reaches = contest.withColumn("taken", F.some("chosen").over(same_square)).where("NOT taken")
+        uncovered = contest.where("NOT taken")
+        reaches = uncovered.select("square", "weak", F.explode("rivals").alias("site"))
 
-    sites = materialise(stack(*passes).distinct(), "sites")
+    sites = materialise(stack(*passes).distinct().select(*_square_of("site"), "gain"), "sites")
     band = F.struct(F.negate("gain"), F.floor(F.col("grid_x") / SQUARES_PER_DEGREE))
     rank_no = F.col("first_place").cast("int").alias("rank_no")
     return with_places(sites, [], SQUARE, band).select(*SQUARE, rank_no, "gain")
+
+
+def _contest(reaches: DataFrame, min_gain: int) -> DataFrame:
+    """Each weak square with the ``rivals`` for it, and the best one's ``site`` and ``gain``.
+
+    A square is ``taken`` if its site is the best for all of that gain. Each window and list holds
+    the squares of one disc at most, however many samples lie there.
+    """
+    weak_of_site = F.sum("weak").over(Window.partitionBy("site"))
+    best = F.min(F.struct(F.negate("gain"), "site"))
+    return (
+        reaches.withColumn("gain", weak_of_site)
+        .where(F.col("gain") >= min_gain)
+        .groupBy("square", "weak")
+        .agg(
+            F.collect_list("site").alias("rivals"),
+            best["site"].alias("site"),
+            F.max("gain").alias("gain"),
+        )
+        .withColumn("taken", weak_of_site == F.col("gain"))
+    )
+
+
+def _square_number() -> Column:
+    """A row's square as one number that sorts like the pair, and much faster."""
+    return F.shiftleft(F.col("grid_x").cast("long"), _Y_BITS) + F.col("grid_y") - _LOWEST_Y
+
+
+def _square_of(number: str) -> list[Column]:
+    axes = F.shiftright(number, _Y_BITS), F.pmod(number, F.lit(1 << _Y_BITS)) + _LOWEST_Y
+    return [axis.cast("int").alias(name) for axis, name in zip(axes, SQUARE)]

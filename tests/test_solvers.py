@@ -2,6 +2,7 @@
 
 import math
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from cellfolio.functions.geo import EARTH_RADIUS_M
 from cellfolio.models.latency_effects import latency_factors
 from cellfolio.radio.site_plan import plan_sites
 from cellfolio.sources.layouts import HTTP, MEASUREMENTS
-from tests.support import records, rows_of
+from cellfolio.storage.workspace import materialise
+from tests.support import final_plan, records, rows_of
 
 
 def test_latency_factors_solve_the_ridge_regression(spark):
@@ -70,3 +72,37 @@ def test_sites_are_those_of_one_choice_at_a_time(spark):
         weak |= dict.fromkeys(reach[site], 0)
     plan = plan_sites(records(spark, MEASUREMENTS, *rows))
     assert len(expected) > 8 and rows_of(plan, "rank_no", "grid_x", "grid_y", "gain") == expected
+
+
+def weak_at(longitude, latitude, count):
+    return [{"longitude": longitude, "latitude": latitude, "s_rsrp": "-116"}] * count
+
+
+def test_candidate_sites_are_not_broadcast_however_small_on_disk(spark):
+    rows = [*weak_at("105.000", "28.000", 6), *weak_at("105.001", "28.000", 6)]
+    with patch("cellfolio.radio.site_plan.materialise", wraps=materialise) as stored:
+        sites = plan_sites(records(spark, MEASUREMENTS, *rows))
+    plans = "".join(final_plan(call.args[0]) for call in stored.call_args_list)
+    assert rows_of(sites) == [(105_000, 28_000, 1, 12)]
+    assert "Join" in plans and "Broadcast" not in plans
+
+
+def test_sites_in_every_hemisphere_at_the_poles_and_across_the_date_line(spark):
+    rows = [
+        *weak_at("179.9995", "-17", 7),
+        *weak_at("-180", "-17", 7),
+        *weak_at("-0.0005", "0.0005", 6),
+        *weak_at("-0.0005", "-0.0005", 6),
+        *weak_at("0.0005", "-0.0015", 1),
+        *weak_at("20", "-90", 5),
+        *weak_at("-70", "-90", 5),
+        *weak_at("180", "90", 10),
+        *weak_at("105", "28", 9),
+    ]
+    plan = plan_sites(records(spark, MEASUREMENTS, *rows))
+    assert rows_of(plan, "rank_no", "grid_x", "grid_y", "gain") == [
+        (1, -180_000, -17_000, 14),
+        (2, -1, -1, 13),
+        (3, -70_000, -90_000, 10),
+        (4, 180_000, 90_000, 10),
+    ]
