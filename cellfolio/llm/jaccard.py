jaccard_groups: stop verifying texts that only share a passage

Symptom: Texts that merely quote the same passage were shuffled and shingled again, once per passage, to be compared in full.
Evidence: On 0.51 GB, verification was the costliest stage: 65,796 texts, 430 MB read and 29 task seconds.
Fix: Drop a set whose longest prefix has too few shared tokens for any partner, then count long inverted lists again so that those now short are paired up. Neither step can lose a link.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 600 -> 501 s, shuffle 3.16 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.34 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 7153 -> 2730 s, shuffle 74.51 -> 23.72 GB, spill 0.00 -> 0.00 GB, read 35.60 -> 24.39 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 337 -> 243 MB; with hot keys, at 0.6 GB of input CPU 396 -> 419 s, shuffle 0.65 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.75 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 124 -> 77 MB.

@@ -74,7 +74,8 @@ def similar_groups(
         "distinct-sets",
     )
 
-    postings = stage(_adapt_prefixes(_shared_postings(sets), similarity.percent), "postings")
+    shared = _with_possible_partner(_shared_postings(sets), similarity.percent)
+    postings = stage(_adapt_prefixes(shared, similarity.percent), "postings")
     meetings = _meetings(postings, similarity.percent)
     candidates = stage(texts.join(meetings, "id"), "candidates")
     components = verified_components(candidates, similarity, order, block_shingles)
@@ -133,16 +134,41 @@ def _describe(texts: Texts, similarity: Similarity, order: Broadcast) -> dict:
 def _shared_postings(sets: DataFrame) -> DataFrame:
     """The prefix tokens that ``others`` have too, with each list's first id as its ``home``."""
     postings = sets.select("id", "size", F.posexplode("prefix").alias("place", "token"))
-    facts = {"entries": F.count("*"), "smallest": F.min("size"), "home": F.min("id")}
     rare = postings.where(~is_frequent("token")).withColumns(
-        {name: fact.over(Window.partitionBy("token")) for name, fact in facts.items()}
+        {name: fact.over(Window.partitionBy("token")) for name, fact in _list_facts().items()}
     )
-    frequent = postings.where(is_frequent("token"))
-    lists = frequent.groupBy("token").agg(*named(facts))
+    frequent = _on_long_lists(postings.where(is_frequent("token")))
+    return _with_others(rare.unionByName(frequent))
+
+
+def _list_facts() -> dict[str, Column]:
+    return {"entries": F.count("*"), "smallest": F.min("size"), "home": F.min("id")}
+
+
+def _on_long_lists(postings: DataFrame) -> DataFrame:
+    """Stored postings with the facts of their lists, none of which is sent to a single task."""
+    lists = postings.groupBy("token").agg(*named(_list_facts()))
+    return join_spread(postings, lists, "token", spread_by="id")
+
+
+def _with_others(postings: DataFrame) -> DataFrame:
+    return postings.withColumn("others", F.col("entries") - 1).where("others > 0").drop("entries")
+
+
+def _with_possible_partner(postings: DataFrame, percent: int) -> DataFrame:
+    """The postings of the sets whose longest prefix holds as many shared tokens as it requires.
+
+    Any partner would supply them all, so a text that only quotes a passage drops out here, whatever
+    length it would have chosen. Rows leave in the order that :func:`_adapt_prefixes` needs.
+    """
+    matches = F.greatest(*(F.when(_most_matches(percent) >= k, k) for k in _CHOICES))
+    shared = F.count_if(_extension(percent) < matches).over(Window.partitionBy("id", "size"))
     return (
-        rare.unionByName(join_spread(frequent, lists, "token", spread_by="id"))
-        .withColumn("others", F.col("entries") - 1)
-        .where(F.col("others") > 0)
+        postings.repartition("id")
+        .sortWithinPartitions("id", "size", "home")
+        .withColumn("shared", shared)
+        .where(F.col("shared") >= matches)
+        .drop("shared")
     )
 
 
@@ -154,8 +180,7 @@ def _adapt_prefixes(postings: DataFrame, percent: int) -> DataFrame:
     which stay candidates if there are as many such lists as matches required. A set that shares
     fewer tokens with all others together than it requires has no partner, and keeps no posting.
     """
-    least_overlap = _ceiling(percent * F.col("size"), 100)
-    extension = F.col("place") - (F.col("size") - least_overlap)
+    extension = _extension(percent)
     same_set, same_home = Window.partitionBy("id", "size"), Window.partitionBy("id", "size", "home")
 
     def priced(matches: int) -> Column:
@@ -164,12 +189,11 @@ def _adapt_prefixes(postings: DataFrame, percent: int) -> DataFrame:
         cost = F.when(extension < matches, F.col("others") * (1 + verifying)).otherwise(0)
         total = F.rint(F.sum(cost).over(same_set))
         offer = F.struct(total.alias("cost"), F.lit(matches).alias("matches"))
-        most = F.least(least_overlap, F.greatest(F.col("size") / _SHINGLES_PER_MATCH, F.lit(1)))
-        return F.when(most >= matches, offer)
+        return F.when(_most_matches(percent) >= matches, offer)
 
+    per_home = {f"lists_{k}": F.count_if(extension < k).over(same_home) for k in _CHOICES}
     return (
-        postings.repartition("id")
-        .withColumns({f"lists_{k}": F.count_if(extension < k).over(same_home) for k in _CHOICES})
+        postings.withColumns(per_home)
         .withColumn("matches", F.least(*map(priced, _CHOICES))["matches"])
         .where(extension < F.col("matches"))
         .withColumn("shared", F.count("*").over(same_set))
@@ -184,10 +208,14 @@ def _meetings(postings: DataFrame, percent: int) -> DataFrame:
     The first shared tokens of a similar pair are either all on short lists, where they are counted,
     or one is on a long list, whose documents go to its home. A document stays away if too few of
     its tokens are left for even the list's smallest set, which clears pages that share a template.
+
+    Long lists are first counted again: many have become short since their other sets dropped out.
     """
     is_short = F.col("others") < _LONGEST_PAIRED_LIST
+    recounted = _on_long_lists(postings.where(~is_short).drop("others", "smallest", "home"))
+    recounted = stage(_with_others(recounted), "long-lists")
     member = F.struct("id", "size", "matches")
-    short = postings.where(is_short)
+    short = postings.unionByName(recounted).where(is_short)
     left = short.select("token", "home", member.alias("a"), F.col("place").alias("a_place"))
     right = short.select("token", member.alias("b"), F.col("place").alias("b_place"))
 
@@ -206,7 +234,7 @@ def _meetings(postings: DataFrame, percent: int) -> DataFrame:
     needed = _ceiling(percent * (F.col("size") + F.col("smallest")), 100 + percent)
     is_in_time = F.col("place") < F.col("size") - needed + F.col("matches")
     return (
-        paired.union(postings.where(~is_short & is_in_time).select(paired.columns))
+        paired.union(recounted.where(~is_short & is_in_time).select(paired.columns))
         .groupBy("id")
         .agg(
             F.collect_set("home").alias("homes"),
@@ -216,5 +244,15 @@ def _meetings(postings: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _extension(percent: int) -> Column:
+    """How far a posting lies past the last token of its set's shortest prefix."""
+    return F.col("place") - (F.col("size") - _ceiling(percent * F.col("size"), 100))
+
+
+def _most_matches(percent: int) -> Column:
+    least_overlap = _ceiling(percent * F.col("size"), 100)
+    return F.least(least_overlap, F.greatest(F.col("size") / _SHINGLES_PER_MATCH, F.lit(1)))
+
+
 def _ceiling(numerator: Column, denominator: int) -> Column:
     return F.call_function("div", numerator + (denominator - 1), F.lit(denominator))

@@ -87,6 +87,39 @@ def test_prefixes_lengthen_only_where_that_saves_candidates(spark):
     assert rows_of(chosen.groupBy("id", "matches").count()) == [(1, 1, 11), (2, 2, 2), (3, 1, 1)]
 
 
+def test_a_set_needs_all_the_matches_of_its_longest_prefix(spark):
+    """At 90%, a set of 100 shares 12 of its first 22 tokens with any partner."""
+    postings = [(1, 100, place, 0) for place in range(10, 22)]
+    postings += [(2, 100, place, 0) for place in range(11, 23)]
+    postings += [(3, 1, 0, 0)]
+    lists = frame(spark, "id long, size long, place int, home long", postings)
+    kept = jaccard._with_possible_partner(lists, 90)
+    assert rows_of(kept.groupBy("id").count()) == [(1, 12), (3, 1)]
+
+
+def test_a_list_that_has_become_short_is_paired_up(spark):
+    """All lists once held 40 sets. Of those left, 1 and 2 share the two tokens that they require
+    and 3 only one of them, while the 17 from 10 on are still too many to pair up."""
+    postings = [(7, 1, 0), (8, 1, 1), (7, 2, 0), (8, 2, 1), (7, 3, 0), (6, 4, 0)]
+    postings += [(9, member, 0) for member in range(10, 27)]
+    lists = frame(spark, "token long, id long, place int", postings).selectExpr(
+        "*", "100L AS size", "2 AS matches", "0L AS home", "39L AS others", "100L AS smallest"
+    )
+    assert rows_of(jaccard._meetings(lists, 90), "id", "homes") == [
+        *((member, [1]) for member in (1, 2)),
+        *((member, [10]) for member in range(10, 27)),
+    ]
+
+
+def test_odd_and_repeated_rows_among_pages_of_one_template(spark):
+    texts = [*ODD_TEXTS, *(f"{prose(1, 120)} {prose(100 + n, n // 2)}" for n in range(50))]
+    rows = [*enumerate(texts), *enumerate(texts[:20]), (None, texts[10]), (None, None)]
+    expected = brute_force(texts, Similarity(3, 90))
+    without_id = [(None, 0, None), (None, expected[10][1], None)]
+    result = similar_groups(frame(spark, "doc_id long, text string", rows), Similarity(3, 90))
+    assert rows_of(result) == without_id + sorted(expected + expected[:20])
+
+
 def test_one_row_of_each_group_stays_in_odd_tables(spark):
     text = prose(1, 200)
     rows = [(7, text), (7, text), (9, edited(text, 1, 1)), (None, text), (3, None), (4, None)]
