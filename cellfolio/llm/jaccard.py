jaccard_groups: move only the prefix entries that a step can use

Symptom: The prefix index took over half of the JVM time, mostly on entries that were stored, scanned or shuffled and then thrown away.
Evidence: On 0.51 GB, 20.1 million entries were written twice and scanned four times; 3.3 million were priced, and the short lists were shuffled twice for their self-join.
Fix: Cut each step's input to what it needs: prefixes end at the last usable token and are stored once, frequent tokens are taken only from prefixes that have one, entries too late for their list go before pricing, and both sides of the self-join share a shuffle.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 600 -> 501 s, shuffle 3.16 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.34 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 7153 -> 2730 s, shuffle 74.51 -> 23.72 GB, spill 0.00 -> 0.00 GB, read 35.60 -> 24.39 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 337 -> 243 MB; with hot keys, at 0.6 GB of input CPU 396 -> 419 s, shuffle 0.65 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.75 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 124 -> 77 MB.

@@ -67,19 +67,15 @@ def similar_groups(
     )
     profiles = stage(with_fields(texts, describe(F.col("bytes"))).drop("bytes"), "shingle-sets")
     takes_part = (F.col("size") > 0) & F.isnotnull("id")
-    sets = stage(
-        profiles.where(takes_part)
-        .groupBy("digest", "size")
-        .agg(*named({"id": F.min("id"), "prefix": F.first("prefix"), "copies": F.count("*")})),
-        "distinct-sets",
-    )
+    members = profiles.where(takes_part)
 
-    shared = _with_possible_partner(_shared_postings(sets), similarity.percent)
+    shared = _with_possible_partner(_shared_postings(members), similarity.percent)
     postings = stage(_adapt_prefixes(shared, similarity.percent), "postings")
     meetings = _meetings(postings, similarity.percent)
     candidates = stage(texts.join(meetings, "id"), "candidates")
     components = verified_components(candidates, similarity, order, block_shingles)
 
+    sets = _distinct_sets(members).drop("prefix")
     smallest = components.groupBy("component").agg(F.min("id").alias("smallest"))
     linked = sets.join(join_spread(components, smallest, "component", spread_by="id"), "id", "left")
     per_set = {"group": F.coalesce("smallest", "id")}
@@ -120,8 +116,8 @@ def _describe(texts: Texts, similarity: Similarity, order: Broadcast) -> dict:
     sets = token_sets(texts, similarity.words, order.value)
     sizes = np.array([len(tokens) for tokens in sets])
     largest_partners = 100 * sizes // similarity.percent
-    most_matches = (largest_partners // _SHINGLES_PER_MATCH).clip(1, _CHOICES[-1])
-    lengths = similarity.prefix_lengths(sizes, most_matches)
+    last_choices = np.searchsorted(_CHOICES[1:], largest_partners // _SHINGLES_PER_MATCH, "right")
+    lengths = similarity.prefix_lengths(sizes, np.take(_CHOICES, last_choices))
     prefixes = np.concatenate([tokens[:length] for tokens, length in zip(sets, lengths.tolist())])
     offsets = offsets_of(lengths).astype(np.int32)
     return {
@@ -131,28 +127,35 @@ def _describe(texts: Texts, similarity: Similarity, order: Broadcast) -> dict:
     }
 
 
-def _shared_postings(sets: DataFrame) -> DataFrame:
+def _distinct_sets(profiles: DataFrame) -> DataFrame:
+    facts = {"id": F.min("id"), "prefix": F.first("prefix"), "copies": F.count("*")}
+    return profiles.groupBy("digest", "size").agg(*named(facts))
+
+
+def _postings(profiles: DataFrame) -> DataFrame:
+    tokens = F.posexplode("prefix").alias("place", "token")
+    return _distinct_sets(profiles).select("id", "size", tokens)
+
+
+def _shared_postings(profiles: DataFrame) -> DataFrame:
     """The prefix tokens that ``others`` have too, with each list's first id as its ``home``."""
-    postings = sets.select("id", "size", F.posexplode("prefix").alias("place", "token"))
-    rare = postings.where(~is_frequent("token")).withColumns(
-        {name: fact.over(Window.partitionBy("token")) for name, fact in _list_facts().items()}
-    )
-    frequent = _on_long_lists(postings.where(is_frequent("token")))
-    return _with_others(rare.unionByName(frequent))
+    rare = _with_list_facts(_postings(profiles).where(~is_frequent("token")))
+    # Frequent tokens come last, so only a prefix that ends in one has any.
+    commonplace = profiles.where(is_frequent(F.try_element_at("prefix", F.lit(-1))))
+    frequent = stage(_postings(commonplace).where(is_frequent("token")), "frequent-postings")
+    lists = frequent.groupBy("token").agg(*named(_list_facts()))
+    postings = rare.unionByName(join_spread(frequent, lists, "token", spread_by="id"))
+    return postings.withColumn("others", F.col("entries") - 1).where(F.col("others") > 0)
 
 
 def _list_facts() -> dict[str, Column]:
     return {"entries": F.count("*"), "smallest": F.min("size"), "home": F.min("id")}
 
 
-def _on_long_lists(postings: DataFrame) -> DataFrame:
-    """Stored postings with the facts of their lists, none of which is sent to a single task."""
-    lists = postings.groupBy("token").agg(*named(_list_facts()))
-    return join_spread(postings, lists, "token", spread_by="id")
-
-
-def _with_others(postings: DataFrame) -> DataFrame:
-    return postings.withColumn("others", F.col("entries") - 1).where("others > 0").drop("entries")
+def _with_list_facts(rare: DataFrame) -> DataFrame:
+    """A list goes to one task here, so no token may be frequent."""
+    same_list = Window.partitionBy("token")
+    return rare.withColumns({name: fact.over(same_list) for name, fact in _list_facts().items()})
 
 
 def _with_possible_partner(postings: DataFrame, percent: int) -> DataFrame:
@@ -162,11 +165,11 @@ def _with_possible_partner(postings: DataFrame, percent: int) -> DataFrame:
     length it would have chosen. Rows leave in the order that :func:`_adapt_prefixes` needs.
     """
     matches = F.greatest(*(F.when(_most_matches(percent) >= k, k) for k in _CHOICES))
-    shared = F.count_if(_extension(percent) < matches).over(Window.partitionBy("id", "size"))
     return (
-        postings.repartition("id")
+        postings.where((_extension(percent) < matches) & _is_in_time(percent, matches))
+        .repartition("id")
         .sortWithinPartitions("id", "size", "home")
-        .withColumn("shared", shared)
+        .withColumn("shared", F.count("*").over(Window.partitionBy("id", "size")))
         .where(F.col("shared") >= matches)
         .drop("shared")
     )
@@ -212,29 +215,31 @@ def _meetings(postings: DataFrame, percent: int) -> DataFrame:
     Long lists are first counted again: many have become short since their other sets dropped out.
     """
     is_short = F.col("others") < _LONGEST_PAIRED_LIST
-    recounted = _on_long_lists(postings.where(~is_short).drop("others", "smallest", "home"))
-    recounted = stage(_with_others(recounted), "long-lists")
-    member = F.struct("id", "size", "matches")
-    short = postings.unionByName(recounted).where(is_short)
-    left = short.select("token", "home", member.alias("a"), F.col("place").alias("a_place"))
-    right = short.select("token", member.alias("b"), F.col("place").alias("b_place"))
-
+    is_in_time = _is_in_time(percent, F.col("matches"))
+    is_recounted = ~is_short & ~is_frequent("token")
+    recounted = _with_list_facts(postings.where(is_recounted & is_in_time))
+    recounted = recounted.withColumn("others", F.col("entries") - 1).select(postings.columns)
+    postings = postings.where(~is_recounted).union(stage(recounted, "long-lists")).where(is_in_time)
+
+    short = postings.where(is_short)
+    members = [F.struct(f"{x}.id", f"{x}.size", f"{x}.matches").alias(x) for x in "ab"]
     matches = F.least("a.matches", "b.matches")
     overlap = _ceiling(percent * (F.col("a.size") + F.col("b.size")), 100 + percent)
+    # With the list's home among the keys both sides are alike, and one shuffle serves them.
     paired = (
-        left.join(right, "token")
+        short.alias("a")
+        .join(short.alias("b"), ["token", "home"])
         .where((F.col("a.id") < F.col("b.id")) & (F.least("a.size", "b.size") >= overlap))
-        .where(F.col("a_place") < F.col("a.size") - overlap + matches)
-        .where(F.col("b_place") < F.col("b.size") - overlap + matches)
+        .where(F.col("a.place") < F.col("a.size") - overlap + matches)
+        .where(F.col("b.place") < F.col("b.size") - overlap + matches)
+        .select("home", *members)
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"), F.min("home").alias("home"))
         .where(F.col("shared") >= matches)
         .select("home", F.inline(F.array("a", "b")))
     )
-    needed = _ceiling(percent * (F.col("size") + F.col("smallest")), 100 + percent)
-    is_in_time = F.col("place") < F.col("size") - needed + F.col("matches")
     return (
-        paired.union(recounted.where(~is_short & is_in_time).select(paired.columns))
+        paired.union(postings.where(~is_short).select(paired.columns))
         .groupBy("id")
         .agg(
             F.collect_set("home").alias("homes"),
@@ -249,6 +254,12 @@ def _extension(percent: int) -> Column:
     return F.col("place") - (F.col("size") - _ceiling(percent * F.col("size"), 100))
 
 
+def _is_in_time(percent: int, matches: Column) -> Column:
+    """Whether a posting may be among the first ``matches`` shared with a partner on its list."""
+    needed = _ceiling(percent * (F.col("size") + F.col("smallest")), 100 + percent)
+    return F.col("place") < F.col("size") - needed + matches
+
+
 def _most_matches(percent: int) -> Column:
     least_overlap = _ceiling(percent * F.col("size"), 100)
     return F.least(least_overlap, F.greatest(F.col("size") / _SHINGLES_PER_MATCH, F.lit(1)))

@@ -53,7 +53,7 @@ def learn_order(texts: DataFrame, width: int) -> Broadcast:
     return texts.sparkSession.sparkContext.broadcast((shingle_ranks, word_ranks))
 
 
-def is_frequent(token: str) -> Column:
+def is_frequent(token: Column | str) -> Column:
     """Whether a token stood out. Any other is at most about a millionth of all shingles."""
     return F.shiftrightunsigned(token, 56) >= _FIRST_FREQUENT_RANK
 

@@ -4,13 +4,17 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from cellfolio.llm import jaccard
+from cellfolio.llm.arrays import chunks
+from cellfolio.llm.frames import stage
 from cellfolio.llm.jaccard import drop_near_duplicates, similar_groups
 from cellfolio.llm.jaccard_tiles import Similarity
+from cellfolio.llm.shingles import learn_order
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashes
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 
 
 def brute_force(texts, similarity, count_links=False):
@@ -93,10 +97,28 @@ def test_a_set_needs_all_the_matches_of_its_longest_prefix(spark):
     postings += [(2, 100, place, 0) for place in range(11, 23)]
     postings += [(3, 1, 0, 0)]
     lists = frame(spark, "id long, size long, place int, home long", postings)
-    kept = jaccard._with_possible_partner(lists, 90)
+    kept = jaccard._with_possible_partner(lists.selectExpr("*", "1L AS smallest"), 90)
     assert rows_of(kept.groupBy("id").count()) == [(1, 12), (3, 1)]
 
 
+def test_postings_that_come_too_late_for_their_list_are_not_priced(spark):
+    """Two similar sets of 100 share 95 tokens, so 12 of them are among the first 17."""
+    lists = spark.range(22).selectExpr(
+        "id AS place", "1L AS id", "100L AS size", "0L AS home", "100L AS smallest"
+    )
+    kept = jaccard._with_possible_partner(lists, 90)
+    assert rows_of(kept, "place") == [(place,) for place in range(17)]
+
+
+def test_a_prefix_ends_with_the_last_token_that_a_choice_can_use(spark):
+    """Partners of 200 shingles choose 12 matches at most, and those of 202 may choose 28."""
+    texts = [" ".join(map(str, range(size))).encode() for size in (0, 1, 200, 202)]
+    order = learn_order(frame(spark, "bytes binary", zip(texts)), 1)
+    [chunk] = chunks(pa.array(texts))
+    prefixes = jaccard._describe(chunk, Similarity(1, 90), order)["prefix"]
+    assert prefixes.value_lengths().to_pylist() == [0, 1, 20 + 12, 20 + 28]
+
+
 def test_a_list_that_has_become_short_is_paired_up(spark):
     """All lists once held 40 sets. Of those left, 1 and 2 share the two tokens that they require
     and 3 only one of them, while the 17 from 10 on are still too many to pair up."""
@@ -111,6 +133,13 @@ def test_a_list_that_has_become_short_is_paired_up(spark):
     ]
 
 
+def test_short_lists_are_shuffled_once_to_be_paired_up(strained):
+    schema = "token long, id long, size long, place int, matches int, home long, others long"
+    lists = frame(strained, schema, [(7, member, 100, 0, 1, 1, 1) for member in (1, 2)])
+    stored = stage(lists.selectExpr("*", "size AS smallest"), "postings")
+    assert "ReusedExchange" in final_plan(jaccard._meetings(stored, 90))
+
+
 def test_odd_and_repeated_rows_among_pages_of_one_template(spark):
     texts = [*ODD_TEXTS, *(f"{prose(1, 120)} {prose(100 + n, n // 2)}" for n in range(50))]
     rows = [*enumerate(texts), *enumerate(texts[:20]), (None, texts[10]), (None, None)]
