@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellfolio.network.kpi import GSM, LTE, WCDMA, Technology, kpi_report
+from cellfolio.network.sites import listing_counts
 from cellfolio.operators.rows import stack
 from cellfolio.session import run_together
 from cellfolio.sources.layouts import Layout
@@ -18,6 +19,7 @@ from cellfolio.sources.locations import InputError, Paths, as_list
 from cellfolio.sources.raw import RawFormat, read_raw
 from cellfolio.storage.csv_files import write_csv, written_csv_reader
 from cellfolio.storage.files import Location
+from cellfolio.storage.workspace import cached
 from cellfolio.subscribers.persona import PERSONA_LAYOUTS, PersonaSources, SiteRules, build_persona
 
 KPI_DATASETS = {"kpi-2g": GSM, "kpi-3g": WCDMA, "kpi-4g": LTE}
@@ -149,14 +151,21 @@ def _write_dataset(
 ) -> DataFrame:
     inputs = [sources[layout.name] for layout in sources_of(name)]
     if name == PERSONA_DATASET:
-        persona = build_persona(PersonaSources(*inputs), batch.as_of, batch.rules)
-        written = write_csv(persona, target.path, single_file=batch.persona_in_one_file)
+        written = _write_persona(PersonaSources(*inputs), batch, target.path)
     else:
         written = write_kpi_report(*inputs, KPI_DATASETS[name], target.path)
     (target / _ARGUMENTS_FILE).publish_text(batch.arguments_of(name))
     return written
 
 
+def _write_persona(sources: PersonaSources, batch: Batch, output: str) -> DataFrame:
+    # Drops and coverage each measure these counts and then join them. Spark finds the cached copy
+    # by its plan, so the site list is parsed and reduced once for all four.
+    with cached(listing_counts(sources.sites)):
+        persona = build_persona(sources, batch.as_of, batch.rules)
+        return write_csv(persona, output, single_file=batch.persona_in_one_file)
+
+
 def _describe_columns(dataset: str, rows: DataFrame) -> DataFrame:
     filled = [F.expr(f"count_if(cast(`{name}` AS STRING) != '')") for name in rows.columns]
     headers = F.lit([name.lower() for name in rows.columns])

@@ -10,9 +10,9 @@ import pytest
 from cellfolio import cli
 from cellfolio.catalogue import STREAM_JOBS, TABLE_JOBS
 from cellfolio.network.kpi import TECHNOLOGIES
-from cellfolio.plans.batch import DATASETS
+from cellfolio.plans.batch import DATASETS, Batch
 from cellfolio.sources.layouts import BILLING, CONTRACTS, FEEDS, SITES
-from tests.support import drop, probe_line, rows_of, stamp, write_export
+from tests.support import counted, drop, probe_line, rows_of, stamp, write_export
 
 TARIFF = ' 融合, "family"\nplan '
 
@@ -48,6 +48,19 @@ def raw(tmp_path_factory):
     return {path.name: path for path in folder.iterdir()}
 
 
+@pytest.fixture
+def rows_read():
+    """For each source that a batch opens, a count of the records that its jobs take from it."""
+    counts, open_source = {}, Batch.open_source
+
+    def open_counted(batch, spark, layout):
+        rows, counts[layout.name] = counted(open_source(batch, spark, layout))
+        return rows
+
+    with patch.object(Batch, "open_source", open_counted):
+        yield counts
+
+
 def inputs(raw):
     return [word for name, path in raw.items() for word in ("--input", f"{name}={path}")]
 
@@ -83,6 +96,18 @@ def test_batch_writes_four_datasets_and_never_overwrites(command, raw, tmp_path,
     assert snapshot(tmp_path) == before
 
 
+def test_batch_reduces_an_odd_site_list_once(command, raw, rows_read, tmp_path):
+    hospital = {"eci": "258", "sitetype": "INDOOR", "scenario": "医院"}
+    listings = [hospital, hospital, hospital | {"eci": None}, {"eci": "258"}, {"eci": "258"}, {}]
+    sources = {**raw, SITES.name: write_export(tmp_path / "sites.csv", SITES, *listings)}
+    words = ["batch", *inputs(sources), "--output", tmp_path, "--one-file"]
+    assert command(*words, "--datasets", "xdr_mr") == 0
+
+    [person] = only_file(tmp_path / "xdr_mr")
+    assert (person["emergency_drop"], person["indoor"]) == ("2", "50.0")
+    assert rows_read[SITES.name].value == len(listings)
+
+
 def test_batch_writes_nothing_if_an_input_is_unusable(command, raw, tmp_path, capsys):
     swapped = {**raw, BILLING.name: raw[SITES.name]}
     assert command("batch", *inputs(swapped), "--output", tmp_path) == 1
