@@ -142,6 +142,17 @@ def test_resume_keeps_what_is_finished_and_redoes_the_rest(command, raw, tmp_pat
     assert snapshot(tmp_path) == complete
 
 
+def test_resume_takes_only_the_missing_datasets_records_once(command, raw, rows_read, tmp_path):
+    words = ["batch", *inputs(raw), "--output", tmp_path]
+    assert command(*words, "--datasets", "kpi-2g", "kpi-3g") == 0
+    rows_read.clear()
+
+    assert command(*words, "--resume") == 0
+    expected = {"lte_counters": 3, CONTRACTS.name: 1, BILLING.name: 1, SITES.name: 2}
+    expected |= {layout.name: 2 for layout in FEEDS.values()}
+    assert {name: count.value for name, count in rows_read.items()} == expected
+
+
 def test_imported_tables_feed_the_reports(spark, command, raw, tmp_path):
     tables = ["--tables", tmp_path / "tables"]
     words = ["import", *inputs(raw), "--landed", f"mr={raw['mro_locate']}", *tables]
