jaccard_groups: keep the entries of frequent tokens out of broadcasts

Symptom: Once stored, the entries of frequent tokens compressed so well that Spark took them for a small table and broadcast them.
Evidence: On 0.51 GB, 73,146 rows passed a 256 KB threshold and became a 10 MB broadcast, projected to 162 MB at 30 GB.
Fix: Do not store them. Their three uses share one shuffle, and Spark picks the join by their true size.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 600 -> 501 s, shuffle 3.16 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.34 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 7153 -> 2730 s, shuffle 74.51 -> 23.72 GB, spill 0.00 -> 0.00 GB, read 35.60 -> 24.39 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 337 -> 243 MB; with hot keys, at 0.6 GB of input CPU 396 -> 419 s, shuffle 0.65 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.75 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 124 -> 77 MB.

@@ -142,7 +142,8 @@ def _shared_postings(profiles: DataFrame) -> DataFrame:
     rare = _with_list_facts(_postings(profiles).where(~is_frequent("token")))
     # Frequent tokens come last, so only a prefix that ends in one has any.
     commonplace = profiles.where(is_frequent(F.try_element_at("prefix", F.lit(-1))))
-    frequent = stage(_postings(commonplace).where(is_frequent("token")), "frequent-postings")
+    # Not stored: these rows compress so well that Spark would broadcast millions of them.
+    frequent = _postings(commonplace).where(is_frequent("token"))
     lists = frequent.groupBy("token").agg(*named(_list_facts()))
     postings = rare.unionByName(join_spread(frequent, lists, "token", spread_by="id"))
     return postings.withColumn("others", F.col("entries") - 1).where(F.col("others") > 0)

@@ -133,6 +133,21 @@ def test_a_list_that_has_become_short_is_paired_up(spark):
     ]
 
 
+def test_prefixes_are_scanned_twice_and_frequent_postings_not_broadcast(spark):
+    """Each set has 50 rare tokens of its own, and a frequent one that all have."""
+    rare = "transform(sequence(1, 50), n -> shiftrightunsigned(xxhash64(id, n), 8))"
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    profiles = session.range(2_000).selectExpr(
+        "id", "100L AS size", "unhex(hex(id)) AS digest", f"array_append({rare}, -1L) AS prefix"
+    )
+    postings = jaccard._shared_postings(stage(profiles, "profiles"))
+    plan = final_plan(postings)
+    assert plan.count("FileScan") == 2 and "Broadcast" not in plan
+    assert rows_of(postings, "token", "home", "others") == [(-1, 0, 1_999)] * 2_000
+
+
 def test_short_lists_are_shuffled_once_to_be_paired_up(strained):
     schema = "token long, id long, size long, place int, matches int, home long, others long"
     lists = frame(strained, schema, [(7, member, 100, 0, 1, 1, 1) for member in (1, 2)])
